@@ -1,0 +1,356 @@
+"""The batch jobs as queries: each reads a folder of source tables, runs its job and reads the result back.
+
+A job publishes to ``target``. Without one it uses scratch space, which lasts until the application ends.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.model import star
+from reelmart.model.catalogue import Catalogue
+from reelmart.model.warehouse import Warehouse
+from reelmart.operators.constraints import enforce
+from reelmart.operators.dimensions import add_all_members, add_members, list_members, with_members
+from reelmart.operators.merge import side_by_side
+from reelmart.plans import changes, incremental, layouts, loading, maintenance, numbering, refresh, reserved, suite, wide
+from reelmart.plans.staging import stage_movies
+from reelmart.runtime.parallel import in_parallel
+from reelmart.sources.feeds import Feeds
+from reelmart.sources.layer import Layer
+from reelmart.sources.raw import (
+    AKAS_FEED,
+    BASICS_CHANGES,
+    MEMBER_REQUESTS,
+    RATINGS_FEED,
+    TITLE_AKAS,
+    TITLE_BASICS,
+    TITLE_RATINGS,
+    read_table,
+)
+
+LANGUAGE_REACH_SQL = """
+    SELECT region_code, decade, count(*) AS versions, count(DISTINCT title_id) AS films, max(average_rating) AS best_rating
+    FROM fact_film_version
+    JOIN dim_language USING (language_id)
+    JOIN dim_region USING (region_id)
+    JOIN dim_time USING (time_id)
+    JOIN dim_title USING (title_id)
+    WHERE NOT is_original_title AND language_code = :language AND num_votes >= :min_votes
+    GROUP BY region_code, decade
+"""
+
+
+def _load_dataset(spark: SparkSession, source: str, target: str | None, dataset: str) -> DataFrame:
+    raw = loading.load_delivery(loading.read_delivery(spark, source, [dataset]), Layer(spark, target), [dataset])
+    return raw.read(loading.raw_table(dataset)).drop("file_name")
+
+
+def load_akas_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load the delivered version files that have no bad line; return the raw table."""
+    return _load_dataset(spark, source, target, "akas")
+
+
+def load_basics_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load the delivered title files that have no bad line and no null or repeated key; return the raw table."""
+    return _load_dataset(spark, source, target, "basics")
+
+
+def load_ratings_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load the delivered rating files that have no bad line, with exact decimals; return the raw table."""
+    return _load_dataset(spark, source, target, "ratings")
+
+
+def load_all_files(spark: SparkSession, source: str, target: str | None = None, commits: int = 1) -> DataFrame:
+    """Load, or go on loading, a whole delivery; return each file's status and its rows in the raw layer."""
+    lines = loading.read_delivery(spark, source)
+    return loading.reconcile_ledger(loading.load_delivery(lines, Layer(spark, target), commits=commits))
+
+
+def load_bad_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Validate a delivery without loading it: quarantine its bad lines and list them with their reasons."""
+    with Layer(spark, target).release() as release:
+        bad_lines = loading.find_bad_lines(loading.read_delivery(spark, source))
+        return release.replace(loading.QUARANTINE, bad_lines).drop("line_text")
+
+
+def stage_movie_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Replace the staging layer; return each staged movie with its staged rating and number of versions."""
+    staged = stage_movies(Catalogue.read(spark, source), Layer(spark, target))
+    counts = staged.version_summary(F.expr("count(*) AS staged_versions")).withColumnRenamed("title_id", "tconst")
+    return (
+        staged.basics.select("tconst", "primarytitle", "startyear", "runtimeminutes", "genres")
+        .join(staged.ratings, "tconst", "left")
+        .join(counts, "tconst", "left")
+        .fillna(0, ["staged_versions"])
+    )
+
+
+def star_full_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild the star of the warehouse at ``target``; return its facts, resolved through its dimensions."""
+    facts = refresh.refresh_star(Catalogue.read(spark, source), Warehouse(spark, target)).resolved_facts()
+    return facts.select("version_id", "tconst", "region_code", "language_code", "year", "decade", "is_original_title")
+
+
+def star_small_dimensions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build only the star's region, language, genre and time dimensions; list their members."""
+    catalogue = Catalogue.read_unrated(spark, source)
+    codes = catalogue.versions_of(catalogue.movies(), "region", "language")
+    with Layer(spark, target).release(empty=True) as release:
+        add_all_members(release, refresh.small_dimension_members(catalogue.movies(), codes))
+    return list_members(release, star.SMALL_DIMENSIONS)
+
+
+def star_title_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build only the title dimension: each film with its rating and its counts of versions, regions and languages."""
+    with Layer(spark, target).release(empty=True) as release:
+        return refresh.load_titles(release, Catalogue.read(spark, source)).drop("year")
+
+
+def star_genre_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build only the bridge between films and genres, with its two dimensions; return it resolved."""
+    catalogue = Catalogue.read(spark, source, without=[TITLE_RATINGS, TITLE_AKAS])
+    with Layer(spark, target).release(empty=True) as release:
+        load_genres = partial(add_members, release, refresh.genre_members(catalogue.movies()))
+        titles, _ = in_parallel(spark, [partial(refresh.load_titles, release, catalogue), load_genres])
+        bridge = release.replace(star.BRIDGE_TITLE_GENRE, refresh.bridge_rows(release, titles, catalogue))
+        enforce(release, [star.BRIDGE_TITLE_GENRE])
+    resolved = with_members(star.Star(release).with_titles(bridge), release, star.DIM_GENRE)
+    return resolved.select("title_id", "genre_id", "tconst", "genre_name")
+
+
+def star_incremental_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply the three feeds to the star, building it first if need be; return each film with its stored rows."""
+    catalogue, warehouse = Catalogue.read(spark, source), Warehouse(spark, target)
+    refresh.ensure_star(catalogue, warehouse)
+    updated = incremental.update_star(catalogue, Feeds.read(spark, source), warehouse)
+    facts = updated.read(star.FACT_FILM_VERSION).groupBy("title_id")
+    facts = facts.agg(F.expr("count(*) AS fact_rows"), F.expr("max(time_id) AS time_id"))
+    links = updated.read(star.BRIDGE_TITLE_GENRE).groupBy("title_id").agg(F.expr("count(*) AS bridge_rows"))
+    films = updated.read(star.DIM_TITLE).drop("year").join(facts, "title_id", "left").join(links, "title_id", "left")
+    return with_members(films, updated.tables, star.DIM_TIME).selectExpr(
+        "title_id",
+        "tconst",
+        "primary_title",
+        "average_rating",
+        "num_votes",
+        "localization_count",
+        "num_regions",
+        "coalesce(fact_rows, 0) AS fact_rows",
+        "coalesce(bridge_rows, 0) AS bridge_rows",
+        "year AS fact_year",
+    )
+
+
+def refresh_difference(spark: SparkSession, source: str) -> DataFrame:
+    """Preview the films that applying the feeds would add to, remove from or change in the title dimension."""
+    return incremental.preview_refresh(Catalogue.read(spark, source), Feeds.read(spark, source))
+
+
+def files_to_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Take a delivery of text files through the raw layer, the star and its audits to the leading-pairs report."""
+    name = "top_region_languages"
+    lines = loading.read_delivery(spark, source)
+    return suite.load_and_report(lines, Warehouse(spark, target), {name: suite.REPORTS[name]}).read(name)
+
+
+def report_suite_run(spark: SparkSession, source: str, target: str | None = None, output: str | None = None) -> DataFrame:
+    """Refresh the warehouse at ``target``, write every audit and standing report to ``output``, and count their rows."""
+    catalogue, warehouse = Catalogue.read(spark, source), Warehouse(spark, target)
+    refresh.refresh_star(catalogue, warehouse)
+    return suite.run_reports(catalogue, warehouse, Layer(spark, output)).row_counts().toDF("report_name", "row_count")
+
+
+def warehouse_sql_query(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    statement: str = LANGUAGE_REACH_SQL,
+    parameters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Run SQL on the star, building it first if need be. By default: where well-voted films appear in French."""
+    published = refresh.ensure_star(Catalogue.read(spark, source), Warehouse(spark, target))
+    return published.sql(statement, parameters or {"language": "fr", "min_votes": 1000})
+
+
+def _wide_facts(tables) -> DataFrame:
+    return with_members(tables.read(wide.FACT_LOCALIZATION), tables, wide.DIM_REGION, wide.DIM_LANGUAGE)
+
+
+def wide_model_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build the wide model; return its facts with their codes."""
+    return _wide_facts(wide.load_wide_model(Catalogue.read(spark, source), Layer(spark, target))).select(
+        "fact_id",
+        "tconst",
+        "region_code",
+        "language_code",
+        "is_original_title",
+        "start_year",
+        "average_rating",
+        "num_votes",
+        "localization_count",
+        "num_regions",
+        "num_languages",
+    )
+
+
+def wide_model_dimensions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load only the wide model's four dimensions; list their members."""
+    catalogue = Catalogue.read_unrated(spark, source)
+    with Layer(spark, target).release() as release:
+        wide.load_dimensions(release, catalogue, wide.movie_versions(catalogue))
+    return list_members(release, wide.DIMENSIONS)
+
+
+def wide_genre_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build the wide model without ratings; return one row per fact and genre."""
+    tables = wide.load_wide_model(Catalogue.read_unrated(spark, source), Layer(spark, target))
+    pairs = with_members(tables.read(wide.FACT_GENRE), tables, wide.DIM_GENRE).join(_wide_facts(tables), "fact_id")
+    return pairs.select("fact_id", "tconst", "region_code", "language_code", "genre_name")
+
+
+def wide_model_append(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build the wide model, then append the version feed as a second batch; return the facts of both."""
+    catalogue, layer = Catalogue.read(spark, source), Layer(spark, target)
+    wide.load_wide_model(catalogue, layer)
+    events = read_table(spark, source, AKAS_FEED).dropDuplicates(["event_id"])
+    return _wide_facts(wide.load_wide_model(replace(catalogue, akas=events), layer, append=True)).select(
+        "fact_id", "batch_no", "tconst", "region_code", "language_code", "is_original_title", "localization_count"
+    )
+
+
+def reserved_model_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build the reserved-key model; return its facts with their members."""
+    tables = reserved.build_reserved_model(Catalogue.read(spark, source), Layer(spark, target))
+    dimensions = (reserved.DIM_REGION, reserved.DIM_LANGUAGE, reserved.DIM_TIME)
+    return with_members(tables.read(reserved.FACT_FILM_VERSION), tables, *dimensions).select(
+        "fact_id",
+        "tconst",
+        *(column for dimension in dimensions for column in dimension.columns),
+        "is_original_title",
+        "average_rating",
+        "num_votes",
+    )
+
+
+def reserved_model_dimensions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load only the reserved-key model's four dimensions; list their members."""
+    catalogue = Catalogue.read_unrated(spark, source)
+    with Layer(spark, target).release() as release:
+        reserved.load_dimensions(release, catalogue, reserved.movie_versions(catalogue))
+    return reserved.members(release)
+
+
+def reserved_genre_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Build the reserved-key model without ratings; return one row per fact and genre."""
+    tables = reserved.build_reserved_model(Catalogue.read_unrated(spark, source), Layer(spark, target))
+    pairs = with_members(tables.read(reserved.FACT_GENRE_BRIDGE), tables, reserved.DIM_GENRE)
+    return pairs.join(tables.read(reserved.FACT_FILM_VERSION), "fact_id").select("fact_id", "genre_id", "tconst", "genre_name")
+
+
+def _reserved_model(spark: SparkSession, source: str, target: str | None) -> Layer:
+    """The reserved-key model at ``target``; if there is none yet, it is built without ratings."""
+    layer = Layer(spark, target)
+    if not layer.current().is_written(reserved.FACT_FILM_VERSION):
+        reserved.build_reserved_model(Catalogue.read_unrated(spark, source), layer)
+    return layer
+
+
+def delete_facts_cascade(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Delete the facts and bridge rows of withdrawn titles; count each title's rows before and after."""
+    layer = _reserved_model(spark, source, target)
+    before = maintenance.rows_per_title(layer.current()).toDF("tconst", "facts_before", "bridge_before")
+    remaining = maintenance.delete_titles(layer, changes.withdrawn_titles(read_table(spark, source, BASICS_CHANGES)))
+    after = maintenance.rows_per_title(remaining).toDF("tconst", "facts_after", "bridge_after")
+    return before.join(after, "tconst", "left").fillna(0)
+
+
+def delete_members_restrict(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Delete the requested dimension members unless they are in use; return each request's outcome."""
+    tables = maintenance.delete_members(_reserved_model(spark, source, target), read_table(spark, source, MEMBER_REQUESTS))
+    return tables.read(maintenance.DELETE_VERDICTS).select("request_id", "dim_name", "member_code", "outcome", "blockers")
+
+
+def rekey_members_cascade(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Give members the ids requested for them, in the facts too; return every member's old and new id."""
+    layer = _reserved_model(spark, source, target)
+    before = reserved.members(layer.current()).selectExpr(*maintenance.MEMBER, "member_id AS old_id")
+    rekeyed = maintenance.rekey_members(layer, read_table(spark, source, MEMBER_REQUESTS))
+    after = maintenance.member_usage(rekeyed).selectExpr(*maintenance.MEMBER, "member_id AS new_id", "used_by AS facts")
+    return before.join(after, maintenance.MEMBER).where(F.col("dim_name").isin(*maintenance.REKEYABLE))
+
+
+def append_facts_with_defaults(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Append feed events to the reserved-key model with only their region; return the facts that they became."""
+    catalogue, events = Catalogue.read_unrated(spark, source), read_table(spark, source, AKAS_FEED)
+    tables = reserved.append_region_events(_reserved_model(spark, source, target), catalogue, events)
+    appended = tables.read(reserved.FACT_FILM_VERSION).where("event_id IS NOT NULL")
+    return with_members(appended, tables, reserved.DIM_REGION).select(
+        "event_id", "fact_id", "tconst", "region_name", "language_id", "time_id", "is_original_title", "average_rating", "num_votes"
+    )
+
+
+def assign_version_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Number the catalogue's versions from 1 and the feed's after them; return the numbered rows."""
+    layer = Layer(spark, target)
+    numbering.number_versions(layer, read_table(spark, source, TITLE_AKAS))
+    return numbering.number_versions(layer, read_table(spark, source, AKAS_FEED).distinct(), append=True)
+
+
+def insert_new_titles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Insert the change feed's titles that are new, ignoring the others; return all titles."""
+    basics, feed = (read_table(spark, source, table) for table in (TITLE_BASICS, BASICS_CHANGES))
+    titles = changes.insert_titles(Layer(spark, target), basics, feed)
+    return titles.selectExpr(*TITLE_BASICS.columns, "change_id IS NOT NULL AS inserted")
+
+
+def merge_title_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Apply the change feed's upserts and deletes; return all titles with the change that decided each."""
+    basics, feed = (read_table(spark, source, table) for table in (TITLE_BASICS, BASICS_CHANGES))
+    return changes.merge_titles(Layer(spark, target), basics, feed).withColumnRenamed("change_id", "last_change_id")
+
+
+def upsert_ratings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge the newest valid readings into the ratings; say of each whether it was inserted, updated or kept."""
+    ratings, feed = (read_table(spark, source, table) for table in (TITLE_RATINGS, RATINGS_FEED))
+    merged = changes.merge_ratings(Layer(spark, target), ratings, feed)
+    return side_by_side(ratings, merged, ["tconst"], ["averagerating", "numvotes"]).selectExpr(
+        "tconst", "new.*", "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'kept' ELSE 'updated' END AS outcome"
+    )
+
+
+def title_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store and return each title's successive states with their periods of validity."""
+    basics, feed = (read_table(spark, source, table) for table in (TITLE_BASICS, BASICS_CHANGES))
+    return changes.write_title_history(Layer(spark, target), basics, feed)
+
+
+def versions_awaiting_titles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Tell when each version of a not yet listed title became usable, and hold those that still are not."""
+    tables = (read_table(spark, source, table) for table in (TITLE_BASICS, AKAS_FEED, BASICS_CHANGES))
+    judged = changes.hold_early_versions(Layer(spark, target), *tables)
+    return judged.select("event_id", "titleid", "title_received_at", "status", "available_at")
+
+
+def layout_for_filters(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store the facts arranged by flag, decade and region; count the stored versions and films of each."""
+    facts = layouts.write_filter_layout(Catalogue.read_unrated(spark, source), Layer(spark, target))
+    groups = facts.groupBy("is_original_title", "decade", "region_code")
+    return groups.agg(F.expr("count(*) AS versions"), F.expr("count(DISTINCT title_id) AS films"))
+
+
+def layout_for_title_joins(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store films, versions and genres bucketed by title; join the stored tables into totals per genre."""
+    return layouts.write_title_layout(spark, Catalogue.read(spark, source), Layer(spark, target).path).genre_totals()
+
+
+def localized_subset_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store only the localized versions' regions and languages; count the stored rows of each pair."""
+    pairs = layouts.write_localized_pairs(Catalogue.read_unrated(spark, source), Layer(spark, target))
+    return pairs.groupBy(*pairs.columns).agg(F.expr("count(*) AS localized_count"))
