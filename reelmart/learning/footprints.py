@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.films import is_localized
 from reelmart.model.catalogue import Catalogue
 from reelmart.operators.baskets import co_occurrence, incidence
+from reelmart.operators.regression import symmetric_inverse
 from reelmart.runtime.frames import literal_rows
 from reelmart.runtime.scratch import materialize
 from reelmart.runtime.tasks import ship_with_tasks
@@ -37,7 +38,7 @@ def _market_weights(together: DataFrame, markets: list[str], films: int) -> np.n
     a, b, counts = (column.to_numpy() for column in cells.select("a", "b", "together").toArrow().columns)
     gram = np.zeros((len(markets), len(markets)))
     gram[a, b] = gram[b, a] = counts
-    precision = np.linalg.inv(gram + max(PENALTY_PER_FILM * films, MIN_PENALTY) * np.eye(len(markets)))
+    precision = symmetric_inverse(gram + max(PENALTY_PER_FILM * films, MIN_PENALTY) * np.eye(len(markets)))
     return np.eye(len(markets)) - precision / np.diag(precision)
 
 

@@ -1,33 +1,39 @@
-"""Key, required-column and foreign-key checks. Parquet enforces none of these, so jobs run them before publishing."""
+"""Key, required-column and foreign-key checks. Parquet enforces none of them, so jobs run them before publishing."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.runtime.parallel import in_parallel
+from reelmart.runtime.frames import union_all
 from reelmart.sources.layer import Snapshot
 from reelmart.sources.tables import Table
 
+# An error message shows this many breaches at most.
+EXAMPLES = 20
+
 
 class ConstraintError(ValueError):
     """Stored rows break a rule of their table."""
 
 
-def lacks_any(columns: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns) or "false")
+def _any_null(columns: Sequence[str]) -> str:
+    return " OR ".join(f"{name} IS NULL" for name in columns) or "false"
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values held by several rows, with their number of ``copies``. A key with a null never conflicts."""
-    return rows.where(~lacks_any(keys)).groupBy(*keys).agg(F.expr("count(*) AS copies")).where("copies > 1")
+def lacks_any(columns: Sequence[str]) -> Column:
+    return F.expr(_any_null(columns))
 
 
 def conflicting_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As ``repeated_keys``, plus ``distinct_rows``, which tells plain repeats (1) from real conflicts."""
+    """Key values held by several rows. A key with a null conflicts with nothing.
+
+    ``copies`` counts the rows, and ``distinct_rows`` tells plain repeats (1) from real conflicts.
+    """
     variants = rows.where(~lacks_any(keys)).groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
     per_key = variants.groupBy(*keys).agg(F.expr("sum(_copies) AS copies"), F.expr("count(*) AS distinct_rows"))
     return per_key.where("copies > 1")
@@ -39,25 +45,70 @@ def missing_parents(child: DataFrame, parent: DataFrame, key: str, by: Sequence[
     return used.join(parent.select(key), key, "left_anti")
 
 
-def _rules(tables: Snapshot, table: Table) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
-    """Each rule of a table, as a description of its breach and a query for the offending rows."""
-    rows = tables.read(table)
+class _Mention(NamedTuple):
+    """The rows of ``table`` each hold, use or lack a value of ``columns`` in the table ``owner``."""
+
+    table: Table
+    role: str
+    owner: Table
+    columns: tuple[str, ...]
+
+    @property
+    def subject(self) -> str:
+        return f"{self.owner.name}({', '.join(self.columns)})"
+
+    @property
+    def slots(self) -> dict[str, str]:
+        """The column for each slot of a key layout that all tables share. Ids stay numbers, for speed."""
+        if self.role == "lacks":
+            return {}
+        kinds = ["bigint" if self.owner.columns[name] in ("int", "bigint") else "string" for name in self.columns]
+        return {f"{kind}_{index}": name for index, (kind, name) in enumerate(zip(kinds, self.columns))}
+
+    def as_struct(self, subject: int, all_slots: Sequence[str]) -> str:
+        values = [f"CAST({self.slots.get(slot, 'NULL')} AS {slot.split('_')[0]}) AS {slot}" for slot in all_slots]
+        fields = [f"{subject} AS subject", f"{self.role == 'holds'} AS holds", *values]
+        applies = f"({_any_null(self.columns)}) = {self.role == 'lacks'}"
+        return f"CASE WHEN {applies} THEN struct({', '.join(fields)}) END"
+
+
+def _mentions(table: Table) -> Iterator[_Mention]:
     if table.not_null:
-        yield "a required column is null", partial(rows.where, lacks_any(table.not_null))
+        yield _Mention(table, "lacks", table, table.not_null)
     for key in filter(None, (table.key, table.unique)):
-        yield f"({', '.join(key)}) is not unique", partial(repeated_keys, rows, key)
+        yield _Mention(table, "holds", table, key)
     for link in table.foreign_keys:
-        orphans = partial(missing_parents, rows, tables.read(link.parent), link.column)
-        yield f"{link.column} is not in {link.parent.name}", orphans
+        yield _Mention(table, "uses", link.parent, (link.column,))
+        yield _Mention(link.parent, "holds", link.parent, (link.column,))
 
 
 def enforce(tables: Snapshot, declarations: Iterable[Table]) -> None:
-    """Check every rule of the declared tables; raise ``ConstraintError`` with an example of each breach."""
-
-    def check(table: Table, breach: str, offenders: Callable[[], DataFrame]) -> list[str]:
-        return [f"{table.name}: {breach}, as in {row.asDict()}" for row in offenders().take(1)]
-
-    checks = [partial(check, table, *rule) for table in declarations for rule in _rules(tables, table)]
-    breaches = [message for found in in_parallel(tables.spark, checks) for message in found]
-    if breaches:
-        raise ConstraintError("; ".join(breaches))
+    """Check every rule of the declared tables; raise ``ConstraintError`` with examples if any is broken.
+
+    All rules are checked with one scan of each table and one shuffle. Each row mentions the key values that
+    it holds or uses, and a value is in order if exactly one row holds it.
+    """
+    mentions = {(m.table.name, m.role, m.subject): m for table in declarations for m in _mentions(table)}.values()
+    if not mentions:
+        return
+    subjects = sorted({mention.subject for mention in mentions})
+    slots = sorted({slot for mention in mentions for slot in mention.slots})
+    structs = defaultdict(list)
+    for mention in mentions:
+        structs[mention.table.name].append(mention.as_struct(subjects.index(mention.subject), slots))
+    breaches = (
+        union_all(tables.read(name).selectExpr(f"inline(array({', '.join(row)}))") for name, row in structs.items())
+        .where("subject IS NOT NULL")
+        .groupBy("subject", *slots)
+        .agg(F.expr("count_if(holds) AS holders"))
+        .where("holders != 1")
+    )
+
+    def describe(subject: int, *values_and_holders) -> str:
+        *values, holders = values_and_holders
+        value = ", ".join(repr(value) for value in values if value is not None)
+        problem = "has a null" if not value else f"repeats {value}" if holders else f"lacks {value}, which is in use"
+        return f"{subjects[subject]} {problem}"
+
+    if examples := breaches.orderBy("subject").take(EXAMPLES):
+        raise ConstraintError("; ".join(describe(*example) for example in examples))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,44 +19,60 @@ from reelmart.sources.tables import Table
 
 
 class Members(NamedTuple):
-    """Candidates for a dimension, repeats allowed, and the whole row of its unknown member if it has one."""
+    """Candidates for a dimension, repeats allowed, and its unknown member, if any, as (id, code, ...)."""
 
     dimension: Table
     candidates: DataFrame
     unknown: tuple | None = None
 
+    @property
+    def id_column(self) -> str:
+        return self.dimension.key[0]
+
+    @property
+    def code(self) -> str:
+        return self.dimension.unique[0]
+
+    def ordinary_candidates(self) -> DataFrame:
+        """The candidates without those that merge with the unknown member."""
+        return self.candidates.where(~F.col(self.code).eqNullSafe(self.unknown[1])) if self.unknown else self.candidates
+
 
 def first_free_id(tables: Snapshot, table: Table) -> int:
     return next_id(tables.read(table), table.key[0]) if tables.is_written(table) else 1
 
 
-def add_members(release: Release, members: Members) -> None:
-    """Append the codes that the dimension lacks, numbered in code order after its highest id.
+def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """Frames with different columns as one, with ``_dimension`` numbering them."""
+    return union_all((rows.withColumn("_dimension", F.lit(index)) for index, rows in enumerate(frames)), pad=True)
+
+
+def add_members(release: Release, dimensions: Sequence[Members]) -> None:
+    """Append to each dimension the codes that it lacks, numbered in code order after its highest id.
 
-    Stored members keep their ids. Null counts as a code, and so is added once at most.
+    Stored members keep their ids. Null counts as a code, and so is added once at most. The dimensions are
+    stacked, so that they share one shuffle to find their codes and one sort to number them.
     """
-    dimension, candidates, unknown = members
-    (id_column,), (code,) = dimension.key, dimension.unique
-
-    def unseen(rows: DataFrame) -> DataFrame:
-        if not release.is_written(dimension):
-            return rows
-        stored = release.read(dimension).select(F.col(code).alias("_stored"))
-        return rows.join(stored, F.col(code).eqNullSafe(F.col("_stored")), "left_anti")
-
-    start = first_free_id(release, dimension)
-    if unknown:
-        reserved = dict(zip(dimension.columns, unknown, strict=True))
-        candidates = candidates.where(~F.col(code).eqNullSafe(reserved[code]))
-        start = max(start, reserved[id_column] + 1)
-    added = with_consecutive_ids(unseen(candidates.distinct()), id_column, [code], start)
-    if unknown:
-        added = unseen(literal_rows(release.spark, [unknown], dimension.schema)).unionByName(added)
-    release.append(dimension, added)
-
-
-def add_all_members(release: Release, dimensions: Iterable[Members]) -> None:
-    in_parallel(release.spark, [partial(add_members, release, members) for members in dimensions])
+    codes = [members.code for members in dimensions]
+    unseen = _stacked(members.ordinary_candidates() for members in dimensions).distinct()
+    highest_ids = {}
+    if any(release.is_written(members.dimension) for members in dimensions):
+        stored = _stacked(release.read(m.dimension).selectExpr(f"{m.id_column} AS _id", m.code) for m in dimensions)
+        highest_ids = dict(stored.groupBy("_dimension").max("_id").collect())
+        identity = F.struct("_dimension", *codes)
+        unseen = unseen.join(stored.select(identity.alias("_stored")), identity == F.col("_stored"), "left_anti")
+    numbered = with_consecutive_ids(unseen, "_number", codes, series="_dimension")
+
+    def append(index: int, members: Members) -> None:
+        highest = max(highest_ids.get(index, 0), members.unknown[0] if members.unknown else 0, 0)
+        added = numbered.where(f"_dimension = {index}").withColumn(members.id_column, F.col("_number") + highest)
+        if members.unknown:
+            seed = literal_rows(release.spark, [members.unknown], members.dimension.schema)
+            present = release.read(members.dimension).selectExpr(f"{members.code} AS _stored")
+            added = union_all([seed.join(present, F.expr(f"{members.code} <=> _stored"), "left_anti"), added], pad=True)
+        release.append(members.dimension, added)
+
+    in_parallel(release.spark, [partial(append, *entry) for entry in enumerate(dimensions)])
 
 
 def with_member_ids(rows: DataFrame, tables: Snapshot, *dimensions: Table, unknown_id: int | None = None) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.runtime.frames import literal_rows
 from reelmart.runtime.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
@@ -29,24 +28,33 @@ def with_unique_ids(rows: DataFrame, id_column: str, start: int = 1) -> DataFram
     return rows.withColumn(id_column, F.monotonically_increasing_id() + start)
 
 
-def with_consecutive_ids(rows: DataFrame, id_column: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
+def _look_up(values: dict[int, int], index: Column) -> Column:
+    """Index into a constant array, which travels as one literal however long it is."""
+    dense = [values.get(position) for position in range(max(values, default=0) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(dense)), "array<bigint>"), index.cast("int"))
+
+
+def with_consecutive_ids(
+    rows: DataFrame, id_column: str, order_by: Sequence[str], start: int = 1, series: str | None = None
+) -> DataFrame:
     """Add ids from ``start`` without gaps, ascending by ``order_by`` with nulls first.
 
     The rows are range-sorted in parallel and stored once; each partition then adds the number of rows
     before it. Equal rows are told apart by their input partition, so that a large group of copies can
-    span many tasks.
+    span many tasks. If a column of small whole numbers is named as ``series``, ids restart for each value.
     """
+    series_no = F.col(series) if series else F.lit(0)
+    slice_no = F.shiftright("_position", _POSITION_BITS)
     ordered = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order_by, "_origin")
+        .orderBy(*filter(None, [series]), *order_by, "_origin")
         .select(*rows.columns, F.monotonically_increasing_id().alias("_position"))
-    ).withColumn("_slice", F.shiftright("_position", _POSITION_BITS))
-    slices = sorted(ordered.groupBy("_slice").count().collect())
-    first_ids = accumulate((size for _, size in slices), initial=start)
-    shifts = [(number, first - (number << _POSITION_BITS)) for (number, _), first in zip(slices, first_ids)]
-    if len(shifts) == 1:
-        shifted = ordered.withColumn("_shift", F.lit(shifts[0][1]))
-    else:
-        per_slice = literal_rows(rows.sparkSession, shifts, "_slice bigint, _shift bigint")
-        shifted = ordered.join(F.broadcast(per_slice), "_slice")
-    return shifted.select(F.expr("_position + _shift").alias(id_column), *rows.columns)
+    )
+    sizes = ordered.groupBy(slice_no.alias("slice"), series_no.alias("series")).count().collect()
+    slice_shifts, series_starts, rows_before = {}, {}, 0
+    for slice_index, series_index, size in sorted(sizes):
+        slice_shifts.setdefault(slice_index, rows_before - (slice_index << _POSITION_BITS))
+        series_starts.setdefault(series_index, rows_before)
+        rows_before += size
+    number = F.col("_position") + _look_up(slice_shifts, slice_no) - _look_up(series_starts, series_no) + start
+    return ordered.select(number.alias(id_column), *rows.columns)

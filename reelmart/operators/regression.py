@@ -14,6 +14,12 @@ from reelmart.runtime.frames import literal_rows
 COLLINEARITY_TOLERANCE = 1e-12
 
 
+def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
+    """Invert by eigenvalues. ``np.linalg.inv`` can deadlock in OpenBLAS once the process has forked to start Spark."""
+    values, vectors = np.linalg.eigh(matrix)
+    return (vectors / values) @ vectors.T
+
+
 def least_squares(rows: DataFrame, outcome: Column, terms: Mapping[str, Column]) -> DataFrame:
     """Fit ``outcome`` on an intercept and the non-null ``terms``: ``term``, ``coefficient``, ``std_error``, ``rows``.
 
@@ -50,7 +56,7 @@ def _solve(n: int, means: np.ndarray, moments: list[float]) -> list[tuple[float,
     spread = np.sqrt(np.diag(among_terms))
     if np.linalg.eigvalsh(among_terms / np.outer(spread, spread))[0] < COLLINEARITY_TOLERANCE:
         return None
-    inverse = np.linalg.inv(among_terms)
+    inverse = symmetric_inverse(among_terms)
     slopes = inverse @ with_outcome
     noise = max(covariance[-1, -1] - slopes @ with_outcome, 0) / (n - len(means))
     coefficients = [means[-1] - slopes @ term_means, *slopes]

@@ -11,7 +11,7 @@ from reelmart.model.catalogue import Catalogue
 from reelmart.model.star import BRIDGE_TITLE_GENRE, DIM_TIME, DIM_TITLE, FACT_FILM_VERSION, STAR_TABLES, UNKNOWN_ID, Star
 from reelmart.model.warehouse import Warehouse
 from reelmart.operators.constraints import enforce
-from reelmart.operators.dimensions import add_all_members, first_free_id, with_member_ids
+from reelmart.operators.dimensions import add_members, first_free_id, with_member_ids
 from reelmart.operators.joins import spread_join
 from reelmart.operators.keys import with_unique_ids
 from reelmart.operators.merge import differences
@@ -116,7 +116,7 @@ def update_star(base: Catalogue, feeds: Feeds, warehouse: Warehouse) -> Star:
         titles = _touched_titles(Feeds(*fresh))
         if not titles.isEmpty():
             state = _current_state(release, base, titles)
-            extend_dimensions = partial(add_all_members, release, small_dimension_members(state.basics, state.akas))
+            extend_dimensions = partial(add_members, release, small_dimension_members(state.basics, state.akas))
             matched, _ = in_parallel(spark, [partial(_match_titles, release, titles, state), extend_dimensions])
             in_parallel(
                 spark,

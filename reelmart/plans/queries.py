@@ -17,7 +17,7 @@ from reelmart.model import star
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.warehouse import Warehouse
 from reelmart.operators.constraints import enforce
-from reelmart.operators.dimensions import add_all_members, add_members, list_members, with_members
+from reelmart.operators.dimensions import add_members, list_members, with_members
 from reelmart.operators.merge import side_by_side
 from reelmart.plans import changes, incremental, layouts, loading, maintenance, numbering, refresh, reserved, suite, wide
 from reelmart.plans.staging import stage_movies
@@ -103,7 +103,7 @@ def star_small_dimensions(spark: SparkSession, source: str, target: str | None =
     catalogue = Catalogue.read_unrated(spark, source)
     codes = catalogue.versions_of(catalogue.movies(), "region", "language")
     with Layer(spark, target).release(empty=True) as release:
-        add_all_members(release, refresh.small_dimension_members(catalogue.movies(), codes))
+        add_members(release, refresh.small_dimension_members(catalogue.movies(), codes))
     return list_members(release, star.SMALL_DIMENSIONS)
 
 
@@ -117,7 +117,7 @@ def star_genre_bridge(spark: SparkSession, source: str, target: str | None = Non
     """Build only the bridge between films and genres, with its two dimensions; return it resolved."""
     catalogue = Catalogue.read(spark, source, without=[TITLE_RATINGS, TITLE_AKAS])
     with Layer(spark, target).release(empty=True) as release:
-        load_genres = partial(add_members, release, refresh.genre_members(catalogue.movies()))
+        load_genres = partial(add_members, release, [refresh.genre_members(catalogue.movies())])
         titles, _ = in_parallel(spark, [partial(refresh.load_titles, release, catalogue), load_genres])
         bridge = release.replace(star.BRIDGE_TITLE_GENRE, refresh.bridge_rows(release, titles, catalogue))
         enforce(release, [star.BRIDGE_TITLE_GENRE])

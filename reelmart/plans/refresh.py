@@ -33,7 +33,7 @@ from reelmart.model.star import (
 )
 from reelmart.model.warehouse import Warehouse
 from reelmart.operators.constraints import enforce
-from reelmart.operators.dimensions import Members, add_all_members, append_facts, with_member_ids
+from reelmart.operators.dimensions import Members, add_members, append_facts, with_member_ids
 from reelmart.operators.joins import spread_join
 from reelmart.operators.keys import with_unique_ids
 from reelmart.plans.staging import stage_movies
@@ -99,7 +99,7 @@ def build_star(staged: Catalogue, warehouse: Warehouse) -> Star:
     with warehouse.star.release(empty=True) as release:
         log.info("building dimensions")
         members = small_dimension_members(staged.basics, staged.akas)
-        titles, _ = in_parallel(spark, [partial(load_titles, release, staged), partial(add_all_members, release, members)])
+        titles, _ = in_parallel(spark, [partial(load_titles, release, staged), partial(add_members, release, members)])
         log.info("building the bridge and the fact")
         in_parallel(
             spark,

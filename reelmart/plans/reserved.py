@@ -13,7 +13,7 @@ from reelmart.model.catalogue import Catalogue
 from reelmart.operators.constraints import enforce
 from reelmart.operators.dimensions import (
     Members,
-    add_all_members,
+    add_members,
     append_facts,
     bridge_to_members,
     list_members,
@@ -102,7 +102,7 @@ def load_dimensions(release: Release, catalogue: Catalogue, versions: DataFrame)
     movies = catalogue.movies()
     unknown = (RESERVED_ID, UNKNOWN_NAME)
     years = movies.select(F.expr("startyear AS year"), decade_of(F.col("startyear")).alias("decade"))
-    add_all_members(
+    add_members(
         release,
         [
             Members(DIM_REGION, versions.select("region_name"), unknown),

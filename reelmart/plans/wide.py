@@ -13,7 +13,7 @@ from reelmart.functions.films import decade_of, has_year_and_genres, stored_rati
 from reelmart.functions.text import distinct_pieces
 from reelmart.model.catalogue import Catalogue
 from reelmart.operators.constraints import enforce
-from reelmart.operators.dimensions import Members, add_all_members, append_facts, bridge_to_members, with_member_ids
+from reelmart.operators.dimensions import Members, add_members, append_facts, bridge_to_members, with_member_ids
 from reelmart.operators.joins import spread_join
 from reelmart.operators.keys import next_id
 from reelmart.runtime.scratch import materialize
@@ -84,7 +84,7 @@ def movie_versions(catalogue: Catalogue) -> DataFrame:
 def load_dimensions(release: Release, catalogue: Catalogue, versions: DataFrame) -> None:
     """Add unseen members. Codes come from the versions of all movies, genres and years from the kept ones."""
     movies = _kept_movies(catalogue)
-    add_all_members(
+    add_members(
         release,
         [
             Members(DIM_REGION, versions.select("region_code")),

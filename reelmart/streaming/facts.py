@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.functions.films import is_valid_reading, stored_rating
 from reelmart.model.star import DIM_TITLE, FACT_FILM_VERSION, Star
 from reelmart.model.warehouse import Warehouse
-from reelmart.operators.dimensions import add_all_members, append_facts
+from reelmart.operators.dimensions import add_members, append_facts
 from reelmart.operators.joins import spread_join
 from reelmart.plans.changes import RATINGS, REJECTED_READINGS, newest_readings
 from reelmart.plans.refresh import code_members, fact_rows
@@ -31,7 +31,7 @@ def append_version_facts(release: Release, events: DataFrame) -> None:
     events = events.select("event_id", "titleid", "region", "language", "isoriginaltitle")
     of_films = spread_join(events, titles.selectExpr("tconst AS titleid"), "titleid", "left_semi")
     fresh = materialize(unseen_messages(release, FACT_FILM_VERSION, of_films, "event_id"))
-    add_all_members(release, code_members(fresh))
+    add_members(release, code_members(fresh))
     append_facts(release, FACT_FILM_VERSION, fact_rows(release, titles, fresh))
 
 
