@@ -1,4 +1,4 @@
-"""Text expressions: null markers, lists, name folding and backslash escapes."""
+"""Text expressions: null markers, lists, numbers, name folding and backslash escapes."""
 
 from __future__ import annotations
 
@@ -25,6 +25,11 @@ def distinct_pieces(text: Column) -> Column:
     return F.when(text != "", F.array_distinct(F.split(text, ","))).otherwise(F.array())
 
 
+def whole_number(text: Column) -> Column:
+    """The integer that an all-digit text spells; null for any other text, such as one with a sign or a space."""
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("int"))
+
+
 def folded(name: Column) -> Column:
     """A name as it is compared: without surrounding spaces and in lower case."""
     return F.lower(F.trim(name))

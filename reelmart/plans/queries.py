@@ -19,7 +19,19 @@ from reelmart.model.warehouse import Warehouse
 from reelmart.operators.constraints import enforce
 from reelmart.operators.dimensions import add_members, list_members, with_members
 from reelmart.operators.merge import side_by_side
-from reelmart.plans import changes, incremental, layouts, loading, maintenance, numbering, refresh, reserved, suite, wide
+from reelmart.plans import (
+    changes,
+    incremental,
+    layouts,
+    loading,
+    maintenance,
+    numbering,
+    refresh,
+    reserved,
+    salvage,
+    suite,
+    wide,
+)
 from reelmart.plans.staging import stage_movies
 from reelmart.runtime.parallel import in_parallel
 from reelmart.sources.feeds import Feeds
@@ -80,6 +92,11 @@ def load_bad_lines(spark: SparkSession, source: str, target: str | None = None)
         return release.replace(loading.QUARANTINE, bad_lines).drop("line_text")
 
 
+def films_in_refused_files(spark: SparkSession, source: str) -> DataFrame:
+    """The films that a delivery's refused files keep out of the warehouse, read leniently from their text."""
+    return salvage.films_in_refused_files(loading.read_delivery(spark, source))
+
+
 def stage_movie_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the staging layer; return each staged movie with its staged rating and number of versions."""
     staged = stage_movies(Catalogue.read(spark, source), Layer(spark, target))

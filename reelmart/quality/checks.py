@@ -12,6 +12,7 @@ from reelmart.operators.constraints import conflicting_rows, missing_parents
 from reelmart.operators.joins import spread_join
 from reelmart.operators.profile import profile_columns
 from reelmart.runtime.frames import union_all
+from reelmart.sources.feeds import FEED_TABLES, LATE_AFTER, Feeds
 
 
 def unique_key_breaches(source: Catalogue) -> DataFrame:
@@ -61,3 +62,24 @@ def profile_source(source: Catalogue) -> DataFrame:
         profile_columns(rows.select(*table.columns)).select(F.lit(table.name).alias("table_name"), "*")
         for table, rows in zip(CATALOGUE_TABLES, (source.basics, source.ratings, source.akas))
     )
+
+
+def profile_deliveries(feeds: Feeds) -> DataFrame:
+    """Per feed and day of arrival: messages, repeated deliveries, and messages that came late or before their time."""
+    # Every feed begins with its message id, the time of the event and the time of its first arrival.
+    deliveries = union_all(
+        rows.select(F.lit(table.name), *list(table.columns)[:3]).toDF("feed", "id", "happened_at", "received_at")
+        for table, rows in zip(FEED_TABLES, feeds)
+    )
+    received, happened = F.col("received_at"), F.col("happened_at")
+    return (
+        deliveries.groupBy(*deliveries.columns)
+        .agg(F.expr("count(*) - 1 AS repeats"))
+        .groupBy("feed", F.to_date(received).alias("received_date"))
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr("sum(repeats) AS repeats"),
+            F.count_if(received > happened + F.lit(LATE_AFTER)).alias("late"),
+            F.count_if(received < happened).alias("early"),
+        )
+    )

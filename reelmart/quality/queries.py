@@ -8,6 +8,7 @@ from reelmart.model.catalogue import Catalogue
 from reelmart.model.warehouse import Warehouse
 from reelmart.plans.refresh import ensure_star
 from reelmart.quality import audits, checks, identity
+from reelmart.sources.feeds import Feeds
 from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, TITLE_AKAS, TITLE_BASICS, TITLE_RATINGS, TITLE_REDIRECTS, read_table
 
 
@@ -50,11 +51,22 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return checks.profile_source(Catalogue.read(spark, source))
 
 
+def feed_delivery_profile(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each feed's messages came per day, and how many of them again, late or too early."""
+    return checks.profile_deliveries(Feeds.read(spark, source))
+
+
 def resolve_title_redirects(spark: SparkSession, source: str) -> DataFrame:
     """Each merged title id's final title, so that its orphaned versions can be reattached."""
     return identity.resolve_redirects(read_table(spark, source, TITLE_REDIRECTS), Catalogue.read_unrated(spark, source))
 
 
+def recoverable_versions(spark: SparkSession, source: str) -> DataFrame:
+    """The versions that staging drops as orphans although a redirect leads from their id to a film."""
+    redirects = read_table(spark, source, TITLE_REDIRECTS)
+    return identity.recoverable_versions(redirects, Catalogue.read_unrated(spark, source))
+
+
 def duplicate_film_groups(spark: SparkSession, source: str) -> DataFrame:
     """Groups of entries that may be one film, because names and release years link them."""
     return identity.duplicate_groups(Catalogue.read_unrated(spark, source))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from reelmart.sources.tables import Table
 
 FEED_TABLES = (BASICS_CHANGES, RATINGS_FEED, AKAS_FEED)
 
+# A message that arrives more than this long after it happened is late.
+LATE_AFTER = timedelta(hours=48)
+
 
 class Feeds(NamedTuple):
     """What happened after the catalogue was taken: title changes, rating readings and added versions."""

@@ -83,3 +83,9 @@ def first_unreadable_field(table: Table) -> Column:
             field = F.get("fields", index)
             faults.append(F.when((field != NULL_MARKER) & _value(field, kind).isNull(), index + 1))
     return F.coalesce(*faults, F.lit(None).cast("int"))
+
+
+def decode_well_formed(lines: DataFrame, table: Table, *kept_columns: str) -> DataFrame:
+    """The lines that are rows of the table, decoded. Others are passed over; a load must judge them first."""
+    fits = (F.size("fields") == len(table.columns)) & first_unreadable_field(table).isNull()
+    return with_fields(lines).where(fits).select(*typed_values(table), *kept_columns)

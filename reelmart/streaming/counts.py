@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,15 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.functions.films import code_or_unknown, is_localized
 from reelmart.model.catalogue import Catalogue
 from reelmart.reports.headline import leading_pairs, pair_counts
-from reelmart.sources.feeds import log_messages
+from reelmart.sources.feeds import LATE_AFTER, log_messages
 from reelmart.sources.layer import Layer, Release
 from reelmart.sources.raw import AKAS_FEED
 from reelmart.sources.tables import Table
 from reelmart.streaming.runner import start
 
-# An event that arrives more than this long after it happened is counted as late.
-LATE_AFTER = timedelta(hours=48)
-
 DAILY_EVENTS = AKAS_FEED.narrowed("daily_counted_events", "added_at", "received_at", "region")
 DAILY_LOCALIZATIONS = Table(
     "daily_localizations",

@@ -125,15 +125,17 @@ judged_lines AS (
                                   OVER (PARTITION BY dataset, fields[1]) THEN 'duplicate_key' END AS reason
     FROM split_lines LEFT JOIN unreadable_fields USING (line_id)
 ),
-loaded_lines AS (
-    SELECT dataset,
+decoded_lines AS (
+    SELECT line_id, dataset, file_name, line_no, reason, count(reason) OVER (PARTITION BY dataset, file_name) > 0 AS refused,
            [CASE field WHEN '\N' THEN NULL WHEN '' THEN '' ELSE array_to_string(
                [CASE piece WHEN '\b' THEN chr(8) WHEN '\f' THEN chr(12) WHEN '\n' THEN chr(10)
                            WHEN '\r' THEN chr(13) WHEN '\t' THEN chr(9) WHEN '\v' THEN chr(11) ELSE right(piece, 1) END
                 FOR piece IN regexp_extract_all(field, '(?s)\\.|.')], '') END
             FOR field IN fields] AS value
     FROM judged_lines
-    QUALIFY count(reason) OVER (PARTITION BY dataset, file_name) = 0
+),
+loaded_lines AS (
+    SELECT * FROM decoded_lines WHERE NOT refused
 ),
 loaded_akas AS (
     SELECT value[1] AS titleid, TRY_CAST(value[2] AS INT) AS ordering, value[3] AS title, value[4] AS region,
