@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,17 +28,20 @@ def column_names(labels: Sequence[str], reserved: Iterable[str] = ()) -> dict[st
     Spark compares names without case, so of 'Drama' and 'drama' the second becomes 'drama_2'.
     Labels that can stand as they are get the first pick.
     """
-    cleaned = {label: re.sub(r"[^0-9A-Za-z_-]", "_", label) or "_" for label in labels}
     taken = {name.lower() for name in reserved}
-    names = {}
-    for label in sorted(labels, key=lambda label: (cleaned[label] != label, label)):
-        name, number = cleaned[label], 1
-        while name.lower() in taken:
-            number += 1
-            name = f"{cleaned[label]}_{number}"
+
+    def claim(name: str) -> bool:
+        is_free = name.lower() not in taken
         taken.add(name.lower())
-        names[label] = name
-    return {label: names[label] for label in labels}
+        return is_free
+
+    stems = {label: re.sub(r"[^0-9A-Za-z_-]", "_", label) or "_" for label in labels}
+    unchanged = {label for label, stem in stems.items() if stem == label and claim(label)}
+
+    def free_name(stem: str) -> str:
+        return next(filter(claim, chain([stem], (f"{stem}_{number}" for number in count(2)))))
+
+    return {label: label if label in unchanged else free_name(stem) for label, stem in stems.items()}
 
 
 def widen(cells: DataFrame, row: str, column: str, value: str) -> tuple[DataFrame, dict[str, str]]:

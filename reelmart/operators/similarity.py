@@ -50,8 +50,7 @@ def _best_partners(seekers: pa.RecordBatch, others: pa.RecordBatch) -> pa.Record
     shared = (left @ right.T).astype(np.float64)
     sizes = [side["members"].value_lengths().to_numpy() for side in (seekers, others)]
     similarity = shared / (sizes[0][:, None] + sizes[1] - shared)
-    itself = pc.index_in(seekers["id"], others["id"]).fill_null(-1).to_numpy()
-    similarity[np.flatnonzero(itself >= 0), itself[itself >= 0]] = 0
+    similarity[similarity == 1] = 0  # the sets are distinct, so an equal one is a copy of the seeker itself
     best = similarity.max(axis=1)
     partners = others["id"].take(similarity.argmax(axis=1))
     return pa.record_batch([seekers["id"], partners, best], ["id", "partner", "similarity"]).filter(best > 0)
