@@ -24,14 +24,14 @@ from reelmart.runtime.session import build_session
 from reelmart.sources.feeds import Feeds
 from reelmart.sources.jdbc import Database
 from reelmart.sources.layer import Layer
-from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, read_stream
+from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, read_stream, read_undeclared
 from reelmart.streaming import facts
 from reelmart.streaming import queries as stream_queries
 
 log = logging.getLogger("reelmart")
 
 QUERY_MODULES = (plan_queries, quality_queries, report_queries, learning_queries, stream_queries)
-STAR_STREAMS = {"facts": (AKAS_FEED, facts.stream_facts), "ratings": (RATINGS_FEED, facts.stream_ratings)}
+PARTIAL_STREAMS = {"facts": (AKAS_FEED, facts.stream_facts), "ratings": (RATINGS_FEED, facts.stream_ratings)}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -44,6 +44,10 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _stores_tables(name: str) -> bool:
+    return "target" in inspect.signature(named_queries()[name]).parameters
+
+
 def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -80,7 +84,7 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """stage the movies and rebuild the star"""
-    refresh.refresh_star(*_open(spark, args))
+    refresh.refresh_star(*_open(spark, args), read_undeclared(spark, args.source, args.copy))
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
@@ -90,10 +94,16 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """keep the star's facts or ratings current from a feed"""
-    feed, start = STAR_STREAMS[args.what]
-    messages = read_stream(spark, args.feeds, feed, args.files_per_batch)
-    start(messages, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    """keep the whole star, or only its facts or ratings, current from the feeds"""
+    if args.what == "star":
+        catalogue, warehouse = _open(spark, args)
+        feeds = Feeds.stream(spark, args.feeds, args.files_per_batch)
+        query = facts.stream_star(catalogue, feeds, warehouse, args.every)
+    else:
+        feed, start = PARTIAL_STREAMS[args.what]
+        messages = read_stream(spark, args.feeds, feed, args.files_per_batch)
+        query = start(messages, Warehouse(spark, args.warehouse), args.every)
+    query.awaitTermination()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -109,18 +119,27 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     results.read("audit_warehouse_load").show(truncate=False)
 
 
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """offer layers as databases of views in Spark's catalog"""
+    Warehouse(spark, args.warehouse).register(dict(args.database))
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """run SQL on the published star's tables"""
+    _register(spark, args)
     _emit(Warehouse(spark, args.warehouse).published_star().sql(args.statement, args.parameters), args)
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, source, feeds, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, source, feeds, result, databases = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
     source.add_argument("--source", help="folder of source tables (default: the warehouse's raw layer)")
     feeds.add_argument("--feeds", required=True, help="folder of feed tables")
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    databases.add_argument(
+        "--database", nargs=2, action="append", default=[], metavar=("LAYER", "NAME"), help="such as: star dwh"
+    )
 
     parser = argparse.ArgumentParser(prog="reelmart", description="A film-localization data warehouse on PySpark.")
     parser.add_argument("--master", help="Spark master URL (default: that of spark-submit, or local)")
@@ -143,16 +162,18 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--url", required=True, help="JDBC URL")
     extract.add_argument("--schema", help="the database schema that holds the source tables")
     extract.add_argument("--options", help="JSON file of JDBC options, such as user and password")
-    command("refresh", _refresh, warehouse, source)
+    rebuild = command("refresh", _refresh, warehouse, source)
+    rebuild.add_argument("--copy", nargs="+", default=[], metavar="TABLE", help="tables of --source to stage whole")
     command("update", _update, warehouse, source, feeds)
-    stream = command("stream", _stream, warehouse, feeds)
-    stream.add_argument("what", choices=STAR_STREAMS)
-    stream.add_argument("--every", help="keep polling at this interval, such as '1 minute' (default: catch up and stop)")
+    stream = command("stream", _stream, warehouse, source, feeds)
+    stream.add_argument("what", choices=["star", *PARTIAL_STREAMS])
+    stream.add_argument("--every", help="poll at this interval, such as '1 minute' (default: catch up and stop)")
     stream.add_argument("--files-per-batch", type=int, help="the most feed files to take in one batch")
     command("compact", _compact, warehouse)
     report = command("report", _report, warehouse, source)
     report.add_argument("--output", required=True, help="folder that gets one table per result")
-    sql = command("sql", _sql, warehouse, result)
+    command("register", _register, warehouse, databases)
+    sql = command("sql", _sql, warehouse, result, databases)
     sql.add_argument("statement")
     sql.add_argument("--parameters", type=json.loads, help="JSON object with a value for each :name in the statement")
     return parser
@@ -165,8 +186,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return 0
-    if args.command == "run" and args.target and "target" not in inspect.signature(named_queries()[args.name]).parameters:
+    if args.command == "run" and args.target and not _stores_tables(args.name):
         parser.error(f"{args.name} stores nothing, so it takes no --target")
+    if args.command == "refresh" and args.copy and not args.source:
+        parser.error("--copy needs --source")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

@@ -43,7 +43,8 @@ def is_localized() -> Column:
 
 
 def is_valid_reading() -> Column:
-    return F.expr("averagerating IS NOT NULL AND numvotes IS NOT NULL AND averagerating BETWEEN 1 AND 10 AND numvotes >= 0")
+    is_complete = F.expr("averagerating IS NOT NULL AND numvotes IS NOT NULL")
+    return is_complete & F.expr("averagerating BETWEEN 1 AND 10 AND numvotes >= 0")
 
 
 def is_valid_change() -> Column:

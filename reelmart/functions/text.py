@@ -25,9 +25,14 @@ def distinct_pieces(text: Column) -> Column:
     return F.when(text != "", F.array_distinct(F.split(text, ","))).otherwise(F.array())
 
 
+def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether the pattern covers the text to its very end; ``$`` would let a final line break through."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def whole_number(text: Column) -> Column:
     """The integer that an all-digit text spells; null for any other text, such as one with a sign or a space."""
-    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("int"))
+    return F.when(matches_whole(text, "[0-9]+"), text.try_cast("int"))
 
 
 def folded(name: Column) -> Column:
@@ -35,18 +40,33 @@ def folded(name: Column) -> Column:
     return F.lower(F.trim(name))
 
 
+def fold_alike(a: Column, b: Column) -> Column:
+    """Whether two names are equal once ``folded``.
+
+    Unicode lower-casing is slow and changes the length of no letter but the dotted capital I, so it is skipped
+    for names that differ in length.
+    """
+    may_match = (F.length(F.trim(a)) == F.length(F.trim(b))) | a.contains("İ") | b.contains("İ")
+    return may_match & (folded(a) == folded(b))
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def escaped(text: Column) -> Column:
+    """The text as a tab-separated file spells it: backslashes, tabs and line breaks are escaped."""
+    return _replaced(text, {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"})
+
+
 def unescaped(field: Column) -> Column:
     """Decode the backslash escapes of one tab-separated field, from left to right.
 
     A backslash before any other character quotes it, and a final backslash stays. As the field cannot
     hold a raw tab, a tab marks the decoded backslashes and tabs until the other escapes are done.
     """
-
-    def replaced(text: Column, replacements: dict[str, str]) -> Column:
-        for old, new in replacements.items():
-            text = F.replace(text, F.lit(old), F.lit(new))
-        return text
-
-    marked = replaced(field, {"\\\\": "\ts", "\\t": "\tt", **CONTROL_ESCAPES})
-    decoded = replaced(F.regexp_replace(marked, r"(?s)\\(.)", "$1"), {"\ts": "\\", "\tt": "\t"})
+    marked = _replaced(field, {"\\\\": "\ts", "\\t": "\tt", **CONTROL_ESCAPES})
+    decoded = _replaced(F.regexp_replace(marked, r"(?s)\\(.)", "$1"), {"\ts": "\\", "\tt": "\t"})
     return F.when(field.contains("\\"), decoded).otherwise(field)

@@ -80,5 +80,6 @@ def footprint_segments(catalogue: Catalogue, segments: int = 8, seed: int = 1) -
         return films.selectExpr("tconst", "0 AS markets", "0 AS segment")
     vectorizer = CountVectorizer(inputCol="markets", outputCol="features", binary=True).fit(films)
     footprints = vectorizer.transform(films.groupBy("markets").count())
-    model = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=50, tol=0.01).fit(footprints)
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=50, tol=0.01)
+    model = k_means.fit(footprints)
     return model.transform(vectorizer.transform(films)).selectExpr("tconst", "size(markets) AS markets", "segment")

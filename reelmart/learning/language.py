@@ -2,57 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, Normalizer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.films import code_or_unknown, is_known, is_localized
+from reelmart.functions.films import is_known, is_localized
 from reelmart.learning.holdout import is_held_out
 from reelmart.model.catalogue import Catalogue
-from reelmart.runtime.parallel import in_parallel
+from reelmart.operators.bayes import fit_text_classifier
 from reelmart.runtime.scratch import materialize
 
-# Bounds on the model's size. Rarer languages are never predicted, and rarer regions give no evidence.
-MAX_LANGUAGES = 500
-MAX_REGIONS = 2_000
-HASHED_LETTER_PAIRS = 2**13
-SMOOTHING = 1e-4
-
-
-def _commonest(rows: DataFrame, column: str, most: int) -> list[str]:
-    return [row[0] for row in rows.groupBy(column).count().orderBy(F.desc("count"), column).take(most)]
-
-
-def _with_features(versions: DataFrame, regions: list[str]) -> DataFrame:
-    """The region, and the letter pairs of the whole name scaled to weigh as much as the region together.
-
-    Without that scaling naive Bayes would let a long name outvote a region that all but settles the language.
-    """
-    tokens = {
-        "pairs": F.regexp_extract_all(F.expr("lower(coalesce(title, ''))"), F.lit(r"(?s)(?=(..)).")),
-        "regions": F.array("region_code"),
-    }
-    steps = [
-        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=HASHED_LETTER_PAIRS),
-        Normalizer(inputCol="pair_counts", outputCol="pair_shares", p=1.0),
-        CountVectorizerModel.from_vocabulary(regions, inputCol="regions", outputCol="region_flags"),
-        VectorAssembler(inputCols=["pair_shares", "region_flags"], outputCol="features"),
-    ]
-    return PipelineModel(steps).transform(versions.withColumns(tokens))
-
 
 def impute_language(catalogue: Catalogue) -> DataFrame:
     """Each localized version of a film, with its ``known_language`` if any and a ``predicted_language``.
 
     The model trains on the versions with a known language whose title is not held out.
     """
-    localized = Catalogue(catalogue.basics, catalogue.ratings, catalogue.akas.where(is_localized()))
+    localized = catalogue.where_versions(is_localized()).versions_of(catalogue.films(), "title", "region", "language")
     versions = materialize(
-        localized.versions_of(catalogue.films(), "title", "region", "language").select(
+        localized.select(
             "titleid",
             "title",
             "region",
@@ -60,20 +27,6 @@ def impute_language(catalogue: Catalogue) -> DataFrame:
             is_held_out("titleid").alias("held_out"),
         )
     )
-    coded = versions.withColumn("region_code", code_or_unknown("region"))
-    trains = F.expr("known_language IS NOT NULL AND NOT held_out")
-    languages, regions = in_parallel(
-        versions.sparkSession,
-        [
-            partial(_commonest, coded.where(trains), "known_language", MAX_LANGUAGES),
-            partial(_commonest, coded.where(trains), "region_code", MAX_REGIONS),
-        ],
-    )
-    if len(languages) < 2:
-        return versions.withColumn("predicted_language", F.lit(languages[0] if languages else None).cast("string"))
-
-    examples = _with_features(coded, regions)
-    labels = StringIndexerModel.from_labels(languages, "known_language", "label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=SMOOTHING).fit(labels.transform(examples.where(trains)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_language", labels=languages)
-    return names.transform(model.transform(examples)).select(*versions.columns, "predicted_language")
+    training = versions.where("known_language IS NOT NULL AND NOT held_out")
+    model = fit_text_classifier(training, "title", "region", "known_language")
+    return model.predict(versions, "title", "region", "predicted_language")

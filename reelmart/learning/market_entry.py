@@ -26,30 +26,29 @@ MEASURES = {
     "rating": "coalesce(double(average_rating) - 6, 0)",
     "recency": "if(year BETWEEN 1880 AND 2100, (year - 2000) / 25, 0)",
     "log_runtime": "coalesce(ln(1 + double(runtime_minutes)) - 4.5, 0)",
-    "log_other_markets": "ln(1 + size(other_markets))",
+    "log_other_markets": "ln(1 + other_markets)",
 }
-# Categorical features, which get a weight of their own in each market.
+# A film's categorical features as hashes. Each gets a weight of its own in each market.
 TRAITS = """concat(
-    array('any', concat('rated:', num_votes IS NOT NULL), concat('timed:', runtime_minutes IS NOT NULL)),
-    array(concat('reach:', least(size(other_markets), 12))),
-    transform(genres, genre -> concat('genre:', genre)),
-    transform(other_markets, market -> concat('market:', market)))"""
+    array(hash('any'), hash('rated', num_votes IS NOT NULL), hash('timed', runtime_minutes IS NOT NULL)),
+    transform(genres, genre -> hash('genre', genre)),
+    transform(markets, market -> hash('market', market)))"""
+# What an example may know of them: nothing of its own market, but the number of others.
+TRAITS_ELSEWHERE = """array_append(
+    array_remove(traits, hash('market', region_code)), hash('reach', least(other_markets, 12)))"""
 
 
 def _examples(catalogue: Catalogue, markets: Sequence[str]) -> DataFrame:
-    films = catalogue.rated_films().join(catalogue.title_markets(), "title_id", "left")
-    films = films.withColumns({"markets": F.expr("coalesce(markets, array())"), "held_out": is_held_out("tconst")})
     examples = (
-        films.withColumn("region_code", F.explode(F.lit(list(markets))))
-        .withColumn("other_markets", F.expr("array_remove(markets, region_code)"))
-        .selectExpr(
-            "tconst",
-            "region_code",
-            "held_out",
-            "double(array_contains(markets, region_code)) AS label",
-            f"transform({TRAITS}, trait -> concat(region_code, '/', trait)) AS traits",
-            *(f"{value} AS {name}" for name, value in MEASURES.items()),
-        )
+        catalogue.rated_films()
+        .join(catalogue.title_markets(), "title_id", "left")
+        .withColumn("markets", F.expr("coalesce(markets, array())"))
+        .withColumns({"traits": F.expr(TRAITS), "held_out": is_held_out("tconst")})
+        .withColumn("region_code", F.explode(F.lit(list(markets))))
+        .withColumn("label", F.expr("int(array_contains(markets, region_code))"))
+        .withColumn("other_markets", F.expr("size(markets) - label"))
+        .withColumn("traits", F.expr(f"transform({TRAITS_ELSEWHERE}, trait -> hash(trait, region_code))"))
+        .withColumns({name: F.expr(value) for name, value in MEASURES.items()})
     )
     hashed = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=HASHED_FEATURES).transform(examples)
     assembled = VectorAssembler(inputCols=[*MEASURES, "hashed"], outputCol="features").transform(hashed)

@@ -21,7 +21,8 @@ def votes_regression(
     catalogue: Catalogue, genres: Sequence[str] = MAIN_GENRES, years: tuple[int, int] = (1900, 2029)
 ) -> DataFrame:
     """Regress log votes on localization, release year, runtime and genre, with classical standard errors."""
-    films = catalogue.film_totals().where("num_votes > 0 AND runtime_minutes IS NOT NULL").where(F.col("year").between(*years))
+    films = catalogue.film_totals().where("num_votes > 0 AND runtime_minutes IS NOT NULL")
+    films = films.where(F.col("year").between(*years))
     terms = {
         "localized": F.log1p("localized_versions"),
         "year": F.expr("(year - 2000) / 10"),
@@ -40,7 +41,8 @@ def _daily_panel(catalogue: Catalogue, events: DataFrame, readings: DataFrame) -
         ),
         allowMissingColumns=True,
     )
-    days = activity.groupBy("tconst", "day").agg(F.expr("count(added) AS added"), F.expr("max(reading).numvotes AS votes"))
+    last_votes = F.expr("max(reading).numvotes AS votes")
+    days = activity.groupBy("tconst", "day").agg(F.expr("count(added) AS added"), last_votes)
     # After the aggregation a title has one row per day at most, so this window is small even for a hot title.
     added_before = F.sum("added").over(Window.partitionBy("tconst").orderBy("day")) - F.col("added")
     return (
@@ -65,13 +67,22 @@ def localization_effect(catalogue: Catalogue, events: DataFrame, readings: DataF
     more localized version, averaged over the films that inform the estimate.
     """
     panel = _daily_panel(catalogue, events, readings).selectExpr(
-        "tconst", "day", "ln(1 + localized) AS x", "ln(votes) AS y", "votes * ln((2 + localized) / (1 + localized)) AS step"
+        "tconst",
+        "day",
+        "ln(1 + localized) AS x",
+        "ln(votes) AS y",
+        "votes * ln((2 + localized) / (1 + localized)) AS step",
     )
     films = panel.groupBy("tconst").agg(
         F.expr("avg(x) AS x"),
         F.expr("avg(y) AS y"),
         F.expr("avg(step) AS step"),
-        *(F.expr(f"regr_sxy({a}, {b}) AS {a}_{b}") for a, b in ("xx", "xy", ("x", "day"), ("y", "day"), ("day", "day"))),
+        # Sums of products of deviations from the film's own means.
+        F.expr("regr_sxy(x, x) AS x_x"),
+        F.expr("regr_sxy(x, y) AS x_y"),
+        F.expr("regr_sxy(x, day) AS x_day"),
+        F.expr("regr_sxy(y, day) AS y_day"),
+        F.expr("regr_sxy(day, day) AS day_day"),
     )
     films = materialize(films)
     mean_x, mean_y = (F.lit(mean).cast("double") for mean in films.agg(F.avg("x"), F.avg("y")).first())

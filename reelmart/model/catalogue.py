@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,12 @@ from reelmart.sources.tables import Table
 CATALOGUE_TABLES = (TITLE_BASICS, TITLE_RATINGS, TITLE_AKAS)
 
 
+def code_lists(versions: DataFrame) -> DataFrame:
+    """The codes that the versions use, null included, in the array columns ``regions`` and ``languages``."""
+    pairs = versions.select("region", "language").distinct()
+    return pairs.selectExpr("array(region) AS regions", "array(language) AS languages")
+
+
 @dataclass(frozen=True)
 class Catalogue(FilmView):
     """The three source tables. As a view, it uses a film's ``tconst`` as its ``title_id``.
@@ -63,6 +69,10 @@ class Catalogue(FilmView):
         added = events.select("event_id", *TITLE_AKAS.columns).dropDuplicates(["event_id"])
         return replace(self, akas=self.akas.unionByName(added, allowMissingColumns=True))
 
+    def where_versions(self, condition: Column) -> Catalogue:
+        """The catalogue with only the ``akas`` rows that meet the condition."""
+        return replace(self, akas=self.akas.where(condition))
+
     def movies(self) -> DataFrame:
         return self.basics.where(is_movie())
 
@@ -78,7 +88,6 @@ class Catalogue(FilmView):
             F.expr("tconst"),
             F.expr("primarytitle AS primary_title"),
             F.expr("originaltitle AS original_title"),
-            F.expr("titletype AS title_type"),
             F.expr("runtimeminutes AS runtime_minutes"),
             year_or_unknown().alias("year"),
             decade_or_unknown(F.col("startyear")).alias("decade"),
@@ -96,15 +105,24 @@ class Catalogue(FilmView):
         """Aggregates over the ``akas`` rows of each ``title_id`` that has any, film or not."""
         return self.akas.groupBy(F.expr("titleid AS title_id")).agg(*measures)
 
+    def movie_summary(self, *measures: Column) -> DataFrame:
+        """Each movie's ``basics`` and ``ratings`` columns with aggregates of its versions, null without any.
+
+        Besides ``measures`` these are ``regions`` and ``languages``, its distinct non-null codes. Such a set is no
+        longer than the list of codes, so it stays small even for a title with a large part of all versions.
+        """
+        codes = F.expr("collect_set(region) AS regions"), F.expr("collect_set(language) AS languages")
+        versions = self.version_summary(*codes, *measures).withColumnRenamed("title_id", "tconst")
+        return self.movies().join(self.ratings, "tconst", "left").join(versions, "tconst", "left")
+
+    def movie_codes(self) -> DataFrame:
+        """Just the ``regions`` and ``languages`` that movies use, for jobs that need no row per movie."""
+        return code_lists(self.versions_of(self.movies(), "region", "language"))
+
     def film_totals(self) -> DataFrame:
-        """Also has ``genres``, and ``num_regions`` and ``num_languages``, which count distinct non-null codes."""
-        counts = self.version_summary(
-            F.expr("count(*) AS versions"),
-            F.count_if(is_localized()).alias("localized_versions"),
-            # A set of codes is no larger than the code list, and spares the two shuffles of distinct counts.
-            F.expr("size(collect_set(region)) AS num_regions"),
-            F.expr("size(collect_set(language)) AS num_languages"),
-        )
+        """Also has ``genres``."""
+        localized = F.count_if(is_localized()).alias("localized_versions")
+        counts = self.version_summary(F.expr("count(*) AS versions"), localized)
         return self.rated_films().join(counts, "title_id", "left").fillna(0, counts.columns[1:])
 
     def film_genres(self) -> DataFrame:
@@ -112,7 +130,7 @@ class Catalogue(FilmView):
 
     def title_markets(self) -> DataFrame:
         """Each ``title_id`` that has ``markets``: the sorted known regions of its localized versions."""
-        localized = replace(self, akas=self.akas.where(is_localized() & is_known("region")))
+        localized = self.where_versions(is_localized() & is_known("region"))
         return localized.version_summary(F.expr("sort_array(collect_set(region)) AS markets"))
 
     def film_markets(self) -> DataFrame:
@@ -124,15 +142,17 @@ class Catalogue(FilmView):
         values = ["explode(genres) AS genre_name" if name == "genre_name" else name for name in attributes]
         return self.films().selectExpr("title_id", *values)
 
-    def _versions(self, attributes: Sequence[str], condition: Column) -> DataFrame:
-        # The condition is applied before missing codes become 'UNK', which lets it reach the Parquet scan.
+    def _versions(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
         versions = self.akas.selectExpr(
             "titleid AS title_id",
             *({"title"} & set(attributes)),
             "region AS region_code",
             "language AS language_code",
             "isoriginaltitle <=> true AS is_original_title",
-        ).where(condition)
+        )
+        # Tested before missing codes become 'UNK', the conditions can reach the Parquet scan.
+        for condition in conditions.values():
+            versions = versions.where(condition)
         own = [name for name in versions.columns[1:] if name in attributes]
         inherited = [name for name in attributes if name not in versions.columns]
         versions = versions.select(
@@ -141,10 +161,6 @@ class Catalogue(FilmView):
         how = "inner" if inherited else "left_semi"
         return spread_join(versions, self._films_with(inherited), "title_id", how).selectExpr(*attributes)
 
-    def localized_counts(self, *axes: str, known: Sequence[str] = (), regions: Sequence[str] | None = None) -> DataFrame:
-        if known or regions is not None or not {"year", "decade", "genre_name"}.issuperset(axes):
-            return super().localized_counts(*axes, known=known, regions=regions)
-        # With only film attributes in play, one count per title is all that has to be shuffled.
-        per_title = replace(self, akas=self.akas.where(is_localized())).version_summary(F.expr("count(*) AS versions"))
-        counted = self._films_with(axes).join(per_title, "title_id")
-        return counted.groupBy(*axes).agg(F.expr("sum(versions) AS localized_count"))
+    def _localized_films(self, attributes: Sequence[str]) -> DataFrame:
+        counts = self.where_versions(is_localized()).version_summary(F.expr("count(*) AS localized_count"))
+        return self._films_with([name for name in attributes if name != "title_id"]).join(counts, "title_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.films import decade_or_unknown
 from reelmart.model.view import FilmView
-from reelmart.operators.dimensions import with_members
+from reelmart.operators.dimensions import dimension_table, with_members
 from reelmart.operators.joins import spread_join
 from reelmart.sources.layer import Snapshot
 from reelmart.sources.tables import ForeignKey, Table
@@ -23,22 +23,10 @@ from reelmart.sources.tables import ForeignKey, Table
 # The id of the unknown member of the region, language, genre and time dimensions.
 UNKNOWN_ID = 1
 
-DIM_REGION = Table(
-    "dim_region", {"region_id": "bigint", "region_code": "string"},
-    key=("region_id",), unique=("region_code",), required=("region_code",),
-)
-DIM_LANGUAGE = Table(
-    "dim_language", {"language_id": "bigint", "language_code": "string"},
-    key=("language_id",), unique=("language_code",), required=("language_code",),
-)
-DIM_GENRE = Table(
-    "dim_genre", {"genre_id": "bigint", "genre_name": "string"},
-    key=("genre_id",), unique=("genre_name",), required=("genre_name",),
-)
-DIM_TIME = Table(
-    "dim_time", {"time_id": "bigint", "year": "int", "decade": "int"},
-    key=("time_id",), unique=("year",), required=("year",),
-)
+DIM_REGION = dimension_table("dim_region", region_id="bigint", region_code="string", code_required=True)
+DIM_LANGUAGE = dimension_table("dim_language", language_id="bigint", language_code="string", code_required=True)
+DIM_GENRE = dimension_table("dim_genre", genre_id="bigint", genre_name="string", code_required=True)
+DIM_TIME = dimension_table("dim_time", time_id="bigint", year="int", decade="int", code_required=True)
 DIM_TITLE = Table(
     "dim_title",
     {
@@ -108,13 +96,27 @@ class Star(FilmView):
         """Add ``tconst`` to rows that carry a ``title_id``."""
         return spread_join(rows, self.read(DIM_TITLE).select("title_id", "tconst"), "title_id")
 
-    def resolved_facts(self) -> DataFrame:
-        """The facts with their ``tconst``, codes, year and decade."""
-        facts = self.with_titles(self.read(FACT_FILM_VERSION))
+    def resolved_facts(self, condition: str = "true") -> DataFrame:
+        """The facts that meet a condition on their own columns, with their ``tconst``, codes, year and decade."""
+        facts = self.with_titles(self.read(FACT_FILM_VERSION).where(condition))
         return with_members(facts, self.tables, DIM_REGION, DIM_LANGUAGE, DIM_TIME)
 
+    def film_inventory(self) -> DataFrame:
+        """Each film's measures, next to the ``fact_rows`` and ``bridge_rows`` stored for it and its facts' year."""
+        facts = self.read(FACT_FILM_VERSION).groupBy("title_id")
+        facts = facts.agg(F.expr("count(*) AS fact_rows"), F.expr("max(time_id) AS time_id"))
+        links = self.read(BRIDGE_TITLE_GENRE).groupBy("title_id").agg(F.expr("count(*) AS bridge_rows"))
+        films = self.read(DIM_TITLE).drop("year", "title_type", "runtime_minutes", "num_languages")
+        dated = with_members(facts, self.tables, DIM_TIME)
+        return (
+            films.join(dated, "title_id", "left")
+            .join(links, "title_id", "left")
+            .fillna(0, ["fact_rows", "bridge_rows"])
+            .selectExpr(*films.columns, "fact_rows", "bridge_rows", "year AS fact_year")
+        )
+
     def film_totals(self) -> DataFrame:
-        localized = self.localized_counts("title_id").withColumnRenamed("localized_count", "localized_versions")
+        localized = self._localized_films([]).selectExpr("title_id", "localized_count AS localized_versions")
         films = self.read(DIM_TITLE).withColumnRenamed("localization_count", "versions")
         films = films.withColumn("decade", decade_or_unknown(F.col("year")))
         return films.join(localized, "title_id", "left").fillna(0, ["localized_versions"])
@@ -122,11 +124,21 @@ class Star(FilmView):
     def film_genres(self) -> DataFrame:
         return with_members(self.read(BRIDGE_TITLE_GENRE), self.tables, DIM_GENRE).select("title_id", "genre_name")
 
-    def _versions(self, attributes: Sequence[str], condition: Column) -> DataFrame:
-        facts = with_members(self.read(FACT_FILM_VERSION), self.tables, DIM_REGION, DIM_LANGUAGE, DIM_TIME)
-        versions = facts.where(condition)
+    def _versions(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+        needed = {*attributes, *conditions}
+        dimensions = [table for table in (DIM_REGION, DIM_LANGUAGE, DIM_TIME) if needed & table.columns.keys()]
+        versions = with_members(self.read(FACT_FILM_VERSION), self.tables, *dimensions)
+        for condition in conditions.values():
+            versions = versions.where(condition)
         if "genre_name" in attributes:
             own = [name for name in attributes if name not in ("title_id", "genre_name")]
             versions = spread_join(versions.select("title_id", *own), self.read(BRIDGE_TITLE_GENRE), "title_id")
             versions = with_members(versions, self.tables, DIM_GENRE)
         return versions.select(*attributes)
+
+    def _localized_films(self, attributes: Sequence[str]) -> DataFrame:
+        facts = self.read(FACT_FILM_VERSION).where("NOT is_original_title").groupBy("title_id")
+        films = facts.agg(F.expr("count(*) AS localized_count"), F.expr("max(time_id) AS time_id"))
+        if DIM_TIME.columns.keys() & attributes:
+            films = with_members(films, self.tables, DIM_TIME)
+        return films.join(self.film_genres(), "title_id") if "genre_name" in attributes else films

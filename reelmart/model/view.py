@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.films import is_known
 
+FILM_ATTRIBUTES = frozenset({"title_id", "year", "decade", "genre_name"})
+
 
 class FilmView(ABC):
     """Films and their versions under the star's rules.
@@ -30,25 +32,32 @@ class FilmView(ABC):
         """One row per film and genre: ``title_id`` and ``genre_name``."""
 
     @abstractmethod
-    def _versions(self, attributes: Sequence[str], condition: Column) -> DataFrame:
-        """The versions that meet a condition on their flag and known codes."""
+    def _versions(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+        """The versions that meet the ``conditions``, each of which tests the flag or code that it is listed under."""
+
+    @abstractmethod
+    def _localized_films(self, attributes: Sequence[str]) -> DataFrame:
+        """The film attributes and the ``localized_count`` of each film that has a localized version."""
 
     def film_versions(self, *attributes: str) -> DataFrame:
         """One row per version of a film, repeats included."""
-        return self._versions(attributes, F.lit(True))
+        return self._versions(attributes, {})
 
     def localized_versions(
         self, *attributes: str, known: Sequence[str] = (), regions: Sequence[str] | None = None
     ) -> DataFrame:
         """The localized versions, narrowed to those with a real code in each ``known`` column and in ``regions``."""
-        condition = F.expr("NOT is_original_title")
-        for code in known:
-            condition &= is_known(code)
+        conditions = {"is_original_title": ~F.col("is_original_title"), **{code: is_known(code) for code in known}}
         if regions is not None:
-            condition &= is_known("region_code") & F.col("region_code").isin(*regions)
-        return self._versions(attributes, condition)
+            conditions["region_code"] = is_known("region_code") & F.col("region_code").isin(*regions)
+        return self._versions(attributes, conditions)
 
-    def localized_counts(self, *axes: str, known: Sequence[str] = (), regions: Sequence[str] | None = None) -> DataFrame:
+    def localized_counts(
+        self, *axes: str, known: Sequence[str] = (), regions: Sequence[str] | None = None
+    ) -> DataFrame:
         """The ``localized_count`` of each combination of the attributes in ``axes``."""
+        if not known and regions is None and FILM_ATTRIBUTES.issuperset(axes):
+            # With only film attributes in play, one count per title is all that has to be shuffled.
+            return self._localized_films(axes).groupBy(*axes).agg(F.expr("sum(localized_count) AS localized_count"))
         versions = self.localized_versions(*axes, known=known, regions=regions)
         return versions.groupBy(*axes).agg(F.expr("count(*) AS localized_count"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from reelmart.model.star import Star
 from reelmart.runtime.scratch import scratch_path
 from reelmart.sources.layer import Layer
+from reelmart.sources.views import register_views
 
 
 class Warehouse:
@@ -24,3 +27,8 @@ class Warehouse:
 
     def published_star(self) -> Star:
         return Star(self.star.current())
+
+    def register(self, databases: Mapping[str, str]) -> None:
+        """Offer layers to SQL under database names; with ``{"star": "dwh"}`` the titles are ``dwh.dim_title``."""
+        for layer, database in databases.items():
+            register_views(self.layer(layer).current(), database)

@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import spread_join
 from reelmart.runtime.frames import union_all
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.layer import Snapshot
 from reelmart.sources.tables import Table
 
-# An error message shows this many breaches at most.
-EXAMPLES = 20
+# An error message shows this many values for each broken rule at most.
+EXAMPLES = 10
 
 
 class ConstraintError(ValueError):
     """Stored rows break a rule of their table."""
 
 
-def _any_null(columns: Sequence[str]) -> str:
-    return " OR ".join(f"{name} IS NULL" for name in columns) or "false"
+def lacks_any(columns: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in columns) or "false")
 
 
-def lacks_any(columns: Sequence[str]) -> Column:
-    return F.expr(_any_null(columns))
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values held by several rows. A key with a null conflicts with nothing."""
+    return rows.where(~lacks_any(keys)).groupBy(*keys).count().where("count > 1").select(*keys)
 
 
 def conflicting_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values held by several rows. A key with a null conflicts with nothing.
+    """``repeated_keys`` with their ``copies`` and ``distinct_rows``, which tells plain repeats (1) from conflicts.
 
-    ``copies`` counts the rows, and ``distinct_rows`` tells plain repeats (1) from real conflicts.
+    The keys are counted on their own first, so that only the rows of repeated keys have to be compared whole.
     """
-    variants = rows.where(~lacks_any(keys)).groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    per_key = variants.groupBy(*keys).agg(F.expr("sum(_copies) AS copies"), F.expr("count(*) AS distinct_rows"))
-    return per_key.where("copies > 1")
+    repeats = spread_join(rows.where(~lacks_any(keys)), materialize(repeated_keys(rows, keys)), keys, "left_semi")
+    variants = repeats.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    return variants.groupBy(*keys).agg(F.expr("sum(_copies) AS copies"), F.expr("count(*) AS distinct_rows"))
 
 
 def missing_parents(child: DataFrame, parent: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -45,70 +46,67 @@ def missing_parents(child: DataFrame, parent: DataFrame, key: str, by: Sequence[
     return used.join(parent.select(key), key, "left_anti")
 
 
-class _Mention(NamedTuple):
-    """The rows of ``table`` each hold, use or lack a value of ``columns`` in the table ``owner``."""
-
-    table: Table
-    role: str
-    owner: Table
-    columns: tuple[str, ...]
-
-    @property
-    def subject(self) -> str:
-        return f"{self.owner.name}({', '.join(self.columns)})"
-
-    @property
-    def slots(self) -> dict[str, str]:
-        """The column for each slot of a key layout that all tables share. Ids stay numbers, for speed."""
-        if self.role == "lacks":
-            return {}
-        kinds = ["bigint" if self.owner.columns[name] in ("int", "bigint") else "string" for name in self.columns]
-        return {f"{kind}_{index}": name for index, (kind, name) in enumerate(zip(kinds, self.columns))}
-
-    def as_struct(self, subject: int, all_slots: Sequence[str]) -> str:
-        values = [f"CAST({self.slots.get(slot, 'NULL')} AS {slot.split('_')[0]}) AS {slot}" for slot in all_slots]
-        fields = [f"{subject} AS subject", f"{self.role == 'holds'} AS holds", *values]
-        applies = f"({_any_null(self.columns)}) = {self.role == 'lacks'}"
-        return f"CASE WHEN {applies} THEN struct({', '.join(fields)}) END"
-
-
-def _mentions(table: Table) -> Iterator[_Mention]:
-    if table.not_null:
-        yield _Mention(table, "lacks", table, table.not_null)
-    for key in filter(None, (table.key, table.unique)):
-        yield _Mention(table, "holds", table, key)
+def breaches(tables: Snapshot, table: Table) -> Iterator[str]:
+    """Check a stored table's rules one by one, and describe examples of what breaks them."""
+    rows = tables.read(table)
+    if not rows.where(lacks_any(table.not_null)).isEmpty():
+        yield f"{table.name}({', '.join(table.not_null)}) has a null"
+    for key in table.unique_keys:
+        for value in repeated_keys(rows, key).take(EXAMPLES):
+            yield f"{table.name}({', '.join(key)}) repeats {', '.join(map(repr, value))}"
     for link in table.foreign_keys:
-        yield _Mention(table, "uses", link.parent, (link.column,))
-        yield _Mention(link.parent, "holds", link.parent, (link.column,))
+        for value, _ in missing_parents(rows, tables.read(link.parent), link.column).take(EXAMPLES):
+            yield f"{link.parent.name}({link.column}) lacks {value!r}, which is in use"
+
 
+def _key_mentions(tables: Snapshot, declarations: Sequence[Table]) -> DataFrame:
+    """One row for each key value that a stored row ``holds`` or refers to, from one scan of each table.
 
-def enforce(tables: Snapshot, declarations: Iterable[Table]) -> None:
+    All keys share a layout: the number of their ``rule``, two whole numbers (``id`` and ``second``) and any
+    ``others`` as text. A row without a required value refers to a key that nothing holds.
+    """
+    rules: dict[tuple, int] = {}
+
+    def mention(owner: Table, key: Sequence[str], holds: bool, condition: str | None = None) -> str:
+        numbers = [name for name in key if owner.columns[name] in ("int", "bigint")][:2]
+        first, second, *_ = [*numbers, "0", "0"]
+        others = [f"concat(length({name}), ':', {name})" for name in key if name not in numbers]
+        rule = rules.setdefault((owner.name, *key), len(rules))
+        condition = condition or " AND ".join(f"{name} IS NOT NULL" for name in key)
+        return f"""CASE WHEN {condition} THEN struct({rule} AS rule, {holds} AS holds,
+            bigint({first}) AS id, bigint({second}) AS second, concat({", ".join(others)}) AS others) END"""
+
+    mentions: dict[str, set[str]] = {}
+    for table in declarations:
+        lacking = " OR ".join(f"{name} IS NULL" for name in table.not_null) or "false"
+        own = mentions.setdefault(table.name, set())
+        own.add(mention(table, (), holds=False, condition=lacking))
+        own.update(mention(table, key, holds=True) for key in table.unique_keys)
+        for link in table.foreign_keys:
+            own.add(mention(link.parent, [link.column], holds=False))
+            mentions.setdefault(link.parent.name, set()).add(mention(link.parent, [link.column], holds=True))
+    scans = (tables.read(name).selectExpr(f"inline(array({', '.join(sorted(row))}))") for name, row in mentions.items())
+    return union_all(scans).where("rule IS NOT NULL")
+
+
+def enforce(tables: Snapshot, declarations: Sequence[Table]) -> None:
     """Check every rule of the declared tables; raise ``ConstraintError`` with examples if any is broken.
 
-    All rules are checked with one scan of each table and one shuffle. Each row mentions the key values that
-    it holds or uses, and a value is in order if exactly one row holds it.
+    All rules hold if each key value that is mentioned is held by exactly one row. Ids come in runs, so 64
+    neighbours are tested as the bits of one number, and the one shuffle is a small fraction of the tables.
     """
-    mentions = {(m.table.name, m.role, m.subject): m for table in declarations for m in _mentions(table)}.values()
-    if not mentions:
+    declarations = [table for table in declarations if table.not_null or table.unique or table.foreign_keys]
+    if not declarations:
         return
-    subjects = sorted({mention.subject for mention in mentions})
-    slots = sorted({slot for mention in mentions for slot in mention.slots})
-    structs = defaultdict(list)
-    for mention in mentions:
-        structs[mention.table.name].append(mention.as_struct(subjects.index(mention.subject), slots))
-    breaches = (
-        union_all(tables.read(name).selectExpr(f"inline(array({', '.join(row)}))") for name, row in structs.items())
-        .where("subject IS NOT NULL")
-        .groupBy("subject", *slots)
-        .agg(F.expr("count_if(holds) AS holders"))
-        .where("holders != 1")
+    bit = F.expr("shiftleft(1L, int(id & 63))")
+    runs = (
+        _key_mentions(tables, declarations)
+        .groupBy("rule", F.shiftright("id", 6), "second", "others")
+        .agg(
+            F.bit_or(bit).alias("mentioned"),
+            F.bit_or(F.when(F.col("holds"), bit).otherwise(0)).alias("held"),
+            F.count_if("holds").alias("holders"),
+        )
     )
-
-    def describe(subject: int, *values_and_holders) -> str:
-        *values, holders = values_and_holders
-        value = ", ".join(repr(value) for value in values if value is not None)
-        problem = "has a null" if not value else f"repeats {value}" if holders else f"lacks {value}, which is in use"
-        return f"{subjects[subject]} {problem}"
-
-    if examples := breaches.orderBy("subject").take(EXAMPLES):
-        raise ConstraintError("; ".join(describe(*example) for example in examples))
+    if not runs.where("held != mentioned OR holders != bit_count(held)").isEmpty():
+        raise ConstraintError("; ".join(breach for table in declarations for breach in breaches(tables, table)))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import lacks_any
@@ -14,10 +14,17 @@ from reelmart.operators.joins import spread_join
 from reelmart.operators.keys import next_id, with_consecutive_ids, with_unique_ids
 from reelmart.runtime.frames import literal_rows, union_all
 from reelmart.runtime.parallel import in_parallel
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.layer import Release, Snapshot
 from reelmart.sources.tables import Table
 
 
+def dimension_table(name: str, *, code_required: bool = False, **columns: str) -> Table:
+    """Declare a dimension whose first column is its id and whose second is its code."""
+    id_column, code, *_ = columns
+    return Table(name, columns, key=(id_column,), unique=(code,), required=(code,) if code_required else ())
+
+
 class Members(NamedTuple):
     """Candidates for a dimension, repeats allowed, and its unknown member, if any, as (id, code, ...)."""
 
@@ -25,54 +32,45 @@ class Members(NamedTuple):
     candidates: DataFrame
     unknown: tuple | None = None
 
-    @property
-    def id_column(self) -> str:
-        return self.dimension.key[0]
-
-    @property
-    def code(self) -> str:
-        return self.dimension.unique[0]
-
-    def ordinary_candidates(self) -> DataFrame:
-        """The candidates without those that merge with the unknown member."""
-        return self.candidates.where(~F.col(self.code).eqNullSafe(self.unknown[1])) if self.unknown else self.candidates
-
 
 def first_free_id(tables: Snapshot, table: Table) -> int:
     return next_id(tables.read(table), table.key[0]) if tables.is_written(table) else 1
 
 
-def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """Frames with different columns as one, with ``_dimension`` numbering them."""
-    return union_all((rows.withColumn("_dimension", F.lit(index)) for index, rows in enumerate(frames)), pad=True)
+def _append_unseen(release: Release, members: Members) -> None:
+    """Add those of the distinct candidates that the dimension lacks, and its unknown member if that is missing."""
+    dimension, candidates, unknown = members
+    (id_column,), (code,) = dimension.key, dimension.unique
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        if not release.is_written(dimension):
+            return rows
+        stored = release.read(dimension).select(F.col(code).alias("_stored"))
+        return rows.join(stored, F.col(code).eqNullSafe(F.col("_stored")), "left_anti")
+
+    start, seeds = first_free_id(release, dimension), []
+    if unknown:
+        unknown_id, unknown_code, *_ = unknown
+        start, seeds = max(start, unknown_id + 1), [unseen(literal_rows(release.spark, [unknown], dimension.schema))]
+        candidates = candidates.where(~F.col(code).eqNullSafe(unknown_code))
+    numbered = with_consecutive_ids(unseen(candidates), id_column, [code], start)
+    release.append(dimension, union_all([*seeds, numbered], pad=True))
 
 
 def add_members(release: Release, dimensions: Sequence[Members]) -> None:
     """Append to each dimension the codes that it lacks, numbered in code order after its highest id.
 
-    Stored members keep their ids. Null counts as a code, and so is added once at most. The dimensions are
-    stacked, so that they share one shuffle to find their codes and one sort to number them.
+    Stored members keep their ids. Null counts as a code, and so is added once at most. The candidates of all
+    the dimensions are stacked, so that one shuffle finds their distinct codes.
     """
-    codes = [members.code for members in dimensions]
-    unseen = _stacked(members.ordinary_candidates() for members in dimensions).distinct()
-    highest_ids = {}
-    if any(release.is_written(members.dimension) for members in dimensions):
-        stored = _stacked(release.read(m.dimension).selectExpr(f"{m.id_column} AS _id", m.code) for m in dimensions)
-        highest_ids = dict(stored.groupBy("_dimension").max("_id").collect())
-        identity = F.struct("_dimension", *codes)
-        unseen = unseen.join(stored.select(identity.alias("_stored")), identity == F.col("_stored"), "left_anti")
-    numbered = with_consecutive_ids(unseen, "_number", codes, series="_dimension")
-
-    def append(index: int, members: Members) -> None:
-        highest = max(highest_ids.get(index, 0), members.unknown[0] if members.unknown else 0, 0)
-        added = numbered.where(f"_dimension = {index}").withColumn(members.id_column, F.col("_number") + highest)
-        if members.unknown:
-            seed = literal_rows(release.spark, [members.unknown], members.dimension.schema)
-            present = release.read(members.dimension).selectExpr(f"{members.code} AS _stored")
-            added = union_all([seed.join(present, F.expr(f"{members.code} <=> _stored"), "left_anti"), added], pad=True)
-        release.append(members.dimension, added)
-
-    in_parallel(release.spark, [partial(append, *entry) for entry in enumerate(dimensions)])
+    tagged = (members.candidates.withColumn("_dimension", F.lit(members.dimension.name)) for members in dimensions)
+    codes = materialize(union_all(tagged, pad=True).distinct())
+
+    def append(members: Members) -> None:
+        own = codes.where(F.col("_dimension") == members.dimension.name).select(*members.candidates.columns)
+        _append_unseen(release, members._replace(candidates=own))
+
+    in_parallel(release.spark, [partial(append, members) for members in dimensions])
 
 
 def with_member_ids(rows: DataFrame, tables: Snapshot, *dimensions: Table, unknown_id: int | None = None) -> DataFrame:
@@ -91,10 +89,10 @@ def with_members(rows: DataFrame, tables: Snapshot, *dimensions: Table) -> DataF
     return rows
 
 
-def bridge_to_members(rows: DataFrame, codes: str, tables: Snapshot, dimension: Table) -> DataFrame:
-    """Repeat each row for every member named in its array ``codes``, adding that member's id."""
+def bridge_rows(rows: DataFrame, id_column: str, codes: Column, tables: Snapshot, dimension: Table) -> DataFrame:
+    """Pair each row's ``id_column`` with the id of every member that its array ``codes`` names."""
     (code,) = dimension.unique
-    return with_member_ids(rows.withColumn(code, F.explode(codes)).drop(codes), tables, dimension)
+    return with_member_ids(rows.select(id_column, F.explode(codes).alias(code)), tables, dimension)
 
 
 def list_members(tables: Snapshot, dimensions: Mapping[str, Table]) -> DataFrame:
@@ -113,10 +111,11 @@ def list_members(tables: Snapshot, dimensions: Mapping[str, Table]) -> DataFrame
 def append_facts(release: Release, fact: Table, rows: DataFrame, rejects: Table | None = None) -> DataFrame:
     """Append rows by column name, with ids above all stored ones; return them as stored.
 
-    Omitted columns take their defaults. Rows that then lack a required value go to ``rejects``, if given.
+    Omitted columns take their defaults. Rows that then lack a required value are added to ``rejects``, if given,
+    unless an earlier attempt has put them there.
     """
     rows = fact.conform(rows)
     if rejects:
-        release.replace(rejects, rows.where(lacks_any(fact.required)))
+        release.append(rejects, rows.where(lacks_any(fact.required)).exceptAll(release.read(rejects)))
         rows = rows.where(~lacks_any(fact.required))
     return release.append(fact, with_unique_ids(rows, fact.key[0], first_free_id(release, fact)))

@@ -118,7 +118,8 @@ def walk_with_restart(
     baskets are therefore read twice in all, once to derive that graph and once to score them.
     """
     pairs = materialize(co_occurrence(rows, basket, 1 / F.size(basket)))
-    links = pairs.union(pairs.where("item_a != item_b").select("item_b", "item_a", "together")).toDF("item", "to", "weight")
+    mirrored = pairs.where("item_a != item_b").select("item_b", "item_a", "together")
+    links = pairs.union(mirrored).toDF("item", "to", "weight")
     degrees = links.groupBy("item").agg(F.expr("round(sum(weight)) AS degree"))
     moves = materialize(links.join(degrees, "item").selectExpr("item", "to", "weight / degree AS chance"))
 
@@ -127,7 +128,7 @@ def walk_with_restart(
 
     # The items' scores now and one step earlier; the baskets' scores follow from the earlier ones.
     now, earlier = (1 - damping, 1.0) if steps % 2 else (1.0, 0.0)
-    scores = degrees.select("item", (now * restart("item")).alias("score"), (earlier * restart("item")).alias("earlier"))
+    scores = degrees.withColumns({"score": now * restart("item"), "earlier": earlier * restart("item")}).drop("degree")
     two_steps = [
         (damping**2 * F.sum(F.col(score) * F.col("chance")) + (1 - damping) * restart("to")).alias(score)
         for score in ("score", "earlier")

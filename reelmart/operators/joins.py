@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.runtime.frames import is_small, literal_rows, shuffle_partitions
@@ -33,32 +33,40 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, int]
     return {key: math.ceil(8 * size / share) for key, size in sizes.items() if size > max(share / 2, 1)}
 
 
+def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both: one piece of its key to each of ``rows``, and every piece to copies of ``lookup``."""
+    plan = F.broadcast(literal_rows(rows.sparkSession, list(hot.items()), "_key_hash bigint, _pieces bigint"))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    # The partition id separates identical rows and, unlike a random number, is the same in a retried task.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    one_piece = F.when(F.col("_pieces") > 1, F.pmod(row_hash, "_pieces")).otherwise(0)
+    every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        planned = side.withColumn("_key_hash", key_hash).join(plan, "_key_hash", "left")
+        return planned.select(*side.columns, salt.alias("_salt"))
+
+    return with_salt(rows, one_piece), with_salt(lookup, every_piece)
+
+
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, to ``lookup``, which has few rows per key.
 
-    A lookup whose size Spark has checked is broadcast. Beyond that size the rows of each hot key are
-    salted over several tasks, and only those keys' lookup rows are copied to meet them. Unlike adaptive
-    skew handling this also works when the lookup is itself a join or an aggregate.
+    The lookup's checked size decides the method: it is broadcast if it is small, hashed if each task's share is,
+    and else sorted and merged. In the last two cases the rows of each hot key are salted over several tasks.
+    Unlike adaptive skew handling, that also works when the lookup is itself a join or an aggregate.
+
+    Spark moves no filter or column list below the salt, so narrow ``rows`` first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread: copies of unmatched lookup rows would show")
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    spark = rows.sparkSession
-    hot = {} if is_small(rows) else hot_keys(rows, keys, shuffle_partitions(spark))
-    if not hot:
-        return rows.join(lookup, keys, how)
-
-    plan = F.broadcast(literal_rows(spark, list(hot.items()), "_key_hash bigint, _pieces bigint"))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    pieces = F.coalesce("_pieces", F.lit(1))
 
-    def salted(frame: DataFrame, salt) -> DataFrame:
-        planned = frame.withColumn("_key_hash", key_hash).join(plan, "_key_hash", "left")
-        return planned.select(*frame.columns, salt.alias("_salt"))
-
-    # The partition id separates identical rows and, unlike a random number, is the same in a retried task.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return salted(rows, salt).join(salted(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")
+    tasks = shuffle_partitions(rows.sparkSession)
+    fits_in_tasks = is_small(lookup, pieces=tasks)
+    if not is_small(rows) and (hot := hot_keys(rows, keys, tasks)):
+        rows, lookup = _salted(rows, lookup, keys, hot)
+        keys = [*keys, "_salt"]
+    return rows.join(lookup.hint("shuffle_hash") if fits_in_tasks else lookup, keys, how).drop("_salt")

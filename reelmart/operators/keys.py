@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.runtime.frames import is_small
 from reelmart.runtime.scratch import materialize
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
@@ -28,33 +30,25 @@ def with_unique_ids(rows: DataFrame, id_column: str, start: int = 1) -> DataFram
     return rows.withColumn(id_column, F.monotonically_increasing_id() + start)
 
 
-def _look_up(values: dict[int, int], index: Column) -> Column:
-    """Index into a constant array, which travels as one literal however long it is."""
-    dense = [values.get(position) for position in range(max(values, default=0) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(dense)), "array<bigint>"), index.cast("int"))
-
-
-def with_consecutive_ids(
-    rows: DataFrame, id_column: str, order_by: Sequence[str], start: int = 1, series: str | None = None
-) -> DataFrame:
+def with_consecutive_ids(rows: DataFrame, id_column: str, order_by: Sequence[str], start: int = 1) -> DataFrame:
     """Add ids from ``start`` without gaps, ascending by ``order_by`` with nulls first.
 
-    The rows are range-sorted in parallel and stored once; each partition then adds the number of rows
-    before it. Equal rows are told apart by their input partition, so that a large group of copies can
-    span many tasks. If a column of small whole numbers is named as ``series``, ids restart for each value.
+    Unless their checked size is small, the rows are range-sorted in parallel and stored once, and each partition
+    then adds the number of rows before it. Equal rows are told apart by their input partition, so that a large
+    group of copies can span many tasks.
     """
-    series_no = F.col(series) if series else F.lit(0)
-    slice_no = F.shiftright("_position", _POSITION_BITS)
+    if is_small(rows):
+        ordered = rows.coalesce(1).sortWithinPartitions(*order_by)
+        return with_unique_ids(ordered, id_column, start).select(id_column, *rows.columns)
+
     ordered = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*filter(None, [series]), *order_by, "_origin")
+        .orderBy(*order_by, "_origin")
         .select(*rows.columns, F.monotonically_increasing_id().alias("_position"))
     )
-    sizes = ordered.groupBy(slice_no.alias("slice"), series_no.alias("series")).count().collect()
-    slice_shifts, series_starts, rows_before = {}, {}, 0
-    for slice_index, series_index, size in sorted(sizes):
-        slice_shifts.setdefault(slice_index, rows_before - (slice_index << _POSITION_BITS))
-        series_starts.setdefault(series_index, rows_before)
-        rows_before += size
-    number = F.col("_position") + _look_up(slice_shifts, slice_no) - _look_up(series_starts, series_no) + start
-    return ordered.select(number.alias(id_column), *rows.columns)
+    partition = F.shiftright("_position", _POSITION_BITS).cast("int")
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    first_ids = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    # As JSON the list travels as one literal, however many partitions there are.
+    first_id = F.get(F.from_json(F.lit(json.dumps(list(first_ids))), "array<bigint>"), partition)
+    return ordered.select((first_id + F.col("_position") % 2**_POSITION_BITS).alias(id_column), *rows.columns)

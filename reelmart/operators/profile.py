@@ -18,7 +18,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     Cells are first counted per value, so a common value is shuffled, and examined, only once.
     """
     as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-    values = as_text.select(F.posexplode(F.array(*rows.columns)).alias("position", "value")).groupBy("position", "value").count()
+    cells = as_text.select(F.posexplode(F.array(*rows.columns)).alias("position", "value"))
+    values = cells.groupBy("position", "value").count()
     value = F.col("value")
     everywhere = {"row_count": F.lit(True), "null_count": value.isNull()}
     in_text = {

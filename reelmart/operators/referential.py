@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import spread_join
-
-
-def delete_cascade(parent: DataFrame, child: DataFrame, key: str, doomed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Delete the parent rows that match ``doomed`` on its columns, and the child rows that carry their ``key``."""
-    match = doomed.columns
-    deleted_keys = spread_join(parent.select(*dict.fromkeys([key, *match])), doomed, match, "left_semi").select(key)
-    return spread_join(parent, doomed, match, "left_anti"), spread_join(child, deleted_keys, key, "left_anti")
+from reelmart.runtime.parallel import in_parallel
+from reelmart.runtime.scratch import materialize
+from reelmart.sources.layer import Release
+from reelmart.sources.tables import Table
+
+
+def delete_cascade(release: Release, table: Table, doomed: DataFrame, model: Sequence[Table]) -> None:
+    """Delete the rows that match ``doomed`` on its columns, and all rows of the ``model`` that refer to them."""
+    referring = [(child, link.column) for child in model for link in child.foreign_keys if link.parent == table]
+    needed = dict.fromkeys([*table.key, *doomed.columns, *(column for _, column in referring)])
+    deleted = spread_join(release.read(table).select(*needed), doomed, doomed.columns, "left_semi")
+    if referring:
+        deleted = materialize(deleted)
+    cascades = [partial(delete_cascade, release, child, deleted.select(column), model) for child, column in referring]
+    in_parallel(release.spark, [partial(release.delete, table, deleted), *cascades])
 
 
 def usage_counts(child: DataFrame, foreign_keys: Mapping[str, str]) -> DataFrame:

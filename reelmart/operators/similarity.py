@@ -110,9 +110,8 @@ def nearest_sets(rows: DataFrame, id_column: str, members: str, search: Search =
     ``id_column`` is a unique text and ``members`` a sorted array of distinct strings. Rows with equal sets are
     each other's partners and enter the search once. Both columns are null if no overlapping set was found.
     """
-    sets = materialize(
-        rows.groupBy(F.col(members).alias("members")).agg(F.min(id_column).alias("id"), F.max(id_column).alias("last_id"))
-    )
+    equal_sets = rows.groupBy(F.col(members).alias("members"))
+    sets = materialize(equal_sets.agg(F.min(id_column).alias("id"), F.max(id_column).alias("last_id")))
     matched = materialize(sets.join(_search(sets.select("id", "members"), search), "id", "left"))
     joined = spread_join(rows, matched.withColumnRenamed("members", members), members)
     has_twin = F.col("id") != F.col("last_id")

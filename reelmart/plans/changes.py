@@ -95,7 +95,8 @@ def insert_titles(layer: Layer, initial: DataFrame, changes: DataFrame) -> DataF
 
         def insert() -> None:
             stored = release.read(TITLES) if release.is_written(TITLES) else release.replace(TITLES, initial)
-            release.append(TITLES, rows_to_insert(stored, upserts.where("tconst IS NOT NULL"), ["tconst"], ["change_id"]))
+            keyed = upserts.where("tconst IS NOT NULL")
+            release.append(TITLES, rows_to_insert(stored, keyed, ["tconst"], ["change_id"]))
 
         set_aside = partial(log_messages, release, REJECTED_CHANGES, upserts.where("tconst IS NULL"))
         in_parallel(layer.spark, [insert, set_aside])

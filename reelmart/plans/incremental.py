@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.model.catalogue import Catalogue
-from reelmart.model.star import BRIDGE_TITLE_GENRE, DIM_TIME, DIM_TITLE, FACT_FILM_VERSION, STAR_TABLES, UNKNOWN_ID, Star
+from reelmart.model.star import BRIDGE_TITLE_GENRE, DIM_TIME, DIM_TITLE, FACT_FILM_VERSION, STAR_TABLES, Star
 from reelmart.model.warehouse import Warehouse
 from reelmart.operators.constraints import enforce
 from reelmart.operators.dimensions import add_members, first_free_id, with_member_ids
@@ -16,13 +16,13 @@ from reelmart.operators.joins import spread_join
 from reelmart.operators.keys import with_unique_ids
 from reelmart.operators.merge import differences
 from reelmart.plans.changes import catalogue_after
-from reelmart.plans.refresh import bridge_rows, fact_rows, small_dimension_members, title_rows
-from reelmart.plans.staging import stage_movies
-from reelmart.runtime.frames import union_all
+from reelmart.plans.refresh import fact_rows, genre_links, small_dimension_members, summarize_movies, title_rows
+from reelmart.runtime.frames import is_small, union_all
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize, scratch_scope
 from reelmart.sources.feeds import FEED_TABLES, Feeds, log_messages
-from reelmart.sources.layer import Layer, Release
+from reelmart.sources.layer import Release
+from reelmart.sources.raw import AKAS_FEED
 
 COMPARED_COLUMNS = (
     "primary_title",
@@ -36,20 +36,24 @@ COMPARED_COLUMNS = (
 
 
 def _touched_titles(feeds: Feeds) -> DataFrame:
-    mentions = [feeds.changes.select("tconst"), feeds.readings.select("tconst"), feeds.events.selectExpr("titleid AS tconst")]
-    return materialize(union_all(mentions).where("tconst IS NOT NULL").distinct())
+    mentions = [feeds.changes, feeds.readings, feeds.events.withColumnRenamed("titleid", "tconst")]
+    return materialize(union_all(feed.select("tconst") for feed in mentions).dropna().distinct())
 
 
 def _narrowed(base: Catalogue, titles: DataFrame) -> Catalogue:
-    """``base`` with only the given titles. Versions follow, because they are always matched to their title."""
-    return Catalogue(base.basics.join(titles, "tconst", "left_semi"), base.ratings.join(titles, "tconst", "left_semi"), base.akas)
+    """``base`` with only the given titles, for ``summarize_movies``.
+
+    The versions are narrowed only if that takes no shuffle. Otherwise it is cheaper to aggregate them all.
+    """
+    basics, ratings = (rows.join(titles, "tconst", "left_semi") for rows in (base.basics, base.ratings))
+    return Catalogue(basics, ratings, base.versions_of(titles) if is_small(titles) else base.akas)
 
 
 def preview_refresh(base: Catalogue, feeds: Feeds) -> DataFrame:
     """The films that the feeds would add to, remove from or change in the title dimension."""
     before = _narrowed(base, _touched_titles(feeds))
-    changed = differences(title_rows(before), title_rows(catalogue_after(before, feeds)), ["tconst"], COMPARED_COLUMNS)
-    return changed.selectExpr(
+    old, new = (title_rows(summarize_movies(state)) for state in (before, catalogue_after(before, feeds)))
+    return differences(old, new, ["tconst"], COMPARED_COLUMNS).selectExpr(
         "tconst",
         "difference",
         "changed_columns",
@@ -58,73 +62,83 @@ def preview_refresh(base: Catalogue, feeds: Feeds) -> DataFrame:
     )
 
 
-def _current_state(release: Release, base: Catalogue, titles: DataFrame) -> Catalogue:
-    """The staged movie rows of ``titles``, after every message that the star has logged."""
-    logged = Feeds(*map(release.read, FEED_TABLES))
-    changes, readings = (spread_join(feed, titles, "tconst", "left_semi") for feed in (logged.changes, logged.readings))
-    state = catalogue_after(_narrowed(base, titles), Feeds(changes, readings, logged.events))
-    versions = state.akas.select("titleid", "region", "language", "isoriginaltitle", "event_id")
-    return stage_movies(Catalogue(state.basics, state.ratings, versions), Layer(release.spark))
+def _current_movies(release: Release, base: Catalogue, titles: DataFrame) -> DataFrame:
+    """The summary of those ``titles`` that are movies after every logged message, with a kept or new ``title_id``.
 
+    ``old_year`` is the year that the title dimension has for it, and null if it is not there.
+    """
+    changes, readings, events = map(release.read, FEED_TABLES)
+    changes, readings = (spread_join(feed, titles, "tconst", "left_semi") for feed in (changes, readings))
+    movies = summarize_movies(catalogue_after(_narrowed(base, titles), Feeds(changes, readings, events)))
+    stored = release.read(DIM_TITLE).join(titles, "tconst", "left_semi")
+    matched = movies.join(stored.selectExpr("tconst", "title_id AS old_id", "year AS old_year"), "tconst", "left")
+    numbered = with_unique_ids(matched, "title_id", first_free_id(release, DIM_TITLE))
+    return materialize(numbered.withColumn("title_id", F.coalesce("old_id", "title_id")))
 
-def _match_titles(release: Release, titles: DataFrame, state: Catalogue) -> DataFrame:
-    """One row per touched title that was or is a film, with its kept or new ``title_id``.
 
-    ``old_year`` is null for an added film, and ``year`` for a removed one.
-    """
+def _removed_films(release: Release, titles: DataFrame, films: DataFrame) -> DataFrame:
     stored = release.read(DIM_TITLE).join(titles, "tconst", "left_semi")
-    matched = title_rows(state).join(stored.selectExpr("tconst", "title_id AS old_id", "year AS old_year"), "tconst", "full")
-    numbered = with_unique_ids(matched, "new_id", first_free_id(release, DIM_TITLE))
-    return materialize(numbered.withColumn("title_id", F.coalesce("old_id", "new_id")))
+    return materialize(stored.join(films.select("tconst"), "tconst", "left_anti").select("title_id"))
 
 
-def _update_bridge(release: Release, matched: DataFrame, state: Catalogue) -> None:
+def _update_bridge(release: Release, films: DataFrame, removed: DataFrame) -> None:
     pair = list(BRIDGE_TITLE_GENRE.key)
-    stored = release.read(BRIDGE_TITLE_GENRE).join(matched.select("title_id"), "title_id", "left_semi")
-    wanted = bridge_rows(release, matched, state)
-    changed = materialize(differences(stored, wanted, pair, pair).select(*pair, "difference"))
+    stored = release.read(BRIDGE_TITLE_GENRE).join(removed.union(films.select("title_id")), "title_id", "left_semi")
+    changed = materialize(differences(stored, genre_links(release, films), pair, pair).select(*pair, "difference"))
     release.merge(BRIDGE_TITLE_GENRE, changed.where("difference = 'added'"), changed.where("difference = 'removed'"))
 
 
-def _update_facts(release: Release, matched: DataFrame, state: Catalogue) -> None:
+def _update_facts(release: Release, base: Catalogue, films: DataFrame, removed: DataFrame) -> None:
+    """Delete the facts of removed films, redate those whose film changed its year, and add the missing ones."""
     stored = release.read(FACT_FILM_VERSION)
-    moved = matched.where("old_year IS NOT NULL AND NOT (year <=> old_year)").select("title_id", "year")
-    outdated = materialize(spread_join(stored.drop("time_id"), moved, "title_id"))
-    redated = with_member_ids(outdated.where("year IS NOT NULL"), release, DIM_TIME, unknown_id=UNKNOWN_ID)
-
+    moved = union_all([films.where("year != old_year").select("title_id", "year"), removed], pad=True)
     stored_events = stored.where("event_id IS NOT NULL").select("event_id")
-    events = state.akas.where("event_id IS NOT NULL").join(stored_events, "event_id", "left_anti")
-    added = fact_rows(release, matched.where("year IS NOT NULL"), events).unionByName(
-        fact_rows(release, matched.where("old_year IS NULL"), state.akas.where("event_id IS NULL"))
+    events = release.read(AKAS_FEED).join(stored_events, "event_id", "left_anti")
+    # Stored on their own, the few moved and added films are small enough to meet all versions without a shuffle.
+    outdated, added_films, first_id = in_parallel(
+        release.spark,
+        [
+            lambda: materialize(spread_join(stored.drop("time_id"), materialize(moved), "title_id")),
+            lambda: materialize(films.where("old_year IS NULL").select("tconst", "title_id", "year")),
+            lambda: first_free_id(release, FACT_FILM_VERSION),
+        ],
     )
-    added = with_unique_ids(added, "version_id", first_free_id(release, FACT_FILM_VERSION))
-    rows = union_all(map(FACT_FILM_VERSION.conform, (redated, added)))
+    redated = with_member_ids(outdated.where("year IS NOT NULL"), release, DIM_TIME)
+    added = union_all([fact_rows(release, films, events), fact_rows(release, added_films, base.akas)], pad=True)
+    rows = union_all(map(FACT_FILM_VERSION.conform, (redated, with_unique_ids(added, "version_id", first_id))))
     release.merge(FACT_FILM_VERSION, rows, deletes=outdated.where("year IS NULL"))
 
 
+def apply_feeds(base: Catalogue, release: Release, feeds: Feeds) -> None:
+    """Log the messages that the star has not taken yet, and rebuild the films that they touch."""
+    spark = release.spark
+    if not release.is_written(FACT_FILM_VERSION):
+        raise LookupError("the warehouse has no published star; run a full refresh first")
+    fresh = in_parallel(spark, [partial(log_messages, release, *feed) for feed in zip(FEED_TABLES, feeds)])
+    titles = _touched_titles(Feeds(*fresh))
+    if titles.isEmpty():
+        return
+    movies = _current_movies(release, base, titles)
+    films = title_rows(movies)
+    extend_dimensions = partial(add_members, release, small_dimension_members(movies, movies))
+    removed, _ = in_parallel(spark, [partial(_removed_films, release, titles, films), extend_dimensions])
+    in_parallel(
+        spark,
+        [
+            partial(_update_facts, release, base, films, removed),
+            partial(_update_bridge, release, films, removed),
+            partial(release.merge, DIM_TITLE, films, deletes=removed),
+        ],
+    )
+    enforce(release, STAR_TABLES)
+
+
 def update_star(base: Catalogue, feeds: Feeds, warehouse: Warehouse) -> Star:
     """Apply the feeds to the star that was built from ``base``, with the result of a full rebuild.
 
-    Stored rows keep their ids, and only changed rows are written. The star logs the messages it has taken,
-    so ``feeds`` may be the whole history or any new or overlapping part of it, in any order.
+    Stored rows keep their ids, and only the touched films' rows are written. The star logs the messages it has
+    taken, so ``feeds`` may be the whole history or any new or overlapping part of it, in any order.
     """
-    spark = warehouse.spark
-    with scratch_scope(spark), warehouse.star.release() as release:
-        if not release.is_written(DIM_TITLE):
-            raise LookupError(f"no star is published in {warehouse.path}; run a full refresh first")
-        fresh = in_parallel(spark, [partial(log_messages, release, *feed) for feed in zip(FEED_TABLES, feeds)])
-        titles = _touched_titles(Feeds(*fresh))
-        if not titles.isEmpty():
-            state = _current_state(release, base, titles)
-            extend_dimensions = partial(add_members, release, small_dimension_members(state.basics, state.akas))
-            matched, _ = in_parallel(spark, [partial(_match_titles, release, titles, state), extend_dimensions])
-            in_parallel(
-                spark,
-                [
-                    partial(_update_facts, release, matched, state),
-                    partial(_update_bridge, release, matched, state),
-                    partial(release.merge, DIM_TITLE, matched.where("year IS NOT NULL"), matched.where("year IS NULL")),
-                ],
-            )
-            enforce(release, STAR_TABLES)
+    with scratch_scope(warehouse.spark), warehouse.star.release() as release:
+        apply_feeds(base, release, feeds)
     return Star(release)

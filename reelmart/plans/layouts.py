@@ -16,6 +16,7 @@ from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
 from reelmart.sources.layer import Layer
 from reelmart.sources.tables import Table
+from reelmart.sources.views import create_database
 
 FACT_ATTRIBUTES = ("title_id", "region_code", "language_code", "year", "is_original_title", "decade")
 LOCALIZED_PAIRS = Table("localized_pairs", {"region_code": "string", "language_code": "string"})
@@ -91,7 +92,7 @@ def write_title_layout(
     """
     database = database or f"title_layout_{uuid.uuid4().hex}"
     buckets = buckets or shuffle_partitions(spark)
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", args={"name": database, "path": path})
+    create_database(spark, database, path)
 
     def save(name: str, rows: DataFrame, *partition_by: str) -> None:
         writer = rows.write.format("parquet").bucketBy(buckets, "title_id").sortBy("title_id")

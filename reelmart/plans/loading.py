@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import NULL_MARKER
+from reelmart.functions.text import NULL_MARKER, escaped
 from reelmart.operators.constraints import enforce
 from reelmart.operators.joins import spread_join
 from reelmart.runtime import files
@@ -51,42 +51,47 @@ def _lines_of(lines: DataFrame, dataset: str) -> DataFrame:
     return lines.where(F.col("dataset") == dataset)
 
 
-def _bad_lines_of(lines: DataFrame, table: Table, stored: Snapshot | None) -> DataFrame:
-    reason = F.when(F.size("fields") != len(table.columns), "field_count").when(F.expr("field_no > 0"), "bad_value")
-    if table.key:
-        reason = reason.when(F.col("key") == NULL_MARKER, "null_key")
-    checked = (
-        tsv.with_fields(lines)
-        .withColumns({"field_no": tsv.first_unreadable_field(table), "key": F.get("fields", 0)})
-        .withColumn("reason", reason)
-        .selectExpr(*DUMP_LINES.columns, "reason", "if(reason = 'bad_value', field_no, NULL) AS field_no", "key")
-    )
-    faulty = checked.where("reason IS NOT NULL").drop("key")
-    if not table.key:
-        return faulty
-
-    keyed = checked.where("reason IS NULL")
-    claims = keyed.selectExpr("key", "line_id", "false AS stored")
-    if stored and stored.is_written(table):
-        taken = stored.read(table).selectExpr(f"{table.key[0]} AS key", "true AS stored")
-        claims = claims.unionByName(taken, allowMissingColumns=True)
+def _repeated_key_lines(lines: DataFrame, datasets: Sequence[str], stored: Snapshot | None) -> DataFrame:
+    """Those of the well-formed ``lines`` whose key a stored row or an earlier one of them holds."""
+    keyed = lines.where(F.col("dataset").isin(*datasets)).withColumn("key", tsv.first_field())
+    claims = [keyed.selectExpr("dataset", "key", "line_id", "false AS stored")]
+    for dataset in datasets:
+        table = DATASET_TABLES[dataset]
+        if stored and stored.is_written(table):
+            key = escaped(F.col(*table.key)).alias("key")
+            claims.append(stored.read(table).select(F.lit(dataset).alias("dataset"), key, F.lit(True).alias("stored")))
     contested = (
-        claims.groupBy("key")
+        union_all(claims, pad=True)
+        .groupBy("dataset", "key")
         .agg(F.expr("min(line_id) AS first_line"), F.expr("max(stored) AS stored"), F.expr("count(*) AS claims"))
         .where("claims > 1")
     )
-    repeats = spread_join(keyed, contested, "key").where("stored OR line_id > first_line")
-    return faulty.unionByName(repeats.withColumn("reason", F.lit("duplicate_key")).select(*faulty.columns))
+    return spread_join(keyed, materialize(contested), ["dataset", "key"]).where("stored OR line_id > first_line")
 
 
-def find_bad_lines(lines: DataFrame, datasets: Sequence[str] = ALL_DATASETS, stored: Snapshot | None = None) -> DataFrame:
+def find_bad_lines(
+    lines: DataFrame, datasets: Sequence[str] = ALL_DATASETS, stored: Snapshot | None = None
+) -> DataFrame:
     """Every line that would stop its file from loading, with the first ``reason`` that applies.
 
     The reasons are 'field_count', 'bad_value' (with the ``field_no``), 'null_key' and 'duplicate_key'.
     A key belongs to the ``stored`` raw table if it is there, else to the first well-formed line that has
     it, even if that line's file is refused. So the verdict on a file does not depend on the loading order.
     """
-    return union_all(_bad_lines_of(_lines_of(lines, name), DATASET_TABLES[name], stored) for name in datasets)
+    dataset = F.col("dataset")
+    keyed = [name for name in datasets if DATASET_TABLES[name].key]
+    fault = F.coalesce(*(F.when(dataset == name, tsv.line_fault(DATASET_TABLES[name])) for name in datasets))
+    null_key = F.when(dataset.isin(*keyed) & (tsv.first_field() == NULL_MARKER), "null_key")
+    checked = (
+        lines.where(dataset.isin(*datasets))
+        .select(*DUMP_LINES.columns, F.inline(F.array(fault)))
+        .withColumn("reason", F.coalesce("reason", null_key))
+    )
+    faulty = checked.where("reason IS NOT NULL")
+    if not keyed:
+        return faulty
+    repeats = _repeated_key_lines(checked.where("reason IS NULL"), keyed, stored)
+    return faulty.unionByName(repeats.withColumn("reason", F.lit("duplicate_key")).select(*faulty.columns))
 
 
 def _judge_files(lines: DataFrame, bad_lines: DataFrame) -> DataFrame:
@@ -101,8 +106,8 @@ def _commit_files(
     def store_rows(dataset: str) -> None:
         accepted = _lines_of(verdicts, dataset).where("status = 'loaded'").select("file_name")
         texts = _lines_of(lines, dataset).select("file_name", "line_text")
-        fields = tsv.with_fields(spread_join(texts, accepted, "file_name", "left_semi"))
-        release.append(raw_table(dataset), fields.select(*tsv.typed_values(DATASET_TABLES[dataset]), "file_name"))
+        texts = spread_join(texts, accepted, "file_name", "left_semi")
+        release.append(raw_table(dataset), tsv.decode(texts, DATASET_TABLES[dataset], "file_name"))
         enforce(release, [raw_table(dataset)])
 
     ledger = release.read(LEDGER).join(verdicts, FILE, "left_anti").unionByName(verdicts)
@@ -128,14 +133,14 @@ def load_in_steps(
     raw.declare([*map(raw_table, datasets), LEDGER, QUARANTINE])
     stored = raw.current()
     ledger = stored.read(LEDGER)
-    loaded = ledger.where("status = 'loaded'").select(*FILE)
-    lines = lines.where(F.col("dataset").isin(*datasets))
-    bad_lines = materialize(spread_join(find_bad_lines(lines, datasets, stored), loaded, FILE, "left_anti"))
-    verdicts = _judge_files(lines, bad_lines).join(loaded, FILE, "left_anti")
-    pending = materialize(verdicts.join(ledger, list(LEDGER.columns), "left_anti"))
-    files, refused = pending.selectExpr("count(*)", "count_if(status = 'refused')").first()
-    log.log(logging.WARNING if refused else logging.INFO, "%d new files, %d of them refused", files, refused)
-    if not files:
+    lines = unloaded = lines.where(F.col("dataset").isin(*datasets))
+    if stored.is_written(LEDGER):
+        unloaded = spread_join(lines, ledger.where("status = 'loaded'").select(*FILE), FILE, "left_anti")
+    bad_lines = materialize(find_bad_lines(unloaded, datasets, stored))
+    pending = materialize(_judge_files(unloaded, bad_lines).join(ledger, list(LEDGER.columns), "left_anti"))
+    new, refused = pending.selectExpr("count(*)", "count_if(status = 'refused')").first()
+    log.log(logging.WARNING if refused else logging.INFO, "%d new files, %d of them refused", new, refused)
+    if not new:
         return
     for group in range(commits):
         with raw.release() as release:
@@ -157,6 +162,6 @@ def refused_files(raw: Snapshot) -> DataFrame:
 
 def reconcile_ledger(raw: Snapshot) -> DataFrame:
     """The ledger with ``rows_stored``, each file's rows as counted in the raw tables themselves."""
-    rows = union_all(raw.read(raw_table(name)).select(F.lit(name).alias("dataset"), "file_name") for name in ALL_DATASETS)
+    rows = union_all(raw.read(raw_table(name)).withColumn("dataset", F.lit(name)).select(FILE) for name in ALL_DATASETS)
     stored = rows.groupBy(*FILE).agg(F.expr("count(*) AS rows_stored"))
     return raw.read(LEDGER).join(stored, FILE, "left").fillna(0, ["rows_stored"])

@@ -9,7 +9,8 @@ from reelmart.operators.constraints import enforce
 from reelmart.operators.joins import spread_join
 from reelmart.operators.merge import last_per_key
 from reelmart.operators.referential import delete_cascade, rekey, usage_counts
-from reelmart.plans.reserved import DIMENSIONS, FACT_FILM_VERSION, FACT_GENRE_BRIDGE, members
+from reelmart.plans.reserved import DIMENSIONS, FACT_FILM_VERSION, FACT_GENRE_BRIDGE, TABLES, members
+from reelmart.runtime.scratch import materialize, scratch_scope
 from reelmart.sources.layer import Layer, Snapshot
 from reelmart.sources.raw import MEMBER_REQUESTS
 
@@ -41,10 +42,8 @@ def rows_per_title(tables: Snapshot) -> DataFrame:
 
 def delete_titles(layer: Layer, titles: DataFrame) -> Snapshot:
     """Delete the facts of the titles in ``titles``, and those facts' bridge rows. Other rows keep their ids."""
-    tables = (FACT_FILM_VERSION, FACT_GENRE_BRIDGE)
-    with layer.release() as release:
-        remaining = delete_cascade(*map(release.read, tables), "fact_id", titles.select("tconst"))
-        release.replace_all(zip(tables, remaining))
+    with scratch_scope(layer.spark), layer.release() as release:
+        delete_cascade(release, FACT_FILM_VERSION, materialize(titles.select("tconst").distinct()), TABLES)
     return release
 
 

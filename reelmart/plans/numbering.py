@@ -10,7 +10,9 @@ from reelmart.sources.layer import Layer
 from reelmart.sources.raw import TITLE_AKAS
 from reelmart.sources.tables import Table
 
-KEYED_VERSIONS = Table("keyed_versions", {"version_id": "bigint", "batch_no": "int", **TITLE_AKAS.columns}, key=("version_id",))
+KEYED_VERSIONS = Table(
+    "keyed_versions", {"version_id": "bigint", "batch_no": "int", **TITLE_AKAS.columns}, key=("version_id",)
+)
 
 
 def number_versions(layer: Layer, versions: DataFrame, *, append: bool = False) -> DataFrame:

@@ -5,7 +5,8 @@ A job publishes to ``target``. Without one it uses scratch space, which lasts un
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import Any
@@ -21,6 +22,7 @@ from reelmart.operators.dimensions import add_members, list_members, with_member
 from reelmart.operators.merge import side_by_side
 from reelmart.plans import (
     changes,
+    drills,
     incremental,
     layouts,
     loading,
@@ -35,7 +37,7 @@ from reelmart.plans import (
 from reelmart.plans.staging import stage_movies
 from reelmart.runtime.parallel import in_parallel
 from reelmart.sources.feeds import Feeds
-from reelmart.sources.layer import Layer
+from reelmart.sources.layer import Layer, Snapshot
 from reelmart.sources.raw import (
     AKAS_FEED,
     BASICS_CHANGES,
@@ -45,17 +47,36 @@ from reelmart.sources.raw import (
     TITLE_BASICS,
     TITLE_RATINGS,
     read_table,
+    read_undeclared,
 )
 
+STAGED_AGAINST_STAR_SQL = """
+    WITH staged AS (
+        SELECT titleid AS tconst, count(*) AS versions FROM IDENTIFIER(:staging || '.title_akas') GROUP BY titleid
+    ),
+    published AS (
+        SELECT title_id, count(*) AS facts FROM IDENTIFIER(:star || '.fact_film_version') GROUP BY title_id
+    )
+    SELECT if(startyear >= 0, startyear - startyear % 10, -1) AS decade,
+           count(*) AS staged_movies, count(title_id) AS published_films,
+           coalesce(sum(versions), 0) AS staged_versions, coalesce(sum(facts), 0) AS published_facts
+    FROM IDENTIFIER(:staging || '.title_basics')
+    LEFT JOIN staged USING (tconst)
+    LEFT JOIN IDENTIFIER(:star || '.dim_title') USING (tconst)
+    LEFT JOIN published USING (title_id)
+    GROUP BY ALL
+"""
 LANGUAGE_REACH_SQL = """
-    SELECT region_code, decade, count(*) AS versions, count(DISTINCT title_id) AS films, max(average_rating) AS best_rating
-    FROM fact_film_version
-    JOIN dim_language USING (language_id)
-    JOIN dim_region USING (region_id)
-    JOIN dim_time USING (time_id)
-    JOIN dim_title USING (title_id)
-    WHERE NOT is_original_title AND language_code = :language AND num_votes >= :min_votes
-    GROUP BY region_code, decade
+    WITH per_film AS (
+        SELECT title_id, region_id, time_id, count(*) AS versions
+        FROM fact_film_version JOIN dim_language USING (language_id)
+        WHERE NOT is_original_title AND language_code = :language
+        GROUP BY ALL
+    )
+    SELECT region_code, decade, sum(versions) AS versions, count(*) AS films, max(average_rating) AS best_rating
+    FROM per_film JOIN dim_title USING (title_id) JOIN dim_region USING (region_id) JOIN dim_time USING (time_id)
+    WHERE num_votes >= :min_votes
+    GROUP BY ALL
 """
 
 
@@ -79,10 +100,9 @@ def load_ratings_files(spark: SparkSession, source: str, target: str | None = No
     return _load_dataset(spark, source, target, "ratings")
 
 
-def load_all_files(spark: SparkSession, source: str, target: str | None = None, commits: int = 1) -> DataFrame:
-    """Load, or go on loading, a whole delivery; return each file's status and its rows in the raw layer."""
-    lines = loading.read_delivery(spark, source)
-    return loading.reconcile_ledger(loading.load_delivery(lines, Layer(spark, target), commits=commits))
+def load_resume_ledger(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load a whole delivery with a stop and a restart; return each file's status and its rows in the raw layer."""
+    return drills.interrupted_load(loading.read_delivery(spark, source), Layer(spark, target))
 
 
 def load_bad_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -97,9 +117,14 @@ def films_in_refused_files(spark: SparkSession, source: str) -> DataFrame:
     return salvage.films_in_refused_files(loading.read_delivery(spark, source))
 
 
-def stage_movie_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace the staging layer; return each staged movie with its staged rating and number of versions."""
-    staged = stage_movies(Catalogue.read(spark, source), Layer(spark, target))
+def stage_movie_tables(
+    spark: SparkSession, source: str, target: str | None = None, copy: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the staging layer; return each staged movie with its staged rating and number of versions.
+
+    The source's further tables that ``copy`` names are staged whole.
+    """
+    staged = stage_movies(Catalogue.read(spark, source), Layer(spark, target), read_undeclared(spark, source, copy))
     counts = staged.version_summary(F.expr("count(*) AS staged_versions")).withColumnRenamed("title_id", "tconst")
     return (
         staged.basics.select("tconst", "primarytitle", "startyear", "runtimeminutes", "genres")
@@ -115,12 +140,18 @@ def star_full_refresh(spark: SparkSession, source: str, target: str | None = Non
     return facts.select("version_id", "tconst", "region_code", "language_code", "year", "decade", "is_original_title")
 
 
+def star_refresh_restart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Refresh the star, stop a refresh that adds the version feed, and restart it; count the rows after each."""
+    catalogue = Catalogue.read(spark, source)
+    larger = catalogue.with_events(read_table(spark, source, AKAS_FEED))
+    return drills.interrupted_refresh(catalogue, larger, Warehouse(spark, target))
+
+
 def star_small_dimensions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build only the star's region, language, genre and time dimensions; list their members."""
     catalogue = Catalogue.read_unrated(spark, source)
-    codes = catalogue.versions_of(catalogue.movies(), "region", "language")
     with Layer(spark, target).release(empty=True) as release:
-        add_members(release, refresh.small_dimension_members(catalogue.movies(), codes))
+        add_members(release, refresh.small_dimension_members(catalogue.movies(), catalogue.movie_codes()))
     return list_members(release, star.SMALL_DIMENSIONS)
 
 
@@ -132,11 +163,12 @@ def star_title_dimension(spark: SparkSession, source: str, target: str | None =
 
 def star_genre_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build only the bridge between films and genres, with its two dimensions; return it resolved."""
-    catalogue = Catalogue.read(spark, source, without=[TITLE_RATINGS, TITLE_AKAS])
+    movies = refresh.number_movies(Catalogue.read(spark, source, without=[TITLE_RATINGS, TITLE_AKAS]))
+    films = refresh.title_rows(movies)
     with Layer(spark, target).release(empty=True) as release:
-        load_genres = partial(add_members, release, [refresh.genre_members(catalogue.movies())])
-        titles, _ = in_parallel(spark, [partial(refresh.load_titles, release, catalogue), load_genres])
-        bridge = release.replace(star.BRIDGE_TITLE_GENRE, refresh.bridge_rows(release, titles, catalogue))
+        load_genres = partial(add_members, release, [refresh.genre_members(movies)])
+        in_parallel(spark, [partial(release.replace, star.DIM_TITLE, films), load_genres])
+        bridge = release.replace(star.BRIDGE_TITLE_GENRE, refresh.genre_links(release, films))
         enforce(release, [star.BRIDGE_TITLE_GENRE])
     resolved = with_members(star.Star(release).with_titles(bridge), release, star.DIM_GENRE)
     return resolved.select("title_id", "genre_id", "tconst", "genre_name")
@@ -146,23 +178,7 @@ def star_incremental_refresh(spark: SparkSession, source: str, target: str | Non
     """Apply the three feeds to the star, building it first if need be; return each film with its stored rows."""
     catalogue, warehouse = Catalogue.read(spark, source), Warehouse(spark, target)
     refresh.ensure_star(catalogue, warehouse)
-    updated = incremental.update_star(catalogue, Feeds.read(spark, source), warehouse)
-    facts = updated.read(star.FACT_FILM_VERSION).groupBy("title_id")
-    facts = facts.agg(F.expr("count(*) AS fact_rows"), F.expr("max(time_id) AS time_id"))
-    links = updated.read(star.BRIDGE_TITLE_GENRE).groupBy("title_id").agg(F.expr("count(*) AS bridge_rows"))
-    films = updated.read(star.DIM_TITLE).drop("year").join(facts, "title_id", "left").join(links, "title_id", "left")
-    return with_members(films, updated.tables, star.DIM_TIME).selectExpr(
-        "title_id",
-        "tconst",
-        "primary_title",
-        "average_rating",
-        "num_votes",
-        "localization_count",
-        "num_regions",
-        "coalesce(fact_rows, 0) AS fact_rows",
-        "coalesce(bridge_rows, 0) AS bridge_rows",
-        "year AS fact_year",
-    )
+    return incremental.update_star(catalogue, Feeds.read(spark, source), warehouse).film_inventory()
 
 
 def refresh_difference(spark: SparkSession, source: str) -> DataFrame:
@@ -174,14 +190,17 @@ def files_to_report(spark: SparkSession, source: str, target: str | None = None)
     """Take a delivery of text files through the raw layer, the star and its audits to the leading-pairs report."""
     name = "top_region_languages"
     lines = loading.read_delivery(spark, source)
-    return suite.load_and_report(lines, Warehouse(spark, target), {name: suite.REPORTS[name]}).read(name)
+    return suite.load_and_report(lines, Warehouse(spark, target), [name]).read(name)
 
 
-def report_suite_run(spark: SparkSession, source: str, target: str | None = None, output: str | None = None) -> DataFrame:
-    """Refresh the warehouse at ``target``, write every audit and standing report to ``output``, and count their rows."""
+def report_suite_run(
+    spark: SparkSession, source: str, target: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the star's audits and standing reports to ``output``, building it first if need be; count their rows."""
     catalogue, warehouse = Catalogue.read(spark, source), Warehouse(spark, target)
-    refresh.refresh_star(catalogue, warehouse)
-    return suite.run_reports(catalogue, warehouse, Layer(spark, output)).row_counts().toDF("report_name", "row_count")
+    refresh.ensure_star(catalogue, warehouse)
+    results = Layer(spark, output) if output else warehouse.layer("reports")
+    return suite.run_reports(catalogue, warehouse, results).row_counts(suite.RESULTS).toDF("report_name", "row_count")
 
 
 def warehouse_sql_query(
@@ -196,7 +215,16 @@ def warehouse_sql_query(
     return published.sql(statement, parameters or {"language": "fr", "min_votes": 1000})
 
 
-def _wide_facts(tables) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Refresh the star and compare it with staging per decade, in SQL over the two layers as catalog databases."""
+    warehouse = Warehouse(spark, target)
+    refresh.refresh_star(Catalogue.read(spark, source), warehouse)
+    databases = {layer: f"{layer}_{uuid.uuid4().hex}" for layer in ("staging", "star")}
+    warehouse.register(databases)
+    return spark.sql(STAGED_AGAINST_STAR_SQL, args=databases)
+
+
+def _wide_facts(tables: Snapshot) -> DataFrame:
     return with_members(tables.read(wide.FACT_LOCALIZATION), tables, wide.DIM_REGION, wide.DIM_LANGUAGE)
 
 
@@ -221,7 +249,7 @@ def wide_model_dimensions(spark: SparkSession, source: str, target: str | None =
     """Load only the wide model's four dimensions; list their members."""
     catalogue = Catalogue.read_unrated(spark, source)
     with Layer(spark, target).release() as release:
-        wide.load_dimensions(release, catalogue, wide.movie_versions(catalogue))
+        wide.load_dimensions(release, catalogue.movies(), catalogue.movie_codes())
     return list_members(release, wide.DIMENSIONS)
 
 
@@ -260,7 +288,7 @@ def reserved_model_dimensions(spark: SparkSession, source: str, target: str | No
     """Load only the reserved-key model's four dimensions; list their members."""
     catalogue = Catalogue.read_unrated(spark, source)
     with Layer(spark, target).release() as release:
-        reserved.load_dimensions(release, catalogue, reserved.movie_versions(catalogue))
+        reserved.load_dimensions(release, catalogue.movies(), catalogue.movie_codes())
     return reserved.members(release)
 
 
@@ -268,7 +296,8 @@ def reserved_genre_bridge(spark: SparkSession, source: str, target: str | None =
     """Build the reserved-key model without ratings; return one row per fact and genre."""
     tables = reserved.build_reserved_model(Catalogue.read_unrated(spark, source), Layer(spark, target))
     pairs = with_members(tables.read(reserved.FACT_GENRE_BRIDGE), tables, reserved.DIM_GENRE)
-    return pairs.join(tables.read(reserved.FACT_FILM_VERSION), "fact_id").select("fact_id", "genre_id", "tconst", "genre_name")
+    facts = tables.read(reserved.FACT_FILM_VERSION)
+    return pairs.join(facts, "fact_id").select("fact_id", "genre_id", "tconst", "genre_name")
 
 
 def _reserved_model(spark: SparkSession, source: str, target: str | None) -> Layer:
@@ -290,8 +319,9 @@ def delete_facts_cascade(spark: SparkSession, source: str, target: str | None =
 
 def delete_members_restrict(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete the requested dimension members unless they are in use; return each request's outcome."""
-    tables = maintenance.delete_members(_reserved_model(spark, source, target), read_table(spark, source, MEMBER_REQUESTS))
-    return tables.read(maintenance.DELETE_VERDICTS).select("request_id", "dim_name", "member_code", "outcome", "blockers")
+    layer, requests = _reserved_model(spark, source, target), read_table(spark, source, MEMBER_REQUESTS)
+    verdicts = maintenance.delete_members(layer, requests).read(maintenance.DELETE_VERDICTS)
+    return verdicts.select("request_id", "dim_name", "member_code", "outcome", "blockers")
 
 
 def rekey_members_cascade(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -309,7 +339,15 @@ def append_facts_with_defaults(spark: SparkSession, source: str, target: str | N
     tables = reserved.append_region_events(_reserved_model(spark, source, target), catalogue, events)
     appended = tables.read(reserved.FACT_FILM_VERSION).where("event_id IS NOT NULL")
     return with_members(appended, tables, reserved.DIM_REGION).select(
-        "event_id", "fact_id", "tconst", "region_name", "language_id", "time_id", "is_original_title", "average_rating", "num_votes"
+        "event_id",
+        "fact_id",
+        "tconst",
+        "region_name",
+        "language_id",
+        "time_id",
+        "is_original_title",
+        "average_rating",
+        "num_votes",
     )
 
 
@@ -338,7 +376,9 @@ def upsert_ratings(spark: SparkSession, source: str, target: str | None = None)
     ratings, feed = (read_table(spark, source, table) for table in (TITLE_RATINGS, RATINGS_FEED))
     merged = changes.merge_ratings(Layer(spark, target), ratings, feed)
     return side_by_side(ratings, merged, ["tconst"], ["averagerating", "numvotes"]).selectExpr(
-        "tconst", "new.*", "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'kept' ELSE 'updated' END AS outcome"
+        "tconst",
+        "new.*",
+        "CASE WHEN old IS NULL THEN 'inserted' WHEN old = new THEN 'kept' ELSE 'updated' END AS outcome",
     )
 
 

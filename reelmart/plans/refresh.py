@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
+from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from reelmart.functions.films import (
     code_or_unknown,
     decade_or_unknown,
     genre_names,
+    has_valid_runtime,
     stored_rating,
     year_or_unknown,
 )
@@ -33,50 +36,89 @@ from reelmart.model.star import (
 )
 from reelmart.model.warehouse import Warehouse
 from reelmart.operators.constraints import enforce
-from reelmart.operators.dimensions import Members, add_members, append_facts, with_member_ids
+from reelmart.operators.dimensions import Members, add_members, append_facts, bridge_rows, with_member_ids
 from reelmart.operators.joins import spread_join
 from reelmart.operators.keys import with_unique_ids
 from reelmart.plans.staging import stage_movies
 from reelmart.runtime.parallel import in_parallel
+from reelmart.runtime.scratch import materialize, scratch_scope
 from reelmart.sources.layer import Release, Snapshot
+from reelmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
-def code_members(versions: DataFrame) -> list[Members]:
-    """The regions and languages that versions bring to the star."""
-    return [
-        Members(dimension, versions.select(code_or_unknown(code).alias(*dimension.unique)), (UNKNOWN_ID, UNKNOWN_CODE))
-        for code, dimension in (("region", DIM_REGION), ("language", DIM_LANGUAGE))
-    ]
+class Step(StrEnum):
+    """The steps of a refresh, each of which is announced to its ``on_step`` before it begins."""
+
+    STAGING = "staging the movies"
+    DIMENSIONS = "building the dimensions"
+    FACT = "building the fact and the bridge"
+    CHECKS = "checking keys and references"
+
+
+def log_step(step: Step) -> None:
+    log.info(step)
+
+
+def code_members(codes: DataFrame) -> list[Members]:
+    """The regions and languages that the array columns ``regions`` and ``languages`` bring to the star."""
+
+    def members(dimension: Table, lists: str) -> Members:
+        listed = codes.select(F.explode(lists).alias("code")).select(code_or_unknown("code").alias(*dimension.unique))
+        return Members(dimension, listed, (UNKNOWN_ID, UNKNOWN_CODE))
+
+    return [members(DIM_REGION, "regions"), members(DIM_LANGUAGE, "languages")]
 
 
 def genre_members(movies: DataFrame) -> Members:
     return Members(DIM_GENRE, movies.select(F.explode(genre_names()).alias("genre_name")), (UNKNOWN_ID, UNKNOWN_NAME))
 
 
-def small_dimension_members(movies: DataFrame, versions: DataFrame) -> list[Members]:
+def small_dimension_members(movies: DataFrame, codes: DataFrame) -> list[Members]:
     """The members of the four small dimensions. Every movie contributes, even one that is no film."""
     years = movies.select(year_or_unknown().alias("year"), decade_or_unknown(F.col("startyear")).alias("decade"))
     time_members = Members(DIM_TIME, years, (UNKNOWN_ID, UNKNOWN_YEAR, UNKNOWN_YEAR))
-    return [*code_members(versions), genre_members(movies), time_members]
+    return [*code_members(codes), genre_members(movies), time_members]
+
+
+def summarize_movies(catalogue: Catalogue) -> DataFrame:
+    """One row per movie, from which all five dimensions and the bridge follow without another join by title."""
+    summary = catalogue.movie_summary(F.expr("count(*) AS versions"))
+    described = ["tconst", "titletype", "primarytitle", "startyear", "runtimeminutes", "genres"]
+    return summary.select(*described, "averagerating", "numvotes", "regions", "languages", "versions")
+
+
+def title_rows(movies: DataFrame) -> DataFrame:
+    """The films among summarized movies, with the title dimension's attributes added."""
+    return movies.where(has_valid_runtime()).withColumns(
+        {
+            "primary_title": F.col("primarytitle"),
+            "title_type": F.col("titletype"),
+            "runtime_minutes": F.col("runtimeminutes"),
+            "average_rating": stored_rating(),
+            "num_votes": F.col("numvotes"),
+            "localization_count": F.expr("int(coalesce(versions, 0))"),
+            "num_regions": F.expr("coalesce(array_size(regions), 0)"),
+            "num_languages": F.expr("coalesce(array_size(languages), 0)"),
+            "year": year_or_unknown(),
+        }
+    )
 
 
-def title_rows(catalogue: Catalogue) -> DataFrame:
-    """The title dimension before it has ids."""
-    films = catalogue.film_totals().drop("title_id").withColumnRenamed("versions", "localization_count")
-    return DIM_TITLE.conform(films.withColumn("average_rating", stored_rating("average_rating"))).drop("title_id")
+def load_titles(release: Release, catalogue: Catalogue) -> DataFrame:
+    """Replace the title dimension on its own."""
+    return release.replace(DIM_TITLE, with_unique_ids(title_rows(summarize_movies(catalogue)), "title_id"))
 
 
-def load_titles(release: Release, catalogue: Catalogue) -> DataFrame:
-    return release.replace(DIM_TITLE, with_unique_ids(title_rows(catalogue), "title_id"))
+def number_movies(catalogue: Catalogue) -> DataFrame:
+    """``summarize_movies``, stored with a ``title_id`` so that every table built from it agrees on the ids."""
+    return materialize(with_unique_ids(summarize_movies(catalogue), "title_id"))
 
 
-def bridge_rows(tables: Snapshot, titles: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """One pair of ids for each of ``titles`` and each of its genres."""
-    films = titles.select("tconst", "title_id").join(catalogue.films().select("tconst", "genres"), "tconst")
-    pairs = films.selectExpr("title_id", "explode(genres) AS genre_name")
-    return with_member_ids(pairs, tables, DIM_GENRE, unknown_id=UNKNOWN_ID)
+def genre_links(tables: Snapshot, films: DataFrame) -> DataFrame:
+    """One bridge row for each genre in the ``genres`` of each ``title_id``."""
+    return bridge_rows(films, "title_id", genre_names(), tables, DIM_GENRE)
 
 
 def fact_rows(tables: Snapshot, titles: DataFrame, versions: DataFrame) -> DataFrame:
@@ -92,35 +134,45 @@ def fact_rows(tables: Snapshot, titles: DataFrame, versions: DataFrame) -> DataF
     return with_member_ids(facts, tables, DIM_REGION, DIM_LANGUAGE, DIM_TIME, unknown_id=UNKNOWN_ID)
 
 
-def build_star(staged: Catalogue, warehouse: Warehouse) -> Star:
-    """Rebuild the star from staged movie rows. Ids restart, and on any error the previous star stays."""
+def build_star(catalogue: Catalogue, warehouse: Warehouse, on_step: Callable[[Step], None] = log_step) -> Star:
+    """Rebuild the star from a catalogue, staged or not. Ids restart, and on any error the previous star stays.
+
+    The versions are read twice: aggregated for the summary of their movies, and joined to become facts.
+    """
     spark = warehouse.spark
     warehouse.star.declare(STAR_TABLES)
-    with warehouse.star.release(empty=True) as release:
-        log.info("building dimensions")
-        members = small_dimension_members(staged.basics, staged.akas)
-        titles, _ = in_parallel(spark, [partial(load_titles, release, staged), partial(add_members, release, members)])
-        log.info("building the bridge and the fact")
+    with scratch_scope(spark), warehouse.star.release(empty=True) as release:
+        on_step(Step.DIMENSIONS)
+        movies = number_movies(catalogue)
+        films = title_rows(movies)
+        load_small_dimensions = partial(add_members, release, small_dimension_members(movies, movies))
+        titles, _ = in_parallel(spark, [partial(release.replace, DIM_TITLE, films), load_small_dimensions])
+        on_step(Step.FACT)
         in_parallel(
             spark,
             [
-                lambda: append_facts(release, FACT_FILM_VERSION, fact_rows(release, titles, staged.akas)),
-                lambda: release.replace(BRIDGE_TITLE_GENRE, bridge_rows(release, titles, staged)),
+                lambda: append_facts(release, FACT_FILM_VERSION, fact_rows(release, titles, catalogue.akas)),
+                lambda: release.replace(BRIDGE_TITLE_GENRE, genre_links(release, films)),
             ],
         )
-        log.info("checking keys")
+        on_step(Step.CHECKS)
         enforce(release, STAR_TABLES)
     log.info("published state %d of %s", release.number, warehouse.star.path)
     return Star(release)
 
 
-def refresh_star(source: Catalogue, warehouse: Warehouse) -> Star:
-    """Stage the source's movie rows and rebuild the star from them."""
-    log.info("staging movies")
-    return build_star(stage_movies(source, warehouse.staging), warehouse)
+def refresh_star(
+    source: Catalogue,
+    warehouse: Warehouse,
+    other_tables: Mapping[str, DataFrame] | None = None,
+    on_step: Callable[[Step], None] = log_step,
+) -> Star:
+    """Stage the source's movie rows, with whole copies of any ``other_tables``, and rebuild the star from them."""
+    on_step(Step.STAGING)
+    return build_star(stage_movies(source, warehouse.staging, other_tables), warehouse, on_step)
 
 
 def ensure_star(source: Catalogue, warehouse: Warehouse) -> Star:
-    """The published star, which is built from ``source`` if the warehouse has none yet."""
+    """The published star, which is built straight from ``source`` if the warehouse has none yet."""
     star = warehouse.published_star()
-    return star if star.tables.is_written(FACT_FILM_VERSION) else refresh_star(source, warehouse)
+    return star if star.tables.is_written(FACT_FILM_VERSION) else build_star(source, warehouse)

@@ -5,44 +5,35 @@ It has one fact per version of any movie, carrying the movie's rating, and links
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.films import UNKNOWN_NAME, code_or_unknown, decade_of, genre_names, stored_rating
-from reelmart.model.catalogue import Catalogue
+from reelmart.functions.films import UNKNOWN_NAME, decade_of, genre_names, stored_rating
+from reelmart.functions.text import NULL_MARKER
+from reelmart.model.catalogue import Catalogue, code_lists
 from reelmart.operators.constraints import enforce
 from reelmart.operators.dimensions import (
     Members,
     add_members,
     append_facts,
-    bridge_to_members,
+    bridge_rows,
+    dimension_table,
     list_members,
     with_member_ids,
 )
 from reelmart.operators.joins import spread_join
-from reelmart.runtime.scratch import materialize
+from reelmart.operators.keys import with_unique_ids
+from reelmart.runtime.scratch import materialize, scratch_scope
 from reelmart.sources.feeds import unseen_messages
 from reelmart.sources.layer import Layer, Release, Snapshot
 from reelmart.sources.tables import ForeignKey, Table
 
 RESERVED_ID = -1
 
-DIM_REGION = Table(
-    "dim_region", {"region_id": "bigint", "region_name": "string"},
-    key=("region_id",), unique=("region_name",),
-)
-DIM_LANGUAGE = Table(
-    "dim_language", {"language_id": "bigint", "language_name": "string"},
-    key=("language_id",), unique=("language_name",),
-)
-DIM_GENRE = Table(
-    "dim_genre", {"genre_id": "bigint", "genre_name": "string"},
-    key=("genre_id",), unique=("genre_name",),
-)
-DIM_TIME = Table(
-    "dim_time", {"time_id": "bigint", "year": "int", "decade": "int"},
-    key=("time_id",), unique=("year",),
-)
+DIM_REGION = dimension_table("dim_region", region_id="bigint", region_name="string")
+DIM_LANGUAGE = dimension_table("dim_language", language_id="bigint", language_name="string")
+DIM_GENRE = dimension_table("dim_genre", genre_id="bigint", genre_name="string")
+DIM_TIME = dimension_table("dim_time", time_id="bigint", year="int", decade="int")
 FACT_FILM_VERSION = Table(
     "fact_film_version",
     {
@@ -82,48 +73,57 @@ def members(tables: Snapshot) -> DataFrame:
     return list_members(tables, DIMENSIONS).fillna(UNKNOWN_NAME, ["member_code"])
 
 
-def movie_versions(catalogue: Catalogue) -> DataFrame:
+def _movie_versions(catalogue: Catalogue) -> DataFrame:
     """Each version of a movie with its movie's values: a fact before its keys are looked up."""
-    movies = catalogue.movies().join(catalogue.ratings, "tconst", "left")
-    movies = materialize(movies.selectExpr("tconst", "startyear AS year", "averagerating", "numvotes"))
-    versions = catalogue.akas.select(
-        F.expr("titleid AS tconst"),
-        code_or_unknown("region", UNKNOWN_NAME).alias("region_name"),
-        code_or_unknown("language", UNKNOWN_NAME).alias("language_name"),
-        F.expr("isoriginaltitle AS is_original_title"),
-    )
+    rated = catalogue.movies().join(catalogue.ratings, "tconst", "left")
+    movies = materialize(rated.selectExpr("tconst", "startyear AS year", "genres", "averagerating", "numvotes"))
+    versions = catalogue.akas.selectExpr("titleid AS tconst", "region", "language", "isoriginaltitle")
     return spread_join(versions, movies, "tconst").select(
-        *versions.columns, "year", stored_rating().alias("average_rating"), F.expr("numvotes AS num_votes")
+        "tconst",
+        "region",
+        "language",
+        "year",
+        "genres",
+        F.col("isoriginaltitle").alias("is_original_title"),
+        stored_rating().alias("average_rating"),
+        F.col("numvotes").alias("num_votes"),
     )
 
 
-def load_dimensions(release: Release, catalogue: Catalogue, versions: DataFrame) -> None:
-    """Add unseen members, and each dimension's reserved member unless it is there."""
-    movies = catalogue.movies()
-    unknown = (RESERVED_ID, UNKNOWN_NAME)
-    years = movies.select(F.expr("startyear AS year"), decade_of(F.col("startyear")).alias("decade"))
+def load_dimensions(release: Release, movies: DataFrame, codes: DataFrame) -> None:
+    """Add the unseen ``regions`` and ``languages`` in ``codes``, genres and years, and any missing reserved member."""
+
+    def named(dimension: Table, rows: DataFrame, names: Column) -> Members:
+        return Members(dimension, rows.select(F.explode(names).alias(*dimension.unique)), (RESERVED_ID, UNKNOWN_NAME))
+
+    def real(lists: str) -> Column:
+        return F.array_except(lists, F.lit([NULL_MARKER, None]))
+
+    years = movies.select(F.col("startyear").alias("year"), decade_of(F.col("startyear")).alias("decade"))
     add_members(
         release,
         [
-            Members(DIM_REGION, versions.select("region_name"), unknown),
-            Members(DIM_LANGUAGE, versions.select("language_name"), unknown),
-            Members(DIM_GENRE, movies.select(F.explode(genre_names()).alias("genre_name")), unknown),
+            named(DIM_REGION, codes, real("regions")),
+            named(DIM_LANGUAGE, codes, real("languages")),
+            named(DIM_GENRE, movies, genre_names()),
             Members(DIM_TIME, years, (RESERVED_ID, None, None)),
         ],
     )
 
 
 def build_reserved_model(catalogue: Catalogue, layer: Layer) -> Snapshot:
-    """Replace the model with one built from the catalogue. Members are numbered from 1 in code order."""
+    """Replace the model with one built from the catalogue. Members are numbered from 1 in code order.
+
+    The versions meet their movies once and are stored with their ids; the fact and the bridge both come from that.
+    """
     layer.declare(TABLES)
-    versions = materialize(movie_versions(catalogue))
-    with layer.release(empty=True) as release:
-        load_dimensions(release, catalogue, versions)
-        rows = with_member_ids(versions, release, DIM_REGION, DIM_LANGUAGE, DIM_TIME, unknown_id=RESERVED_ID)
-        facts = append_facts(release, FACT_FILM_VERSION, rows).select("fact_id", "tconst")
-        genres = catalogue.movies().select("tconst", genre_names().alias("genres"))
-        pairs = bridge_to_members(spread_join(facts, genres, "tconst"), "genres", release, DIM_GENRE)
-        release.replace(FACT_GENRE_BRIDGE, pairs)
+    with scratch_scope(layer.spark), layer.release(empty=True) as release:
+        versions = materialize(with_unique_ids(_movie_versions(catalogue), "fact_id"))
+        load_dimensions(release, catalogue.movies(), code_lists(versions))
+        named = versions.withColumnsRenamed({"region": "region_name", "language": "language_name"})
+        facts = with_member_ids(named, release, DIM_REGION, DIM_LANGUAGE, DIM_TIME, unknown_id=RESERVED_ID)
+        links = bridge_rows(versions, "fact_id", genre_names(), release, DIM_GENRE)
+        release.replace_all([(FACT_FILM_VERSION, facts), (FACT_GENRE_BRIDGE, links)])
         enforce(release, TABLES)
     return release
 
@@ -138,7 +138,7 @@ def append_region_events(layer: Layer, catalogue: Catalogue, events: DataFrame)
         "event_id", "titleid AS tconst", "region AS region_name", "isoriginaltitle AS is_original_title"
     )
     offers = spread_join(offers, catalogue.movies().select("tconst"), "tconst", "left_semi")
-    with layer.release() as release:
+    with scratch_scope(layer.spark), layer.release() as release:
         unseen = materialize(unseen_messages(release, FACT_FILM_VERSION, offers, "event_id"))
         append_facts(release, FACT_FILM_VERSION, with_member_ids(unseen, release, DIM_REGION), REJECTED_FACTS)
         enforce(release, [FACT_FILM_VERSION])

@@ -1,6 +1,7 @@
 -- The title dimension before the feeds against the one after them.
 WITH films_before AS (
-    SELECT tconst, primarytitle, runtimeminutes, average_rating, num_votes, CAST(count(titleid) AS INT) AS localization_count,
+    SELECT tconst, primarytitle, runtimeminutes, average_rating, num_votes,
+           CAST(count(titleid) AS INT) AS localization_count,
            count(DISTINCT region) AS num_regions, count(DISTINCT language) AS num_languages
     FROM films LEFT JOIN ratings USING (tconst) LEFT JOIN title_akas ON titleid = tconst
     GROUP BY ALL

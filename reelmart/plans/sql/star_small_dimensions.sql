@@ -1,5 +1,6 @@
 -- The unknown members, and the values of all movies whatever their runtime.
-SELECT * FROM (VALUES ('region', 'UNK', NULL), ('language', 'UNK', NULL), ('genre', 'Unknown', NULL), ('time', '-1', -1))
+SELECT *
+FROM (VALUES ('region', 'UNK', NULL), ('language', 'UNK', NULL), ('genre', 'Unknown', NULL), ('time', '-1', -1))
     AS seeds(dim_name, member_code, decade)
 UNION SELECT 'region', region, NULL FROM movie_versions WHERE region <> '\N'
 UNION SELECT 'language', language, NULL FROM movie_versions WHERE language <> '\N'

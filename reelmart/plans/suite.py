@@ -2,58 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from reelmart.model.catalogue import Catalogue
-from reelmart.model.view import FilmView
 from reelmart.model.warehouse import Warehouse
 from reelmart.plans.loading import load_delivery
 from reelmart.plans.refresh import refresh_star
 from reelmart.quality.audits import audit_load, audit_titles
 from reelmart.reports import headline
 from reelmart.runtime.parallel import in_parallel
-from reelmart.sources.layer import Layer, Release, Snapshot
+from reelmart.sources.layer import Layer, Snapshot
 from reelmart.sources.tables import Table
 
-Report = Callable[[FilmView], DataFrame]
-
 AUDITS = {"audit_warehouse_load": audit_load, "audit_title_values": audit_titles}
-REPORTS: dict[str, Report] = {
+STAR_REPORTS = {
     "top_region_languages": headline.top_region_languages,
-    "top_regions": headline.top_regions,
     "votes_by_localization": headline.votes_by_localization,
     "genres_by_region": headline.genres_by_region,
-    "genre_region_matrix": headline.genre_region_matrix,
     "genre_trend": headline.genre_trend,
-    "genre_trend_series": headline.genre_trend_series,
     "localization_correlation": headline.localization_correlation,
 }
+# Reports that only rearrange another one, and so are made from its stored rows.
+FOLLOW_UPS = {
+    "top_region_languages": ("top_regions", headline.leading_regions),
+    "genres_by_region": ("genre_region_matrix", headline.as_matrix),
+    "genre_trend": ("genre_trend_series", headline.as_series),
+}
+RESULTS = (*AUDITS, *STAR_REPORTS, *(name for name, _ in FOLLOW_UPS.values()))
 
 
-def _store_results(release: Release, queries: Mapping[str, Callable[..., DataFrame]], *inputs) -> None:
-    def store(name: str) -> None:
-        result = queries[name](*inputs)
-        release.replace(Table.like(name, result), result)
-
-    in_parallel(release.spark, [partial(store, name) for name in queries])
-
-
-def run_reports(source: Catalogue, warehouse: Warehouse, output: Layer, reports: Mapping[str, Report] = REPORTS) -> Snapshot:
-    """Audit the published star and then report from it, replacing ``output`` with one table per result.
+def run_reports(
+    source: Catalogue, warehouse: Warehouse, output: Layer, reports: Collection[str] = tuple(STAR_REPORTS)
+) -> Snapshot:
+    """Audit the published star and then run ``reports`` with their follow-ups, replacing the tables in ``output``.
 
     All results come from one state of the star, even if it is refreshed meanwhile. Failed audits stop nothing.
     """
     star = warehouse.published_star()
     with output.release(empty=True) as release:
-        _store_results(release, AUDITS, source, star)
-        _store_results(release, reports, star)
+
+        def store(name: str, query: Callable[..., DataFrame], *inputs) -> DataFrame:
+            result = query(*inputs)
+            return release.replace(Table.like(name, result), result)
+
+        def report(name: str) -> None:
+            stored = store(name, STAR_REPORTS[name], star)
+            if name in FOLLOW_UPS:
+                store(*FOLLOW_UPS[name], stored)
+            if name == "genres_by_region":
+                headline.write_wide_matrix(release, stored)
+
+        in_parallel(output.spark, [partial(store, name, audit, source, star) for name, audit in AUDITS.items()])
+        in_parallel(output.spark, [partial(report, name) for name in reports])
     return release
 
 
-def load_and_report(lines: DataFrame, warehouse: Warehouse, reports: Mapping[str, Report] = REPORTS) -> Snapshot:
+def load_and_report(lines: DataFrame, warehouse: Warehouse, reports: Collection[str] = tuple(STAR_REPORTS)) -> Snapshot:
     """Load a delivery into the raw layer, refresh the star from that layer, then audit it and report."""
     raw = Catalogue.stored_in(load_delivery(lines, warehouse.raw))
     refresh_star(raw, warehouse)

@@ -13,29 +13,24 @@ from reelmart.functions.films import decade_of, has_year_and_genres, stored_rati
 from reelmart.functions.text import distinct_pieces
 from reelmart.model.catalogue import Catalogue
 from reelmart.operators.constraints import enforce
-from reelmart.operators.dimensions import Members, add_members, append_facts, bridge_to_members, with_member_ids
+from reelmart.operators.dimensions import (
+    Members,
+    add_members,
+    append_facts,
+    bridge_rows,
+    dimension_table,
+    with_member_ids,
+)
 from reelmart.operators.joins import spread_join
 from reelmart.operators.keys import next_id
-from reelmart.runtime.scratch import materialize
+from reelmart.runtime.scratch import materialize, scratch_scope
 from reelmart.sources.layer import Layer, Release, Snapshot
 from reelmart.sources.tables import ForeignKey, Table
 
-DIM_REGION = Table(
-    "dim_region", {"region_id": "bigint", "region_code": "string", "region_name": "string"},
-    key=("region_id",), unique=("region_code",),
-)
-DIM_LANGUAGE = Table(
-    "dim_language", {"language_id": "bigint", "language_code": "string", "language_name": "string"},
-    key=("language_id",), unique=("language_code",),
-)
-DIM_GENRE = Table(
-    "dim_genre", {"genre_id": "bigint", "genre_name": "string"},
-    key=("genre_id",), unique=("genre_name",),
-)
-DIM_TIME = Table(
-    "dim_time", {"time_id": "bigint", "start_year": "int", "decade": "int"},
-    key=("time_id",), unique=("start_year",),
-)
+DIM_REGION = dimension_table("dim_region", region_id="bigint", region_code="string", region_name="string")
+DIM_LANGUAGE = dimension_table("dim_language", language_id="bigint", language_code="string", language_name="string")
+DIM_GENRE = dimension_table("dim_genre", genre_id="bigint", genre_name="string")
+DIM_TIME = dimension_table("dim_time", time_id="bigint", start_year="int", decade="int")
 FACT_LOCALIZATION = Table(
     "fact_localization",
     {
@@ -45,6 +40,7 @@ FACT_LOCALIZATION = Table(
         "language_id": "bigint",
         "is_original_title": "boolean",
         "start_year": "int",
+        "genres": "string",  # lets the bridge be derived from the stored facts without a join
         "average_rating": "decimal(3,1)",
         "num_votes": "int",
         "localization_count": "int",
@@ -71,43 +67,59 @@ DIMENSIONS = {"region": DIM_REGION, "language": DIM_LANGUAGE, "genre": DIM_GENRE
 TABLES = (*DIMENSIONS.values(), FACT_LOCALIZATION, FACT_GENRE)
 
 
-def _kept_movies(catalogue: Catalogue) -> DataFrame:
-    genres = distinct_pieces(F.col("genres")).alias("genres")
-    return catalogue.movies().where(has_year_and_genres()).select("tconst", F.expr("startyear AS start_year"), genres)
-
-
-def movie_versions(catalogue: Catalogue) -> DataFrame:
-    versions = catalogue.versions_of(catalogue.movies(), "region", "language", "isoriginaltitle")
-    return versions.toDF("tconst", "region_code", "language_code", "is_original_title")
+def _summarize_movies(catalogue: Catalogue) -> DataFrame:
+    """One row per movie with the values that its facts repeat. Its lists of codes hold a null if a version does."""
+    summary = catalogue.movie_summary(
+        F.expr("count_if(NOT isoriginaltitle) AS localization_count"),
+        F.expr("bool_or(region IS NULL) AS lacks_region"),
+        F.expr("bool_or(language IS NULL) AS lacks_language"),
+    )
+    return summary.selectExpr(
+        "tconst",
+        "startyear",
+        "genres",
+        "averagerating",
+        "numvotes",
+        "localization_count",
+        "array_size(regions) AS num_regions",
+        "array_size(languages) AS num_languages",
+        "if(lacks_region, array_append(regions, NULL), regions) AS regions",
+        "if(lacks_language, array_append(languages, NULL), languages) AS languages",
+    )
 
 
-def load_dimensions(release: Release, catalogue: Catalogue, versions: DataFrame) -> None:
-    """Add unseen members. Codes come from the versions of all movies, genres and years from the kept ones."""
-    movies = _kept_movies(catalogue)
+def load_dimensions(release: Release, movies: DataFrame, codes: DataFrame) -> None:
+    """Add unseen members: all ``regions`` and ``languages`` in ``codes``, and the kept movies' genres and years."""
+    kept, year = movies.where(has_year_and_genres()), F.col("startyear")
     add_members(
         release,
         [
-            Members(DIM_REGION, versions.select("region_code")),
-            Members(DIM_LANGUAGE, versions.select("language_code")),
-            Members(DIM_GENRE, movies.selectExpr("explode(genres) AS genre_name")),
-            Members(DIM_TIME, movies.select("start_year", decade_of(F.col("start_year")).alias("decade"))),
+            Members(DIM_REGION, codes.selectExpr("explode(regions) AS region_code")),
+            Members(DIM_LANGUAGE, codes.selectExpr("explode(languages) AS language_code")),
+            Members(DIM_GENRE, kept.select(F.explode(distinct_pieces(F.col("genres"))).alias("genre_name"))),
+            Members(DIM_TIME, kept.select(year.alias("start_year"), decade_of(year).alias("decade"))),
         ],
     )
 
 
-def _fact_rows(tables: Snapshot, catalogue: Catalogue, versions: DataFrame) -> DataFrame:
-    counts = versions.groupBy("tconst").agg(
-        F.expr("count_if(NOT is_original_title) AS localization_count"),
-        F.expr("size(collect_set(region_code)) AS num_regions"),
-        F.expr("size(collect_set(language_code)) AS num_languages"),
+def _fact_rows(tables: Snapshot, movies: DataFrame, akas: DataFrame) -> DataFrame:
+    versions = akas.selectExpr(
+        "titleid AS tconst",
+        "region AS region_code",
+        "language AS language_code",
+        "isoriginaltitle AS is_original_title",
     )
-    measures = (
-        _kept_movies(catalogue)
-        .join(counts, "tconst")
-        .join(catalogue.ratings, "tconst", "left")
-        .select(*counts.columns, "start_year", stored_rating().alias("average_rating"), F.expr("numvotes AS num_votes"))
+    kept = movies.where(has_year_and_genres() & F.col("localization_count").isNotNull()).select(
+        "tconst",
+        F.col("startyear").alias("start_year"),
+        "genres",
+        stored_rating().alias("average_rating"),
+        F.col("numvotes").alias("num_votes"),
+        "localization_count",
+        "num_regions",
+        "num_languages",
     )
-    return with_member_ids(spread_join(versions, materialize(measures), "tconst"), tables, DIM_REGION, DIM_LANGUAGE)
+    return with_member_ids(spread_join(versions, kept, "tconst"), tables, DIM_REGION, DIM_LANGUAGE)
 
 
 def load_wide_model(catalogue: Catalogue, layer: Layer, *, append: bool = False) -> Snapshot:
@@ -116,13 +128,12 @@ def load_wide_model(catalogue: Catalogue, layer: Layer, *, append: bool = False)
     An append leaves stored members, facts and bridge rows as they are, and continues their ids.
     """
     layer.declare(TABLES)
-    versions = materialize(movie_versions(catalogue))
-    with layer.release(empty=not append) as release:
-        load_dimensions(release, catalogue, versions)
+    with scratch_scope(layer.spark), layer.release(empty=not append) as release:
+        movies = materialize(_summarize_movies(catalogue))
+        load_dimensions(release, movies, movies)
         batch_no = next_id(release.read(FACT_LOCALIZATION), "batch_no") if append else 1
-        rows = _fact_rows(release, catalogue, versions).withColumn("batch_no", F.lit(batch_no))
-        facts = append_facts(release, FACT_LOCALIZATION, rows).select("fact_id", "tconst")
-        genres = _kept_movies(catalogue).select("tconst", "genres")
-        release.append(FACT_GENRE, bridge_to_members(spread_join(facts, genres, "tconst"), "genres", release, DIM_GENRE))
+        rows = _fact_rows(release, movies, catalogue.akas).withColumn("batch_no", F.lit(batch_no))
+        facts = append_facts(release, FACT_LOCALIZATION, rows)
+        release.append(FACT_GENRE, bridge_rows(facts, "fact_id", distinct_pieces(F.col("genres")), release, DIM_GENRE))
         enforce(release, TABLES)
     return release

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.films import (
@@ -50,7 +50,7 @@ def audit_load(source: Catalogue, star: Star) -> DataFrame:
     for name, dimension in SMALL_DIMENSIONS.items():
         unknown = star.read(dimension).where(F.col(dimension.unique[0]) == UNKNOWN_MEMBERS[name])
         tallies.append(tally(unknown, f"unknown_{name}", actual="1L"))
-    totals = union_all(tallies).groupBy("check_name").agg(F.expr("sum(expected) AS expected"), F.expr("sum(actual) AS actual"))
+    totals = union_all(tallies).groupBy("check_name").sum("expected", "actual").toDF("check_name", "expected", "actual")
     return totals.withColumn("passed", F.expr("expected = actual"))
 
 
@@ -62,8 +62,8 @@ def audit_titles(source: Catalogue, star: Star, tconst: str | None = None) -> Da
     """
     stored = star.read(DIM_TITLE)
     if tconst is not None:
-        chosen: Column = F.col("tconst") == tconst
-        source = replace(source, basics=source.basics.where(chosen), akas=source.akas.where(F.col("titleid") == tconst))
+        source = replace(source, basics=source.basics.where(F.col("tconst") == tconst))
+        source = source.where_versions(F.col("titleid") == tconst)
     counts = source.version_summary(
         F.expr("count(*) AS versions"), F.size(F.collect_set(unmarked(F.col("region")))).alias("regions")
     )

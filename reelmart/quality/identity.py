@@ -35,7 +35,7 @@ def resolve_redirects(redirects: DataFrame, source: Catalogue) -> DataFrame:
 
 def recoverable_versions(redirects: DataFrame, source: Catalogue) -> DataFrame:
     """The orphaned versions whose title was merged into a film, each with that film's ``tconst``."""
-    ends = follow_pointers(redirects, "old_tconst", "new_tconst").selectExpr("old_tconst AS titleid", "new_tconst AS tconst")
+    ends = follow_pointers(redirects.selectExpr("old_tconst AS titleid", "new_tconst AS tconst"), "titleid", "tconst")
     unlisted = ends.join(source.basics.selectExpr("tconst AS titleid"), "titleid", "left_anti")
     into_films = materialize(spread_join(unlisted, source.films().select("tconst"), "tconst", "left_semi"))
     return spread_join(source.akas, into_films, "titleid").select("tconst", *source.akas.columns)

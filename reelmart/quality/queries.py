@@ -9,7 +9,15 @@ from reelmart.model.warehouse import Warehouse
 from reelmart.plans.refresh import ensure_star
 from reelmart.quality import audits, checks, identity
 from reelmart.sources.feeds import Feeds
-from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, TITLE_AKAS, TITLE_BASICS, TITLE_RATINGS, TITLE_REDIRECTS, read_table
+from reelmart.sources.raw import (
+    AKAS_FEED,
+    RATINGS_FEED,
+    TITLE_AKAS,
+    TITLE_BASICS,
+    TITLE_RATINGS,
+    TITLE_REDIRECTS,
+    read_table,
+)
 
 
 def audit_warehouse_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -18,7 +26,9 @@ def audit_warehouse_load(spark: SparkSession, source: str, target: str | None =
     return audits.audit_load(catalogue, ensure_star(catalogue, Warehouse(spark, target)))
 
 
-def audit_title_values(spark: SparkSession, source: str, target: str | None = None, tconst: str | None = None) -> DataFrame:
+def audit_title_values(
+    spark: SparkSession, source: str, target: str | None = None, tconst: str | None = None
+) -> DataFrame:
     """Compare every movie, or just ``tconst``, with the star at ``target``, building that first if need be."""
     catalogue = Catalogue.read(spark, source)
     return audits.audit_titles(catalogue, ensure_star(catalogue, Warehouse(spark, target)), tconst)

@@ -10,7 +10,8 @@ WITH cells AS (
     FROM (UNPIVOT (SELECT {'value': CAST(COLUMNS(*) AS TEXT), 'kind': typeof(COLUMNS(*))} FROM title_ratings)
           ON COLUMNS(*) INTO NAME column_name VALUE cell)
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count, count(DISTINCT value) AS distinct_count,
+SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+       count(DISTINCT value) AS distinct_count,
        CASE WHEN kind = 'VARCHAR' THEN count(*) FILTER (value = '\N') END AS marker_count,
        CASE WHEN kind = 'VARCHAR' THEN count(*) FILTER (value = '') END AS empty_count,
        CASE WHEN kind = 'VARCHAR' THEN count(*) FILTER (value <> trim(value, ' ')) END AS padded_count,

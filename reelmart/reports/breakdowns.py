@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.films import MAIN_MARKETS, UNKNOWN_CODE, UNKNOWN_NAME, is_known
-from reelmart.functions.text import folded
+from reelmart.functions.text import fold_alike
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.view import FilmView
 from reelmart.operators.pivot import fill_grid
@@ -99,7 +99,8 @@ def top_genres_by_language(view: FilmView, k: int = 3) -> DataFrame:
     """The ``k`` genres most often adapted into each known language, with their share of all its genres."""
     share = F.expr("adaptation_count / sum(adaptation_count) OVER (PARTITION BY language_code)")
     counts = genre_counts(view, "language_code").withColumn("share", share)
-    leaders = top_per_group(counts, ["language_code"], [F.desc("adaptation_count"), F.asc("genre_name")], k, "genre_rank")
+    largest_first = [F.desc("adaptation_count"), F.asc("genre_name")]
+    leaders = top_per_group(counts, ["language_code"], largest_first, k, "genre_rank")
     return leaders.select("language_code", "genre_rank", "genre_name", "adaptation_count", "share")
 
 
@@ -107,7 +108,8 @@ def genre_region_affinity(view: FilmView) -> DataFrame:
     """For each region and genre, the observed count, the count expected were they independent, and their ratio."""
     counts = materialize(genre_counts(view, "region_code").withColumnRenamed("adaptation_count", "observed"))
     cells = fill_grid(counts, "region_code", "genre_name", "observed")
-    region_total, genre_total = (F.sum("observed").over(Window.partitionBy(axis)) for axis in ("region_code", "genre_name"))
+    region_total = F.sum("observed").over(Window.partitionBy("region_code"))
+    genre_total = F.sum("observed").over(Window.partitionBy("genre_name"))
     cells = cells.withColumn("expected", region_total.cast("double") * genre_total)
     cells = cells.withColumn("expected", F.col("expected") / counts.agg(F.sum("observed")).scalar())
     return cells.withColumn("lift", F.expr("observed / expected"))
@@ -118,9 +120,9 @@ def weighted_genre_shares(catalogue: Catalogue) -> DataFrame:
     genres = F.when(F.size("genres") > 0, F.col("genres")).otherwise(F.array(F.lit(UNKNOWN_NAME)))
     films = catalogue.film_totals().where("localized_versions > 0").withColumn("genres", genres)
     weighted = (
-        films.selectExpr("decade", "localized_versions", "size(genres) AS ways", "explode(genres) AS genre_name")
+        films.selectExpr("decade", "localized_versions AS versions", "genres", "explode(genres) AS genre_name")
         .groupBy("decade", "genre_name")
-        .agg(F.expr("sum(localized_versions) AS versions"), F.expr("sum(localized_versions / ways) AS weighted_versions"))
+        .agg(F.expr("sum(versions) AS versions"), F.expr("sum(versions / size(genres)) AS weighted_versions"))
     )
     return weighted.withColumn("share", F.expr("weighted_versions / sum(weighted_versions) OVER (PARTITION BY decade)"))
 
@@ -131,13 +133,14 @@ def title_adaptation_by_region(catalogue: Catalogue) -> DataFrame:
     treatment = (
         F.when(F.expr("coalesce(title, '') = '' OR coalesce(original_title, '') = ''"), "unnamed")
         .when(name == original, "kept")
-        .when(folded(name) == folded(original), "restyled")
+        .when(fold_alike(name, original), "restyled")
         .otherwise("renamed")
     )
     versions = catalogue.localized_versions("region_code", "title", "original_title", known=["region_code"])
+    kinds = ("unnamed", "kept", "restyled", "renamed")
     counts = (
         versions.select("region_code", treatment.alias("treatment"))
         .groupBy("region_code")
-        .agg(*(F.expr(f"count_if(treatment = '{kind}') AS {kind}") for kind in ("unnamed", "kept", "restyled", "renamed")))
+        .agg(*(F.count_if(F.col("treatment") == kind).alias(kind) for kind in kinds))
     )
     return counts.withColumn("renamed_share", F.expr("try_divide(renamed, kept + restyled + renamed)"))

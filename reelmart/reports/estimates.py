@@ -13,7 +13,7 @@ from reelmart.sources.layer import Layer
 from reelmart.sources.tables import Table
 
 PAIR = ("region_code", "language_code")
-FILM_SKETCHES = Table("film_sketches", {"region_code": "string", "language_code": "string", "sketch": "binary"}, key=PAIR)
+FILM_SKETCHES = Table("film_sketches", {**dict.fromkeys(PAIR, "string"), "sketch": "binary"}, key=PAIR)
 
 # HyperLogLog with 2**14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14

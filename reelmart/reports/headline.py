@@ -16,6 +16,8 @@ from reelmart.sources.layer import Release
 from reelmart.sources.tables import Table
 
 TOP_PAIRS = 20
+TOP_REGIONS = 10
+TREND_DECADES = (1980, 2020)
 
 
 def pair_counts(view: FilmView) -> DataFrame:
@@ -33,17 +35,25 @@ def top_region_languages(view: FilmView, k: int = TOP_PAIRS) -> DataFrame:
     return leading_pairs(pair_counts(view), k)
 
 
-def top_regions(view: FilmView, k: int = 10, pairs: int = TOP_PAIRS) -> DataFrame:
-    """The ``k`` leading regions within the leading ``pairs``. These sums are not the regions' full totals."""
-    sums = top_region_languages(view, pairs).groupBy("region_name").agg(F.expr("sum(localized_count) AS localized_count"))
+def leading_regions(pairs: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
+    sums = pairs.groupBy("region_name").agg(F.expr("sum(localized_count) AS localized_count"))
     return sums.orderBy(F.desc("localized_count"), "region_name").limit(k)
 
 
+def top_regions(view: FilmView, k: int = TOP_REGIONS, pairs: int = TOP_PAIRS) -> DataFrame:
+    """The ``k`` leading regions within the leading ``pairs``. These sums are not the regions' full totals."""
+    return leading_regions(top_region_languages(view, pairs), k)
+
+
 def votes_by_localization(view: FilmView) -> DataFrame:
     """Mean votes by localization level, over the films that have both a version and votes."""
-    films = view.film_totals().where("versions > 0 AND num_votes > 0")
-    levels = films.groupBy(localization_level(F.col("localized_versions")).alias("localization_level"))
-    return levels.agg(F.expr("avg(num_votes) AS avg_votes"), F.expr("count(*) AS film_count")).orderBy(F.desc("avg_votes"))
+    return (
+        view.film_totals()
+        .where("versions > 0 AND num_votes > 0")
+        .groupBy(localization_level(F.col("localized_versions")).alias("localization_level"))
+        .agg(F.expr("avg(num_votes) AS avg_votes"), F.expr("count(*) AS film_count"))
+        .orderBy(F.desc("avg_votes"))
+    )
 
 
 def genre_counts(view: FilmView, code: str, regions: Sequence[str] | None = None) -> DataFrame:
@@ -61,18 +71,21 @@ def genres_by_region(view: FilmView, regions: Sequence[str] = MAIN_MARKETS) -> D
     return _market_genre_counts(view, regions).orderBy("region_name", F.desc("adaptation_count"), "genre_name")
 
 
+def as_matrix(counts: DataFrame) -> DataFrame:
+    return fill_grid(counts, "region_name", "genre_name", "adaptation_count")
+
+
 def genre_region_matrix(view: FilmView, regions: Sequence[str] = MAIN_MARKETS) -> DataFrame:
     """``genres_by_region`` with a zero for each pair of an occurring region and genre that has no version."""
-    return fill_grid(_market_genre_counts(view, regions), "region_name", "genre_name", "adaptation_count")
+    return as_matrix(_market_genre_counts(view, regions))
 
 
-def write_wide_matrix(release: Release, cells: DataFrame) -> DataFrame:
+def write_wide_matrix(release: Release, cells: DataFrame) -> None:
     """Store the matrix with one column per genre, and a legend that says which genre each column holds."""
     wide, names = widen(cells, "region_name", "genre_name", "adaptation_count")
     legend = literal_rows(release.spark, list(names.items()), "genre_name string, column_name string")
     contents = {"genre_region_matrix_wide": wide, "genre_region_matrix_legend": legend}
     release.replace_all((Table.like(name, rows), rows) for name, rows in contents.items())
-    return release.read("genre_region_matrix_wide")
 
 
 def _decade_genre_counts(view: FilmView, genres: Sequence[str], decades: tuple[int, int]) -> DataFrame:
@@ -80,7 +93,9 @@ def _decade_genre_counts(view: FilmView, genres: Sequence[str], decades: tuple[i
     return counts.where(F.col("decade").between(*decades) & F.col("genre_name").isin(*genres))
 
 
-def genre_trend(view: FilmView, genres: Sequence[str] = MAIN_GENRES, decades: tuple[int, int] = (1980, 2020)) -> DataFrame:
+def genre_trend(
+    view: FilmView, genres: Sequence[str] = MAIN_GENRES, decades: tuple[int, int] = TREND_DECADES
+) -> DataFrame:
     """Localized versions per decade and genre, from the first of ``decades`` through the whole of the last.
 
     Despite its name, ``localized_films`` counts versions.
@@ -88,13 +103,17 @@ def genre_trend(view: FilmView, genres: Sequence[str] = MAIN_GENRES, decades: tu
     return _decade_genre_counts(view, genres, decades).orderBy("decade", F.desc("localized_films"), "genre_name")
 
 
+def as_series(trend: DataFrame) -> DataFrame:
+    points = F.expr("sort_array(collect_list(struct(decade, localized_films))) AS points")
+    series = trend.groupBy("genre_name").agg(points)
+    return series.selectExpr("genre_name", "points.decade AS decades", "points.localized_films AS localized_films")
+
+
 def genre_trend_series(
-    view: FilmView, genres: Sequence[str] = MAIN_GENRES, decades: tuple[int, int] = (1980, 2020)
+    view: FilmView, genres: Sequence[str] = MAIN_GENRES, decades: tuple[int, int] = TREND_DECADES
 ) -> DataFrame:
     """``genre_trend`` as one pair of arrays per genre, in decade order and with gaps left out."""
-    points = F.expr("sort_array(collect_list(struct(decade, localized_films))) AS points")
-    series = _decade_genre_counts(view, genres, decades).groupBy("genre_name").agg(points)
-    return series.selectExpr("genre_name", "points.decade AS decades", "points.localized_films AS localized_films")
+    return as_series(_decade_genre_counts(view, genres, decades))
 
 
 def fully_rated_films(view: FilmView) -> DataFrame:

@@ -54,7 +54,8 @@ def market_gaps(catalogue: Catalogue, markets: Sequence[str] = MAIN_MARKETS, k:
 
 def region_pair_overlap(catalogue: Catalogue) -> DataFrame:
     """For each two markets that share a film, their films apart and together, and the Jaccard index of the two."""
-    counts = materialize(co_occurrence(catalogue.film_markets(), "markets")).toDF("region_a", "region_b", "shared_films")
+    together = co_occurrence(catalogue.film_markets(), "markets")
+    counts = materialize(together).toDF("region_a", "region_b", "shared_films")
     sizes = counts.where("region_a = region_b").select("region_a", "shared_films")
     return (
         counts.where("region_a < region_b")
@@ -79,7 +80,8 @@ def frequent_market_sets(catalogue: Catalogue, min_support: Fraction = Fraction(
 
 def market_affinity_walk(catalogue: Catalogue, target: str = "JP", steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Score every localized film and every market by how often a random walk from ``target`` visits it."""
-    films, regions = walk_with_restart(materialize(catalogue.film_markets()), "tconst", "markets", target, steps, damping)
+    film_markets = materialize(catalogue.film_markets())
+    films, regions = walk_with_restart(film_markets, "tconst", "markets", target, steps, damping)
     return films.selectExpr("'film' AS node_type", "tconst AS node_id", "score").union(
         regions.selectExpr("'region'", "item", "score")
     )

@@ -170,4 +170,5 @@ def approx_vote_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_heavy_titles(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
     """The titles that hold at least ``share`` of all versions, found without counting every title."""
-    return heavy_hitters(read_table(spark, source, TITLE_AKAS), "titleid", share).toDF("titleid", "approx_versions", "total_versions")
+    leaders = heavy_hitters(read_table(spark, source, TITLE_AKAS), "titleid", share)
+    return leaders.toDF("titleid", "approx_versions", "total_versions")

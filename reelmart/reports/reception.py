@@ -81,9 +81,11 @@ def localized_votes_test(view: FilmView) -> DataFrame:
     )
 
 
-def vote_growth_after_localization(events: DataFrame, readings: DataFrame, wait: timedelta = timedelta(days=14)) -> DataFrame:
+def vote_growth_after_localization(
+    events: DataFrame, readings: DataFrame, wait: timedelta = timedelta(days=14)
+) -> DataFrame:
     """For each localized version in the feed, its title's last known votes when it was added and after ``wait``."""
-    added = events.where(is_localized() & F.col("titleid").isNotNull()).select("event_id", "titleid", "region", "added_at")
+    added = events.where(is_localized()).select("event_id", "titleid", "region", "added_at").dropna(subset="titleid")
     votes = readings.where(is_valid_reading()).selectExpr("tconst AS titleid", "observed_at", "reading_id", "numvotes")
     times = {"before": F.col("added_at"), "after": F.col("added_at") + F.lit(wait)}
     return asof_join(added.distinct(), votes, "titleid", ["observed_at", "reading_id"], times).selectExpr(

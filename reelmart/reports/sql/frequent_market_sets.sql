@@ -5,11 +5,13 @@ WITH twos AS (
     QUALIFY 50 * count(*) OVER (PARTITION BY regions) >= (SELECT count(DISTINCT tconst) FROM markets)
 ),
 threes AS (
-    SELECT tconst, list_append(twos.regions, region_code) AS grown FROM twos JOIN markets USING (tconst) WHERE region_code > regions[2]
+    SELECT tconst, list_append(twos.regions, region_code) AS grown
+    FROM twos JOIN markets USING (tconst) WHERE region_code > regions[2]
     QUALIFY 50 * count(*) OVER (PARTITION BY grown) >= (SELECT count(DISTINCT tconst) FROM markets)
 ),
 fours AS (
-    SELECT tconst, list_append(grown, region_code) AS regions FROM threes JOIN markets USING (tconst) WHERE region_code > grown[3]
+    SELECT tconst, list_append(grown, region_code) AS regions
+    FROM threes JOIN markets USING (tconst) WHERE region_code > grown[3]
     QUALIFY 50 * count(*) OVER (PARTITION BY regions) >= (SELECT count(DISTINCT tconst) FROM markets)
 )
 SELECT regions, CAST(len(regions) AS INT) AS set_size, count(*) AS films,

@@ -8,4 +8,5 @@ WITH cells AS (
 grid AS (
     SELECT DISTINCT region_name, unnest((SELECT list(DISTINCT genre_name) FROM cells)) AS genre_name FROM cells
 )
-SELECT region_name, genre_name, coalesce(n, 0) AS adaptation_count FROM grid LEFT JOIN cells USING (region_name, genre_name)
+SELECT region_name, genre_name, coalesce(n, 0) AS adaptation_count
+FROM grid LEFT JOIN cells USING (region_name, genre_name)

@@ -2,7 +2,8 @@
 WITH samples AS (
     SELECT decade,
            count(*) FILTER (localized_versions > 0) AS n1, count(*) FILTER (localized_versions = 0) AS n2,
-           avg(ln(num_votes)) FILTER (localized_versions > 0) AS m1, avg(ln(num_votes)) FILTER (localized_versions = 0) AS m2,
+           avg(ln(num_votes)) FILTER (localized_versions > 0) AS m1,
+           avg(ln(num_votes)) FILTER (localized_versions = 0) AS m2,
            var_samp(ln(num_votes)) FILTER (localized_versions > 0) / n1 AS e1,
            var_samp(ln(num_votes)) FILTER (localized_versions = 0) / n2 AS e2,
            n1 > 1 AND n2 > 1 AND count(DISTINCT (localized_versions > 0, num_votes)) > 2 AS defined

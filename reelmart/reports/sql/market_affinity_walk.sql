@@ -5,9 +5,11 @@ WITH RECURSIVE edges AS (
           UNION ALL SELECT 'region', region_code, 'film', tconst FROM markets)
 ),
 walk AS (
-    SELECT DISTINCT 0 AS step, node_type, node_id, CAST(node_type = 'region' AND node_id = 'JP' AS DOUBLE) AS score FROM edges
+    SELECT DISTINCT 0 AS step, node_type, node_id, CAST(node_type = 'region' AND node_id = 'JP' AS DOUBLE) AS score
+    FROM edges
     UNION ALL
-    SELECT step + 1, to_type, to_id, 0.85 * fsum(score / degree) + CASE WHEN to_type = 'region' AND to_id = 'JP' THEN 0.15 ELSE 0 END
+    SELECT step + 1, to_type, to_id,
+           0.85 * fsum(score / degree) + CASE WHEN to_type = 'region' AND to_id = 'JP' THEN 0.15 ELSE 0 END
     FROM walk JOIN edges USING (node_type, node_id)
     WHERE step < 20
     GROUP BY step, to_type, to_id

@@ -4,7 +4,8 @@ WITH totals AS (
     FROM localized WHERE region_code <> 'UNK' GROUP BY region_code
 ),
 leaders AS (
-    SELECT region_code, language_code AS top_language, count(*) / sum(count(*)) OVER (PARTITION BY region_code) AS top_language_share
+    SELECT region_code, language_code AS top_language,
+           count(*) / sum(count(*)) OVER (PARTITION BY region_code) AS top_language_share
     FROM localized WHERE language_code <> 'UNK' GROUP BY region_code, language_code
     QUALIFY row_number() OVER (PARTITION BY region_code ORDER BY count(*) DESC, language_code) = 1
 )

@@ -28,11 +28,15 @@ def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), frames)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
+def is_small(rows: DataFrame, pieces: int = 1) -> bool:
+    """Whether the rows, or each of so many even ``pieces``, are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    This is the estimate that Spark itself goes by, taken from file sizes. It runs no job.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold * pieces
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    adaptive_start = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive_start or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.sources.layer import Release, Snapshot
-from reelmart.sources.raw import AKAS_FEED, BASICS_CHANGES, RATINGS_FEED, read_table
+from reelmart.sources.raw import AKAS_FEED, BASICS_CHANGES, RATINGS_FEED, read_stream, read_table
 from reelmart.sources.tables import Table
 
 FEED_TABLES = (BASICS_CHANGES, RATINGS_FEED, AKAS_FEED)
@@ -29,6 +29,10 @@ class Feeds(NamedTuple):
     def read(cls, spark: SparkSession, source: str) -> Feeds:
         return cls(*(read_table(spark, source, table) for table in FEED_TABLES))
 
+    @classmethod
+    def stream(cls, spark: SparkSession, source: str, files_per_batch: int | None = None) -> Feeds:
+        return cls(*(read_stream(spark, source, table, files_per_batch) for table in FEED_TABLES))
+
 
 def unseen_messages(tables: Snapshot, table: Table, messages: DataFrame, id_column: str) -> DataFrame:
     """One copy of each message whose id is not in ``table`` yet.

@@ -25,11 +25,16 @@ from reelmart.sources.tables import Table
 
 # Merges are stored as change sets and applied on read, until this many make a rewrite worthwhile.
 MAX_CHANGE_SETS = 16
+# Each append adds a folder. At this many the smaller half is rewritten as one, which keeps streams' reads quick.
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
-class _Entry:
-    """A table's line in the manifest; folders are relative to the layer."""
+class Entry:
+    """A table's line in the manifest. Its ``folders`` of rows and its ``change_sets`` are relative to the layer.
+
+    A change set also has the columns ``_sequence`` and ``_deleted``; a key's latest change decides its row.
+    """
 
     schema: str
     key: list[str]
@@ -40,10 +45,10 @@ class _Entry:
 class Snapshot:
     """One fixed state of a layer's tables."""
 
-    def __init__(self, layer: Layer, number: int, entries: dict[str, _Entry]):
+    def __init__(self, layer: Layer, number: int, entries: dict[str, Entry]):
         self.spark = layer.spark
+        self.path = layer.path
         self.number = number
-        self._layer = layer
         self._entries = entries
         self._opened: dict[str, DataFrame] = {}
 
@@ -53,35 +58,35 @@ class Snapshot:
 
     def is_written(self, table: Table) -> bool:
         """Whether anything was ever written to the table, as opposed to it being only declared."""
-        return bool(self._entry(table).folders)
+        return bool(self.entry(table).folders)
 
     def read(self, table: Table | str) -> DataFrame:
         """A table's rows. A declaration that the layer does not hold yet reads as empty."""
         name = table if isinstance(table, str) else table.name
         if name not in self._opened:
-            self._opened[name] = self._open(self._entry(table))
+            self._opened[name] = self._open(self.entry(table))
         return self._opened[name]
 
-    def row_counts(self) -> DataFrame:
-        """Each table's ``table_name`` and ``row_count``."""
+    def row_counts(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The ``table_name`` and ``row_count`` of the named tables, by default of all."""
         return union_all(
             self.read(name).select(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"))
-            for name in self.table_names
+            for name in names or self.table_names
         )
 
-    def _entry(self, table: Table | str) -> _Entry:
+    def entry(self, table: Table | str) -> Entry:
         if isinstance(table, Table):
-            return self._entries.get(table.name) or _Entry(table.schema, list(table.key))
+            return self._entries.get(table.name) or Entry(table.schema, list(table.key))
         if table not in self._entries:
-            raise LookupError(f"no table {table} is published in {self._layer.path}")
+            raise LookupError(f"no table {table} is published in {self.path}")
         return self._entries[table]
 
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self._layer.path}/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _open(self, entry: _Entry) -> DataFrame:
+    def _open(self, entry: Entry) -> DataFrame:
         rows = self._scan(entry.schema, entry.folders)
         if not entry.change_sets:
             return rows
@@ -98,7 +103,7 @@ class Release(Snapshot):
     An exception inside the block discards the writes instead.
     """
 
-    def __init__(self, layer: Layer, number: int, entries: dict[str, _Entry]):
+    def __init__(self, layer: Layer, number: int, entries: dict[str, Entry]):
         super().__init__(layer, number, entries)
         self._folders: list[files.OwnFolder] = []
 
@@ -108,18 +113,18 @@ class Release(Snapshot):
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None:
             manifest = {"number": self.number, "tables": {k: asdict(v) for k, v in self._entries.items()}}
-            path = f"{self._layer.path}/_manifests/{self.number:012d}.json"
+            path = f"{self.path}/_manifests/{self.number:012d}.json"
             files.create_text(self.spark, path, json.dumps(manifest, indent=1))
         else:
             for folder in self._folders:
                 folder.remove()
 
     def declare(self, table: Table) -> None:
-        self._record(table, self._entry(table))
+        self._record(table, self.entry(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        self._record(table, _Entry(table.schema, list(table.key), [self._write(table, table.conform(rows))]))
+        self._record(table, Entry(table.schema, list(table.key), [self._write(table, table.conform(rows))]))
         return self.read(table)
 
     def replace_all(self, contents: Iterable[tuple[Table, DataFrame]]) -> None:
@@ -128,11 +133,16 @@ class Release(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones, and return the added rows as stored."""
-        entry = self._entry(table)
+        entry = self.entry(table)
         if entry.change_sets:
             return self.merge(table, rows)
+        earlier = entry.folders
+        if len(earlier) >= MAX_FOLDERS:
+            by_size = sorted(earlier, key=lambda folder: files.size(self.spark, f"{self.path}/{folder}"))
+            smaller, larger = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+            earlier = [*larger, self._write(table, self._scan(entry.schema, smaller).hint("rebalance"))]
         folder = self._write(table, table.conform(rows))
-        self._record(table, replace(entry, folders=[*entry.folders, folder]))
+        self._record(table, replace(entry, folders=[*earlier, folder]))
         return self._scan(entry.schema, [folder])
 
     def merge(self, table: Table, rows: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
@@ -140,7 +150,7 @@ class Release(Snapshot):
 
         Only the changes are written, so the cost does not depend on the size of the table.
         """
-        entry = self._entry(table)
+        entry = self.entry(table)
         if not entry.folders:
             return self.replace(table, rows)
 
@@ -157,17 +167,20 @@ class Release(Snapshot):
             self.compact(table)
         return self._scan(f"{entry.schema}, _deleted boolean", [folder]).where("NOT _deleted").drop("_deleted")
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        self.merge(table, no_rows(self.spark, table.schema), deletes=keys)
+
     def compact(self, table: Table) -> None:
         """Rewrite a table's appended folders and change sets as one folder."""
         self.replace(table, self.read(table))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = files.OwnFolder(self.spark, f"{self._layer.path}/{table.name}", f"v{self.number}")
+        folder = files.OwnFolder(self.spark, f"{self.path}/{table.name}", f"v{self.number}")
         self._folders.append(folder)
         rows.write.parquet(folder.path, partitionBy=list(table.partition_by) or None)
-        return folder.path.removeprefix(f"{self._layer.path}/")
+        return folder.path.removeprefix(f"{self.path}/")
 
-    def _record(self, table: Table, entry: _Entry) -> None:
+    def _record(self, table: Table, entry: Entry) -> None:
         self._entries[table.name] = entry
         self._opened.pop(table.name, None)
 
@@ -199,9 +212,9 @@ class Layer:
                 for table in absent:
                     release.declare(table)
 
-    def _latest_manifest(self) -> tuple[int, dict[str, _Entry]]:
+    def _latest_manifest(self) -> tuple[int, dict[str, Entry]]:
         path = files.last_match(self.spark, f"{self.path}/_manifests/*.json")
         if path is None:
             return 0, {}
         manifest = json.loads(files.read_text(self.spark, path))
-        return manifest["number"], {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
+        return manifest["number"], {name: Entry(**entry) for name, entry in manifest["tables"].items()}

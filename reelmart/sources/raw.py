@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.runtime import files
@@ -97,6 +99,11 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(source, table))
 
 
+def read_undeclared(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Read further tables of the folder by name, with whatever columns their files have."""
+    return {name: spark.read.parquet(f"{source}/{name}.parquet") for name in names}
+
+
 def read_stream(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read the same entry as a stream; when it is a folder, files added later are picked up."""
     reader = spark.readStream.schema(table.schema)

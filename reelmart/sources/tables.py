@@ -47,6 +47,10 @@ class Table:
     def not_null(self) -> tuple[str, ...]:
         return (*self.key, *self.required)
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        return [key for key in (self.key, self.unique) if key]
+
     def named(self, name: str) -> Table:
         return replace(self, name=name)
 

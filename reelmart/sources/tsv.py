@@ -6,22 +6,25 @@ read as text and taken apart with column expressions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import NULL_MARKER, unescaped
+from reelmart.functions.text import NULL_MARKER, matches_whole, unescaped
 from reelmart.operators.joins import spread_join
 from reelmart.operators.keys import with_consecutive_ids
 from reelmart.runtime.scratch import materialize
 from reelmart.sources.tables import Table
 
 # How values other than text are spelt.
-INTEGER = r"\A[+-]?[0-9]+\z"
-DECIMAL = r"\A[+-]?[0-9]{1,20}(\.[0-9]{1,18})?\z"
-BOOLEAN = r"(?i)\A(1|t|true|0|f|false)\z"
-_SPELLINGS = {"int": INTEGER, "bigint": INTEGER, "decimal(38,18)": DECIMAL, "boolean": BOOLEAN}
+INTEGER = r"[+-]?[0-9]+"
+DECIMAL = r"[+-]?[0-9]{1,20}(?:\.[0-9]{1,18})?"
+BOOLEAN = r"(?i:1|t|true|0|f|false)"
+_SPELLINGS = {"int": INTEGER, "decimal(38,18)": DECIMAL, "boolean": BOOLEAN}
+# The spellings that need no further test; nine digits always fit 32 bits.
+_SAFE_SPELLINGS = {**_SPELLINGS, "int": r"[+-]?[0-9]{1,9}", "string": r"[^\t]*+"}
 
 # Line ids leave room for this many lines in each split of a file.
 _IDS_PER_SPLIT = 2**33
@@ -56,36 +59,44 @@ def read_lines(spark: SparkSession, folder: str, datasets: Sequence[str], defaul
     )
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, the line split at every tab.
+def first_field() -> Column:
+    return F.substring_index("line_text", "\t", 1)
 
-    The one-element explode keeps the optimizer from copying the split into every test of a later filter.
+
+def line_fault(table: Table) -> Column:
+    """Why ``line_text`` is no row of the table, or null if it is one.
+
+    The ``reason`` is 'field_count', or 'bad_value' with the first unreadable ``field_no``, from 1. One pattern
+    clears nearly all lines, so that only the rest have to be taken apart.
     """
-    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
+    kinds = list(table.columns.values())
+    safe_fields = (f"(?:{_SAFE_SPELLINGS[kind]}|{re.escape(NULL_MARKER)})" for kind in kinds)
+    fields = F.split("line_text", "\t")
 
+    def fault(reason: str, field_no: int | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(field_no).cast("int").alias("field_no"))
 
-def _value(field: Column, kind: str) -> Column:
-    if kind == "string":
-        return F.when(field != NULL_MARKER, unescaped(field))
-    return F.when(field.rlike(_SPELLINGS[kind]), field.try_cast(kind))
+    faults = F.when(F.size(fields) != len(kinds), fault("field_count"))
+    for index, kind in enumerate(kinds):
+        if kind != "string":
+            field = F.get(fields, index)
+            readable = matches_whole(field, _SPELLINGS[kind]) & field.try_cast(kind).isNotNull()
+            faults = faults.when((field != NULL_MARKER) & ~readable, fault("bad_value", index + 1))
+    return F.when(~matches_whole(F.col("line_text"), r"\t".join(safe_fields)), faults)
 
 
-def typed_values(table: Table) -> list[Column]:
-    """The table's columns, decoded by position from ``fields``."""
-    return [_value(F.get("fields", index), kind).alias(name) for index, (name, kind) in enumerate(table.columns.items())]
+def decode(lines: DataFrame, table: Table, *kept_columns: str) -> DataFrame:
+    """Lines that are known to have no fault as rows of the table, field by position."""
 
+    def value(index: int, kind: str) -> Column:
+        field = F.get("fields", index)
+        return F.when(field != NULL_MARKER, unescaped(field) if kind == "string" else field.cast(kind))
 
-def first_unreadable_field(table: Table) -> Column:
-    """The number, from 1, of the first of ``fields`` that is no value of its column's type; else null."""
-    faults = []
-    for index, kind in enumerate(table.columns.values()):
-        if kind != "string":
-            field = F.get("fields", index)
-            faults.append(F.when((field != NULL_MARKER) & _value(field, kind).isNull(), index + 1))
-    return F.coalesce(*faults, F.lit(None).cast("int"))
+    values = (value(index, kind).alias(name) for index, (name, kind) in enumerate(table.columns.items()))
+    # The one-element explode keeps the optimizer from copying the split into every use of a field.
+    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t")))).select(*values, *kept_columns)
 
 
 def decode_well_formed(lines: DataFrame, table: Table, *kept_columns: str) -> DataFrame:
     """The lines that are rows of the table, decoded. Others are passed over; a load must judge them first."""
-    fits = (F.size("fields") == len(table.columns)) & first_unreadable_field(table).isNull()
-    return with_fields(lines).where(fits).select(*typed_values(table), *kept_columns)
+    return decode(lines.where(line_fault(table).isNull()), table, *kept_columns)

@@ -1,4 +1,7 @@
-"""Streams that keep the star itself current: its fact from the version feed, its ratings from the readings."""
+"""Streams that keep the star itself current: all of it, just its fact, or just its ratings.
+
+A layer takes one writer at a time, so only one of the three can be running on a warehouse.
+"""
 
 from __future__ import annotations
 
@@ -9,15 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.films import is_valid_reading, stored_rating
+from reelmart.model.catalogue import Catalogue, code_lists
 from reelmart.model.star import DIM_TITLE, FACT_FILM_VERSION, Star
 from reelmart.model.warehouse import Warehouse
 from reelmart.operators.dimensions import add_members, append_facts
 from reelmart.operators.joins import spread_join
 from reelmart.plans.changes import RATINGS, REJECTED_READINGS, newest_readings
+from reelmart.plans.incremental import apply_feeds
 from reelmart.plans.refresh import code_members, fact_rows
+from reelmart.runtime.frames import union_all
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
-from reelmart.sources.feeds import log_messages, unseen_messages
+from reelmart.sources.feeds import FEED_TABLES, Feeds, log_messages, unseen_messages
 from reelmart.sources.layer import Release
 from reelmart.streaming.runner import start
 
@@ -25,13 +31,22 @@ from reelmart.streaming.runner import start
 APPLIED_READINGS = RATINGS.named("applied_readings")
 
 
+def stream_star(base: Catalogue, feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Apply three streaming feeds to the star built from ``base``. After each batch it equals a full rebuild."""
+
+    def apply(release: Release, messages: DataFrame) -> None:
+        apply_feeds(base, release, Feeds(*(messages.dropna(subset=table.key) for table in FEED_TABLES)))
+
+    return start(union_all(feeds, pad=True), warehouse.star, "star", apply, every)
+
+
 def append_version_facts(release: Release, events: DataFrame) -> None:
     """Add one fact for each new event of a film, and members for the codes that those events bring."""
     titles = release.read(DIM_TITLE.name)
     events = events.select("event_id", "titleid", "region", "language", "isoriginaltitle")
     of_films = spread_join(events, titles.selectExpr("tconst AS titleid"), "titleid", "left_semi")
     fresh = materialize(unseen_messages(release, FACT_FILM_VERSION, of_films, "event_id"))
-    add_members(release, code_members(fresh))
+    add_members(release, code_members(code_lists(fresh)))
     append_facts(release, FACT_FILM_VERSION, fact_rows(release, titles, fresh))
 
 
@@ -45,7 +60,7 @@ def stream_facts(events: DataFrame, warehouse: Warehouse, every: str | None = No
 
 def appended_facts(star: Star) -> DataFrame:
     """The facts that came from the feed, with their codes and year."""
-    facts = star.resolved_facts().where("event_id IS NOT NULL")
+    facts = star.resolved_facts("event_id IS NOT NULL")
     return facts.select("event_id", "tconst", "region_code", "language_code", "year", "is_original_title")
 
 
@@ -55,7 +70,8 @@ def merge_readings(release: Release, readings: DataFrame) -> None:
     def update() -> None:
         newest = newest_readings(RATINGS.conform(readings.where(is_valid_reading())))
         applied = release.read(APPLIED_READINGS).selectExpr("tconst", "struct(observed_at, reading_id) AS applied")
-        newer = newest.join(applied, "tconst", "left").where("applied IS NULL OR struct(observed_at, reading_id) > applied")
+        is_newer = "applied IS NULL OR struct(observed_at, reading_id) > applied"
+        newer = newest.join(applied, "tconst", "left").where(is_newer)
         values = {"average_rating": stored_rating(), "num_votes": F.col("numvotes")}
         films = materialize(release.read(DIM_TITLE.name).join(newer, "tconst").withColumns(values))
         in_parallel(release.spark, [partial(release.merge, table, films) for table in (DIM_TITLE, APPLIED_READINGS)])

@@ -46,13 +46,9 @@ def raise_levels(release: Release, events: DataFrame) -> None:
         .join(earliest.groupBy("tconst").agg(F.expr("collect_list(added_at) AS times")), "tconst")
         .join(release.read(STARTING_COUNTS), "tconst")
         .join(stored, "tconst", "left")
-        .selectExpr(
-            "tconst",
-            "starting_count",
-            "coalesce(localized_count, starting_count) + added AS localized_count",
-            f"""slice(sort_array(concat(times, coalesce(earliest_events, array()))), 1, int({TOP_LEVEL} - starting_count))
-                AS earliest_events""",
-        )
+        .withColumn("localized_count", F.expr("coalesce(localized_count, starting_count) + added"))
+        .withColumn("times", F.expr("sort_array(concat(times, coalesce(earliest_events, array())))"))
+        .withColumn("earliest_events", F.expr(f"slice(times, 1, int({TOP_LEVEL} - starting_count))"))
     )
     levels = {
         "old_level": localization_level(F.col("starting_count")),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,17 +26,21 @@ EVENTS = AKAS_FEED.narrowed("matched_events", "titleid", "added_at")
 READINGS = RATINGS_FEED.narrowed("valid_readings", "tconst", "observed_at", "numvotes")
 NEXT_READINGS = Table(
     "next_readings",
-    {"event_id": "bigint", "titleid": "string", "reading_id": "bigint", "observed_at": "timestamp_ntz", "numvotes": "int"},
+    {
+        "event_id": "bigint",
+        "titleid": "string",
+        "reading_id": "bigint",
+        "observed_at": "timestamp_ntz",
+        "numvotes": "int",
+    },
     key=("event_id",),
 )
 
 
-def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str, before: timedelta, after: timedelta) -> DataFrame:
-    """The rows whose time lies within ``before`` and ``after`` of the span that ``others`` cover for their title."""
-    spans = others.groupBy("titleid").agg(
-        (F.min(other_time) - F.lit(before)).alias("from"), (F.max(other_time) + F.lit(after)).alias("until")
-    )
-    return spread_join(rows, spans, "titleid").where(F.col(time).between(F.col("from"), F.col("until"))).select(*rows.columns)
+def _during(rows: DataFrame, time: str, others: DataFrame, since: Column, until: Column) -> DataFrame:
+    """The rows whose ``time`` lies from the least ``since`` to the greatest ``until`` of their title's ``others``."""
+    spans = others.groupBy("titleid").agg(F.min(since).alias("_since"), F.max(until).alias("_until"))
+    return spread_join(rows, spans, "titleid").where(f"{time} BETWEEN _since AND _until").select(*rows.columns)
 
 
 def match_readings(release: Release, messages: DataFrame) -> None:
@@ -49,16 +53,22 @@ def match_readings(release: Release, messages: DataFrame) -> None:
             partial(log_messages, release, READINGS, messages.where(is_valid_reading())),
         ],
     )
-    new_readings, readings = (rows.withColumnRenamed("tconst", "titleid") for rows in (new_readings, release.read(READINGS)))
-    reopened = _near(earlier_events, "added_at", new_readings, "observed_at", before=HORIZON, after=timedelta())
+    new_readings = new_readings.withColumnRenamed("tconst", "titleid")
+    all_readings = release.read(READINGS).withColumnRenamed("tconst", "titleid")
+    added, observed, horizon = F.col("added_at"), F.col("observed_at"), F.lit(HORIZON)
+
+    reopened = _during(earlier_events, "added_at", new_readings, observed - horizon, observed)
     events = materialize(new_events.unionByName(reopened))
-    readings = _near(readings, "observed_at", events, "added_at", before=timedelta(), after=HORIZON)
-    matched = asof_join(events, readings, "titleid", ["observed_at", "reading_id"], {"next": F.col("added_at")}, forward=True)
-    in_time = F.col("next.observed_at") <= F.col("added_at") + F.lit(HORIZON)
-    release.merge(NEXT_READINGS, matched.withColumn("next", F.when(in_time, F.col("next"))).select("event_id", "titleid", "next.*"))
+    readings = _during(all_readings, "observed_at", events, added, added + horizon)
+    matched = asof_join(events, readings, "titleid", ["observed_at", "reading_id"], {"next": added}, forward=True)
+    in_time = F.when(F.col("next.observed_at") <= added + horizon, F.col("next"))
+    release.merge(NEXT_READINGS, matched.withColumn("next", in_time).select("event_id", "titleid", "next.*"))
 
 
-def stream_next_readings(events: DataFrame, readings: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
+def stream_next_readings(
+    events: DataFrame, readings: DataFrame, layer: Layer, every: str | None = None
+) -> StreamingQuery:
     """Keep ``next_readings``. Either side may arrive first; a match is corrected when an earlier reading turns up."""
     layer.declare([NEXT_READINGS])
-    return start(events.unionByName(readings, allowMissingColumns=True), layer, NEXT_READINGS.name, match_readings, every)
+    messages = events.unionByName(readings, allowMissingColumns=True)
+    return start(messages, layer, NEXT_READINGS.name, match_readings, every)

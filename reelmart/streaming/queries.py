@@ -11,12 +11,25 @@ from reelmart.model.catalogue import Catalogue
 from reelmart.model.star import DIM_TITLE
 from reelmart.model.warehouse import Warehouse
 from reelmart.plans.refresh import ensure_star, load_titles
+from reelmart.sources.feeds import Feeds
 from reelmart.sources.layer import Layer
 from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, TITLE_AKAS, read_stream
 from reelmart.streaming import counts, facts, levels, matches, waves
 
 
-def stream_fact_append(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_star_refresh(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """Keep the whole star current from all three feeds, building it first if need be; return each stored film."""
+    catalogue, warehouse = Catalogue.read(spark, source), Warehouse(spark, target)
+    ensure_star(catalogue, warehouse)
+    facts.stream_star(catalogue, Feeds.stream(spark, inbox or source), warehouse).awaitTermination()
+    return warehouse.published_star().film_inventory().drop("title_id")
+
+
+def stream_fact_append(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Append arriving versions to the star, building it first if need be; return the facts appended so far."""
     warehouse = Warehouse(spark, target)
     ensure_star(Catalogue.read_unrated(spark, source), warehouse)
@@ -24,7 +37,9 @@ def stream_fact_append(spark: SparkSession, source: str, target: str | None = No
     return facts.appended_facts(warehouse.published_star())
 
 
-def stream_latest_ratings(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Merge arriving readings into the title dimension; return each film's current rating and votes.
 
     A warehouse without a star first gets a title dimension of the source's films and ratings.
@@ -64,14 +79,18 @@ def stream_localization_levels(
     return levels.level_changes(layer.current())
 
 
-def stream_release_waves(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_release_waves(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Each title's arriving versions, grouped into waves that more than a day of quiet separates."""
     layer = Layer(spark, target)
     waves.stream_waves(read_stream(spark, inbox or source, AKAS_FEED), layer).awaitTermination()
     return waves.release_waves(layer.current())
 
 
-def stream_next_reading(spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None) -> DataFrame:
+def stream_next_reading(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Each arriving version with its title's first rating reading in the following week."""
     layer = Layer(spark, target)
     events, readings = (read_stream(spark, inbox or source, table) for table in (AKAS_FEED, RATINGS_FEED))

@@ -22,7 +22,13 @@ QUIET = timedelta(hours=24)
 WAVE_EVENTS = AKAS_FEED.narrowed("wave_counted_events", "titleid", "added_at", "region")
 WAVES = Table(
     "release_waves",
-    {"titleid": "string", "start": "timestamp_ntz", "end": "timestamp_ntz", "versions": "bigint", "regions": "array<string>"},
+    {
+        "titleid": "string",
+        "start": "timestamp_ntz",
+        "end": "timestamp_ntz",
+        "versions": "bigint",
+        "regions": "array<string>",
+    },
     key=("titleid", "start"),
 )
 

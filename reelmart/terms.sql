@@ -41,7 +41,8 @@ film_totals AS (
 ),
 -- The reserved-key model's members. Each mention of a value carries the number of rows that it makes use it.
 reserved_mentions AS (
-    SELECT unnest(['region', 'language', 'genre', 'time']) AS dim_name, 'Unknown' AS member_code, NULL AS year, 0 AS uses
+    SELECT unnest(['region', 'language', 'genre', 'time']) AS dim_name,
+           'Unknown' AS member_code, NULL AS year, 0 AS uses
     UNION ALL SELECT 'genre', genre_name, NULL, 0 FROM movie_genres
     UNION ALL SELECT 'time', CAST(startyear AS TEXT), startyear, 0 FROM movies WHERE startyear IS NOT NULL
     UNION ALL SELECT 'region', coalesce(nullif(region, '\N'), 'Unknown'), NULL, 1 FROM movie_versions
@@ -52,7 +53,8 @@ reserved_mentions AS (
 reserved_members AS (
     SELECT dim_name, member_code,
            CASE WHEN member_code = 'Unknown' THEN -1
-                ELSE row_number() OVER (PARTITION BY dim_name, member_code = 'Unknown' ORDER BY year, member_code) END AS member_id,
+                ELSE row_number() OVER (PARTITION BY dim_name, member_code = 'Unknown' ORDER BY year, member_code)
+           END AS member_id,
            CAST(trunc(year / 10) * 10 AS INT) AS decade, CAST(sum(uses) AS BIGINT) AS used_by
     FROM reserved_mentions
     GROUP BY dim_name, member_code, year
@@ -75,9 +77,11 @@ last_changes AS (
     QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY changed_at DESC, change_id DESC) = 1
 ),
 titles_after AS (
-    SELECT *, CAST(NULL AS BIGINT) AS last_change_id FROM title_basics WHERE tconst NOT IN (SELECT tconst FROM last_changes)
+    SELECT *, CAST(NULL AS BIGINT) AS last_change_id
+    FROM title_basics WHERE tconst NOT IN (SELECT tconst FROM last_changes)
     UNION ALL
-    SELECT * EXCLUDE (change_id, changed_at, received_at, change_type), change_id FROM last_changes WHERE change_type = 'upsert'
+    SELECT * EXCLUDE (change_id, changed_at, received_at, change_type), change_id
+    FROM last_changes WHERE change_type = 'upsert'
 ),
 ratings_after AS (
     SELECT * FROM title_ratings WHERE tconst NOT IN (SELECT tconst FROM newest_readings)
@@ -103,7 +107,8 @@ films_after AS (
 split_lines AS (
     SELECT *, string_split(line_text, chr(9)) AS fields
     FROM dump_lines
-    JOIN (VALUES ('akas', 'titttttb'), ('basics', 'ttttbiiit'), ('ratings', 'tdi')) AS formats(dataset, kinds) USING (dataset)
+    JOIN (VALUES ('akas', 'titttttb'), ('basics', 'ttttbiiit'), ('ratings', 'tdi'))
+        AS formats(dataset, kinds) USING (dataset)
 ),
 unreadable_fields AS (
     SELECT line_id, CAST(min(field_no) AS INT) AS field_no
@@ -126,7 +131,8 @@ judged_lines AS (
     FROM split_lines LEFT JOIN unreadable_fields USING (line_id)
 ),
 decoded_lines AS (
-    SELECT line_id, dataset, file_name, line_no, reason, count(reason) OVER (PARTITION BY dataset, file_name) > 0 AS refused,
+    SELECT line_id, dataset, file_name, line_no, reason,
+           count(reason) OVER (PARTITION BY dataset, file_name) > 0 AS refused,
            [CASE field WHEN '\N' THEN NULL WHEN '' THEN '' ELSE array_to_string(
                [CASE piece WHEN '\b' THEN chr(8) WHEN '\f' THEN chr(12) WHEN '\n' THEN chr(10)
                            WHEN '\r' THEN chr(13) WHEN '\t' THEN chr(9) WHEN '\v' THEN chr(11) ELSE right(piece, 1) END
@@ -139,12 +145,14 @@ loaded_lines AS (
 ),
 loaded_akas AS (
     SELECT value[1] AS titleid, TRY_CAST(value[2] AS INT) AS ordering, value[3] AS title, value[4] AS region,
-           value[5] AS language, value[6] AS types, value[7] AS attributes, TRY_CAST(value[8] AS BOOLEAN) AS isoriginaltitle
+           value[5] AS language, value[6] AS types, value[7] AS attributes,
+           TRY_CAST(value[8] AS BOOLEAN) AS isoriginaltitle
     FROM loaded_lines WHERE dataset = 'akas'
 ),
 loaded_basics AS (
     SELECT value[1] AS tconst, value[2] AS titletype, value[3] AS primarytitle, value[4] AS originaltitle,
-           TRY_CAST(value[5] AS BOOLEAN) AS isadult, TRY_CAST(value[6] AS INT) AS startyear, TRY_CAST(value[7] AS INT) AS endyear,
+           TRY_CAST(value[5] AS BOOLEAN) AS isadult, TRY_CAST(value[6] AS INT) AS startyear,
+           TRY_CAST(value[7] AS INT) AS endyear,
            TRY_CAST(value[8] AS INT) AS runtimeminutes, value[9] AS genres
     FROM loaded_lines WHERE dataset = 'basics'
 )

@@ -19,25 +19,29 @@ def records(columns: str, *rows: tuple) -> list[dict]:
 
 
 def event(event_id: int, titleid: str | None, at: float, region: str | None = "US", **more) -> dict:
-    return {"event_id": event_id, "added_at": hour(at), "received_at": hour(at), "titleid": titleid, "region": region, **more}
+    times = {"added_at": hour(at), "received_at": hour(at)}
+    return {"event_id": event_id, **times, "titleid": titleid, "region": region, **more}
 
 
 def reading(reading_id: int, tconst: str, at: float, rating: str | None, votes: int | None) -> dict:
     times = {"observed_at": hour(at), "received_at": hour(at)}
-    return {"reading_id": reading_id, **times, "tconst": tconst, "averagerating": rating and Decimal(rating), "numvotes": votes}
+    values = {"averagerating": rating and Decimal(rating), "numvotes": votes}
+    return {"reading_id": reading_id, **times, "tconst": tconst, **values}
 
 
 def change(change_id: int, tconst: str | None, at: float, kind: str = "upsert", **more) -> dict:
-    return {"change_id": change_id, "changed_at": hour(at), "received_at": hour(at), "change_type": kind, "tconst": tconst, **more}
+    times = {"changed_at": hour(at), "received_at": hour(at)}
+    return {"change_id": change_id, **times, "change_type": kind, "tconst": tconst, **more}
 
 
 def delivery(files: dict[str, list[str]]) -> list[dict]:
     """Files named ``<dataset>-<anything>``, with ``|`` standing for the tab, as delivered lines."""
-    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
-    return records(
-        "line_id dataset file_name line_no line_text",
-        *((i, name.split("-")[0], name, number, text.replace("|", "\t")) for i, (name, number, text) in enumerate(lines, 1)),
-    )
+    lines = [
+        {"dataset": name.split("-")[0], "file_name": name, "line_no": number, "line_text": text.replace("|", "\t")}
+        for name, texts in files.items()
+        for number, text in enumerate(texts, start=1)
+    ]
+    return [{"line_id": line_id, **line} for line_id, line in enumerate(lines, start=1)]
 
 
 def small_tables() -> dict[str, list[dict]]:
@@ -77,15 +81,31 @@ def small_tables() -> dict[str, list[dict]]:
 
 # Deliberately corrupted lines, made up to hit each reason for refusing a file.
 ODD_FILES = {
-    "basics-1": [r"tt1|movie|A\tb|\\N|0|+01994|\N|090|Drama,", r"tt2|movie||\N|True|-15|\N|\N|\N", r"tt3|movie|x|x|f|1|2|-3|"],
-    "basics-2": [r"tt4|movie|x|x|0| 1980 |\N|90|Drama", r"tt5|movie|x|x|0|1981|\N|90|Drama", r"tt1|short|x|x|0|1|1|1|x"],
+    "basics-1": [
+        r"tt1|movie|A\tb|\\N|0|+01994|\N|090|Drama,",
+        r"tt2|movie||\N|True|-15|\N|\N|\N",
+        r"tt3|movie|x|x|f|1|2|-3|",
+    ],
+    "basics-2": [
+        r"tt4|movie|x|x|0| 1980 |\N|90|Drama",
+        r"tt5|movie|x|x|0|1981|\N|90|Drama",
+        r"tt1|short|x|x|0|1|1|1|x",
+    ],
     "basics-3": [r"tt5|movie|again|x|0|1981|\N|90|Drama", r"\N|movie|x|x|0|1|1|1|x", r"tt6|movie|x|x|2|x|\N|1.5|x"],
     "ratings-1": ["tt1|7.25|+10", r"tt2|\N|-0", "tt7|12345678901234567890.123456789012345678|2147483647"],
     "ratings-2": ["tt3|7.|1", "tt4|1|2147483648", "", "tconst|averageRating|numVotes", "tt5|1|1|"],
-    "akas-1": [r'tt1|1|"open|US|en|\N|\N|F', r"tt1|2|a\nb\q|US|en|\N|x" + "\\|\\N", r"\N|\N|||||\N|1", r"tt2|1|x|JP|ja|||0"],
+    "akas-1": [
+        r'tt1|1|"open|US|en|\N|\N|F',
+        r"tt1|2|a\nb\q|US|en|\N|x\|\N",
+        r"\N|\N|||||\N|1",
+        r"tt2|1|x|JP|ja|||0",
+    ],
     "akas-2": ["tt1|3|x|FR|fr|||0", "tt1|٣|x|FR|fr|||0", "tt1|4|x|FR|fr|||yes", "tt1||x|FR|fr|||"],
     "crew-1": ["ignored"],
 }
+ODD_NAMES = (None, "", " ", "Éclair", " éCLAIR ", "e\u0301clair", "\\N", "a\tb\n🎬", "x" * 3000)
+ODD_GENRES = (None, "", "\\N", "Unknown", "Drama,", "Drama, Comedy", "drama", "Action,Action", "Sci-Fi,\\N")
+ODD_CODES = (None, "\\N", "UNK", "Unknown", "")
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -99,7 +119,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         return "tt7" if random.random() < 1 / 3 else f"tt{random.randrange(330)}"
 
     def name():
-        return pick(None, "", " ", "Éclair", " éCLAIR ", "e\u0301clair", "\\N", "a\tb\n🎬", "x" * 3000, *map(str, range(150)))
+        return pick(*ODD_NAMES, *map(str, range(150)))
 
     def basics():
         return {
@@ -109,8 +129,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "isadult": pick(None, True, False),
             "startyear": pick(None, -15, -1, 0, 1979, 1980, 1981, 1984, 1994, 1994, 2029, 2030, 20114),
             "runtimeminutes": pick(None, -5, 0, 80, 90, 100, 120, 43200),
-            "genres": pick(None, "", "\\N", "Unknown", "Drama,", "Drama, Comedy", "drama", "Action,Action", "Sci-Fi,\\N",
-                           "Drama", "Comedy,Animation", "Comedy", "region_name,a.b`c"),
+            "genres": pick(*ODD_GENRES, "Drama", "Comedy,Animation", "Comedy", "region_name,a.b`c"),
         }
 
     def version():
@@ -118,8 +137,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "titleid": pick(None, "", "TT7", *(title() for _ in range(30))),
             "ordering": pick(None, 1, 2, 3),
             "title": name(),
-            "region": pick(None, "\\N", "UNK", "Unknown", "", "us", "US ", "US", "US", "JP", "FR", "BR", "DE", "ÄÖ", "\uff21", "🎬"),
-            "language": pick(None, "\\N", "UNK", "Unknown", "", "en", "fr", "fr"),
+            "region": pick(*ODD_CODES, "us", "US ", "US", "US", "JP", "FR", "BR", "DE", "ÄÖ", "Ａ", "🎬"),
+            "language": pick(*ODD_CODES, "en", "fr", "fr"),
             "isoriginaltitle": pick(None, True, False, False),
         }
 
@@ -132,6 +151,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     def at():
         return pick(24 * random.randrange(30), random.randrange(720))
 
+    def shuffled_ids(count):
+        return random.sample(range(count), count)
+
     def delivered(messages):
         for message in messages:
             message["received_at"] += timedelta(hours=pick(-1, 0, 0, 48, 49, 400))
@@ -140,27 +162,33 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     versions = [version() for _ in range(1800)]
     kinds = ("upsert", "upsert", "upsert", "delete", "DELETE", "review")
     states = [basics() for _ in range(4)]
-    redirects = [(f"tt{n}", f"tt{n + 1}") for n in range(300, 319)] + [("tt319", "tt7"), ("tt1", "tt2"), ("tt329", "gone")]
+    redirects = [(f"tt{n}", f"tt{n + 1}") for n in range(300, 319)]
+    redirects += [("tt319", "tt7"), ("tt1", "tt2"), ("tt329", "gone")]
     redirects += [("tt320", "tt320"), ("tt321", "tt322"), ("tt322", "tt323"), ("tt323", "tt321"), ("tt324", "tt321")]
-    members = [("region", "US"), ("region", "JP"), ("region", "Unknown"), ("region", "zz"), ("region", None), ("language", "fr"),
-               ("language", ""), ("genre", "Drama"), ("genre", "Lone"), ("time", "1994"), ("time", "1777"), ("Time", "0"), (None, "US")]
+    members = [("region", code) for code in ("US", "JP", "Unknown", "zz", None)]
+    members += [("language", "fr"), ("language", ""), ("genre", "Drama"), ("genre", "Lone")]
+    members += [("time", "1994"), ("time", "1777"), ("Time", "0"), (None, "US")]
+    hot_film = {"titletype": "movie", "originaltitle": "Éclair", "startyear": 1994, "genres": "Drama,Comedy"}
     return {
         "title_basics": [
             *({"tconst": f"tt{n}", **basics()} for n in range(300) if n != 7),
-            {"tconst": "tt7", "titletype": "movie", "originaltitle": "Éclair", "startyear": 1994, "genres": "Drama,Comedy"},
+            {"tconst": "tt7", **hot_film},
             {"tconst": "tt999", "titletype": "movie", "startyear": 1777, "genres": "Lone"},
         ],
         "title_akas": versions + random.choices(versions, k=200),
         "title_ratings": [reading(0, f"tt{n}", 0, rating(), votes()) for n in range(310) if n % 5],
         "akas_feed": delivered([event(n, at=at(), **version()) for n in range(900)] + [event(900, "tt7", 5, "NEW")]),
-        "ratings_feed": delivered([reading(n, title(), at(), rating(), votes()) for n in random.sample(range(900), 900)]),
+        "ratings_feed": delivered([reading(n, title(), at(), rating(), votes()) for n in shuffled_ids(900)]),
         "basics_changes": delivered(
-            [change(n, pick(None, *[title()] * 9), at(), pick(*kinds), **pick(*states)) for n in random.sample(range(500), 500)]
+            [change(n, pick(None, *[title()] * 9), at(), pick(*kinds), **pick(*states)) for n in shuffled_ids(500)]
         ),
         "title_redirects": records("old_tconst new_tconst", *redirects),
         "member_requests": records(
             "request_id dim_name member_code request_type new_id",
-            *((n, *pick(*members), pick("delete", "rekey", "other"), pick(None, -1, 2, 700, 5_000_000_000 + n)) for n in range(90)),
+            *(
+                (n, *pick(*members), pick("delete", "rekey", "other"), pick(None, -1, 2, 700, 5_000_000_000 + n))
+                for n in range(90)
+            ),
         ),
         "dump_lines": delivery(ODD_FILES),
     }

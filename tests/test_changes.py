@@ -14,7 +14,8 @@ from tests.support import bag, frame
 def test_an_older_reading_in_a_later_run_does_not_win(spark):
     layer, ratings = Layer(spark), frame(spark, TITLE_RATINGS, [{"tconst": "tt1", "numvotes": 900}, {"tconst": "tt2"}])
     invalid = reading(9, "tt1", 50, "85", 1)
-    for run in ([reading(2, "tt1", 5, "7", 20), invalid], [reading(3, "tt1", 4, "7", 30), reading(4, "tt3", 0, "1", 0), invalid]):
+    first = [reading(2, "tt1", 5, "7", 20), invalid]
+    for run in (first, [reading(3, "tt1", 4, "7", 30), reading(4, "tt3", 0, "1", 0), invalid]):
         merged = changes.merge_ratings(layer, ratings, frame(spark, RATINGS_FEED, run))
     assert bag(merged, "tconst", "numvotes") == Counter([("tt1", 20), ("tt2", None), ("tt3", 0)])
     assert bag(layer.current().read(changes.REJECTED_READINGS), "reading_id") == {(9,): 1}
@@ -31,9 +32,10 @@ def test_a_late_upsert_does_not_revive_a_deleted_title(spark):
 
 def test_inserting_a_batch_again_changes_nothing(spark):
     layer, titles = Layer(spark), frame(spark, TITLE_BASICS, [{"tconst": "tt1"}])
-    batch = frame(spark, BASICS_CHANGES, [change(1, "tt1", 0), change(3, "tt2", 0), change(2, "tt2", 9), change(4, None, 0)])
+    upserts = [change(1, "tt1", 0), change(3, "tt2", 0), change(2, "tt2", 9), change(4, None, 0)]
     for _ in range(2):
-        assert bag(changes.insert_titles(layer, titles, batch), "tconst", "change_id") == Counter([("tt1", None), ("tt2", 2)])
+        stored = changes.insert_titles(layer, titles, frame(spark, BASICS_CHANGES, upserts))
+        assert bag(stored, "tconst", "change_id") == Counter([("tt1", None), ("tt2", 2)])
         assert bag(layer.current().read(changes.REJECTED_CHANGES), "change_id") == {(4,): 1}
 
 

@@ -29,13 +29,28 @@ def test_from_text_files_to_reports(spark, tmp_path, capsys):
     assert main(["compact", *warehouse]) == 0
     assert main(["report", "--output", str(tmp_path / "reports"), *warehouse]) == 0
     reports = Layer(spark, str(tmp_path / "reports")).current()
-    assert set(reports.table_names) == {*suite.AUDITS, *suite.REPORTS}
+    assert set(reports.table_names) == {*suite.RESULTS, "genre_region_matrix_wide", "genre_region_matrix_legend"}
     assert reports.read("top_region_languages").collect() == [("BR", "pt", 2)]
 
-    assert main(["sql", "SELECT primary_title FROM dim_title WHERE year = :year", "--parameters", '{"year": 1994}', *warehouse]) == 0
+    statement = "SELECT primary_title FROM dim_title WHERE year = :year"
+    assert main(["sql", statement, "--parameters", '{"year": 1994}', *warehouse]) == 0
     assert "Alpha" in capsys.readouterr().out
 
 
+def test_streaming_the_star_and_querying_across_layers(small_source, tmp_path):
+    places = ["--source", small_source, "--warehouse", str(tmp_path / "warehouse")]
+    feeds = write_source(tmp_path / "feeds", {"akas_feed": [event(1, "tt6", 0)]})
+    assert main(["refresh", *places, "--copy", "title_redirects"]) == 0
+    assert main(["stream", "star", "--feeds", feeds, *places]) == 0
+
+    statement = """SELECT (SELECT count(*) FROM stage.title_akas) AS staged,
+                          (SELECT count(*) FROM stage.title_redirects) AS copied,
+                          (SELECT sum(localization_count) FROM dwh.dim_title) AS published"""
+    databases = ["--database", "staging", "stage", "--database", "star", "dwh"]
+    assert main(["sql", statement, *databases, *places[2:], "--output", str(tmp_path / "result")]) == 0
+    assert pq.read_table(tmp_path / "result").to_pylist() == [{"staged": 8, "copied": 0, "published": 9}]
+
+
 def test_a_named_query_writes_its_result_and_never_overwrites(small_source, tmp_path):
     command = ["run", "top_regions", "--source", small_source, "--output", str(tmp_path / "result")]
     assert [main(command), main(command)] == [0, 1]

@@ -15,6 +15,15 @@ DEFINITIONS = sorted(Path(reelmart.__file__).parent.glob("*/sql/*.sql"))
 ALL = [path.stem for path in DEFINITIONS]
 REPORTS = [path.stem for path in DEFINITIONS if path.parts[-3] == "reports"]
 BUILDS = ["files_to_report", "star_incremental_refresh", "wide_model_build", "reserved_model_dimensions"]
+SKEWED_JOINS = [
+    "star_full_refresh",
+    "star_incremental_refresh",
+    "genres_by_region",
+    "layout_for_title_joins",
+    "duplicate_film_groups",
+    "delete_facts_cascade",
+    "check_unique_keys",
+]
 
 # Result columns whose values are arbitrary but must be positive and differ from row to row.
 ROW_IDS = {
@@ -53,6 +62,6 @@ def test_on_empty_tables(spark, empty_source, name):
     check(spark, name, empty_source)
 
 
-@pytest.mark.parametrize("name", ["star_full_refresh", "genres_by_region", "layout_for_title_joins", "duplicate_film_groups"])
+@pytest.mark.parametrize("name", SKEWED_JOINS)
 def test_without_broadcasts(spark, data_dir, as_if_large, name):
     assert check(spark, name, str(data_dir / "sf0.01")) > 0

@@ -15,7 +15,8 @@ def source(request, data_dir) -> str:
 
 
 def test_distinct_films(spark, source):
-    cube = "SELECT region_code, language_code, count(DISTINCT tconst) AS n FROM localized GROUP BY CUBE (1, 2) HAVING n > 0"
+    cube = """SELECT region_code, language_code, count(DISTINCT tconst) AS n
+              FROM localized GROUP BY CUBE (1, 2) HAVING n > 0"""
     exact = {row[:2]: row[2] for row in fetch(source, cube)}
     estimated = {row[:2]: row[2] for row in queries.approx_films_per_market(spark, source).collect()}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.films import decade_of, decade_or_unknown, stored_rating
 from reelmart.functions.statistics import pearson, welch_test
-from reelmart.functions.text import distinct_pieces, folded, unescaped, whole_number
+from reelmart.functions.text import distinct_pieces, escaped, fold_alike, folded, unescaped, whole_number
 from reelmart.runtime.frames import literal_rows
 from tests.support import settings
 
@@ -27,6 +27,18 @@ def test_unescaping_agrees_with_a_left_to_right_scan(spark):
     assert evaluate(spark, unescaped, "string", texts) == expected
 
 
+def test_unescaping_undoes_escaping(spark):
+    texts = ["".join(letters) for size in range(5) for letters in product("\\t\t\n\rN", repeat=size)]
+    assert evaluate(spark, lambda text: unescaped(escaped(text)), "string", texts) == texts
+
+
+def test_names_fold_alike_even_if_lower_casing_changes_their_length(spark):
+    names = ["", " ", "Éclair", " éCLAIR ", "éclairs", "İz", "i\u0307z", "iz", "ΟΔΟΣ", "οδος"]
+    pairs = literal_rows(spark, list(product(names, repeat=2)), "a string, b string")
+    for a, b, alike in pairs.withColumn("alike", fold_alike(F.col("a"), F.col("b"))).collect():
+        assert alike == (a.strip(" ").lower() == b.strip(" ").lower())
+
+
 @pytest.mark.parametrize(
     ("expression", "kind", "cases"),
     [

@@ -48,7 +48,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark, block_size):
     random = Random(5)
     chain, star = (random.sample([f"{prefix}{n}" for n in range(60)], 60) for prefix in "cs")
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), ("🎬", "\uff21"), ("\uff21", "🎬"), ("lone", "lone")]
-    labels = connected_components(literal_rows(spark, random.sample(edges, len(edges)), "a string, b string"), block_size)
+    shuffled = literal_rows(spark, random.sample(edges, len(edges)), "a string, b string")
+    labels = connected_components(shuffled, block_size)
     assert bag(labels) == Counter((node, min(group)) for group in (chain, star, ["🎬", "\uff21"]) for node in group)
 
 
@@ -57,16 +58,18 @@ def test_co_occurrence(spark, monkeypatch, max_cells):
     monkeypatch.setattr(baskets, "MAX_CELLS", max_cells)
     contents = random_baskets(150)
     expected = Counter(pair for basket in contents.values() for pair in combinations_with_replacement(basket, 2))
-    assert {(a, b): n for a, b, n in baskets.co_occurrence(basket_rows(spark, contents), "basket").collect()} == expected
+    found = baskets.co_occurrence(basket_rows(spark, contents), "basket").collect()
+    assert {(a, b): n for a, b, n in found} == expected
 
 
 def test_frequent_sets_are_whole_when_counted_in_several_passes(spark, monkeypatch):
     monkeypatch.setattr(baskets, "MAX_CELLS", 200)
     monkeypatch.setattr(baskets, "SETS_PER_PASS", 100)
     contents = random_baskets(200, largest=8)
-    counts = Counter(items for basket in contents.values() for size in (2, 3, 4) for items in combinations(basket, size))
+    counts = Counter(items for held in contents.values() for size in (2, 3, 4) for items in combinations(held, size))
     found = baskets.frequent_sets(basket_rows(spark, contents), "basket", Fraction(3, 100), 4).collect()
-    assert sorted((tuple(items), n) for items, n, _ in found) == sorted(entry for entry in counts.items() if entry[1] >= 6)
+    expected = [(items, n) for items, n in counts.items() if n >= 6]
+    assert sorted((tuple(items), n) for items, n, _ in found) == sorted(expected)
 
 
 @pytest.mark.parametrize(("target", "steps"), [("a", 4), ("a", 5), ("absent", 2)])

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from reelmart.functions.films import MAIN_GENRES, MAIN_MARKETS
 from reelmart.learning import footprints, queries
 from reelmart.model.catalogue import Catalogue
+from reelmart.operators.bayes import fit_text_classifier
 from reelmart.operators.regression import least_squares
+from reelmart.runtime.frames import literal_rows
 from tests.samples import event, odd_tables, reading
 from tests.support import fetch, write_source
 
@@ -28,20 +30,25 @@ MODELS = [
 
 
 def markets_of(source: str) -> dict[str, set[str]]:
-    return {film: set(codes) for film, codes in fetch(source, "SELECT tconst, list(region_code) FROM markets GROUP BY tconst")}
+    rows = fetch(source, "SELECT tconst, list(region_code) FROM markets GROUP BY tconst")
+    return {film: set(codes) for film, codes in rows}
 
 
 @pytest.mark.parametrize("model", MODELS)
 def test_models_cope_with_no_films_and_with_one(spark, empty_source, tmp_path, model):
     assert model(spark, empty_source).collect() == []
-    lone = {"title_basics": [{"tconst": "tt2", "titletype": "movie"}], "title_akas": [{"titleid": "tt2", "region": "US", "language": "en"}]}
+    lone = {
+        "title_basics": [{"tconst": "tt2", "titletype": "movie"}],
+        "title_akas": [{"titleid": "tt2", "region": "US", "language": "en"}],
+    }
     assert all(row[-1] is not None for row in model(spark, write_source(tmp_path, lone)).collect())
 
 
 def test_votes_regression_equals_a_direct_fit(spark, odd_source):
     flags = ", ".join(f"coalesce(list_contains(string_split(genres, ','), '{genre}'), false)" for genre in MAIN_GENRES)
-    statement = f"""SELECT ln(num_votes), 1, ln(1 + localized_versions), (year - 2000) / 10, ln(1 + runtimeminutes), {flags}
-                    FROM film_totals WHERE num_votes > 0 AND year BETWEEN 1900 AND 2029 AND runtimeminutes IS NOT NULL"""
+    statement = f"""
+        SELECT ln(num_votes), 1, ln(1 + localized_versions), (year - 2000) / 10, ln(1 + runtimeminutes), {flags}
+        FROM film_totals WHERE num_votes > 0 AND year BETWEEN 1900 AND 2029 AND runtimeminutes IS NOT NULL"""
     table = np.array(fetch(odd_source, statement), dtype=float)
     outcome, terms = table[:, 0], table[:, 1:]
     coefficients, (residual,), *_ = np.linalg.lstsq(terms, outcome)
@@ -64,7 +71,8 @@ def test_the_causal_estimate_recovers_a_planted_effect_that_cruder_ones_overstat
     random, effect = Random(6), 0.2
     tables = {"title_basics": [], "title_akas": [], "akas_feed": [], "ratings_feed": []}
     for number in range(300):
-        film, popularity, growth, day_added = f"tt{number}", random.randrange(6), random.uniform(0, 0.02), random.randrange(10, 50)
+        film, popularity = f"tt{number}", random.randrange(6)
+        growth, day_added = random.uniform(0, 0.02), random.randrange(10, 50)
         tables["title_basics"].append({"tconst": film, "titletype": "movie"})
         tables["title_akas"] += [{"titleid": film}] * popularity
         tables["akas_feed"] += [event(number, film, 24 * day_added)] * 2
@@ -72,7 +80,8 @@ def test_the_causal_estimate_recovers_a_planted_effect_that_cruder_ones_overstat
             log_votes = 8 + popularity + growth * day + effect * math.log(1 + popularity + (day > day_added))
             votes = int(math.exp(log_votes + random.gauss(0, 0.01)))
             tables["ratings_feed"].append(reading(100 * number + day, film, 24 * day, "7", votes))
-    fits = {row.method: row for row in queries.localization_causal_effect(spark, write_source(tmp_path, tables)).collect()}
+    source = write_source(tmp_path, tables)
+    fits = {row.method: row for row in queries.localization_causal_effect(spark, source).collect()}
     causal = fits["within_film_trend"]
     assert abs(causal.elasticity - effect) < 3 * causal.std_error < 0.02
     assert fits["across_films"].ci_low > fits["within_film"].ci_low > causal.ci_high
@@ -83,7 +92,9 @@ def test_market_entry_ranks_held_out_films(spark, data_dir, scale):
     source = str(data_dir / scale)
     scored, markets = queries.predict_market_entry(spark, source).toPandas(), markets_of(source)
     films = [film for (film,) in fetch(source, "SELECT tconst FROM films")]
-    expected = [(film, code, film[-1] in "01", code in markets.get(film, ())) for film in films for code in MAIN_MARKETS]
+    expected = [
+        (film, code, film[-1] in "01", code in markets.get(film, ())) for film in films for code in MAIN_MARKETS
+    ]
     assert sorted(scored.iloc[:, :4].itertuples(index=False, name=None)) == sorted(expected)
     assert scored.probability.between(0, 1).all()
 
@@ -97,11 +108,12 @@ def test_market_entry_ranks_held_out_films(spark, data_dir, scale):
 def test_market_entry_ignores_the_market_itself_and_never_trains_on_held_out_films(spark, odd_source, tmp_path):
     tables = odd_tables()
     tables["title_akas"] += [{"titleid": f"tt{number}", "region": "JP"} for number in range(0, 300, 10)]
-    before, after = (
-        dict(queries.predict_market_entry(spark, source).where("region_code = 'JP'").select("tconst", "probability").collect())
-        for source in (odd_source, write_source(tmp_path, tables))
-    )
-    assert after == pytest.approx(before, abs=1e-6)
+
+    def probabilities(source: str) -> dict[str, float]:
+        in_japan = queries.predict_market_entry(spark, source).where("region_code = 'JP'")
+        return dict(in_japan.select("tconst", "probability").collect())
+
+    assert probabilities(write_source(tmp_path, tables)) == pytest.approx(probabilities(odd_source), abs=1e-6)
 
 
 def test_imputed_languages_beat_each_region_s_commonest(spark, data_dir):
@@ -113,7 +125,23 @@ def test_imputed_languages_beat_each_region_s_commonest(spark, data_dir):
     training, test = known[~known.held_out], known[known.held_out]
     assert set(rows.predicted_language) <= set(training.known_language)
     commonest = training.groupby("region").known_language.agg(lambda codes: codes.mode()[0])
-    assert (test.predicted_language == test.known_language).mean() > (test.region.map(commonest) == test.known_language).mean() + 0.03
+    baseline = (test.region.map(commonest) == test.known_language).mean()
+    assert (test.predicted_language == test.known_language).mean() > baseline + 0.03
+
+
+def test_the_classifier_reads_whole_texts_and_falls_back_on_the_category(spark):
+    schema = "name string, place string, script string"
+    examples = [("abab", None, "latin"), ("αβαβ", None, "greek"), ("", "GR", "greek"), (None, "US", "latin")] * 3
+    model = fit_text_classifier(literal_rows(spark, examples, schema), "name", "place", "script")
+    cases = [
+        ("ΑΒΑΒ🎬", None, "greek"),
+        ("ABAB", "unseen", "latin"),
+        ("ab" * 2000 + "αβ" * 3000, None, "greek"),
+        (None, "GR", "greek"),
+        ("", "US", "latin"),
+    ]
+    predicted = model.predict(literal_rows(spark, cases, schema), "name", "place", "guess").collect()
+    assert [row.guess for row in predicted] == [script for *_, script in cases]
 
 
 def test_recommendations_beat_the_largest_missing_markets(spark, data_dir):
@@ -122,7 +150,8 @@ def test_recommendations_beat_the_largest_missing_markets(spark, data_dir):
     entered = set(fetch(source, "SELECT titleid, region FROM akas_feed WHERE isoriginaltitle IS NOT TRUE"))
     sizes = Counter(code for codes in markets.values() for code in codes)
     by_size = sorted(sizes, key=lambda code: (-sizes[code], code))
-    baseline = sum((film, code) in entered for film, own in markets.items() for code in [c for c in by_size if c not in own][:3])
+    missing = {film: [code for code in by_size if code not in own] for film, own in markets.items()}
+    baseline = sum((film, code) in entered for film, codes in missing.items() for code in codes[:3])
     rows = queries.recommend_markets(spark, source).collect()
     assert all(row.hit == ((row.tconst, row.region_code) in entered) for row in rows)
     assert sum(row.hit for row in rows) > baseline
@@ -144,7 +173,8 @@ def test_segments_are_compact_and_stable(spark, data_dir, scale):
     markets = markets_of(source)
     rows = queries.film_footprint_segments(spark, source).collect()
     assert sorted(row[:2] for row in rows) == sorted((film, len(own)) for film, own in markets.items())
-    assert len({(frozenset(markets[row.tconst]), row.segment) for row in rows}) == len(set(map(frozenset, markets.values())))
+    footprint_segments = {(frozenset(markets[row.tconst]), row.segment) for row in rows}
+    assert len(footprint_segments) == len(set(map(frozenset, markets.values())))
 
     codes = sorted(set().union(*markets.values()))
     points = np.array([[code in markets[row.tconst] for code in codes] for row in rows], dtype=float)

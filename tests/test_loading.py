@@ -51,19 +51,33 @@ def test_a_stopped_load_resumes_and_a_finished_one_adds_nothing(spark):
 def test_a_later_delivery_may_correct_a_file_but_not_repeat_a_stored_key(spark):
     raw = Layer(spark)
     loading.load_delivery(lines(spark, {"ratings-1": ["tt1|1|1"], "ratings-2": ["tt2|two|2"]}), raw, ["ratings"])
-    tables = loading.load_delivery(lines(spark, {"ratings-2": ["tt2|2|2"], "ratings-3": ["tt3|3|3", "tt1|9|9"]}), raw, ["ratings"])
+    later = lines(spark, {"ratings-2": ["tt2|2|2"], "ratings-3": ["tt3|3|3", "tt1|9|9"]})
+    tables = loading.load_delivery(later, raw, ["ratings"])
     assert bag(tables.read("title_ratings"), "tconst", "numvotes") == Counter([("tt1", 1), ("tt2", 2)])
     assert bag(loading.refused_files(tables), "file_name") == {("ratings-3",): 1}
 
 
+def test_a_stored_key_with_an_escape_is_recognized_in_a_later_delivery(spark):
+    raw = Layer(spark)
+    for name in ("ratings-1", "ratings-2"):
+        tables = loading.load_delivery(lines(spark, {name: [r"tt\t\\1|1|0000000000001"]}), raw, ["ratings"])
+    assert bag(tables.read("title_ratings"), "tconst", "numvotes") == {("tt\t\\1", 1): 1}
+    assert bag(loading.refused_files(tables), "file_name") == {("ratings-2",): 1}
+
+
 def test_text_files_are_numbered_across_splits(spark, tmp_path):
-    texts = {"title.akas 1+%.tsv": [f"línea {n}" for n in range(400)], "title.basics.tsv": ["a\rb", "", "c"], "notes.txt": ["d"]}
+    texts = {
+        "title.akas 1+%.tsv": [f"línea {n}" for n in range(400)],
+        "title.basics.tsv": ["a\rb", "", "c"],
+        "notes.txt": ["d"],
+    }
     for name, content in texts.items():
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in content).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         read = loading.read_delivery(spark, str(tmp_path)).orderBy("line_id").collect()
     datasets = {"notes.txt": None, "title.akas 1+%.tsv": "akas", "title.basics.tsv": "basics"}
-    assert [row[1:] for row in read] == [(datasets[name], name, *line) for name in datasets for line in enumerate(texts[name], 1)]
+    expected = [(datasets[name], name, *line) for name in datasets for line in enumerate(texts[name], 1)]
+    assert [row[1:] for row in read] == expected
 
 
 def test_a_folder_of_plain_and_compressed_files_loads(spark, tmp_path):

@@ -37,7 +37,8 @@ def test_a_wide_append_adds_rows_and_changes_none(spark, catalogue):
     layer = Layer(spark)
     first = wide.load_wide_model(catalogue, layer)
     facts = first.read(wide.FACT_LOCALIZATION)
-    assert bag(facts, "tconst", "localization_count", "num_regions", "num_languages") == {("tt1", 2, 1, 2): 3, ("tt2", 0, 1, 1): 2}
+    counts = bag(facts, "tconst", "localization_count", "num_regions", "num_languages")
+    assert counts == {("tt1", 2, 1, 2): 3, ("tt2", 0, 1, 1): 2}
     assert facts.where("region_id IS NULL").count() == 2
 
     later = frame(spark, AKAS_FEED, [event(1, "tt1", 0, "AR", isoriginaltitle=False), event(2, "tt2", 0, None)])
@@ -65,7 +66,8 @@ def test_reserved_facts_use_minus_one_and_deletes_cascade(spark, reserved_layer)
 
 def test_only_unused_members_are_deleted(spark, reserved_layer):
     before = bag(reserved.members(reserved_layer.current()), *maintenance.MEMBER)
-    asked = requests(spark, "delete", ("genre", "Sci-Fi", None), ("genre", "Drama", None), ("time", "2029", None), ("region", "us", None))
+    members = [("genre", "Sci-Fi"), ("genre", "Drama"), ("time", "2029"), ("region", "us")]
+    asked = requests(spark, "delete", *((*member, None) for member in members))
     tables = maintenance.delete_members(reserved_layer, asked)
     verdicts = tables.read(maintenance.DELETE_VERDICTS).orderBy("request_id").select("outcome", "blockers").collect()
     assert verdicts == [("deleted", 0), ("blocked", 5), ("deleted", 0), ("not_found", 0)]
@@ -84,14 +86,16 @@ def test_rekeying_cascades_and_says_why_it_refuses(spark, reserved_layer):
         ("genre", "Drama", 60): "not_found",
     }
     tables = maintenance.rekey_members(reserved_layer, requests(spark, "rekey", *outcomes))
-    assert [row.outcome for row in tables.read(maintenance.REKEY_VERDICTS).orderBy("request_id").collect()] == list(outcomes.values())
+    verdicts = tables.read(maintenance.REKEY_VERDICTS).orderBy("request_id").collect()
+    assert [row.outcome for row in verdicts] == list(outcomes.values())
     facts = tables.read(reserved.FACT_FILM_VERSION)
     assert bag(facts, "region_id") == {(-1,): 3, (1,): 1, (2,): 1, (50,): 3}
     assert facts.where("time_id = 50").count() == 2
 
 
 def test_events_without_a_member_are_set_aside_and_none_is_appended_twice(spark, catalogue, reserved_layer):
-    events = frame(spark, AKAS_FEED, [event(1, "tt1", 0, "JP"), event(2, "tt1", 0, "IT"), event(3, "tt1", 0, None), event(4, "tt5", 0)])
+    offered = [event(1, "tt1", 0, "JP"), event(2, "tt1", 0, "IT"), event(3, "tt1", 0, None), event(4, "tt5", 0)]
+    events = frame(spark, AKAS_FEED, offered)
     for _ in range(2):
         tables = reserved.append_region_events(reserved_layer, catalogue, events)
     *earlier, appended = tables.read(reserved.FACT_FILM_VERSION).orderBy("fact_id").collect()

@@ -20,7 +20,7 @@ from reelmart.operators.ranking import exact_median, top_per_group
 from reelmart.runtime.frames import literal_rows
 from reelmart.sources.layer import Layer
 from reelmart.sources.tables import ForeignKey, Table
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, settings
 
 COLOURS = Table("colours", {"colour_id": "bigint", "colour": "string"}, key=("colour_id",), unique=("colour",))
 SIZES = Table("sizes", {"size_id": "bigint", "size": "int"}, key=("size_id",), unique=("size",))
@@ -56,23 +56,33 @@ def test_spread_join_divides_even_identical_rows(spark, as_if_large):
     assert largest_share(spread_join(rows, lookup, "key")) < 0.25
 
 
+@pytest.mark.parametrize(
+    ("threshold", "method"), [("1m", "BroadcastHashJoin"), ("100k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")]
+)
+def test_the_size_of_the_lookup_decides_the_join_method(spark, threshold, method):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 1, id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = spread_join(rows, spark.range(60_000).toDF("key"), "key")
+        assert f"{method} [key" in plan_of(joined)
+        assert joined.count() == 60_000
+
+
 def test_spread_join_refuses_joins_that_keep_lookup_rows(spark):
     with pytest.raises(ValueError, match="cannot be spread"):
         spread_join(spark.range(1), spark.range(1), "id", "full")
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_consecutive_ids_follow_the_order_whatever_the_partitioning(spark, as_if_large, partitions):
+@pytest.mark.parametrize("small_up_to", ["-1", "10m"])
+def test_consecutive_ids_follow_the_order_whatever_the_partitioning(spark, as_if_large, partitions, small_up_to):
     random = Random(partitions)
     values = [(random.randrange(3), random.choice([None, 5, 5, random.randrange(100)])) for _ in range(600)]
     rows = literal_rows(spark, values, "kind int, value int").repartition(partitions)
-
-    def numbered(chosen):
-        return Counter((n, *row) for n, row in enumerate(sorted(chosen, key=lambda r: (r[0], r[1] is not None, r[1])), 10))
-
-    assert bag(with_consecutive_ids(rows, "id", ["kind", "value"], start=10)) == numbered(values)
-    per_kind = sum((numbered(row for row in values if row[0] == kind) for kind in range(3)), Counter())
-    assert bag(with_consecutive_ids(rows, "id", ["value"], start=10, series="kind")) == per_kind
+    in_order = sorted(values, key=lambda row: (row[0], row[1] is not None, row[1]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": small_up_to}):
+        numbered = with_consecutive_ids(rows, "id", ["kind", "value"], start=10)
+        assert bag(numbered) == Counter((number, *row) for number, row in enumerate(in_order, 10))
+        assert with_consecutive_ids(rows.where("kind < 0"), "id", ["value"]).isEmpty()
 
 
 def test_insert_lets_stored_rows_win_and_null_keys_through(spark):
@@ -111,9 +121,12 @@ def test_omitted_columns_take_defaults_and_explicit_nulls_are_rejected(spark):
         first = append_facts(release, SALES, literal_rows(spark, [("a",)], "shop string")).first()
         offers = literal_rows(spark, [(None, "b"), (4, "c")], "size_id int, shop string")
         (second,) = append_facts(release, SALES, offers, rejects).collect()
+        for shops in (["d"], ["b", "d"]):
+            later = literal_rows(spark, [(None, shop) for shop in shops], "size_id int, shop string")
+            append_facts(release, SALES, later, rejects)
     assert (first[1:], second[1:]) == (("a", None, -1), ("c", None, 4))
     assert 0 < first.sale_id < second.sale_id
-    assert bag(release.read(rejects), "shop") == {("b",): 1}
+    assert bag(release.read(rejects), "shop") == {("b",): 1, ("d",): 1}
 
 
 @pytest.mark.parametrize(
@@ -145,6 +158,32 @@ def test_each_kind_of_breach_stops_publication(spark, colour, sale, complaint):
     assert layer.current().table_names == ([] if complaint else ["colours", "sales"])
 
 
+@pytest.mark.parametrize(
+    ("kinds", "keys"),
+    [
+        (("bigint", "int"), [(id_, n) for id_ in (-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1) for n in (0, 64)]),
+        (("string", "string"), [("", ""), ("a", ""), ("", "a"), ("1:a", ""), ("a", "b"), ("ab", ""), ("A", "b")]),
+        (("string", "bigint"), [("", 0), ("", 64), ("0", 0), ("a", 1)]),
+    ],
+)
+def test_composite_keys_are_told_apart_exactly(spark, kinds, keys):
+    table = Table("pairs", dict(zip("ab", kinds)), key=("a", "b"))
+    release = Layer(spark).release()
+    release.append(table, literal_rows(spark, keys, table.schema))
+    enforce(release, [table])
+    release.append(table, literal_rows(spark, keys[-1:], table.schema))
+    with pytest.raises(ConstraintError, match=rf"^pairs\(a, b\) repeats {keys[-1][0]!r}, {keys[-1][1]!r}$"):
+        enforce(release, [table])
+
+
+def test_a_repeated_id_does_not_hide_a_missing_neighbour(spark):
+    release = Layer(spark).release()
+    release.append(COLOURS, literal_rows(spark, [(1, "red"), (1, "blue")], COLOURS.schema))
+    release.append(SALES, literal_rows(spark, [(1, "a", 2, 0)], SALES.schema))
+    with pytest.raises(ConstraintError, match="repeats 1; .* lacks 2"):
+        enforce(release, [COLOURS, SALES])
+
+
 def test_exact_median_across_buckets(spark):
     random = Random(3)
     groups = {key: [random.choice([5, -70_000, random.randrange(10**6)]) for _ in range(key)] for key in range(1, 14)}
@@ -161,7 +200,8 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 def test_wide_tables_keep_awkward_labels_apart(spark):
     labels = ["Drama", "drama", "drama_2", "", " Drama", "a.b", "Row"]
-    cells = literal_rows(spark, [("y", "Drama", 9), *(("x", label, n) for n, label in enumerate(labels))], "row string, label string, n int")
+    filled = [("y", "Drama", 9), *(("x", label, n) for n, label in enumerate(labels))]
+    cells = literal_rows(spark, filled, "row string, label string, n int")
     wide, names = widen(cells, "row", "label", "n")
     assert len({name.lower() for name in wide.columns}) == len(labels) + 1
     assert (names["Drama"], names["drama_2"]) == ("Drama", "drama_2")

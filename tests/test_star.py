@@ -9,22 +9,24 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from reelmart.definitions import definition
 from reelmart.model import star as tables
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.star import Star
 from reelmart.model.warehouse import Warehouse
 from reelmart.plans import layouts
 from reelmart.plans.incremental import update_star
-from reelmart.plans.refresh import refresh_star
+from reelmart.plans.refresh import build_star, refresh_star
 from reelmart.plans.staging import stage_movies
 from reelmart.quality import audits
 from reelmart.reports import headline
 from reelmart.sources.feeds import FEED_TABLES, Feeds
 from reelmart.sources.layer import Layer
 from tests.samples import change, event, reading
-from tests.support import bag, frame, plan_of, settings
+from tests.support import assert_same_rows, bag, frame, plan_of, run_sql, settings
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +58,8 @@ def listed(rows) -> list[tuple]:
 def test_staging_keeps_movie_rows_and_copies_other_tables(spark, catalogue):
     layer = Layer(spark)
     stage_movies(catalogue, layer, {"extra": spark.range(3)})
-    assert dict(layer.current().row_counts().collect()) == {"title_basics": 5, "title_ratings": 4, "title_akas": 8, "extra": 3}
+    counts = dict(layer.current().row_counts().collect())
+    assert counts == {"title_basics": 5, "title_ratings": 4, "title_akas": 8, "extra": 3}
 
 
 def test_dimensions_begin_with_their_unknown_member(star):
@@ -80,7 +83,12 @@ def test_standing_reports(view):
         ("Localized (1 region)", 200.0, 1),
         ("Not Localized", 100.0, 1),
     ]
-    assert listed(headline.genres_by_region(view)) == [("FR", "Drama", 1), ("JP", "Action", 1), ("US", "Drama", 3), ("US", "Comedy", 2)]
+    assert listed(headline.genres_by_region(view)) == [
+        ("FR", "Drama", 1),
+        ("JP", "Action", 1),
+        ("US", "Drama", 3),
+        ("US", "Comedy", 2),
+    ]
     assert [count for *_, count in sorted(listed(headline.genre_region_matrix(view)))] == [0, 0, 1, 1, 0, 0, 0, 2, 3]
     assert listed(headline.genre_trend(view)) == [(1990, "Comedy", 2), (1990, "Drama", 2), (2010, "Action", 1)]
     assert tuple(headline.localization_correlation(view).first()) == pytest.approx((0.803379, 0.956183), abs=1e-6)
@@ -89,8 +97,9 @@ def test_standing_reports(view):
 def test_filters_and_column_lists_reach_the_scan(spark, catalogue):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(headline.genres_by_region(catalogue))
-    for pushed in ("In(region, [BR,DE,FR,JP,US])", "Not(EqualNullSafe(isoriginaltitle,true))", "EqualTo(titletype,movie)"):
-        assert pushed in plan
+    assert "In(region, [BR,DE,FR,JP,US])" in plan
+    assert "Not(EqualNullSafe(isoriginaltitle,true))" in plan
+    assert "EqualTo(titletype,movie)" in plan
     assert "struct<titleid:string,region:string,isoriginaltitle:boolean>" in plan
 
 
@@ -119,7 +128,8 @@ def test_the_load_audit_reports_each_kind_of_damage(catalogue, warehouse, table,
 def test_title_and_orphan_audits_find_altered_and_missing_titles(catalogue, warehouse):
     unpublished = warehouse.star.release()
     titles = unpublished.read(tables.DIM_TITLE).where("tconst != 'tt1'")
-    unpublished.replace(tables.DIM_TITLE, titles.withColumn("average_rating", F.expr("if(tconst = 'tt2', 1, average_rating)")))
+    altered = titles.withColumn("average_rating", F.expr("if(tconst = 'tt2', 1, average_rating)"))
+    unpublished.replace(tables.DIM_TITLE, altered)
     damaged = Star(unpublished)
     assert bag(audits.audit_titles(catalogue, damaged).where("NOT passed"), "tconst") == Counter([("tt1",), ("tt2",)])
     assert bag(audits.audit_titles(catalogue, damaged, "tt3"), "tconst", "passed") == {("tt3", True): 1}
@@ -136,12 +146,24 @@ def test_a_failed_refresh_leaves_the_published_star(catalogue, warehouse, star):
     assert warehouse.published_star().resolved_facts().count() == 8
 
 
+def test_a_build_survives_tasks_that_die_midway(spark, odd_source, as_if_large):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    source = Catalogue.read(spark, odd_source)
+    flaky = replace(source, akas=source.akas.repartition(2).mapInArrow(die_once, source.akas.schema))
+    facts = build_star(flaky, Warehouse(spark)).resolved_facts()
+    assert_same_rows(facts, run_sql(odd_source, definition("star_full_refresh")))
+
+
 def test_updates_keep_ids_and_take_feeds_in_any_division(spark, catalogue):
     def feeds(*messages) -> Feeds:
         return Feeds(*(frame(spark, table, rows) for table, rows in zip(FEED_TABLES, messages)))
 
     def facts(state: Star) -> dict:
-        return {row[0]: row[1:] for row in listed(state.resolved_facts().select("version_id", "tconst", "region_code", "year"))}
+        return {row.version_id: (row.tconst, row.region_code, row.year) for row in state.resolved_facts().collect()}
 
     def titles(state: Star) -> dict:
         return {row.tconst: row for row in state.read(tables.DIM_TITLE).collect()}
@@ -164,9 +186,14 @@ def test_updates_keep_ids_and_take_feeds_in_any_division(spark, catalogue):
     updated = update_star(catalogue, second, target)
 
     before, after = facts(original), facts(updated)
-    kept = {key: (tconst, code, 1950 if tconst == "tt1" else year) for key, (tconst, code, year) in before.items() if tconst != "tt2"}
+    kept = {
+        key: (tconst, code, 1950 if tconst == "tt1" else year)
+        for key, (tconst, code, year) in before.items()
+        if tconst != "tt2"
+    }
     assert {key: fact for key, fact in after.items() if key in before} == kept
-    assert sorted(fact for key, fact in after.items() if key not in before) == [("tt1", "IT", 1950), ("tt5", "DE", 2001), ("tt5", "IT", 2001)]
+    added = sorted(fact for key, fact in after.items() if key not in before)
+    assert added == [("tt1", "IT", 1950), ("tt5", "DE", 2001), ("tt5", "IT", 2001)]
     old, new = titles(original), titles(updated)
     assert new.keys() == {"tt1", "tt3", "tt4", "tt5", "tt6"}
     assert all(new[tconst].title_id == old[tconst].title_id for tconst in new.keys() & old.keys())
@@ -180,7 +207,8 @@ def test_updates_keep_ids_and_take_feeds_in_any_division(spark, catalogue):
 def test_the_filter_layout_skips_folders_and_keeps_regions_together(spark, odd_source, tmp_path):
     facts = layouts.write_filter_layout(Catalogue.read(spark, odd_source), Layer(spark, str(tmp_path)))
     assert dict(facts.dtypes)["is_original_title"] == "boolean"
-    assert re.search(r"PartitionFilters: \[[^]]*decade", plan_of(facts.where("NOT is_original_title AND decade = 1990")))
+    one_decade = facts.where("NOT is_original_title AND decade = 1990")
+    assert re.search(r"PartitionFilters: \[[^]]*decade", plan_of(one_decade))
     stored = list(tmp_path.glob("facts_by_filter/*/is_original_title=false/decade=1990/*.parquet"))
     assert stored
     for path in stored:
@@ -188,7 +216,7 @@ def test_the_filter_layout_skips_folders_and_keeps_regions_together(spark, odd_s
         assert regions == sorted(regions)
 
 
-def test_the_title_layout_joins_without_a_shuffle_and_sets_the_hot_title_apart(spark, odd_source, tmp_path, as_if_large):
+def test_the_title_layout_joins_unshuffled_and_sets_the_hot_title_apart(spark, odd_source, tmp_path, as_if_large):
     layout = layouts.write_title_layout(spark, Catalogue.read(spark, odd_source), str(tmp_path), buckets=4)
     assert ("tt7",) in bag(layout.table("versions").where("oversized"), "title_id")
     joined = layout.table("versions").join(layout.table("films"), "title_id").join(layout.table("genres"), "title_id")

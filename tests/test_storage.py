@@ -17,6 +17,7 @@ from reelmart.sources import layer as layer_module
 from reelmart.sources.jdbc import Database, even_cuts, range_conditions
 from reelmart.sources.layer import Layer
 from reelmart.sources.tables import Table
+from reelmart.sources.views import register_views
 from tests.support import bag
 
 STOCK = Table("stock", {"amount": "int", "item": "string"}, key=("item",))
@@ -41,7 +42,8 @@ def test_tables_appear_together_and_earlier_readers_keep_their_view(spark, tmp_p
     with layer.release() as release:
         release.replace_all([(STOCK, stock(spark, a=2)), (SPARE, stock(spark, b=3))])
         assert layer.current().table_names == ["stock"]
-    assert (content(earlier), content(layer.current()), content(layer.current(), SPARE)) == ({"a": 1}, {"a": 2}, {"b": 3})
+    assert content(earlier) == {"a": 1}
+    assert (content(layer.current()), content(layer.current(), SPARE)) == ({"a": 2}, {"b": 3})
 
 
 def test_a_failed_release_removes_only_its_own_files(spark, tmp_path):
@@ -88,6 +90,34 @@ def test_merges_and_appends_apply_in_order(spark, monkeypatch, max_change_sets):
     assert content(layer.current()) == {"a": 4, "b": 3, "d": 1}
 
 
+def test_many_appends_leave_few_folders_and_spare_the_largest(spark, monkeypatch):
+    monkeypatch.setattr(layer_module, "MAX_FOLDERS", 4)
+    large = {f"large{n}": n for n in range(5000)}
+    with Layer(spark).release() as release:
+        release.append(STOCK, stock(spark, **large))
+        (first_folder,) = release.entry(STOCK).folders
+        for n in range(7):
+            assert bag(release.append(STOCK, stock(spark, **{str(n): n}))) == {(n, str(n)): 1}
+    assert content(release) == large | {str(n): n for n in range(7)}
+    assert len(release.entry(STOCK).folders) == 4
+    assert first_folder in release.entry(STOCK).folders
+
+
+def test_catalog_views_show_appends_merges_and_deletes_to_other_sessions(spark, tmp_path):
+    with Layer(spark, str(tmp_path)).release() as release:
+        release.declare(SPARE)
+        release.append(STOCK, stock(spark, a=1, b=1))
+        release.append(STOCK, stock(spark, c=1))
+        register_views(release, "shop")
+        assert spark.table("shop.stock").count() == 3
+        release.merge(STOCK, stock(spark, a=2, d=2))
+        release.delete(STOCK, stock(spark, b=0, d=0))
+    register_views(release, "shop")
+    other = spark.newSession()
+    assert dict(other.sql("SELECT item, amount FROM shop.stock").collect()) == content(release) == {"a": 2, "c": 1}
+    assert (other.table("shop.spare").count(), dict(other.table("shop.spare").dtypes)) == (0, SPARE.columns)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         (stored,) = in_parallel(spark, [lambda: materialize(spark.range(3))])
@@ -98,7 +128,8 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///c"}, sparkContext=context)) == "hdfs:///c"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///c"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///c"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 

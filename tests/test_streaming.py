@@ -17,9 +17,9 @@ from reelmart.model.star import DIM_REGION, DIM_TITLE, FACT_FILM_VERSION
 from reelmart.model.warehouse import Warehouse
 from reelmart.plans.incremental import update_star
 from reelmart.plans.refresh import refresh_star
-from reelmart.sources.feeds import Feeds
+from reelmart.sources.feeds import FEED_TABLES, Feeds
 from reelmart.sources.layer import Layer, Release
-from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, read_stream, table_path
+from reelmart.sources.raw import AKAS_FEED, read_stream, table_path
 from reelmart.streaming import counts, facts, queries
 from tests.samples import event, odd_tables
 from tests.support import arrow_table, assert_same_rows, bag, run_sql, write_source
@@ -37,7 +37,7 @@ def deliver(inbox: Path, feed, number: int, messages) -> None:
 def test_shuffled_deliveries_with_restarts_match_the_definition(spark, odd_source, tmp_path, name):
     tables, inbox = odd_tables(), tmp_path / "inbox"
     for number in range(3):
-        for feed in (AKAS_FEED, RATINGS_FEED):
+        for feed in FEED_TABLES:
             shuffled = Random(1).sample(tables[feed.name], len(tables[feed.name]))
             deliver(inbox, feed, number, shuffled[number::3])
         result = named_queries()[name](spark, odd_source, str(tmp_path / "target"), str(inbox))
@@ -52,7 +52,8 @@ def test_a_crash_on_either_side_of_publishing_loses_and_doubles_nothing(spark, t
     deliver(tmp_path, AKAS_FEED, 1, [event(2, "tt1", 2), event(3, "tt1", 3)])
 
     def run():
-        counts.stream_daily_counts(read_stream(spark, str(tmp_path), AKAS_FEED, files_per_batch=1), layer).awaitTermination()
+        events = read_stream(spark, str(tmp_path), AKAS_FEED, files_per_batch=1)
+        counts.stream_daily_counts(events, layer).awaitTermination()
 
     def crash(release, *outcome):
         if published:

@@ -18,7 +18,8 @@ DAY = timedelta(hours=24)
 
 
 def moments(random: Random, count: int, hours: int = 400) -> list[tuple]:
-    return [(random.choice(["hot", "hot", "a", "b", "c"]), hour(3 * random.randrange(hours // 3))) for _ in range(count)]
+    keys = ["hot", "hot", "a", "b", "c"]
+    return [(random.choice(keys), hour(3 * random.randrange(hours // 3))) for _ in range(count)]
 
 
 @pytest.mark.parametrize("forward", [False, True])
@@ -45,7 +46,8 @@ def test_asof_join(spark, as_if_large, forward):
 
 def test_validity_periods(spark, as_if_large):
     random = Random(2)
-    steps = [("hot", None, "x"), *((*moment, random.choice(["x", "x", None, "gone"])) for moment in sorted(set(moments(random, 200))))]
+    steps = [("hot", None, "x")]
+    steps += [(*moment, random.choice(["x", "x", None, "gone"])) for moment in sorted(set(moments(random, 200)))]
     periods: dict[str, list[list]] = {}
     for key, time, value in steps:
         history = periods.setdefault(key, [])
@@ -70,5 +72,6 @@ def test_sessions_continue_after_exactly_the_gap(spark):
         else:
             sessions.append([key, time, time, 1])
 
-    pieces = session_pieces(literal_rows(spark, events, "key string, at timestamp_ntz"), "key", "at", DAY, F.expr("count(*) AS n"))
+    rows = literal_rows(spark, events, "key string, at timestamp_ntz")
+    pieces = session_pieces(rows, "key", "at", DAY, F.expr("count(*) AS n"))
     assert bag(merge_spans(pieces, "key", DAY, F.sum("n"))) == Counter(map(tuple, sessions))
