@@ -2,48 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import hot_keys, key_hash
 from reelmart.runtime.frames import is_small, literal_rows, shuffle_partitions
 
-# Hot keys are found in a sample of this size. The sample steers the partitioning only, never a result.
-SAMPLE_FRACTION = 0.01
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, int]:
-    """Find the keys that would fill more than half of one of ``tasks`` even shares of ``rows``.
-
-    Maps each such key's ``xxhash64`` to the number of pieces it should be cut into. Fewer than
-    ``2 * tasks`` keys can be that large, which bounds the result.
-    """
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"))
-        .take(2 * tasks + 1)
-    )
-    sizes = dict(counts)
-    share = sizes.pop(None, 0) / tasks
-    return {key: math.ceil(8 * size / share) for key, size in sizes.items() if size > max(share / 2, 1)}
-
 
 def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both: one piece of its key to each of ``rows``, and every piece to copies of ``lookup``."""
     plan = F.broadcast(literal_rows(rows.sparkSession, list(hot.items()), "_key_hash bigint, _pieces bigint"))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hashed = key_hash(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
     # The partition id separates identical rows and, unlike a random number, is the same in a retried task.
     row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
     one_piece = F.when(F.col("_pieces") > 1, F.pmod(row_hash, "_pieces")).otherwise(0)
     every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        planned = side.withColumn("_key_hash", key_hash).join(plan, "_key_hash", "left")
+        planned = side.withColumn("_key_hash", hashed).join(plan, "_key_hash", "left")
         return planned.select(*side.columns, salt.alias("_salt"))
 
     return with_salt(rows, one_piece), with_salt(lookup, every_piece)
@@ -63,10 +41,12 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if is_small(rows):
+        return rows.join(lookup, keys, how)
 
     tasks = shuffle_partitions(rows.sparkSession)
     fits_in_tasks = is_small(lookup, pieces=tasks)
-    if not is_small(rows) and (hot := hot_keys(rows, keys, tasks)):
+    if hot := hot_keys(rows, keys, tasks):
         rows, lookup = _salted(rows, lookup, keys, hot)
         keys = [*keys, "_salt"]
     return rows.join(lookup.hint("shuffle_hash") if fits_in_tasks else lookup, keys, how).drop("_salt")

@@ -14,7 +14,10 @@ MAX_COLUMNS = 10_000
 
 
 def fill_grid(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """Give every row label every column label that occurs, with 0 in the cells that were missing."""
+    """Give every row label every column label that occurs, with 0 in the cells that were missing.
+
+    ``cells`` is read twice, so store it first if it is costly.
+    """
     labels = cells.agg(F.collect_set(column)).scalar()
     by_row = cells.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("_cells"))
     return by_row.select(row, "_cells", F.explode(labels).alias(column)).select(

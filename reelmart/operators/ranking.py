@@ -13,9 +13,6 @@ from reelmart.operators.running import sum_before, with_running
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
 
-# Values are ranked in buckets this wide, which cuts the 32-bit integers into as many buckets again.
-_BUCKET_WIDTH = 2**16
-
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], k: int, rank: str) -> DataFrame:
     """Each group's first ``k`` rows, numbered from 1 in the column ``rank``.
@@ -33,8 +30,7 @@ def value_positions(counted: DataFrame, keys: Sequence[str], value: str, count:
     One row per group and value: ``ties`` occurrences have that value and ``below`` a smaller one.
     """
     histogram = counted.groupBy(*keys, value).agg(F.sum(count).alias("ties"))
-    bucket = F.floor(F.col(value) / _BUCKET_WIDTH)
-    return with_running(histogram, keys, value, bucket, below=sum_before(F.col("ties")))
+    return with_running(histogram, keys, value, below=sum_before(F.col("ties")))
 
 
 def exact_median(counted: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:

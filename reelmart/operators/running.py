@@ -1,35 +1,49 @@
 """Running aggregates over groups of any size.
 
-A plain window sorts a whole group in one task. Here each group is cut into ordered buckets: a window
-runs within each bucket, and a second one over one summary row per bucket supplies what came before.
+A plain window sorts a whole group in one task, which is fine for all but the hot groups. Those are cut into
+ordered slices of even size: a window runs within each slice, and a second one over one summary row per slice
+supplies what came before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import add
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import hot_keys, key_hash
+from reelmart.runtime.frames import shuffle_partitions
+from reelmart.runtime.scratch import materialize
+
+# A group with fewer rows than this is never worth slicing, whatever its share of the table.
+MIN_SLICED_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows strictly before a row or, if ``backwards``, strictly after it."""
+    """An aggregate over the rows strictly before a row or, if ``backwards``, strictly after it.
+
+    ``combine`` merges the results of two sets of rows, and ``empty`` is the result of none.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     backwards: bool = False
+    empty: int | None = None
 
     def over(self, value: Column, partition: Sequence[str], order: str) -> Column:
-        ordered: WindowSpec = Window.partitionBy(*partition).orderBy(F.desc(order) if self.backwards else order)
-        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        ordered = Window.partitionBy(*partition).orderBy(F.desc(order) if self.backwards else order)
+        so_far = self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(so_far, F.lit(self.empty))
 
 
 def sum_before(value: Column) -> Running:
     """The sum over earlier rows; 0 without any."""
-    return Running(value, F.sum, lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)))
+    return Running(value, F.sum, add, empty=0)
 
 
 def max_before(value: Column) -> Running:
@@ -42,19 +56,28 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, backwards=True)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: str, bucket: Column, **columns: Running) -> DataFrame:
-    """Add running aggregates within each group of ``keys``.
-
-    ``order`` must be unique within a group, ``bucket`` must never fall as ``order`` rises, and neither
-    they nor the keys may be null. ``rows`` is read twice, so materialize it if it is costly.
-    """
-    rows = rows.withColumn("_bucket", bucket)
-    cell = [*keys, "_bucket"]
-    summaries = rows.groupBy(*cell).agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
-    carried = summaries.select(
-        *cell, *(run.over(F.col(name), keys, "_bucket").alias(f"_carried_{name}") for name, run in columns.items())
-    )
-    totals = {
-        name: run.combine(run.over(run.value, cell, order), F.col(f"_carried_{name}")) for name, run in columns.items()
-    }
-    return rows.join(carried, cell).withColumns(totals).drop("_bucket", *(f"_carried_{name}" for name in columns))
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: str, slices: int, columns: Mapping[str, Running]
+) -> DataFrame:
+    # Range bounds are sampled, so the slices are stored for both of their readers to see the same ones.
+    sliced = materialize(rows.repartitionByRange(slices, *keys, order).withColumn("_slice", F.spark_partition_id()))
+    cell = [*keys, "_slice"]
+    summaries = sliced.groupBy(*cell).agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
+    beyond = F.struct(*(run.over(F.col(name), keys, "_slice").alias(name) for name, run in columns.items()))
+    totals = [
+        run.combine(run.over(run.value, cell, order), F.col("_beyond")[name]).alias(name)
+        for name, run in columns.items()
+    ]
+    return sliced.join(summaries.select(*cell, beyond.alias("_beyond")), cell).select(*rows.columns, *totals)
+
+
+def with_running(rows: DataFrame, keys: Sequence[str], order: str, **columns: Running) -> DataFrame:
+    """Add running aggregates within each group of the non-null ``keys``, in which ``order`` must be unique."""
+    rows = materialize(rows)
+    whole_groups = {name: run.over(run.value, keys, order) for name, run in columns.items()}
+    hot = hot_keys(rows, keys, shuffle_partitions(rows.sparkSession), MIN_SLICED_ROWS)
+    if not hot:
+        return rows.withColumns(whole_groups)
+    is_hot = key_hash(keys).isin(*hot)
+    in_slices = _in_slices(rows.where(is_hot), keys, order, sum(hot.values()), columns)
+    return rows.where(~is_hot).withColumns(whole_groups).unionByName(in_slices)

@@ -1,6 +1,6 @@
 """Operators over per-key timelines: as-of joins, periods of validity and sessions.
 
-None of them puts a whole key in one task. Times are ``timestamp_ntz`` and are never converted to
+None of them puts a hot key in one task. Times are ``timestamp_ntz`` and are never converted to
 the session's time zone.
 """
 
@@ -16,14 +16,6 @@ from reelmart.operators.joins import spread_join
 from reelmart.operators.running import max_before, min_after, sum_before, with_running
 from reelmart.runtime.scratch import materialize
 
-# The stretch of one key's timeline that a single task may have to sort.
-BUCKET = timedelta(hours=6)
-
-
-def time_bucket(time: str, width: timedelta = BUCKET) -> Column:
-    seconds = F.expr(f"CAST({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18,6))")
-    return F.floor(seconds / int(width.total_seconds()))
-
 
 def asof_join(
     probes: DataFrame,
@@ -47,14 +39,14 @@ def asof_join(
     observed = readings.select(key, F.col(order_by[0]).alias("_at"), F.struct(*order_by, *values).alias("_reading"))
     asked = probes.select(key, F.explode(F.array(*lookups.values())).alias("_at"), F.lit(True).alias("_asked"))
     carry = (min_after if forward else max_before)(F.col("_reading"))
-    instants = materialize(
+    instants = (
         observed.unionByName(asked, allowMissingColumns=True)
         .dropna(subset=[key, "_at"])
         .groupBy(key, "_at")
         .agg(carry.aggregate(F.col("_reading")).alias("_reading"), F.max("_asked").alias("_asked"))
     )
     answers = materialize(
-        with_running(instants, [key], "_at", time_bucket("_at"), _carried=carry)
+        with_running(instants, [key], "_at", _carried=carry)
         .where("_asked")
         .select(key, "_at", carry.combine(F.col("_reading"), F.col("_carried")).alias("_reading"))
         .where("_reading IS NOT NULL")
@@ -72,12 +64,11 @@ def validity_periods(events: DataFrame, key: str, time: str, state: str) -> Data
     A null time is earlier than all others. Returns ``key``, ``revision`` (from 1), the state's fields,
     ``valid_from`` and ``valid_to``, which is null while the period is open.
     """
-    bucket = F.coalesce(time_bucket(time), F.lit(-(2**62)))
-    chained = with_running(materialize(events), [key], time, bucket, _previous=max_before(F.struct(time, state)))
-    transitions = materialize(chained.where(f"NOT ({state} <=> _previous.{state})").drop("_previous"))
+    chained = with_running(events, [key], time, _previous=max_before(F.struct(time, state)))
+    transitions = chained.where(f"NOT ({state} <=> _previous.{state})").drop("_previous")
     opens = F.col(state).isNotNull()
     periods = with_running(
-        transitions, [key], time, bucket, _earlier=sum_before(opens.cast("int")), valid_to=min_after(F.col(time))
+        transitions, [key], time, _earlier=sum_before(opens.cast("int")), valid_to=min_after(F.col(time))
     )
     return periods.where(opens).selectExpr(
         key, "CAST(_earlier + 1 AS INT) AS revision", f"{state}.*", f"{time} AS valid_from", "valid_to"
@@ -90,7 +81,8 @@ def session_pieces(events: DataFrame, key: str, time: str, gap: timedelta, *meas
     Events within one stretch as long as the gap always share a session, so a key leaves at most one
     row per stretch, however many events it has.
     """
-    stretches = events.groupBy(key, time_bucket(time, gap).alias("_stretch"))
+    seconds = F.expr(f"CAST({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18,6))")
+    stretches = events.groupBy(key, F.floor(seconds / int(gap.total_seconds())).alias("_stretch"))
     return stretches.agg(F.min(time).alias("start"), F.max(time).alias("end"), *measures).drop("_stretch")
 
 

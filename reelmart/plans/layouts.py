@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.model.view import FilmView
-from reelmart.operators.joins import hot_keys
+from reelmart.operators.skew import hot_keys, key_hash
 from reelmart.runtime.frames import shuffle_partitions
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
@@ -100,7 +100,7 @@ def write_title_layout(
 
     def save_versions() -> None:
         facts = materialize(view.film_versions(*FACT_ATTRIBUTES))
-        facts = facts.withColumn("oversized", F.xxhash64("title_id").isin(*hot_keys(facts, ["title_id"], buckets)))
+        facts = facts.withColumn("oversized", key_hash(["title_id"]).isin(*hot_keys(facts, ["title_id"], buckets)))
         # Ordinary titles are gathered into one file per bucket; oversized ones are written where they lie.
         gathered = facts.where("NOT oversized").repartition(buckets, "title_id")
         save("versions", gathered.union(facts.where("oversized")), "oversized")

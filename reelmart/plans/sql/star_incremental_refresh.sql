@@ -1,6 +1 @@
--- What a full rebuild from the source and all three feeds would store.
-SELECT tconst, primary_title, average_rating, num_votes, localization_count, num_regions,
-       CAST(localization_count AS BIGINT) AS fact_rows,
-       CASE WHEN genres NOT IN ('', '\N') THEN len(list_distinct(string_split(genres, ','))) ELSE 0 END AS bridge_rows,
-       CASE WHEN localization_count = 0 THEN NULL WHEN startyear >= 0 THEN startyear ELSE -1 END AS fact_year
-FROM films_after
+SELECT * FROM films_rebuilt

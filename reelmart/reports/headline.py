@@ -12,6 +12,7 @@ from reelmart.functions.statistics import pearson
 from reelmart.model.view import FilmView
 from reelmart.operators.pivot import fill_grid, widen
 from reelmart.runtime.frames import literal_rows
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.layer import Release
 from reelmart.sources.tables import Table
 
@@ -62,13 +63,13 @@ def genre_counts(view: FilmView, code: str, regions: Sequence[str] | None = None
     return counts.where(F.col("genre_name") != UNKNOWN_NAME).withColumnRenamed("localized_count", "adaptation_count")
 
 
-def _market_genre_counts(view: FilmView, regions: Sequence[str]) -> DataFrame:
+def market_genre_counts(view: FilmView, regions: Sequence[str] = MAIN_MARKETS) -> DataFrame:
     return genre_counts(view, "region_code", regions).withColumnRenamed("region_code", "region_name")
 
 
 def genres_by_region(view: FilmView, regions: Sequence[str] = MAIN_MARKETS) -> DataFrame:
     """Localized versions per genre in each of ``regions``, largest first."""
-    return _market_genre_counts(view, regions).orderBy("region_name", F.desc("adaptation_count"), "genre_name")
+    return market_genre_counts(view, regions).orderBy("region_name", F.desc("adaptation_count"), "genre_name")
 
 
 def as_matrix(counts: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def as_matrix(counts: DataFrame) -> DataFrame:
 
 def genre_region_matrix(view: FilmView, regions: Sequence[str] = MAIN_MARKETS) -> DataFrame:
     """``genres_by_region`` with a zero for each pair of an occurring region and genre that has no version."""
-    return as_matrix(_market_genre_counts(view, regions))
+    return as_matrix(materialize(market_genre_counts(view, regions)))
 
 
 def write_wide_matrix(release: Release, cells: DataFrame) -> None:

@@ -36,12 +36,12 @@ def genres_by_region(spark: SparkSession, source: str) -> DataFrame:
 
 
 def genre_region_matrix(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The zero-filled matrix of main markets by genres, stored both long and wide; returns the long form."""
-    cells = headline.genre_region_matrix(Catalogue.read_unrated(spark, source))
+    """The zero-filled matrix of main markets by genres: stored with a column per genre, returned cell by cell."""
+    counts = headline.market_genre_counts(Catalogue.read_unrated(spark, source))
     with Layer(spark, target).release() as release:
-        cells = release.replace(Table.like("genre_region_matrix", cells), cells)
-        headline.write_wide_matrix(release, cells)
-    return cells
+        counts = release.replace(Table.like("genres_by_region", counts), counts)
+        headline.write_wide_matrix(release, counts)
+    return headline.as_matrix(counts)
 
 
 def genre_trend(spark: SparkSession, source: str) -> DataFrame:

@@ -103,6 +103,15 @@ films_after AS (
     WHERE titletype = 'movie' AND coalesce(runtimeminutes, 0) >= 0
     GROUP BY ALL
 ),
+-- What a full rebuild from the source and all three feeds would store.
+films_rebuilt AS (
+    SELECT tconst, primary_title, average_rating, num_votes, localization_count, num_regions,
+           CAST(localization_count AS BIGINT) AS fact_rows,
+           CASE WHEN genres NOT IN ('', '\N') THEN len(list_distinct(string_split(genres, ',')))
+                ELSE 0 END AS bridge_rows,
+           CASE WHEN localization_count = 0 THEN NULL WHEN startyear >= 0 THEN startyear ELSE -1 END AS fact_year
+    FROM films_after
+),
 -- A delivery's lines. One letter per field gives its type: text, integer, boolean or decimal.
 split_lines AS (
     SELECT *, string_split(line_text, chr(9)) AS fields

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reelmart.operators import running, skew
 from reelmart.runtime.session import build_session
 from tests.samples import odd_tables, small_tables
 from tests.support import settings, write_source
@@ -62,3 +63,11 @@ def as_if_large(spark) -> Iterator[None]:
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
     ):
         yield
+
+
+@pytest.fixture(params=["whole", "sliced"])
+def groups_either_way(request, monkeypatch) -> None:
+    """Run a test once as it is, and once with groups of over a dozen rows counting as too large for one task."""
+    if request.param == "sliced":
+        monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+        monkeypatch.setattr(running, "MIN_SLICED_ROWS", 12)

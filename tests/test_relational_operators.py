@@ -17,6 +17,7 @@ from reelmart.operators.merge import differences, rows_to_insert
 from reelmart.operators.pivot import widen
 from reelmart.operators.profile import profile_columns
 from reelmart.operators.ranking import exact_median, top_per_group
+from reelmart.operators.running import sum_before, with_running
 from reelmart.runtime.frames import literal_rows
 from reelmart.sources.layer import Layer
 from reelmart.sources.tables import ForeignKey, Table
@@ -184,9 +185,19 @@ def test_a_repeated_id_does_not_hide_a_missing_neighbour(spark):
         enforce(release, [COLOURS, SALES])
 
 
-def test_exact_median_across_buckets(spark):
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_sums_divide_a_hot_group_however_its_order_is_bunched(spark, as_if_large, keys):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id < 30000, 0, id) AS key", "id", "1 + id / 1e9 AS time")
+    summed = with_running(rows, keys, "time", earlier=sum_before(F.lit(1)))
+    expected = "if(key = 0, id, 0)" if keys else "id"
+    assert summed.where(f"earlier = {expected}").count() == summed.count() == 60_000
+    assert largest_share(summed.where("earlier >= 0")) < 0.3
+
+
+def test_exact_median(spark, groups_either_way):
     random = Random(3)
-    groups = {key: [random.choice([5, -70_000, random.randrange(10**6)]) for _ in range(key)] for key in range(1, 14)}
+    sizes = [*range(1, 14), 200, 201]
+    groups = {key: [random.choice([5, -70_000, random.randrange(10**6)]) for _ in range(key)] for key in sizes}
     counted = [(key, value, count) for key, values in groups.items() for value, count in Counter(values).items()]
     medians = exact_median(literal_rows(spark, counted, "key int, value int, n bigint"), ["key"], "value", "n")
     assert dict(medians.collect()) == {key: statistics.median(values) for key, values in groups.items()}

@@ -1,4 +1,4 @@
-"""Timeline operators against row-by-row versions, with one key that spans many buckets."""
+"""Timeline operators against row-by-row versions, with one key that holds much of the table."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def moments(random: Random, count: int, hours: int = 400) -> list[tuple]:
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_asof_join(spark, as_if_large, forward):
+def test_asof_join(spark, as_if_large, groups_either_way, forward):
     random = Random(1)
     probes = [*moments(random, 300), (None, hour(9)), ("unread", hour(9))]
     readings = [(*moment, number) for number, moment in enumerate([*moments(random, 60), (None, hour(9))])]
@@ -44,7 +44,7 @@ def test_asof_join(spark, as_if_large, forward):
     assert bag(joined, "key", "asked", "now.number", "later.number") == expected
 
 
-def test_validity_periods(spark, as_if_large):
+def test_validity_periods(spark, as_if_large, groups_either_way):
     random = Random(2)
     steps = [("hot", None, "x")]
     steps += [(*moment, random.choice(["x", "x", None, "gone"])) for moment in sorted(set(moments(random, 200)))]
