@@ -113,6 +113,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
             release.compact(table)
 
 
+def _stale(spark: SparkSession, args: Namespace) -> None:
+    """list a layer's superseded folders, which may be removed once nothing reads them"""
+    for folder in Warehouse(spark, args.warehouse).layer(args.layer).stale_folders():
+        print(folder)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """write the audits and standing reports of the published star, and show the load audit"""
     results = suite.run_reports(*_open(spark, args), Layer(spark, args.output))
@@ -170,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="poll at this interval, such as '1 minute' (default: catch up and stop)")
     stream.add_argument("--files-per-batch", type=int, help="the most feed files to take in one batch")
     command("compact", _compact, warehouse)
+    command("stale", _stale, warehouse).add_argument("layer", help="such as raw, staging or star")
     report = command("report", _report, warehouse, source)
     report.add_argument("--output", required=True, help="folder that gets one table per result")
     command("register", _register, warehouse, databases)

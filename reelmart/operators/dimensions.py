@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import lacks_any
 from reelmart.operators.joins import spread_join
-from reelmart.operators.keys import next_id, with_consecutive_ids, with_unique_ids
+from reelmart.operators.keys import with_consecutive_ids, with_unique_ids
 from reelmart.runtime.frames import literal_rows, union_all
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
@@ -33,10 +33,6 @@ class Members(NamedTuple):
     unknown: tuple | None = None
 
 
-def first_free_id(tables: Snapshot, table: Table) -> int:
-    return next_id(tables.read(table), table.key[0]) if tables.is_written(table) else 1
-
-
 def _append_unseen(release: Release, members: Members) -> None:
     """Add those of the distinct candidates that the dimension lacks, and its unknown member if that is missing."""
     dimension, candidates, unknown = members
@@ -48,7 +44,7 @@ def _append_unseen(release: Release, members: Members) -> None:
         stored = release.read(dimension).select(F.col(code).alias("_stored"))
         return rows.join(stored, F.col(code).eqNullSafe(F.col("_stored")), "left_anti")
 
-    start, seeds = first_free_id(release, dimension), []
+    start, seeds = release.first_free_id(dimension), []
     if unknown:
         unknown_id, unknown_code, *_ = unknown
         start, seeds = max(start, unknown_id + 1), [unseen(literal_rows(release.spark, [unknown], dimension.schema))]
@@ -118,4 +114,4 @@ def append_facts(release: Release, fact: Table, rows: DataFrame, rejects: Table
     if rejects:
         release.append(rejects, rows.where(lacks_any(fact.required)).exceptAll(release.read(rejects)))
         rows = rows.where(~lacks_any(fact.required))
-    return release.append(fact, with_unique_ids(rows, fact.key[0], first_free_id(release, fact)))
+    return release.append(fact, with_unique_ids(rows, fact.key[0], release.first_free_id(fact)))

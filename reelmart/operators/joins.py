@@ -11,6 +11,18 @@ from reelmart.operators.skew import hot_keys, key_hash
 from reelmart.runtime.frames import is_small, literal_rows, shuffle_partitions
 
 
+def prefiltered(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys in ``wanted`` if those are few enough to broadcast; else the whole table.
+
+    Spark cannot broadcast the kept side of an outer, semi or anti join, so without this a small batch would have
+    all of the table shuffled to meet it.
+    """
+    wanted = wanted.select(*keys)
+    if is_small(table) or not is_small(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns)
+
+
 def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both: one piece of its key to each of ``rows``, and every piece to copies of ``lookup``."""
     plan = F.broadcast(literal_rows(rows.sparkSession, list(hot.items()), "_key_hash bigint, _pieces bigint"))
@@ -42,7 +54,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if is_small(rows):
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup if how == "inner" else prefiltered(lookup, rows, keys), keys, how)
 
     tasks = shuffle_partitions(rows.sparkSession)
     fits_in_tasks = is_small(lookup, pieces=tasks)

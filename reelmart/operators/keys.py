@@ -16,11 +16,6 @@ from reelmart.runtime.scratch import materialize
 _POSITION_BITS = 33
 
 
-def next_id(rows: DataFrame, id_column: str) -> int:
-    """The first id that an append may use: above every stored one, and positive."""
-    return max(rows.agg(F.max(id_column)).first()[0] or 0, 0) + 1
-
-
 def with_unique_ids(rows: DataFrame, id_column: str, start: int = 1) -> DataFrame:
     """Add ids from ``start`` that are unique but have gaps, without moving any data.
 

@@ -11,13 +11,13 @@ from reelmart.model.catalogue import Catalogue
 from reelmart.model.star import BRIDGE_TITLE_GENRE, DIM_TIME, DIM_TITLE, FACT_FILM_VERSION, STAR_TABLES, Star
 from reelmart.model.warehouse import Warehouse
 from reelmart.operators.constraints import enforce
-from reelmart.operators.dimensions import add_members, first_free_id, with_member_ids
-from reelmart.operators.joins import spread_join
+from reelmart.operators.dimensions import add_members, with_member_ids
+from reelmart.operators.joins import prefiltered, spread_join
 from reelmart.operators.keys import with_unique_ids
 from reelmart.operators.merge import differences
 from reelmart.plans.changes import catalogue_after
 from reelmart.plans.refresh import fact_rows, genre_links, small_dimension_members, summarize_movies, title_rows
-from reelmart.runtime.frames import is_small, union_all
+from reelmart.runtime.frames import union_all
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize, scratch_scope
 from reelmart.sources.feeds import FEED_TABLES, Feeds, log_messages
@@ -40,13 +40,15 @@ def _touched_titles(feeds: Feeds) -> DataFrame:
     return materialize(union_all(feed.select("tconst") for feed in mentions).dropna().distinct())
 
 
-def _narrowed(base: Catalogue, titles: DataFrame) -> Catalogue:
-    """``base`` with only the given titles, for ``summarize_movies``.
+def _versions_near(versions: DataFrame, titles: DataFrame) -> DataFrame:
+    """The versions of ``titles``, and those of other titles too if leaving them out would take a shuffle."""
+    return prefiltered(versions, titles.selectExpr("tconst AS titleid"), ["titleid"])
 
-    The versions are narrowed only if that takes no shuffle. Otherwise it is cheaper to aggregate them all.
-    """
+
+def _narrowed(base: Catalogue, titles: DataFrame) -> Catalogue:
+    """``base`` with only the given titles. Stray versions do no harm, as they are always matched to their title."""
     basics, ratings = (rows.join(titles, "tconst", "left_semi") for rows in (base.basics, base.ratings))
-    return Catalogue(basics, ratings, base.versions_of(titles) if is_small(titles) else base.akas)
+    return Catalogue(basics, ratings, _versions_near(base.akas, titles))
 
 
 def preview_refresh(base: Catalogue, feeds: Feeds) -> DataFrame:
@@ -69,10 +71,11 @@ def _current_movies(release: Release, base: Catalogue, titles: DataFrame) -> Dat
     """
     changes, readings, events = map(release.read, FEED_TABLES)
     changes, readings = (spread_join(feed, titles, "tconst", "left_semi") for feed in (changes, readings))
-    movies = summarize_movies(catalogue_after(_narrowed(base, titles), Feeds(changes, readings, events)))
+    history = Feeds(changes, readings, _versions_near(events, titles))
+    movies = summarize_movies(catalogue_after(_narrowed(base, titles), history))
     stored = release.read(DIM_TITLE).join(titles, "tconst", "left_semi")
     matched = movies.join(stored.selectExpr("tconst", "title_id AS old_id", "year AS old_year"), "tconst", "left")
-    numbered = with_unique_ids(matched, "title_id", first_free_id(release, DIM_TITLE))
+    numbered = with_unique_ids(matched, "title_id", release.first_free_id(DIM_TITLE))
     return materialize(numbered.withColumn("title_id", F.coalesce("old_id", "title_id")))
 
 
@@ -92,15 +95,15 @@ def _update_facts(release: Release, base: Catalogue, films: DataFrame, removed:
     """Delete the facts of removed films, redate those whose film changed its year, and add the missing ones."""
     stored = release.read(FACT_FILM_VERSION)
     moved = union_all([films.where("year != old_year").select("title_id", "year"), removed], pad=True)
-    stored_events = stored.where("event_id IS NOT NULL").select("event_id")
-    events = release.read(AKAS_FEED).join(stored_events, "event_id", "left_anti")
+    stored_events = prefiltered(stored.where("event_id IS NOT NULL"), films, ["title_id"]).select("event_id")
+    events = _versions_near(release.read(AKAS_FEED), films).join(stored_events, "event_id", "left_anti")
     # Stored on their own, the few moved and added films are small enough to meet all versions without a shuffle.
     outdated, added_films, first_id = in_parallel(
         release.spark,
         [
             lambda: materialize(spread_join(stored.drop("time_id"), materialize(moved), "title_id")),
             lambda: materialize(films.where("old_year IS NULL").select("tconst", "title_id", "year")),
-            lambda: first_free_id(release, FACT_FILM_VERSION),
+            lambda: release.first_free_id(FACT_FILM_VERSION),
         ],
     )
     redated = with_member_ids(outdated.where("year IS NOT NULL"), release, DIM_TIME)
@@ -130,7 +133,6 @@ def apply_feeds(base: Catalogue, release: Release, feeds: Feeds) -> None:
             partial(release.merge, DIM_TITLE, films, deletes=removed),
         ],
     )
-    enforce(release, STAR_TABLES)
 
 
 def update_star(base: Catalogue, feeds: Feeds, warehouse: Warehouse) -> Star:
@@ -141,4 +143,5 @@ def update_star(base: Catalogue, feeds: Feeds, warehouse: Warehouse) -> Star:
     """
     with scratch_scope(warehouse.spark), warehouse.star.release() as release:
         apply_feeds(base, release, feeds)
+        enforce(release, STAR_TABLES)
     return Star(release)

@@ -22,7 +22,6 @@ from reelmart.operators.dimensions import (
     with_member_ids,
 )
 from reelmart.operators.joins import spread_join
-from reelmart.operators.keys import next_id
 from reelmart.runtime.scratch import materialize, scratch_scope
 from reelmart.sources.layer import Layer, Release, Snapshot
 from reelmart.sources.tables import ForeignKey, Table
@@ -131,8 +130,8 @@ def load_wide_model(catalogue: Catalogue, layer: Layer, *, append: bool = False)
     with scratch_scope(layer.spark), layer.release(empty=not append) as release:
         movies = materialize(_summarize_movies(catalogue))
         load_dimensions(release, movies, movies)
-        batch_no = next_id(release.read(FACT_LOCALIZATION), "batch_no") if append else 1
-        rows = _fact_rows(release, movies, catalogue.akas).withColumn("batch_no", F.lit(batch_no))
+        last_batch = release.read(FACT_LOCALIZATION).agg(F.max("batch_no")).first()[0] if append else None
+        rows = _fact_rows(release, movies, catalogue.akas).withColumn("batch_no", F.lit((last_batch or 0) + 1))
         facts = append_facts(release, FACT_LOCALIZATION, rows)
         release.append(FACT_GENRE, bridge_rows(facts, "fact_id", distinct_pieces(F.col("genres")), release, DIM_GENRE))
         enforce(release, TABLES)

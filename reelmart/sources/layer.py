@@ -1,6 +1,6 @@
 """Layers: sets of Parquet tables that are published together or not at all.
 
-Data is only ever written to new folders, ``<layer>/<table>/<random name>``. A numbered manifest in
+Data is only ever written to new folders, ``<layer>/<table>/v<state>-<random>``. A numbered manifest in
 ``<layer>/_manifests`` lists the folders that make up each table, and creating the next manifest is
 the single step that makes a job's work visible. A job that dies earlier has changed nothing, and a
 reader keeps a consistent view while the next state is being written.
@@ -9,6 +9,7 @@ reader keeps a consistent view while the next state is being written.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -28,18 +29,22 @@ MAX_CHANGE_SETS = 16
 # Each append adds a folder. At this many the smaller half is rewritten as one, which keeps streams' reads quick.
 MAX_FOLDERS = 32
 
+_DATA_FOLDER = re.compile(r"[^/]+/v(?P<state>\d+)-[0-9a-f]{32}$")
+
 
 @dataclass(frozen=True)
 class Entry:
     """A table's line in the manifest. Its ``folders`` of rows and its ``change_sets`` are relative to the layer.
 
     A change set also has the columns ``_sequence`` and ``_deleted``; a key's latest change decides its row.
+    ``id_floor`` is the id at which the last append began.
     """
 
     schema: str
     key: list[str]
     folders: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
+    id_floor: int = 1
 
 
 class Snapshot:
@@ -122,6 +127,16 @@ class Release(Snapshot):
     def declare(self, table: Table) -> None:
         self._record(table, self.entry(table))
 
+    def first_free_id(self, table: Table) -> int:
+        """A positive id above all in the table's key. Parquet's statistics skip what predates the last append."""
+        entry, (id_column,) = self.entry(table), table.key
+        if not entry.folders:
+            return entry.id_floor
+        highest = self.read(table).where(F.col(id_column) >= entry.id_floor).agg(F.max(id_column)).first()[0]
+        free = entry.id_floor if highest is None else highest + 1
+        self._entries[table.name] = replace(entry, id_floor=free)
+        return free
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
         self._record(table, Entry(table.schema, list(table.key), [self._write(table, table.conform(rows))]))
@@ -212,8 +227,16 @@ class Layer:
                 for table in absent:
                     release.declare(table)
 
+    def stale_folders(self) -> list[str]:
+        """The data folders that the current state has superseded. Only readers of earlier states still need them."""
+        number, entries = self._latest_manifest()
+        in_use = {folder for entry in entries.values() for folder in (*entry.folders, *entry.change_sets)}
+        found = filter(None, map(_DATA_FOLDER.search, files.matches(self.spark, f"{self.path}/*/v*")))
+        # A later state's folder may belong to a job that is still running.
+        return [match.string for match in found if match[0] not in in_use and int(match["state"]) <= number]
+
     def _latest_manifest(self) -> tuple[int, dict[str, Entry]]:
-        path = files.last_match(self.spark, f"{self.path}/_manifests/*.json")
+        path = next(files.matches(self.spark, f"{self.path}/_manifests/*.json"), None)
         if path is None:
             return 0, {}
         manifest = json.loads(files.read_text(self.spark, path))

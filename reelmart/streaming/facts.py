@@ -16,7 +16,7 @@ from reelmart.model.catalogue import Catalogue, code_lists
 from reelmart.model.star import DIM_TITLE, FACT_FILM_VERSION, Star
 from reelmart.model.warehouse import Warehouse
 from reelmart.operators.dimensions import add_members, append_facts
-from reelmart.operators.joins import spread_join
+from reelmart.operators.joins import prefiltered, spread_join
 from reelmart.plans.changes import RATINGS, REJECTED_READINGS, newest_readings
 from reelmart.plans.incremental import apply_feeds
 from reelmart.plans.refresh import code_members, fact_rows
@@ -25,10 +25,18 @@ from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
 from reelmart.sources.feeds import FEED_TABLES, Feeds, log_messages, unseen_messages
 from reelmart.sources.layer import Release
-from reelmart.streaming.runner import start
+from reelmart.streaming.runner import Step, start
 
 # The reading behind each film's current rating, against which a late reading is compared.
 APPLIED_READINGS = RATINGS.named("applied_readings")
+RATED_TABLES = (DIM_TITLE, APPLIED_READINGS)
+
+
+def _start_on_star(stream: DataFrame, warehouse: Warehouse, name: str, step: Step, every: str | None) -> StreamingQuery:
+    # Without titles every message would be consumed and match nothing.
+    if not warehouse.star.current().is_written(DIM_TITLE):
+        raise LookupError(f"no star is published in {warehouse.path}; run a full refresh first")
+    return start(stream, warehouse.star, name, step, every)
 
 
 def stream_star(base: Catalogue, feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -37,12 +45,12 @@ def stream_star(base: Catalogue, feeds: Feeds, warehouse: Warehouse, every: str
     def apply(release: Release, messages: DataFrame) -> None:
         apply_feeds(base, release, Feeds(*(messages.dropna(subset=table.key) for table in FEED_TABLES)))
 
-    return start(union_all(feeds, pad=True), warehouse.star, "star", apply, every)
+    return _start_on_star(union_all(feeds, pad=True), warehouse, "star", apply, every)
 
 
 def append_version_facts(release: Release, events: DataFrame) -> None:
     """Add one fact for each new event of a film, and members for the codes that those events bring."""
-    titles = release.read(DIM_TITLE.name)
+    titles = release.read(DIM_TITLE)
     events = events.select("event_id", "titleid", "region", "language", "isoriginaltitle")
     of_films = spread_join(events, titles.selectExpr("tconst AS titleid"), "titleid", "left_semi")
     fresh = materialize(unseen_messages(release, FACT_FILM_VERSION, of_films, "event_id"))
@@ -55,7 +63,7 @@ def stream_facts(events: DataFrame, warehouse: Warehouse, every: str | None = No
 
     The title dimension's version counts catch up at the next incremental update, which adds no fact twice.
     """
-    return start(events, warehouse.star, "facts", append_version_facts, every)
+    return _start_on_star(events, warehouse, "facts", append_version_facts, every)
 
 
 def appended_facts(star: Star) -> DataFrame:
@@ -69,12 +77,13 @@ def merge_readings(release: Release, readings: DataFrame) -> None:
 
     def update() -> None:
         newest = newest_readings(RATINGS.conform(readings.where(is_valid_reading())))
-        applied = release.read(APPLIED_READINGS).selectExpr("tconst", "struct(observed_at, reading_id) AS applied")
+        titles, applied = (prefiltered(release.read(table), readings, ["tconst"]) for table in RATED_TABLES)
+        applied = applied.selectExpr("tconst", "struct(observed_at, reading_id) AS applied")
         is_newer = "applied IS NULL OR struct(observed_at, reading_id) > applied"
         newer = newest.join(applied, "tconst", "left").where(is_newer)
         values = {"average_rating": stored_rating(), "num_votes": F.col("numvotes")}
-        films = materialize(release.read(DIM_TITLE.name).join(newer, "tconst").withColumns(values))
-        in_parallel(release.spark, [partial(release.merge, table, films) for table in (DIM_TITLE, APPLIED_READINGS)])
+        films = materialize(titles.join(newer, "tconst").withColumns(values))
+        in_parallel(release.spark, [partial(release.merge, table, films) for table in RATED_TABLES])
 
     set_aside = partial(log_messages, release, REJECTED_READINGS, readings.where(~is_valid_reading()))
     in_parallel(release.spark, [update, set_aside])
@@ -82,7 +91,7 @@ def merge_readings(release: Release, readings: DataFrame) -> None:
 
 def stream_ratings(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the published title dimension's ratings and votes at each film's newest valid reading."""
-    return start(readings, warehouse.star, "ratings", merge_readings, every)
+    return _start_on_star(readings, warehouse, "ratings", merge_readings, every)
 
 
 def current_ratings(star: Star) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.films import LOCALIZATION_LEVELS, is_localized, localization_level
 from reelmart.model.view import FilmView
+from reelmart.operators.joins import prefiltered
 from reelmart.operators.ranking import top_per_group
 from reelmart.sources.feeds import log_messages
 from reelmart.sources.layer import Layer, Release, Snapshot
@@ -39,13 +40,14 @@ def raise_levels(release: Release, events: DataFrame) -> None:
     """Fold a batch into each film's count and its earliest event times, which is all that decides its level."""
     fresh = log_messages(release, LEVEL_EVENTS, events.where(is_localized())).withColumnRenamed("titleid", "tconst")
     earliest = top_per_group(fresh, ["tconst"], [F.asc("added_at")], TOP_LEVEL, "position")
-    stored = release.read(LEVEL_CHANGES).select("tconst", "localized_count", "earliest_events")
+    initial = prefiltered(release.read(STARTING_COUNTS), fresh, ["tconst"])
+    stored = prefiltered(release.read(LEVEL_CHANGES), fresh, ["tconst"])
     films = (
         fresh.groupBy("tconst")
         .agg(F.expr("count(*) AS added"))
         .join(earliest.groupBy("tconst").agg(F.expr("collect_list(added_at) AS times")), "tconst")
-        .join(release.read(STARTING_COUNTS), "tconst")
-        .join(stored, "tconst", "left")
+        .join(initial, "tconst")
+        .join(stored.select("tconst", "localized_count", "earliest_events"), "tconst", "left")
         .withColumn("localized_count", F.expr("coalesce(localized_count, starting_count) + added"))
         .withColumn("times", F.expr("sort_array(concat(times, coalesce(earliest_events, array())))"))
         .withColumn("earliest_events", F.expr(f"slice(times, 1, int({TOP_LEVEL} - starting_count))"))

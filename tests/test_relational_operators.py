@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 from collections import Counter
 from random import Random
@@ -68,6 +69,16 @@ def test_the_size_of_the_lookup_decides_the_join_method(spark, threshold, method
         assert joined.count() == 60_000
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_small_batch_cuts_a_large_lookup_down_before_any_shuffle(spark, how):
+    batch = literal_rows(spark, [(1, "a"), (1, "a"), (None, "b"), (-5, "c")], "key bigint, note string")
+    lookup = spark.range(60_000).selectExpr("-id AS found", "id AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = spread_join(batch, lookup, "key", how)
+        assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(joined))
+        assert bag(joined) == bag(batch.join(lookup, "key", how))
+
+
 def test_spread_join_refuses_joins_that_keep_lookup_rows(spark):
     with pytest.raises(ValueError, match="cannot be spread"):
         spread_join(spark.range(1), spark.range(1), "id", "full")

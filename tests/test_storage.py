@@ -103,6 +103,28 @@ def test_many_appends_leave_few_folders_and_spare_the_largest(spark, monkeypatch
     assert first_folder in release.entry(STOCK).folders
 
 
+def test_ids_continue_above_all_that_were_stored(spark):
+    table, layer = Table("numbered", {"id": "bigint"}, key=("id",)), Layer(spark)
+    starts = []
+    for ids in ([-1], [1, 7], [], [8, 500]):
+        with layer.release() as release:
+            starts.append(release.first_free_id(table))
+            release.append(table, literal_rows(spark, list(zip(ids)), table.schema))
+    assert [*starts, layer.release().first_free_id(table)] == [1, 1, 8, 8, 501]
+
+
+def test_only_superseded_folders_count_as_stale(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    (tmp_path / "notes" / "v1-mine").mkdir(parents=True)
+    with layer.release() as first:
+        first.replace_all([(STOCK, stock(spark, a=1)), (SPARE, stock(spark, a=1))])
+    with layer.release() as second:
+        second.replace(STOCK, stock(spark, a=2))
+        second.merge(SPARE, stock(spark, a=2))
+    layer.release().replace(STOCK, stock(spark, unpublished=3))
+    assert layer.stale_folders() == [f"file:{tmp_path}/{folder}" for folder in first.entry(STOCK).folders]
+
+
 def test_catalog_views_show_appends_merges_and_deletes_to_other_sessions(spark, tmp_path):
     with Layer(spark, str(tmp_path)).release() as release:
         release.declare(SPARE)

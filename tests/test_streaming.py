@@ -77,3 +77,8 @@ def test_an_update_after_the_fact_stream_fixes_the_counts_without_doubling_facts
     star = update_star(catalogue, Feeds.read(spark, inbox), warehouse)
     assert star.read(FACT_FILM_VERSION).count() == 9
     assert star.read(DIM_TITLE).where("tconst = 'tt6'").first().localization_count == 1
+
+
+def test_a_stream_does_not_start_without_a_star_to_update(spark, small_source):
+    with pytest.raises(LookupError, match="full refresh"):
+        facts.stream_facts(read_stream(spark, small_source, AKAS_FEED), Warehouse(spark))
