@@ -128,10 +128,10 @@ class Catalogue(FilmView):
     def film_genres(self) -> DataFrame:
         return self.films().selectExpr("title_id", "explode(genres) AS genre_name")
 
-    def title_markets(self) -> DataFrame:
-        """Each ``title_id`` that has ``markets``: the sorted known regions of its localized versions."""
-        localized = self.where_versions(is_localized() & is_known("region"))
-        return localized.version_summary(F.expr("sort_array(collect_set(region)) AS markets"))
+    def title_markets(self, code: str = "region") -> DataFrame:
+        """Each ``title_id`` that has ``markets``: the sorted known regions, or languages, of its localized versions."""
+        localized = self.where_versions(is_localized() & is_known(code))
+        return localized.version_summary(F.sort_array(F.collect_set(code)).alias("markets"))
 
     def film_markets(self) -> DataFrame:
         """``tconst`` and ``markets`` of each film that has a market."""

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from reelmart.operators.constraints import lacks_any
 from reelmart.operators.joins import spread_join
 from reelmart.operators.keys import with_consecutive_ids, with_unique_ids
-from reelmart.runtime.frames import literal_rows, union_all
+from reelmart.runtime.frames import estimated_bytes, literal_rows, union_all
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
 from reelmart.sources.layer import Release, Snapshot
 from reelmart.sources.tables import Table
 
+# A dimension up to this size is broadcast even where automatic broadcasts are off, to spare the fact a shuffle.
+CODE_LIST_BYTES = 2**20
+
 
 def dimension_table(name: str, *, code_required: bool = False, **columns: str) -> Table:
     """Declare a dimension whose first column is its id and whose second is its code."""
@@ -69,11 +72,16 @@ def add_members(release: Release, dimensions: Sequence[Members]) -> None:
     in_parallel(release.spark, [partial(append, members) for members in dimensions])
 
 
+def _look_up(rows: DataFrame, members: DataFrame, on: Sequence[str]) -> DataFrame:
+    if estimated_bytes(members) <= CODE_LIST_BYTES:
+        return rows.join(F.broadcast(members), list(on), "left")
+    return spread_join(rows, members, on, "left")
+
+
 def with_member_ids(rows: DataFrame, tables: Snapshot, *dimensions: Table, unknown_id: int | None = None) -> DataFrame:
     """Look up each dimension's id by its code. A null or unlisted code gets ``unknown_id``."""
     for dimension in dimensions:
-        members = tables.read(dimension).select(*dimension.unique, *dimension.key)
-        rows = spread_join(rows, members, dimension.unique, "left")
+        rows = _look_up(rows, tables.read(dimension).select(*dimension.unique, *dimension.key), dimension.unique)
     return rows if unknown_id is None else rows.fillna(unknown_id, [dimension.key[0] for dimension in dimensions])
 
 
@@ -81,7 +89,7 @@ def with_members(rows: DataFrame, tables: Snapshot, *dimensions: Table) -> DataF
     """The star join: add each dimension's columns by its id. A null id gives nulls."""
     for dimension in dimensions:
         attributes = [name for name in dimension.columns if name not in rows.columns]
-        rows = spread_join(rows, tables.read(dimension).select(*dimension.key, *attributes), dimension.key, "left")
+        rows = _look_up(rows, tables.read(dimension).select(*dimension.key, *attributes), dimension.key)
     return rows
 
 

@@ -15,8 +15,9 @@ from reelmart.functions.films import is_valid_change, is_valid_reading
 from reelmart.model.catalogue import Catalogue
 from reelmart.operators.joins import spread_join
 from reelmart.operators.merge import apply_changes, last_per_key, rows_to_insert
-from reelmart.operators.temporal import validity_periods
+from reelmart.operators.temporal import asof_join, validity_periods
 from reelmart.runtime.parallel import in_parallel
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.feeds import Feeds, log_messages
 from reelmart.sources.layer import Layer, Snapshot
 from reelmart.sources.raw import AKAS_FEED, BASICS_CHANGES, RATINGS_FEED, TITLE_BASICS, TITLE_RATINGS
@@ -125,17 +126,31 @@ def merge_ratings(layer: Layer, initial: DataFrame, readings: DataFrame) -> Data
     return release.read(RATINGS)
 
 
+def _edits(changes: DataFrame) -> DataFrame:
+    """The valid changes with the ``state`` that each leaves, which is null after a delete."""
+    state = F.when(F.expr("change_type = 'upsert'"), F.struct(*STATE_COLUMNS))
+    return changes.where(is_valid_change()).select("tconst", "changed_at", "change_id", state.alias("state"))
+
+
+def with_title_at_the_time(events: DataFrame, basics: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each feed event that names a title, with whether that was ``listed`` when the version was added, and as what."""
+    added = events.selectExpr("event_id", "titleid AS tconst", "added_at").dropna(subset="tconst").distinct()
+    dated = asof_join(added, _edits(changes), "tconst", ["changed_at", "change_id"], {"edit": F.col("added_at")})
+    initial = basics.select("tconst", F.struct(*STATE_COLUMNS).alias("initial"))
+    return (
+        spread_join(materialize(dated), initial, "tconst", "left")
+        .withColumn("state", F.expr("if(edit IS NULL, initial, edit.state)"))
+        .selectExpr("event_id", "tconst AS titleid", "added_at", "state IS NOT NULL AS listed", "state.*")
+    )
+
+
 def write_title_history(layer: Layer, basics: DataFrame, changes: DataFrame) -> DataFrame:
     """Store each title's successive states with their periods of validity, from its whole change feed."""
-    state = F.struct(*STATE_COLUMNS)
-    edits = changes.where(is_valid_change()).select(
-        "tconst", "changed_at", "change_id", F.when(F.expr("change_type = 'upsert'"), state).alias("state")
-    )
-    edits = last_per_key(edits, ["tconst", "changed_at"], ["change_id"]).drop("change_id")
+    edits = last_per_key(_edits(changes), ["tconst", "changed_at"], ["change_id"]).drop("change_id")
     # Most titles are never edited. Their one state needs no timeline.
-    edited = edits.select("tconst").distinct()
+    edited = _edits(changes).select("tconst").distinct()
     untouched = basics.join(edited, "tconst", "left_anti").withColumn("revision", F.lit(1))
-    openings = basics.join(edited, "tconst", "left_semi").select("tconst", state.alias("state"))
+    openings = basics.join(edited, "tconst", "left_semi").select("tconst", F.struct(*STATE_COLUMNS).alias("state"))
     periods = validity_periods(edits.unionByName(openings, allowMissingColumns=True), "tconst", "changed_at", "state")
     with layer.release() as release:
         return release.replace(TITLE_HISTORY, periods.unionByName(TITLE_HISTORY.conform(untouched)))

@@ -388,6 +388,12 @@ def title_history(spark: SparkSession, source: str, target: str | None = None) -
     return changes.write_title_history(Layer(spark, target), basics, feed)
 
 
+def versions_with_title_state(spark: SparkSession, source: str) -> DataFrame:
+    """Describe each added version's title as it stood at that time, rather than as later changes have left it."""
+    tables = (read_table(spark, source, table) for table in (AKAS_FEED, TITLE_BASICS, BASICS_CHANGES))
+    return changes.with_title_at_the_time(*tables)
+
+
 def versions_awaiting_titles(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Tell when each version of a not yet listed title became usable, and hold those that still are not."""
     tables = (read_table(spark, source, table) for table in (TITLE_BASICS, AKAS_FEED, BASICS_CHANGES))

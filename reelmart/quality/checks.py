@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.films import genre_names, is_valid_reading
+from reelmart.functions.text import folded
 from reelmart.model.catalogue import CATALOGUE_TABLES, Catalogue
 from reelmart.operators.constraints import conflicting_rows, missing_parents
 from reelmart.operators.joins import spread_join
+from reelmart.operators.merge import last_per_key
 from reelmart.operators.profile import profile_columns
+from reelmart.operators.running import max_before, with_running
 from reelmart.runtime.frames import union_all
 from reelmart.sources.feeds import FEED_TABLES, LATE_AFTER, Feeds
 
@@ -64,6 +68,33 @@ def profile_source(source: Catalogue) -> DataFrame:
     )
 
 
+def spelling_variants(source: Catalogue) -> DataFrame:
+    """The codes and genres that differ from a commoner one only in case or padding, and so split its counts."""
+    mentions = [
+        source.akas.unpivot([], ["region", "language"], "dim_name", "spelling"),
+        source.basics.select(F.lit("genre").alias("dim_name"), F.explode(genre_names()).alias("spelling")),
+    ]
+    spellings = union_all(mentions).dropna().groupBy("dim_name", "spelling").agg(F.expr("count(*) AS uses"))
+    commonest_first = Window.partitionBy("dim_name", folded(F.col("spelling"))).orderBy(F.desc("uses"), "spelling")
+    usual = {f"usual_{name}": F.first(name).over(commonest_first) for name in ("spelling", "uses")}
+    return spellings.withColumns(usual).where("spelling != usual_spelling")
+
+
+def falling_votes(readings: DataFrame) -> DataFrame:
+    """The valid readings with fewer votes than the title's previous one, although votes are a running total.
+
+    Of a title's readings at one time, only that with the highest id counts.
+    """
+    valid = readings.where(is_valid_reading()).select("reading_id", "tconst", "observed_at", "numvotes")
+    instants = last_per_key(valid, ["tconst", "observed_at"], ["reading_id"])
+    previous = max_before(F.struct("observed_at", "numvotes"))
+    return (
+        with_running(instants, ["tconst"], "observed_at", previous=previous)
+        .where("numvotes < previous.numvotes")
+        .selectExpr(*valid.columns, "previous.observed_at AS previous_at", "previous.numvotes AS previous_votes")
+    )
+
+
 def profile_deliveries(feeds: Feeds) -> DataFrame:
     """Per feed and day of arrival: messages, repeated deliveries, and messages that came late or before their time."""
     # Every feed begins with its message id, the time of the event and the time of its first arrival.

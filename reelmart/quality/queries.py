@@ -61,6 +61,16 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return checks.profile_source(Catalogue.read(spark, source))
 
 
+def code_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Codes and genres that are a commoner one in another case or with padding, which reports would count apart."""
+    return checks.spelling_variants(Catalogue.read_unrated(spark, source))
+
+
+def falling_vote_readings(spark: SparkSession, source: str) -> DataFrame:
+    """Readings that lower a title's total of votes, which the rating merges would apply without question."""
+    return checks.falling_votes(read_table(spark, source, RATINGS_FEED))
+
+
 def feed_delivery_profile(spark: SparkSession, source: str) -> DataFrame:
     """How many of each feed's messages came per day, and how many of them again, late or too early."""
     return checks.profile_deliveries(Feeds.read(spark, source))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.films import MAIN_MARKETS, is_known, is_localized
 from reelmart.model.catalogue import Catalogue
 from reelmart.operators.baskets import co_occurrence, frequent_sets
 from reelmart.operators.graph import walk_with_restart
-from reelmart.operators.ranking import top_per_group
+from reelmart.operators.ranking import exact_median, top_per_group
 from reelmart.operators.similarity import Search, nearest_sets
 from reelmart.runtime.scratch import materialize
 
@@ -52,6 +52,32 @@ def market_gaps(catalogue: Catalogue, markets: Sequence[str] = MAIN_MARKETS, k:
     )
 
 
+def market_entry_lag(catalogue: Catalogue, events: DataFrame) -> DataFrame:
+    """Per market, over the films that the feed takes to several, how often it came first and how far behind it was.
+
+    A film enters a market with its first localized version there. Lags are whole minutes after its first entry.
+    """
+    entries = (
+        events.where(is_localized() & is_known("region"))
+        .groupBy(F.expr("titleid AS title_id"), F.expr("region AS region_code"))
+        .agg(F.expr("min(added_at) AS entered_at"))
+        .join(catalogue.films(), "title_id", "left_semi")
+    )
+    # After the aggregation a film has one row per market, so this window is small even for a hot title.
+    film = Window.partitionBy("title_id")
+    lags = (
+        entries.withColumns({"first_entry": F.min("entered_at").over(film), "markets": F.count("*").over(film)})
+        .where("markets > 1")
+        .withColumn("lag", F.expr("(entered_at - first_entry) DIV INTERVAL '1' MINUTE"))
+    )
+    counted = materialize(lags.groupBy("region_code", "lag").agg(F.expr("count(*) AS films")))
+    totals = counted.groupBy("region_code").agg(
+        F.expr("sum(films) AS films"), F.expr("sum(if(lag = 0, films, 0)) AS first_entries")
+    )
+    medians = exact_median(counted, ["region_code"], "lag", "films")
+    return totals.join(medians.withColumnRenamed("median", "median_lag_minutes"), "region_code")
+
+
 def region_pair_overlap(catalogue: Catalogue) -> DataFrame:
     """For each two markets that share a film, their films apart and together, and the Jaccard index of the two."""
     together = co_occurrence(catalogue.film_markets(), "markets")

@@ -111,6 +111,11 @@ def market_gaps(spark: SparkSession, source: str) -> DataFrame:
     return markets.market_gaps(Catalogue.read(spark, source))
 
 
+def market_entry_lag(spark: SparkSession, source: str) -> DataFrame:
+    """Which regions get a film's new versions first, and how long the others wait."""
+    return markets.market_entry_lag(Catalogue.read_unrated(spark, source), read_table(spark, source, AKAS_FEED))
+
+
 def region_pair_overlap(spark: SparkSession, source: str) -> DataFrame:
     """How far each two regions receive the same films."""
     return markets.region_pair_overlap(Catalogue.read_unrated(spark, source))
@@ -133,7 +138,12 @@ def approx_comparable_films(spark: SparkSession, source: str) -> DataFrame:
 
 def reception_by_region_reach(spark: SparkSession, source: str) -> DataFrame:
     """Votes and ratings by the number of markets that a film reached."""
-    return reception.reception_by_region_reach(Catalogue.read(spark, source))
+    return reception.reception_by_reach(Catalogue.read(spark, source), "region")
+
+
+def reception_by_language_reach(spark: SparkSession, source: str) -> DataFrame:
+    """Votes and ratings by the number of languages that a film was localized into."""
+    return reception.reception_by_reach(Catalogue.read(spark, source), "language")
 
 
 def correlation_significance(spark: SparkSession, source: str) -> DataFrame:

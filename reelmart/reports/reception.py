@@ -17,11 +17,11 @@ from reelmart.reports.headline import fully_rated_films
 from reelmart.runtime.scratch import materialize
 
 
-def reception_by_region_reach(catalogue: Catalogue) -> DataFrame:
-    """Votes and ratings of the films that have votes, by the number of markets that they reached."""
+def reception_by_reach(catalogue: Catalogue, code: str = "region") -> DataFrame:
+    """Votes and ratings of the films that have votes, by how many regions, or languages, they were localized for."""
     reach = F.expr("coalesce(array_size(markets), 0)")
     band = F.when(reach < 2, reach.cast("string")).when(reach < 5, "2-4").when(reach < 10, "5-9").otherwise("10+")
-    films = catalogue.rated_films().where("num_votes > 0").join(catalogue.title_markets(), "title_id", "left")
+    films = catalogue.rated_films().where("num_votes > 0").join(catalogue.title_markets(code), "title_id", "left")
     by_votes = materialize(
         films.groupBy(band.alias("reach_band"), "num_votes").agg(
             F.expr("count(*) AS films"),

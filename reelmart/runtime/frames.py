@@ -28,13 +28,15 @@ def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), frames)
 
 
-def is_small(rows: DataFrame, pieces: int = 1) -> bool:
-    """Whether the rows, or each of so many even ``pieces``, are within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark itself goes by when it plans a join. It comes from file sizes, and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
-    This is the estimate that Spark itself goes by, taken from file sizes. It runs no job.
-    """
+def is_small(rows: DataFrame, pieces: int = 1) -> bool:
+    """Whether the rows, or each of so many even ``pieces``, are within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold * pieces
+    return estimated_bytes(rows) <= threshold * pieces
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
