@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import json
 import logging
 from argparse import Namespace
@@ -12,42 +11,23 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.learning import queries as learning_queries
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.star import STAR_TABLES
 from reelmart.model.warehouse import Warehouse
 from reelmart.plans import incremental, loading, refresh, staging, suite
-from reelmart.plans import queries as plan_queries
-from reelmart.quality import queries as quality_queries
-from reelmart.reports import queries as report_queries
+from reelmart.registry import named_queries, stores_tables, summary
 from reelmart.runtime.session import build_session
 from reelmart.sources.feeds import Feeds
-from reelmart.sources.jdbc import Database
+from reelmart.sources.jdbc import CONNECTIONS, Database
 from reelmart.sources.layer import Layer
 from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, read_stream, read_undeclared
 from reelmart.streaming import facts
-from reelmart.streaming import queries as stream_queries
 
 log = logging.getLogger("reelmart")
 
-QUERY_MODULES = (plan_queries, quality_queries, report_queries, learning_queries, stream_queries)
 PARTIAL_STREAMS = {"facts": (AKAS_FEED, facts.stream_facts), "ratings": (RATINGS_FEED, facts.stream_ratings)}
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    return {
-        name: member
-        for module in QUERY_MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _stores_tables(name: str) -> bool:
-    return "target" in inspect.signature(named_queries()[name]).parameters
-
-
 def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -78,7 +58,8 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
     """stage the movies of a relational database and rebuild the star from them"""
     options = json.loads(Path(args.options).read_text()) if args.options else {}
     warehouse = Warehouse(spark, args.warehouse)
-    staged = staging.stage_from_database(Database(args.url, options, args.schema), warehouse.staging)
+    database = Database(args.url, options, args.schema)
+    staged = staging.stage_from_database(database, warehouse.staging, dict(args.split), args.connections)
     refresh.build_star(staged, warehouse)
 
 
@@ -143,9 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--feeds", required=True, help="folder of feed tables")
     result.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    databases.add_argument(
-        "--database", nargs=2, action="append", default=[], metavar=("LAYER", "NAME"), help="such as: star dwh"
-    )
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    databases.add_argument("--database", **pairs, metavar=("LAYER", "NAME"), help="a layer and its name in SQL")
 
     parser = argparse.ArgumentParser(prog="reelmart", description="A film-localization data warehouse on PySpark.")
     parser.add_argument("--master", help="Spark master URL (default: that of spark-submit, or local)")
@@ -168,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--url", required=True, help="JDBC URL")
     extract.add_argument("--schema", help="the database schema that holds the source tables")
     extract.add_argument("--options", help="JSON file of JDBC options, such as user and password")
+    extract.add_argument("--connections", type=int, default=CONNECTIONS, help="parallel reads per table")
+    extract.add_argument("--split", **pairs, metavar=("TABLE", "SQL"), help="integer expression that divides a read")
     rebuild = command("refresh", _refresh, warehouse, source)
     rebuild.add_argument("--copy", nargs="+", default=[], metavar="TABLE", help="tables of --source to stage whole")
     command("update", _update, warehouse, source, feeds)
@@ -191,9 +173,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:32}{summary(query)}")
         return 0
-    if args.command == "run" and args.target and not _stores_tables(args.name):
+    if args.command == "run" and args.target and not stores_tables(named_queries()[args.name]):
         parser.error(f"{args.name} stores nothing, so it takes no --target")
     if args.command == "refresh" and args.copy and not args.source:
         parser.error("--copy needs --source")

@@ -56,11 +56,6 @@ def _replaced(text: Column, replacements: dict[str, str]) -> Column:
     return text
 
 
-def escaped(text: Column) -> Column:
-    """The text as a tab-separated file spells it: backslashes, tabs and line breaks are escaped."""
-    return _replaced(text, {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"})
-
-
 def unescaped(field: Column) -> Column:
     """Decode the backslash escapes of one tab-separated field, from left to right.
 

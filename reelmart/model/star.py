@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +77,9 @@ FACT_FILM_VERSION = Table(
 SMALL_DIMENSIONS = {"region": DIM_REGION, "language": DIM_LANGUAGE, "genre": DIM_GENRE, "time": DIM_TIME}
 STAR_TABLES = (*SMALL_DIMENSIONS.values(), DIM_TITLE, BRIDGE_TITLE_GENRE, FACT_FILM_VERSION)
 
+# Every star uses the same temporary view names, so they are held until a statement has been resolved.
+_VIEW_NAMES = Lock()
+
 
 class Star(FilmView):
     """One published state of the star. Later refreshes do not change what it reads."""
@@ -88,9 +92,10 @@ class Star(FilmView):
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL over the seven tables by name. ``:name`` in the statement is bound from ``parameters``."""
-        for table in STAR_TABLES:
-            self.read(table).createOrReplaceTempView(table.name)
-        return self.tables.spark.sql(statement, args=dict(parameters or {}))
+        with _VIEW_NAMES:
+            for table in STAR_TABLES:
+                self.read(table).createOrReplaceTempView(table.name)
+            return self.tables.spark.sql(statement, args=dict(parameters or {}))
 
     def with_titles(self, rows: DataFrame) -> DataFrame:
         """Add ``tconst`` to rows that carry a ``title_id``."""

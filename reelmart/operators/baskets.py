@@ -68,26 +68,34 @@ def co_occurrence(rows: DataFrame, basket: str, weight: Column | None = None) ->
     return partial_counts.groupBy("item_a", "item_b").agg(total.alias("together"))
 
 
+def _count_extensions(baskets: pa.Array, items: pa.Array, stems: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count a block of baskets for each of the ``stems``, which are rows of item positions, plus one later item."""
+    holds = np.ascontiguousarray(incidence(baskets, items).T)
+    stems_per_product = max(MAX_CELLS // max(holds.shape), 1)
+    for first in range(0, len(stems), stems_per_product):
+        chunk = stems[first : first + stems_per_product]
+        holds_stem = holds[chunk].all(axis=1)
+        counts = holds_stem.astype(np.float32) @ holds.T.astype(np.float32)
+        is_later = np.arange(len(items)) > chunk[:, -1:]
+        stem, added = np.nonzero(counts * is_later)
+        grown = np.column_stack([chunk[stem], added])
+        offsets = np.arange(len(grown) + 1) * grown.shape[1]
+        members = pa.ListArray.from_arrays(offsets, items.take(grown.ravel()))
+        yield pa.record_batch([members, counts[stem, added].astype(np.int64)], ["items", "baskets"])
+
+
 def _extend_sets(baskets: DataFrame, sets: Sequence[Sequence[str]], items: Sequence[str]) -> DataFrame:
     """Count the baskets that hold one of the equally large ``sets`` plus one later item. All three are sorted."""
     position = {item: index for index, item in enumerate(items)}
-    indexed = np.array([[position[item] for item in members] for members in sets], dtype=np.int32)
-    shared = baskets.sparkSession.sparkContext.broadcast((items, indexed))
+    stems = np.array([[position[item] for item in members] for members in sets], dtype=np.int32)
+    shared = baskets.sparkSession.sparkContext.broadcast((pa.array(items), stems))
+    # Blocks are also small enough for their counts to be exact in 32-bit floats.
+    block_size = max(MAX_CELLS // len(items), 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, stems = pa.array(shared.value[0]), shared.value[1]
-        rows_per_block = min(max(MAX_CELLS // len(names), 1), 2**13)
-        stems_per_block = max(MAX_CELLS // max(rows_per_block, len(names)), 1)
         for batch in batches:
-            for start in range(0, len(batch), rows_per_block):
-                holds = np.ascontiguousarray(incidence(batch.column(0).slice(start, rows_per_block), names).T)
-                for chunk in np.split(stems, range(stems_per_block, len(stems), stems_per_block)):
-                    counts = holds[chunk].all(axis=1).astype(np.float32) @ holds.T.astype(np.float32)
-                    stem, added = np.nonzero(counts * (np.arange(len(names)) > chunk[:, -1:]))
-                    grown = np.column_stack([chunk[stem], added])
-                    offsets = np.arange(len(grown) + 1) * grown.shape[1]
-                    members = pa.ListArray.from_arrays(offsets, names.take(grown.ravel()))
-                    yield pa.record_batch([members, counts[stem, added].astype(np.int64)], ["items", "baskets"])
+            for start in range(0, len(batch), block_size):
+                yield from _count_extensions(batch.column(0).slice(start, block_size), *shared.value)
 
     partial_counts = baskets.mapInArrow(count, "items array<string>, baskets bigint")
     return partial_counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))

@@ -57,6 +57,7 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "root"))
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
+        # Hang each edge's larger root under its smaller one, then point every node straight at its new root.
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root[root] != root).any():
             root = root[root]

@@ -42,9 +42,9 @@ def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int,
 def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, to ``lookup``, which has few rows per key.
 
-    The lookup's checked size decides the method: it is broadcast if it is small, hashed if each task's share is,
-    and else sorted and merged. In the last two cases the rows of each hot key are salted over several tasks.
-    Unlike adaptive skew handling, that also works when the lookup is itself a join or an aggregate.
+    A lookup whose checked size is small is broadcast. Beyond that size the rows of each hot key are salted over
+    several tasks, and only those keys' lookup rows are copied to meet them. Unlike adaptive skew handling, that also
+    works when the lookup is itself a join or an aggregate.
 
     Spark moves no filter or column list below the salt, so narrow ``rows`` first.
     """
@@ -55,10 +55,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
         return rows.join(F.broadcast(lookup), keys, how)
     if is_small(rows):
         return rows.join(lookup if how == "inner" else prefiltered(lookup, rows, keys), keys, how)
-
-    tasks = shuffle_partitions(rows.sparkSession)
-    fits_in_tasks = is_small(lookup, pieces=tasks)
-    if hot := hot_keys(rows, keys, tasks):
-        rows, lookup = _salted(rows, lookup, keys, hot)
-        keys = [*keys, "_salt"]
-    return rows.join(lookup.hint("shuffle_hash") if fits_in_tasks else lookup, keys, how).drop("_salt")
+    hot = hot_keys(rows, keys, shuffle_partitions(rows.sparkSession))
+    if not hot:
+        return rows.join(lookup, keys, how)
+    rows, lookup = _salted(rows, lookup, keys, hot)
+    return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")

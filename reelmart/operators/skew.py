@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,15 +24,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int, min_rows: int = 1
     Maps each such key's ``key_hash`` to the number of pieces it should be cut into. Fewer than
     ``2 * tasks`` keys can be that large, which bounds the result.
     """
-    counts = (
-        rows.select(key_hash(keys).alias("key_hash"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") > min_rows * SAMPLE_FRACTION)
-        .orderBy(F.desc("rows"))
-        .take(2 * tasks + 1)
-    )
-    sizes = dict(counts)
-    share = sizes.pop(None, 0) / tasks
-    return {key: math.ceil(PIECES_PER_TASK * size / share) for key, size in sizes.items() if size > share / 2}
+    sample = rows.select(key_hash(keys).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
+    counts, size = sample.groupBy("key_hash").count(), F.col("count")
+    even_share = counts.agg(F.sum(size)).scalar() / tasks
+    hot = counts.where((size > even_share / 2) & (size > min_rows * SAMPLE_FRACTION))
+    return dict(hot.select("key_hash", F.ceil(PIECES_PER_TASK * size / even_share)).collect())

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import NULL_MARKER, escaped
+from reelmart.functions.text import NULL_MARKER, unescaped
 from reelmart.operators.constraints import enforce
 from reelmart.operators.joins import spread_join
 from reelmart.runtime import files
@@ -53,13 +53,13 @@ def _lines_of(lines: DataFrame, dataset: str) -> DataFrame:
 
 def _repeated_key_lines(lines: DataFrame, datasets: Sequence[str], stored: Snapshot | None) -> DataFrame:
     """Those of the well-formed ``lines`` whose key a stored row or an earlier one of them holds."""
-    keyed = lines.where(F.col("dataset").isin(*datasets)).withColumn("key", tsv.first_field())
+    keyed = lines.where(F.col("dataset").isin(*datasets)).withColumn("key", unescaped(tsv.first_field()))
     claims = [keyed.selectExpr("dataset", "key", "line_id", "false AS stored")]
     for dataset in datasets:
         table = DATASET_TABLES[dataset]
         if stored and stored.is_written(table):
-            key = escaped(F.col(*table.key)).alias("key")
-            claims.append(stored.read(table).select(F.lit(dataset).alias("dataset"), key, F.lit(True).alias("stored")))
+            taken = stored.read(table).select(*table.key).toDF("key")
+            claims.append(taken.withColumns({"dataset": F.lit(dataset), "stored": F.lit(True)}))
     contested = (
         union_all(claims, pad=True)
         .groupBy("dataset", "key")

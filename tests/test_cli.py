@@ -3,8 +3,9 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from reelmart.cli import main, named_queries
+from reelmart.cli import main
 from reelmart.plans import suite
+from reelmart.registry import named_queries
 from reelmart.sources.layer import Layer
 from tests.samples import event
 from tests.support import write_source

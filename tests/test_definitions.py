@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 import reelmart
-from reelmart.cli import named_queries
 from reelmart.definitions import definition
+from reelmart.registry import named_queries
 from tests.support import assert_same_rows, plan_of, run_sql
 
 DEFINITIONS = sorted(Path(reelmart.__file__).parent.glob("*/sql/*.sql"))
 ALL = [path.stem for path in DEFINITIONS]
 REPORTS = [path.stem for path in DEFINITIONS if path.parts[-3] == "reports"]
 BUILDS = ["files_to_report", "star_incremental_refresh", "wide_model_build", "reserved_model_dimensions"]
+ON_EMPTY_TABLES = [*REPORTS, *BUILDS, "resolve_title_redirects", "duplicate_film_groups"]
 SKEWED_JOINS = [
     "star_full_refresh",
     "star_incremental_refresh",
@@ -47,19 +50,22 @@ def check(spark, name: str, source: str) -> int:
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", ALL)
-def test_on_odd_rows(spark, odd_source, name):
-    assert check(spark, name, odd_source) > 0
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, odd_source, empty_source) -> dict[tuple[str, str], Future]:
+    """The finished check of each selected case. They run several at a time, as one alone leaves most cores idle."""
+    sources = {"odd": odd_source, "sample": str(data_dir / "sf0.001"), "empty": empty_source}
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["tables"], case["name"]): pool.submit(check, spark, case["name"], sources[case["tables"]])
+            for case in selected
+        }
 
 
-@pytest.mark.parametrize("name", ALL)
-def test_on_the_sample_catalogue(spark, data_dir, name):
-    check(spark, name, str(data_dir / "sf0.001"))
-
-
-@pytest.mark.parametrize("name", [*REPORTS, *BUILDS, "resolve_title_redirects", "duplicate_film_groups"])
-def test_on_empty_tables(spark, empty_source, name):
-    check(spark, name, empty_source)
+@pytest.mark.parametrize(("tables", "name"), [*product(["odd", "sample"], ALL), *product(["empty"], ON_EMPTY_TABLES)])
+def test_query_matches_its_definition(checks, tables, name):
+    rows = checks[tables, name].result()
+    assert rows > 0 or tables != "odd"
 
 
 @pytest.mark.parametrize("name", SKEWED_JOINS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.films import decade_of, decade_or_unknown, stored_rating
 from reelmart.functions.statistics import pearson, welch_test
-from reelmart.functions.text import distinct_pieces, escaped, fold_alike, folded, unescaped, whole_number
+from reelmart.functions.text import distinct_pieces, fold_alike, folded, unescaped, whole_number
 from reelmart.runtime.frames import literal_rows
 from tests.support import settings
 
@@ -29,7 +29,8 @@ def test_unescaping_agrees_with_a_left_to_right_scan(spark):
 
 def test_unescaping_undoes_escaping(spark):
     texts = ["".join(letters) for size in range(5) for letters in product("\\t\t\n\rN", repeat=size)]
-    assert evaluate(spark, lambda text: unescaped(escaped(text)), "string", texts) == texts
+    escaped = [text.encode("unicode_escape").decode() for text in texts]
+    assert evaluate(spark, unescaped, "string", escaped) == texts
 
 
 def test_names_fold_alike_even_if_lower_casing_changes_their_length(spark):

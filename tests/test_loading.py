@@ -6,7 +6,8 @@ import gzip
 from collections import Counter
 from decimal import Decimal
 
-from reelmart.plans import loading, queries
+from reelmart.plans import loading
+from reelmart.plans.queries.loads import load_ratings_files
 from reelmart.sources.layer import Layer
 from reelmart.sources.raw import DUMP_LINES
 from tests.samples import ODD_FILES, delivery
@@ -57,10 +58,10 @@ def test_a_later_delivery_may_correct_a_file_but_not_repeat_a_stored_key(spark):
     assert bag(loading.refused_files(tables), "file_name") == {("ratings-3",): 1}
 
 
-def test_a_stored_key_with_an_escape_is_recognized_in_a_later_delivery(spark):
+def test_a_stored_key_is_recognized_however_a_later_delivery_escapes_it(spark):
     raw = Layer(spark)
-    for name in ("ratings-1", "ratings-2"):
-        tables = loading.load_delivery(lines(spark, {name: [r"tt\t\\1|1|0000000000001"]}), raw, ["ratings"])
+    for name, key in (("ratings-1", r"tt\t\\1"), ("ratings-2", r"tt\t\\\1")):
+        tables = loading.load_delivery(lines(spark, {name: [f"{key}|1|0000000000001"]}), raw, ["ratings"])
     assert bag(tables.read("title_ratings"), "tconst", "numvotes") == {("tt\t\\1", 1): 1}
     assert bag(loading.refused_files(tables), "file_name") == {("ratings-2",): 1}
 
@@ -84,6 +85,6 @@ def test_a_folder_of_plain_and_compressed_files_loads(spark, tmp_path):
     (tmp_path / "one.tsv").write_text("tt1\t7.123456789012345678\t+007\ntt\\t2\t\\N\t\\N")
     (tmp_path / "three.tsv.gz").write_bytes(gzip.compress(b"tt3\t3\t3\n"))
     (tmp_path / "two.tsv").write_text("tt4\t4\t4\ntt1\t1\t1\n")
-    assert bag(queries.load_ratings_files(spark, str(tmp_path))) == Counter(
+    assert bag(load_ratings_files(spark, str(tmp_path))) == Counter(
         [("tt1", Decimal("7.123456789012345678"), 7), ("tt\t2", None, None), ("tt3", Decimal(3), 3)]
     )

@@ -19,6 +19,7 @@ from reelmart.operators.pivot import widen
 from reelmart.operators.profile import profile_columns
 from reelmart.operators.ranking import exact_median, top_per_group
 from reelmart.operators.running import sum_before, with_running
+from reelmart.operators.skew import PIECES_PER_TASK, hot_keys
 from reelmart.runtime.frames import literal_rows
 from reelmart.sources.layer import Layer
 from reelmart.sources.tables import ForeignKey, Table
@@ -51,6 +52,13 @@ def test_spread_join_equals_a_plain_join(spark, as_if_large, how):
     assert bag(spread) == bag(rows.join(lookup, "key", how))
 
 
+def test_hot_keys_are_cut_in_proportion_to_their_share(spark):
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("CASE WHEN id % 3 = 0 THEN NULL ELSE id END AS key")
+    (pieces,) = hot_keys(rows, ["key"], tasks=30).values()
+    assert pieces == pytest.approx(10 * PIECES_PER_TASK, rel=0.1)
+    assert hot_keys(rows.dropna(), ["key"], tasks=30) == hot_keys(rows.limit(0), ["key"], tasks=30) == {}
+
+
 def test_spread_join_divides_even_identical_rows(spark, as_if_large):
     rows = spark.range(0, 60_000, 1, 32).selectExpr("if(id % 2 = 0, 1, id) AS key")
     lookup = spark.range(60_000).toDF("key")
@@ -58,9 +66,7 @@ def test_spread_join_divides_even_identical_rows(spark, as_if_large):
     assert largest_share(spread_join(rows, lookup, "key")) < 0.25
 
 
-@pytest.mark.parametrize(
-    ("threshold", "method"), [("1m", "BroadcastHashJoin"), ("100k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")]
-)
+@pytest.mark.parametrize(("threshold", "method"), [("1m", "BroadcastHashJoin"), ("100k", "SortMergeJoin")])
 def test_the_size_of_the_lookup_decides_the_join_method(spark, threshold, method):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 1, id) AS key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):

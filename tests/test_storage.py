@@ -178,4 +178,5 @@ def test_a_database_read_returns_every_row_unchanged(spark):
     assert read.rdd.getNumPartitions() > 2
     assert bag(read) == Counter(rows)
     assert bag(read.where("item = 'a'")) == {(None, "a"): 1}
+    assert bag(database.read(spark, STOCK, 'LENGTH("item") + 1', connections=3)) == Counter(rows)
     assert "made-up" not in repr(database)

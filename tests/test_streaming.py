@@ -10,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelmart.cli import named_queries
 from reelmart.definitions import definition
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.star import DIM_REGION, DIM_TITLE, FACT_FILM_VERSION
 from reelmart.model.warehouse import Warehouse
 from reelmart.plans.incremental import update_star
 from reelmart.plans.refresh import refresh_star
+from reelmart.registry import named_queries
 from reelmart.sources.feeds import FEED_TABLES, Feeds
 from reelmart.sources.layer import Layer, Release
 from reelmart.sources.raw import AKAS_FEED, read_stream, table_path
