@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from reelmart.cli import main
 from reelmart.plans import suite
-from reelmart.registry import named_queries
+from reelmart.registry import named_queries, summary
 from reelmart.sources.layer import Layer
 from tests.samples import event
 from tests.support import write_source
@@ -65,3 +68,9 @@ def test_a_failed_refresh_ends_with_a_failure_status(tmp_path):
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+
+
+def test_the_documentation_describes_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    documented = dict(re.findall(r"^\| `(\w+)`[ *]* \| (.*) \|$", text, re.MULTILINE))
+    assert documented == {name: summary(query).replace("``", "`") for name, query in named_queries().items()}
