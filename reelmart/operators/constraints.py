@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,20 +46,20 @@ def missing_parents(child: DataFrame, parent: DataFrame, key: str, by: Sequence[
     return used.join(parent.select(key), key, "left_anti")
 
 
-def breaches(tables: Snapshot, table: Table) -> Iterator[str]:
+def _breaches(contents: Mapping[str, DataFrame], table: Table) -> Iterator[str]:
     """Check a stored table's rules one by one, and describe examples of what breaks them."""
-    rows = tables.read(table)
+    rows = contents[table.name]
     if not rows.where(lacks_any(table.not_null)).isEmpty():
         yield f"{table.name}({', '.join(table.not_null)}) has a null"
     for key in table.unique_keys:
         for value in repeated_keys(rows, key).take(EXAMPLES):
             yield f"{table.name}({', '.join(key)}) repeats {', '.join(map(repr, value))}"
     for link in table.foreign_keys:
-        for value, _ in missing_parents(rows, tables.read(link.parent), link.column).take(EXAMPLES):
+        for value, _ in missing_parents(rows, contents[link.parent.name], link.column).take(EXAMPLES):
             yield f"{link.parent.name}({link.column}) lacks {value!r}, which is in use"
 
 
-def _key_mentions(tables: Snapshot, declarations: Sequence[Table]) -> DataFrame:
+def _key_mentions(contents: Mapping[str, DataFrame], declarations: Sequence[Table]) -> DataFrame:
     """One row for each key value that a stored row ``holds`` or refers to, from one scan of each table.
 
     All keys share a layout: the number of their ``rule``, two whole numbers (``id`` and ``second``) and any
@@ -85,22 +85,26 @@ def _key_mentions(tables: Snapshot, declarations: Sequence[Table]) -> DataFrame:
         for link in table.foreign_keys:
             own.add(mention(link.parent, [link.column], holds=False))
             mentions.setdefault(link.parent.name, set()).add(mention(link.parent, [link.column], holds=True))
-    scans = (tables.read(name).selectExpr(f"inline(array({', '.join(sorted(row))}))") for name, row in mentions.items())
+    scans = (contents[name].selectExpr(f"inline(array({', '.join(sorted(row))}))") for name, row in mentions.items())
     return union_all(scans).where("rule IS NOT NULL")
 
 
-def enforce(tables: Snapshot, declarations: Sequence[Table]) -> None:
+def enforce(tables: Snapshot, declarations: Sequence[Table], appended: Mapping[str, DataFrame] | None = None) -> None:
     """Check every rule of the declared tables; raise ``ConstraintError`` with examples if any is broken.
 
+    Of a table that has only gained rows with fresh ids, it is enough to check those ``appended``, by table name.
+
     All rules hold if each key value that is mentioned is held by exactly one row. Ids come in runs, so 64
     neighbours are tested as the bits of one number, and the one shuffle is a small fraction of the tables.
     """
     declarations = [table for table in declarations if table.not_null or table.unique or table.foreign_keys]
     if not declarations:
         return
+    parents = [link.parent for table in declarations for link in table.foreign_keys]
+    contents = {table.name: tables.read(table) for table in (*declarations, *parents)} | dict(appended or {})
     bit = F.expr("shiftleft(1L, int(id & 63))")
     runs = (
-        _key_mentions(tables, declarations)
+        _key_mentions(contents, declarations)
         .groupBy("rule", F.shiftright("id", 6), "second", "others")
         .agg(
             F.bit_or(bit).alias("mentioned"),
@@ -109,4 +113,4 @@ def enforce(tables: Snapshot, declarations: Sequence[Table]) -> None:
         )
     )
     if not runs.where("held != mentioned OR holders != bit_count(held)").isEmpty():
-        raise ConstraintError("; ".join(breach for table in declarations for breach in breaches(tables, table)))
+        raise ConstraintError("; ".join(breach for table in declarations for breach in _breaches(contents, table)))

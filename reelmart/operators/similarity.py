@@ -47,13 +47,15 @@ def _best_partners(seekers: pa.RecordBatch, others: pa.RecordBatch) -> pa.Record
     """Each seeker's most similar set among ``others``, never itself; none if it overlaps with none."""
     items = pc.unique(seekers["members"].flatten())
     left, right = (incidence(side["members"], items).astype(np.float32) for side in (seekers, others))
-    shared = (left @ right.T).astype(np.float64)
-    sizes = [side["members"].value_lengths().to_numpy() for side in (seekers, others)]
-    similarity = shared / (sizes[0][:, None] + sizes[1] - shared)
-    similarity[similarity == 1] = 0  # the sets are distinct, so an equal one is a copy of the seeker itself
-    best = similarity.max(axis=1)
-    partners = others["id"].take(similarity.argmax(axis=1))
-    return pa.record_batch([seekers["id"], partners, best], ["id", "partner", "similarity"]).filter(best > 0)
+    own_sizes, other_sizes = (side["members"].value_lengths().to_numpy() for side in (seekers, others))
+    shared = left @ right.T
+    united = np.add.outer(own_sizes, other_sizes, dtype=np.float32) - shared
+    shared[shared == united] = 0  # the sets are distinct, so an equal one is a copy of the seeker itself
+    # The counts are exact in single precision; only each winner's ratio is needed in double.
+    seeker, partner = np.arange(len(seekers)), (shared / united).argmax(axis=1)
+    similarity = shared[seeker, partner].astype(np.float64) / united[seeker, partner]
+    matches = pa.record_batch({"id": seekers["id"], "partner": others["id"].take(partner), "similarity": similarity})
+    return matches.filter(similarity > 0)
 
 
 def _match_blocks(sets: DataFrame, block_size: int, probes: pa.RecordBatch | None = None) -> DataFrame:

@@ -176,3 +176,11 @@ def ensure_star(source: Catalogue, warehouse: Warehouse) -> Star:
     """The published star, which is built straight from ``source`` if the warehouse has none yet."""
     star = warehouse.published_star()
     return star if star.tables.is_written(FACT_FILM_VERSION) else build_star(source, warehouse)
+
+
+def ensure_titles(source: Catalogue, warehouse: Warehouse) -> Star:
+    """The published star or, for a warehouse that has none yet, just a title dimension built from ``source``."""
+    if not warehouse.star.current().is_written(DIM_TITLE):
+        with warehouse.star.release() as release:
+            load_titles(release, source)
+    return warehouse.published_star()

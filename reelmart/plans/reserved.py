@@ -140,6 +140,6 @@ def append_region_events(layer: Layer, catalogue: Catalogue, events: DataFrame)
     offers = spread_join(offers, catalogue.movies().select("tconst"), "tconst", "left_semi")
     with scratch_scope(layer.spark), layer.release() as release:
         unseen = materialize(unseen_messages(release, FACT_FILM_VERSION, offers, "event_id"))
-        append_facts(release, FACT_FILM_VERSION, with_member_ids(unseen, release, DIM_REGION), REJECTED_FACTS)
-        enforce(release, [FACT_FILM_VERSION])
+        facts = append_facts(release, FACT_FILM_VERSION, with_member_ids(unseen, release, DIM_REGION), REJECTED_FACTS)
+        enforce(release, [FACT_FILM_VERSION], appended={FACT_FILM_VERSION.name: facts})
     return release

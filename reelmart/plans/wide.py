@@ -133,6 +133,7 @@ def load_wide_model(catalogue: Catalogue, layer: Layer, *, append: bool = False)
         last_batch = release.read(FACT_LOCALIZATION).agg(F.max("batch_no")).first()[0] if append else None
         rows = _fact_rows(release, movies, catalogue.akas).withColumn("batch_no", F.lit((last_batch or 0) + 1))
         facts = append_facts(release, FACT_LOCALIZATION, rows)
-        release.append(FACT_GENRE, bridge_rows(facts, "fact_id", distinct_pieces(F.col("genres")), release, DIM_GENRE))
-        enforce(release, TABLES)
+        links = bridge_rows(facts, "fact_id", distinct_pieces(F.col("genres")), release, DIM_GENRE)
+        links = release.append(FACT_GENRE, links)
+        enforce(release, TABLES, appended={FACT_LOCALIZATION.name: facts, FACT_GENRE.name: links})
     return release

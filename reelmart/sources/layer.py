@@ -208,7 +208,7 @@ class Layer:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = (path or scratch_path(spark, "layer")).rstrip("/")
+        self.path = files.qualified(spark, path or scratch_path(spark, "layer"))
 
     def current(self) -> Snapshot:
         return Snapshot(self, *self._latest_manifest())

@@ -8,9 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.model.catalogue import Catalogue
-from reelmart.model.star import DIM_TITLE
 from reelmart.model.warehouse import Warehouse
-from reelmart.plans.refresh import ensure_star, load_titles
+from reelmart.plans.refresh import ensure_star, ensure_titles
 from reelmart.sources.feeds import Feeds
 from reelmart.sources.layer import Layer
 from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, TITLE_AKAS, read_stream
@@ -30,7 +29,10 @@ def stream_star_refresh(
 def stream_fact_append(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Append arriving versions to the star, building it first if need be; return the facts appended so far."""
+    """Append arriving versions to the star's fact; return the facts appended so far.
+
+    A warehouse without a star first gets one built from the source's titles and versions, without ratings.
+    """
     warehouse = Warehouse(spark, target)
     ensure_star(Catalogue.read_unrated(spark, source), warehouse)
     facts.stream_facts(read_stream(spark, inbox or source, AKAS_FEED), warehouse).awaitTermination()
@@ -45,9 +47,7 @@ def stream_latest_ratings(
     A warehouse without a star first gets a title dimension of the source's films and ratings.
     """
     warehouse = Warehouse(spark, target)
-    if not warehouse.star.current().is_written(DIM_TITLE):
-        with warehouse.star.release() as release:
-            load_titles(release, Catalogue.read(spark, source, without=[TITLE_AKAS]))
+    ensure_titles(Catalogue.read(spark, source, without=[TITLE_AKAS]), warehouse)
     facts.stream_ratings(read_stream(spark, inbox or source, RATINGS_FEED), warehouse).awaitTermination()
     return facts.current_ratings(warehouse.published_star())
 

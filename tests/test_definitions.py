@@ -11,7 +11,7 @@ import pytest
 import reelmart
 from reelmart.definitions import definition
 from reelmart.registry import named_queries
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, bag, plan_of, run_sql
 
 DEFINITIONS = sorted(Path(reelmart.__file__).parent.glob("*/sql/*.sql"))
 ALL = [path.stem for path in DEFINITIONS]
@@ -38,6 +38,19 @@ ROW_IDS = {
     "reserved_model_build": "fact_id",
     "append_facts_with_defaults": "fact_id",
 }
+# Arbitrary ids that must match other result columns one to one.
+MEMBER_IDS = [(["dim_name", "member_id"], ["dim_name", "member_code"])]
+MATCHING_IDS = {
+    "star_small_dimensions": MEMBER_IDS,
+    "wide_model_dimensions": MEMBER_IDS,
+    "star_genre_bridge": [(["title_id"], ["tconst"]), (["genre_id"], ["genre_name"])],
+    "reserved_genre_bridge": [(["genre_id"], ["genre_name"])],
+    "reserved_model_build": [
+        (["region_id"], ["region_name"]),
+        (["language_id"], ["language_name"]),
+        (["time_id"], ["year"]),
+    ],
+}
 
 
 def check(spark, name: str, source: str) -> int:
@@ -45,6 +58,10 @@ def check(spark, name: str, source: str) -> int:
     assert_same_rows(result, expected)
     if name in ROW_IDS:
         assert len({value for (value,) in result.select(ROW_IDS[name]).collect() if value > 0}) == expected.num_rows
+    for ids, values in MATCHING_IDS.get(name, []):
+        assert len(bag(result, *ids)) == len(bag(result, *values)) == len(bag(result, *ids, *values))
+    if {"fact_id", "genre_name"} <= set(result.columns):
+        assert len(bag(result, "fact_id", "genre_name")) == expected.num_rows
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_step not in plan_of(result)
     return expected.num_rows

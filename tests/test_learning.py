@@ -18,7 +18,7 @@ from reelmart.operators.bayes import fit_text_classifier
 from reelmart.operators.regression import least_squares
 from reelmart.runtime.frames import literal_rows
 from tests.samples import event, odd_tables, reading
-from tests.support import fetch, write_source
+from tests.support import bag, fetch, write_source
 
 MODELS = [
     queries.localization_causal_effect,
@@ -87,9 +87,8 @@ def test_the_causal_estimate_recovers_a_planted_effect_that_cruder_ones_overstat
     assert fits["across_films"].ci_low > fits["within_film"].ci_low > causal.ci_high
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
-def test_market_entry_ranks_held_out_films(spark, data_dir, scale):
-    source = str(data_dir / scale)
+def test_market_entry_ranks_held_out_films(spark, data_dir):
+    source = str(data_dir / "sf0.01")
     scored, markets = queries.predict_market_entry(spark, source).toPandas(), markets_of(source)
     films = [film for (film,) in fetch(source, "SELECT tconst FROM films")]
     expected = [
@@ -129,6 +128,20 @@ def test_imputed_languages_beat_each_region_s_commonest(spark, data_dir):
     assert (test.predicted_language == test.known_language).mean() > baseline + 0.03
 
 
+def test_imputing_keeps_odd_rows_and_learns_nothing_from_held_out_titles(spark, odd_source, tmp_path):
+    rows = queries.impute_version_language(spark, odd_source)
+    statement = """SELECT titleid, title, region, nullif(nullif(language, '\\N'), 'UNK'), titleid[-1] IN ('0', '1')
+                   FROM title_akas SEMI JOIN films ON titleid = tconst WHERE isoriginaltitle IS NOT TRUE"""
+    assert bag(rows.drop("predicted_language")) == Counter(fetch(odd_source, statement))
+
+    tables = odd_tables()
+    for version in tables["title_akas"]:
+        if (version["titleid"] or "").endswith(("0", "1")):
+            version["language"] = "leaked"
+    predicted = bag(queries.impute_version_language(spark, write_source(tmp_path, tables)), "predicted_language")
+    assert set(predicted) <= {("Unknown",), ("",), ("en",), ("fr",)}
+
+
 def test_the_classifier_reads_whole_texts_and_falls_back_on_the_category(spark):
     schema = "name string, place string, script string"
     examples = [("abab", None, "latin"), ("αβαβ", None, "greek"), ("", "GR", "greek"), (None, "US", "latin")] * 3
@@ -167,9 +180,9 @@ def test_every_film_gets_three_markets_that_it_lacks_or_all_there_are(spark, odd
     assert len({(film, code) for film, _, code in rows if code in everywhere - markets[film]}) == len(rows)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_segments_are_compact_and_stable(spark, data_dir, scale):
-    source = str(data_dir / scale)
+@pytest.mark.parametrize("tables", ["odd", "sf0.01", "sf0.1"])
+def test_segments_are_compact_and_stable(spark, data_dir, odd_source, tables):
+    source = odd_source if tables == "odd" else str(data_dir / tables)
     markets = markets_of(source)
     rows = queries.film_footprint_segments(spark, source).collect()
     assert sorted(row[:2] for row in rows) == sorted((film, len(own)) for film, own in markets.items())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -58,6 +59,10 @@ def test_a_failed_release_removes_only_its_own_files(spark, tmp_path):
     assert content(layer.current()) == {"a": 1}
 
 
+def test_a_relative_path_is_made_absolute(spark):
+    assert re.fullmatch("file:/.*/some/layer", Layer(spark, "some/layer/").path)
+
+
 def test_the_second_of_two_overlapping_writers_fails(spark):
     layer = Layer(spark)
     with pytest.raises(FileExistsError), layer.release() as slow, layer.release() as quick:
