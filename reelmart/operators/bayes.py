@@ -63,7 +63,7 @@ class TextClassifier:
             scores = [np.add.reduceat(row[pairs], starts) / sizes + row[category_features] for row in weights]
             return labels.take(np.argmax(scores, axis=0))
 
-        return rows.withColumn(label, likeliest(text, category))
+        return rows.withColumn(label, likeliest(F.make_valid_utf8(text), category))
 
 
 def _commonest(rows: DataFrame, column: str, most: int) -> pa.Array:
@@ -77,7 +77,7 @@ def fit_text_classifier(rows: DataFrame, text: str, category: str, label: str) -
     A text's pairs together weigh as much as its category. Otherwise a long text would outvote a category that
     all but settles the label.
     """
-    examples = rows.select(text, category, label).toDF("text", "category", "label")
+    examples = rows.select(F.make_valid_utf8(text), category, label).toDF("text", "category", "label")
     labels, categories = in_parallel(
         rows.sparkSession,
         [partial(_commonest, examples, "label", MAX_LABELS), partial(_commonest, examples, "category", MAX_CATEGORIES)],

@@ -65,10 +65,10 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["node", "root"])
 
 
-def _contract(edges: DataFrame, block_size: int) -> DataFrame:
+def _merge_within_tasks(edges: DataFrame, block_size: int) -> DataFrame:
     """Merge the edges that happen to share a task, which never changes what is connected."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             for start in range(0, len(batch), block_size):
@@ -79,7 +79,7 @@ def _contract(edges: DataFrame, block_size: int) -> DataFrame:
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    return materialize(edges.where("node != root").distinct().mapInArrow(contract, "node string, root string"))
+    return materialize(edges.where("node != root").distinct().mapInArrow(merge, "node string, root string"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -100,13 +100,13 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     which takes a logarithmic number of steps in practice and never adds to the number of edges.
     """
-    edges = _contract(edges.toDF("node", "root"), block_size)
+    edges = _merge_within_tasks(edges.toDF("node", "root"), block_size)
     while True:
         roles = edges.selectExpr("inline(array(struct(node AS id, 1 AS parents), struct(root AS id, 0 AS parents)))")
         unsettled = roles.groupBy("id").agg(F.expr("sum(parents) > 0 AND count(*) > 1 AS unsettled")).where("unsettled")
         if unsettled.isEmpty():
             return edges.union(edges.select("root").distinct().selectExpr("root AS node", "root"))
-        edges = _contract(_small_star(materialize(_large_star(edges))), block_size)
+        edges = _merge_within_tasks(_small_star(materialize(_large_star(edges))), block_size)
 
 
 def walk_with_restart(

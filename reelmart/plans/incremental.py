@@ -97,7 +97,7 @@ def _update_facts(release: Release, base: Catalogue, films: DataFrame, removed:
     moved = union_all([films.where("year != old_year").select("title_id", "year"), removed], pad=True)
     stored_events = prefiltered(stored.where("event_id IS NOT NULL"), films, ["title_id"]).select("event_id")
     events = _versions_near(release.read(AKAS_FEED), films).join(stored_events, "event_id", "left_anti")
-    # Stored on their own, the few moved and added films are small enough to meet all versions without a shuffle.
+    # The moved and the added films are stored apart, so that Spark sees how few they are and can broadcast them.
     outdated, added_films, first_id = in_parallel(
         release.spark,
         [

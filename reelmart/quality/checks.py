@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from reelmart.operators.merge import last_per_key
 from reelmart.operators.profile import profile_columns
 from reelmart.operators.running import max_before, with_running
 from reelmart.runtime.frames import union_all
+from reelmart.runtime.parallel import in_parallel
 from reelmart.sources.feeds import FEED_TABLES, LATE_AFTER, Feeds
 
 
@@ -27,16 +29,18 @@ def unique_key_breaches(source: Catalogue) -> DataFrame:
         "akas_key": (source.akas, ["titleid", "ordering"]),
         "name_year": (source.basics, ["primarytitle", "startyear"]),
     }
-    return union_all(
-        conflicting_rows(rows, keys).selectExpr(
+
+    def breaches(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        return conflicting_rows(rows, keys).selectExpr(
             f"'{name}' AS rule_name",
             f"{keys[0]} AS key_text",
             f"int({keys[1] if len(keys) > 1 else 'NULL'}) AS key_number",
             "copies",
             "distinct_rows",
         )
-        for name, (rows, keys) in rules.items()
-    )
+
+    checks = [partial(breaches, name, *rule) for name, rule in rules.items()]
+    return union_all(in_parallel(source.basics.sparkSession, checks))
 
 
 def missing_value_patterns(source: Catalogue) -> DataFrame:
