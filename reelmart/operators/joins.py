@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import hot_keys, key_hash
-from reelmart.runtime.frames import is_small, literal_rows, shuffle_partitions
+from reelmart.runtime.frames import is_small, shuffle_partitions
 
 
 def prefiltered(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,7 +25,8 @@ def prefiltered(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
 
 def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both: one piece of its key to each of ``rows``, and every piece to copies of ``lookup``."""
-    plan = F.broadcast(literal_rows(rows.sparkSession, list(hot.items()), "_key_hash bigint, _pieces bigint"))
+    values = ", ".join(f"({key:d}L, {pieces:d}L)" for key, pieces in hot.items())
+    plan = F.broadcast(rows.sparkSession.sql(f"VALUES {values} AS plan(_key_hash, _pieces)"))
     hashed = key_hash(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
     # The partition id separates identical rows and, unlike a random number, is the same in a retried task.
     row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
