@@ -1,8 +1,8 @@
-"""Graph operators over edge tables with text nodes. Each step is stored, so plans stay short and work survives."""
+"""Graph operators over edge tables. Each step is stored, so plans stay short and work survives."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,21 +65,24 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], ["node", "root"])
 
 
-def _merge_within_tasks(edges: DataFrame, block_size: int) -> DataFrame:
-    """Merge the edges that happen to share a task, which never changes what is connected."""
+def spanning_stars(edges: Iterable[pa.RecordBatch], block_size: int = EDGES_PER_BLOCK) -> Iterator[pa.RecordBatch]:
+    """Thin out a stream of edges from ``node`` to ``root``, block by block, without changing what is connected."""
+    held: list[pa.RecordBatch] = []
+    count = 0
+    for batch in edges:
+        for start in range(0, len(batch), block_size):
+            held.append(batch.slice(start, block_size))
+            count += len(held[-1])
+            if count >= block_size:
+                yield _stars(pa.Table.from_batches(held))
+                held, count = [], 0
+    if held:
+        yield _stars(pa.Table.from_batches(held))
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            for start in range(0, len(batch), block_size):
-                held.append(batch.slice(start, block_size))
-                if sum(map(len, held)) >= block_size:
-                    yield _stars(pa.Table.from_batches(held))
-                    held = []
-        if held:
-            yield _stars(pa.Table.from_batches(held))
 
-    return materialize(edges.where("node != root").distinct().mapInArrow(merge, "node string, root string"))
+def _merge_within_tasks(edges: DataFrame, block_size: int) -> DataFrame:
+    """Merge the edges that happen to share a task."""
+    return materialize(edges.mapInArrow(lambda batches: spanning_stars(batches, block_size), edges.schema))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -98,15 +101,19 @@ def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) ->
     """Label each ``node`` that has an edge to another with ``root``, the smallest node of its component.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    which takes a logarithmic number of steps in practice and never adds to the number of edges.
+    which takes a logarithmic number of steps in practice and never adds to the number of edges. Once fewer
+    than ``block_size`` edges are left, one more merge finishes them.
     """
-    edges = _merge_within_tasks(edges.toDF("node", "root"), block_size)
-    while True:
+    edges = _merge_within_tasks(edges.toDF("node", "root").where("node != root"), block_size)
+    while edges.count() >= block_size:
         roles = edges.selectExpr("inline(array(struct(node AS id, 1 AS parents), struct(root AS id, 0 AS parents)))")
         unsettled = roles.groupBy("id").agg(F.expr("sum(parents) > 0 AND count(*) > 1 AS unsettled")).where("unsettled")
         if unsettled.isEmpty():
-            return edges.union(edges.select("root").distinct().selectExpr("root AS node", "root"))
-        edges = _merge_within_tasks(_small_star(materialize(_large_star(edges))), block_size)
+            break
+        edges = _merge_within_tasks(_small_star(materialize(_large_star(edges))).distinct(), block_size)
+    else:
+        edges = _merge_within_tasks(edges.coalesce(1), block_size)
+    return edges.union(edges.select("root").distinct().selectExpr("root AS node", "root"))
 
 
 def walk_with_restart(
