@@ -52,25 +52,32 @@ def unpack_row(rows: DataFrame, into: str, value: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Documents:
-    """A table of documents with a key that is never null: the ``id``, and a ``variant`` for each text under that id."""
+    """A table of documents with a key that is never null: the ``id``, and a ``variant`` for each text under that id.
+
+    ``label`` is the id as it was given, and ``unique`` tells whether every row has an id of its own.
+    """
 
     rows: DataFrame
     key: tuple[Column, Column]
+    label: Column
+    unique: bool
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str, text_column: str) -> Documents:
         """Where no id repeats the variant is 0, which costs a shuffle nothing and spares joins reading the text."""
-        identifier = F.coalesce(F.col(id_column).cast("long"), F.lit(NULL_ID)).alias("id")
+        label = F.col(id_column).cast("long")
+        identifier = F.coalesce(label, F.lit(NULL_ID)).alias("id")
         unique = rows.select(identifier).groupBy("id").count().where("count > 1").isEmpty()
         variant = F.lit(0).cast("long") if unique else F.xxhash64(utf8(text_column))
-        return cls(rows, (identifier, variant.alias("variant")))
+        return cls(rows, (identifier, variant.alias("variant")), label.alias("label"), unique)
 
     def select(self, *columns: Column) -> DataFrame:
         return self.rows.select(*self.key, *columns)
 
     def annotated(self, findings: DataFrame, into: str, value: Column) -> DataFrame:
         """Every row with ``value``, an expression over ``findings``, which has at most one row for a key."""
-        return unpack_row(spread_join(self.select(whole_row()), findings, KEY, "left"), into, value)
+        join = DataFrame.join if self.unique else spread_join
+        return unpack_row(join(self.select(whole_row()), findings, KEY, "left"), into, value)
 
 
 def portions_of(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.llm.decontamination import find_leaks
+from reelmart.llm.html_text import extract_text
+from reelmart.llm.language import fit_languages, identify_languages
+from reelmart.llm.licenses import find_licenses
 from reelmart.llm.mixing import Mix, mix_sources, repeating_weights, word_count
+from reelmart.llm.neighbours import nearest_neighbours
 from reelmart.llm.repeated_bytes import remove_repeated_bytes
 from reelmart.llm.repeated_words import remove_repeated_words
 from reelmart.llm.secrets import GENERIC_RULES, find_secrets
+from reelmart.llm.simhash import near_duplicate_groups
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -30,6 +36,17 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training_mix(sizes, F.col("words")).usage().select("doc_id", "mix.*", "source")
 
 
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for each whose id is divisible by 20."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20).pairs
+
+
+def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The visible text of each web page, with its layout."""
+    return extract_text(read_table(spark, sf_dir, "pages")).select("page_id", "url", "text")
+
+
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the strings of 400 bytes that occur more than once."""
     return remove_repeated_bytes(read_table(spark, sf_dir, "documents"), min_bytes=400).select(
@@ -48,6 +65,27 @@ def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document, by a model from which a quarter of the documents are held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document gives away a benchmark item, and if so how much of which one at most."""
+    judged = find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    worst = F.get("leaks", 0)
+    return judged.select(
+        "doc_id",
+        worst.isNotNull().alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        worst.item_id.alias("item_id"),
+        F.coalesce(worst.coverage, F.lit(0.0)).alias("coverage"),
+    )
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those that the generic rules find."""
 
@@ -64,3 +102,17 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*generic)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document of its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"), shingle_words=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's license statements, and the license, category and coverage of the best covered one."""
+    best = F.get(F.filter("licenses", lambda found: found.coverage == F.array_max("licenses.coverage")), 0)
+    return find_licenses(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", *(best[name].alias(name) for name in ("license", "category", "coverage")), "licenses"
+    )

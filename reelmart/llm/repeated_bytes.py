@@ -228,8 +228,8 @@ def remove_repeated_bytes(
     """
     if not 1 <= min_bytes <= merge_bytes // 4:
         raise ValueError("min_bytes must be positive and at most a quarter of merge_bytes")
-    label = F.col(id_column).cast("long").alias("label")
-    texts = Documents.of(docs, id_column, text_column).select(label, utf8(text_column).alias("text"))
+    documents = Documents.of(docs, id_column, text_column)
+    texts = documents.select(documents.label, utf8(text_column).alias("text"))
     with releasing_shuffles(docs.sparkSession):
         spans = _repeated_spans(texts, min_bytes, merge_bytes)
     by_document = spans.groupBy(*KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))

@@ -149,8 +149,8 @@ def remove_repeated_words(
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    label = F.col(id_column).cast("long").alias("label")
-    texts = Documents.of(docs, id_column, text_column).select(label, utf8(text_column).alias("text"))
+    documents = Documents.of(docs, id_column, text_column)
+    texts = documents.select(documents.label, utf8(text_column).alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     post = parcels.Post(_RECORD, math.ceil(total_bytes / bucket_bytes))
 
