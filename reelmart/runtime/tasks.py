@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
+from typing import Any
 
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class Shared:
+    """A broadcast ``value`` whose class is shipped with it. A plain broadcast would have executors import the class."""
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._value = None
+
+    @property
+    def value(self) -> Any:
+        if self._value is None:
+            self._value = pickle.loads(self._broadcast.value)
+        return self._value
+
+    def destroy(self) -> None:
+        self._broadcast.destroy()
+
+
+ship_with_tasks(__name__)
