@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.documents import portions, portions_of, readable
 from reelmart.llm.lattice import Lattice, Vocabulary, arc_weights
 from reelmart.runtime.scratch import materialize
+from reelmart.runtime.tasks import Shared
 
 UNDETERMINED = "und"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -106,7 +107,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     """The expectation step. What it collects is bounded by the size of the model."""
-    shared = words.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(words.sparkSession, model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = shared.value
@@ -178,7 +179,7 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model knows no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
