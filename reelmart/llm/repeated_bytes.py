@@ -115,7 +115,8 @@ def _dealt(passages: DataFrame, pieces: DataFrame, total_bytes: int, merge_bytes
     merge = F.when(F.col("size") > merge_bytes / 8, F.xxhash64("home", part)).otherwise(among_others)
     placed = sized.select(*_PIECE, "start", "length", merge.alias("merge"), (F.col("size") > merge_bytes).alias("split"))
     text = F.substring("text", (F.col("start") - F.col("offset") + 1).cast("int"), F.col("length").cast("int"))
-    cut = pieces.join(placed, _PIECE).select("merge", "split", *KEY, "start", text.alias("text"))
+    # A hash join streams the texts past the few spans, where a merge join would sort them.
+    cut = pieces.join(placed.hint("shuffle_hash"), _PIECE).select("merge", "split", *KEY, "start", text.alias("text"))
     return cut.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(SHARDS_PER_MERGE)))
 
 
@@ -233,6 +234,6 @@ def remove_repeated_bytes(
     with releasing_shuffles(docs.sparkSession):
         spans = _repeated_spans(texts, min_bytes, merge_bytes)
     by_document = spans.groupBy(*KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    marked = texts.join(by_document, KEY, "left").drop(*KEY)
+    marked = texts.join(by_document.hint("shuffle_hash"), KEY, "left").drop(*KEY)
     result = marked.mapInArrow(_cut_out, "label long, kept binary, removed array<struct<start: long, end: long>>")
     return result.withColumnRenamed("label", id_column)
