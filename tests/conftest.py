@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from reelmart.operators import running, skew
 from reelmart.runtime.session import build_session
 from tests.samples import odd_tables, small_tables
-from tests.support import settings, write_source
+from tests.support import recording_writer, settings, write_source
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,13 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def recorded_writes() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("pyspark.sql.classic.dataframe.DataFrame.write", property(recording_writer))
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -6,12 +6,13 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from reelmart.definitions import with_terms
 from reelmart.sources import raw
@@ -28,6 +29,8 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+_written_plans: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)
+
 
 def arrow_table(table: Table, records: Sequence[Mapping]) -> pa.Table:
     """Records as rows of a table; the columns that a record omits are null."""
@@ -55,6 +58,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the plan of every frame that the block writes, also from the threads to which it hands its context."""
+    token = _written_plans.set(plans := [])
+    try:
+        yield plans
+    finally:
+        _written_plans.reset(token)
+
+
+def recording_writer(rows: DataFrame) -> DataFrameWriter:
+    """Stands in for ``DataFrame.write`` during the tests."""
+    if (plans := _written_plans.get()) is not None:
+        plans.append(plan_of(rows))
+    return DataFrameWriter(rows)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
