@@ -125,6 +125,8 @@ class _Builder:
             self.open[depth:] = [element for element in self.open[depth:] if element.tag in BLOCKS]
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag in ("pre", "listing", "textarea") and not self.open[-1].children:
+            text = text.removeprefix("\n")
         if text:
             self.open[-1].children.append(text)
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import xxhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,3 +78,23 @@ def generic_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]{24,}", text or "")]
     return sorted(found, key=lambda match: match[1])
+
+
+def top_inner_products(matrix: np.ndarray, queries: range, k: int) -> list[tuple[int, int, int]]:
+    """The query, the rank and the row of each query's ``k`` nearest other rows."""
+    ranked = []
+    for query in queries:
+        others = [row for row in np.argsort(-(matrix * matrix[query]).sum(axis=1), kind="stable").tolist() if row != query]
+        ranked += [(query, rank, row) for rank, row in enumerate(others[:k], 1)]
+    return ranked
+
+
+def shared_budget(sizes: dict, weights: dict, budget: float, epochs: int) -> dict:
+    """Share a budget by weight, and share again what exceeds ``epochs`` times a source's size until nothing does."""
+    targets, others = {}, set(sizes)
+    while others:
+        level = (budget - sum(targets.values())) / sum(weights[source] for source in others)
+        full = {source: epochs * sizes[source] for source in others if level * weights[source] > epochs * sizes[source]}
+        targets |= full or {source: level * weights[source] for source in others}
+        others -= set(targets)
+    return targets
