@@ -7,6 +7,7 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.star import STAR_TABLES
 from reelmart.model.warehouse import Warehouse
-from reelmart.plans import incremental, loading, refresh, staging, suite
+from reelmart.plans import export, incremental, loading, redirects, refresh, snapshots, staging, suite
 from reelmart.registry import named_queries, stores_tables, summary
 from reelmart.runtime.session import build_session
 from reelmart.sources.feeds import Feeds
 from reelmart.sources.jdbc import CONNECTIONS, Database
 from reelmart.sources.layer import Layer
-from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, read_stream, read_undeclared
+from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, TITLE_REDIRECTS, read_stream, read_table, read_undeclared
 from reelmart.streaming import facts
 
 log = logging.getLogger("reelmart")
@@ -48,9 +49,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """load delivered text files into the raw layer, and show the refused ones"""
-    lines = loading.read_delivery(spark, args.delivery)
-    raw = loading.load_delivery(lines, Warehouse(spark, args.warehouse).raw, commits=args.commits)
+    """load delivered text files into the raw layer, and show those that were not loaded"""
+    lines = loading.read_delivery(spark, args.delivery, named=dict(args.dataset))
+    policy = loading.Policy(unescaped_keys=loading.ALL_DATASETS, replace_changed=args.replace_changed)
+    raw = loading.load_delivery(lines, Warehouse(spark, args.warehouse).raw, commits=args.commits, policy=policy)
     _emit(loading.refused_files(raw), args)
 
 
@@ -87,6 +89,25 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """merge redirected title ids into the films of the published star"""
+    catalogue, warehouse = _open(spark, args)
+    redirects.apply_redirects(catalogue, read_table(spark, args.feeds, TITLE_REDIRECTS), warehouse)
+
+
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """store every film's state at the end of the given days in the layer 'snapshots'"""
+    catalogue, warehouse = _open(spark, args)
+    snapshots.backfill_snapshots(catalogue, Feeds.read(spark, args.feeds), args.dates, warehouse.layer("snapshots"))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """write the published star as bulk-load files, and list each table's folder in loading order"""
+    exported = export.export_star(Warehouse(spark, args.warehouse), Layer(spark, args.output))
+    for name, folder in export.exported_folders(exported).items():
+        print(f"{name}\t{folder}")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """rewrite the star's tables, folding in what updates and streams have added"""
     with Warehouse(spark, args.warehouse).star.release() as release:
@@ -144,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, warehouse, result)
     load.add_argument("--delivery", required=True, help="folder of tab-separated files")
     load.add_argument("--commits", type=int, default=1, help="publish the files in this many groups")
+    load.add_argument("--dataset", **pairs, metavar=("PATTERN", "NAME"), help="the dataset of the files that match")
+    load.add_argument("--replace-changed", action="store_true", help="load a changed file in place of its old rows")
     extract = command("extract", _extract, warehouse)
     extract.add_argument("--url", required=True, help="JDBC URL")
     extract.add_argument("--schema", help="the database schema that holds the source tables")
@@ -157,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("what", choices=["star", *PARTIAL_STREAMS])
     stream.add_argument("--every", help="poll at this interval, such as '1 minute' (default: catch up and stop)")
     stream.add_argument("--files-per-batch", type=int, help="the most feed files to take in one batch")
+    command("merge", _merge, warehouse, source, feeds)
+    snapshot = command("snapshot", _snapshot, warehouse, source, feeds)
+    snapshot.add_argument("dates", nargs="+", type=date.fromisoformat, help="days such as 2025-01-31")
+    command("export", _export, warehouse).add_argument("--output", required=True, help="folder that gets the files")
     command("compact", _compact, warehouse)
     command("stale", _stale, warehouse).add_argument("layer", help="such as raw, staging or star")
     report = command("report", _report, warehouse, source)

@@ -65,3 +65,8 @@ def unescaped(field: Column) -> Column:
     marked = _replaced(field, {"\\\\": "\ts", "\\t": "\tt", **CONTROL_ESCAPES})
     decoded = _replaced(F.regexp_replace(marked, r"(?s)\\(.)", "$1"), {"\ts": "\\", "\tt": "\t"})
     return F.when(field.contains("\\"), decoded).otherwise(field)
+
+
+def escaped(text: Column) -> Column:
+    """A text as one tab-separated field: with escapes for backslashes, tabs and line breaks."""
+    return _replaced(text, {"\\": "\\\\", "\t": "\\t", "\n": "\\n", "\r": "\\r"})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.films import is_localized
 from reelmart.model.catalogue import Catalogue
-from reelmart.operators.baskets import co_occurrence, incidence
+from reelmart.operators.baskets import MAX_CELLS, co_occurrence, incidence
 from reelmart.operators.regression import symmetric_inverse
 from reelmart.runtime.frames import literal_rows
 from reelmart.runtime.scratch import materialize
@@ -21,9 +21,7 @@ from reelmart.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The recommender learns weights among this many of the largest markets; smaller ones rank after them by size.
-MAX_MODELLED_MARKETS = 512
-# Its ridge penalty, per film and at least.
+# The recommender's ridge penalty, per film and at least.
 PENALTY_PER_FILM = 0.03
 MIN_PENALTY = 10.0
 
@@ -42,25 +40,25 @@ def _market_weights(together: DataFrame, markets: list[str], films: int) -> np.n
     return np.eye(len(markets)) - precision / np.diag(precision)
 
 
-def recommend_markets(catalogue: Catalogue, k: int = 3, max_modelled: int = MAX_MODELLED_MARKETS) -> DataFrame:
-    """For each localized film, the ``k`` markets it lacks that films with similar markets most often reach."""
+def recommend_markets(catalogue: Catalogue, k: int = 3) -> DataFrame:
+    """For each localized film, the ``k`` markets it lacks that films with similar markets most often reach.
+
+    Every market is both evidence and candidate, so the model has a weight for each pair from the list of regions.
+    Ties go to the market with more films.
+    """
     films = materialize(catalogue.film_markets())
     together = materialize(co_occurrence(films, "markets"))
-    film_count, widest = films.selectExpr("count(*)", "coalesce(max(size(markets)), 0)").first()
-    by_size = together.where("item_a = item_b").orderBy(F.desc("together"), "item_a")
-    # Enough candidates that even the most widely localized film lacks k of them, if it lacks k at all.
-    candidates = [row.item_a for row in by_size.take(max(max_modelled, widest + k))]
-    weights = _market_weights(together, candidates[:max_modelled], film_count)
+    markets = [row.item_a for row in together.where("item_a = item_b").orderBy(F.desc("together"), "item_a").collect()]
+    weights = films.sparkSession.sparkContext.broadcast(_market_weights(together, markets, films.count()))
+    block_rows = MAX_CELLS // (len(markets) + 1) + 1
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(candidates, pa.string())
-        for batch in batches:
-            has = incidence(batch["markets"], names)
-            scores = np.full(has.shape, np.finfo(float).min)
-            scores[:, : len(weights)] = has[:, : len(weights)] @ weights
-            best = np.argsort(np.where(has, np.inf, -scores), axis=1, kind="stable")[:, :k]
+        names = pa.array(markets, pa.string())
+        for block in (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows)):
+            has = incidence(block["markets"], names)
+            best = np.argsort(np.where(has, np.inf, -(has @ weights.value)), axis=1, kind="stable")[:, :k]
             film, rank = np.nonzero(~np.take_along_axis(has, best, axis=1))
-            columns = [batch["tconst"].take(film), (rank + 1).astype(np.int32), names.take(best[film, rank])]
+            columns = [block["tconst"].take(film), (rank + 1).astype(np.int32), names.take(best[film, rank])]
             yield pa.record_batch(columns, ["tconst", "choice_rank", "region_code"])
 
     return films.mapInArrow(choose, "tconst string, choice_rank int, region_code string")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.learning import footprints, language, market_entry, votes
+from reelmart.learning import footprints, language, launches, market_entry, votes
 from reelmart.model.catalogue import Catalogue
-from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, read_table
+from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, RATINGS_PANEL, TITLE_RATINGS, read_table
 
 
 def votes_regression(spark: SparkSession, source: str) -> DataFrame:
@@ -17,7 +19,13 @@ def votes_regression(spark: SparkSession, source: str) -> DataFrame:
 def localization_causal_effect(spark: SparkSession, source: str) -> DataFrame:
     """How many votes a localization causes, next to the cruder estimates that popularity inflates."""
     events, readings = (read_table(spark, source, table) for table in (AKAS_FEED, RATINGS_FEED))
-    return votes.localization_effect(Catalogue.read_unrated(spark, source), events, readings)
+    return votes.localization_effect(Catalogue.read(spark, source), events, readings)
+
+
+def launch_event_study(spark: SparkSession, source: str, first_day: date = date(2025, 1, 1)) -> DataFrame:
+    """How a title's weekly votes respond to its first localization, week by week, against titles not yet localized."""
+    readings, events, ratings = (read_table(spark, source, table) for table in (RATINGS_PANEL, AKAS_FEED, TITLE_RATINGS))
+    return launches.launch_effects(readings, events, ratings, first_day).orderBy("weeks_since_launch")
 
 
 def predict_market_entry(spark: SparkSession, source: str) -> DataFrame:

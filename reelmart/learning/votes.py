@@ -57,7 +57,9 @@ def localization_effect(catalogue: Catalogue, events: DataFrame, readings: DataF
 
     Each ``method`` regresses ln(votes) on ln(1 + localized versions), over films that the feed has readings of:
 
-    - 'across_films' compares different films, and so also picks up that popular films are localized more;
+    - 'catalogue' compares different films before the feeds began, and so also picks up that popular films are
+      localized more;
+    - 'across_films' does the same with their readings;
     - 'within_film' compares each film with itself over time, which removes its popularity, but still credits
       localization with the votes that come in anyway;
     - 'within_film_trend' also removes each film's own steady growth. This is the causal estimate, provided that
@@ -84,11 +86,14 @@ def localization_effect(catalogue: Catalogue, events: DataFrame, readings: DataF
         F.expr("regr_sxy(y, day) AS y_day"),
         F.expr("regr_sxy(day, day) AS day_day"),
     )
-    films = materialize(films)
-    mean_x, mean_y = (F.lit(mean).cast("double") for mean in films.agg(F.avg("x"), F.avg("y")).first())
-    contributions = films.withColumns({"x": F.col("x") - mean_x, "y": F.col("y") - mean_y}).selectExpr(
+    initial = catalogue.film_totals().where("num_votes > 0")
+    initial = initial.selectExpr("tconst", "ln(1 + localized_versions) AS x0", "ln(num_votes) AS y0")
+    films = materialize(films.join(initial, "tconst", "left"))
+    means = films.select([F.avg(name).alias(name) for name in ("x", "y", "x0", "y0")]).first().asDict()
+    contributions = films.withColumns({name: F.col(name) - mean for name, mean in means.items()}).selectExpr(
         "step",
-        """stack(3,
+        """stack(4,
+            'catalogue', x0 * x0, x0 * y0,
             'across_films', x * x, x * y,
             'within_film', x_x, x_y,
             'within_film_trend', x_x - try_divide(x_day * x_day, day_day), x_y - try_divide(x_day * y_day, day_day)

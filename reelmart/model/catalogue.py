@@ -20,7 +20,7 @@ from reelmart.functions.films import (
 )
 from reelmart.model.view import FilmView
 from reelmart.operators.joins import spread_join
-from reelmart.runtime.frames import no_rows
+from reelmart.runtime.frames import is_small, no_rows
 from reelmart.sources.layer import Snapshot
 from reelmart.sources.raw import TITLE_AKAS, TITLE_BASICS, TITLE_RATINGS, read_table
 from reelmart.sources.tables import Table
@@ -45,6 +45,8 @@ class Catalogue(FilmView):
     basics: DataFrame
     ratings: DataFrame
     akas: DataFrame
+    # The names of the tables that were not read and stand in as empty.
+    omitted: frozenset[str] = frozenset()
 
     @classmethod
     def read(cls, spark: SparkSession, source: str, without: Collection[Table] = ()) -> Catalogue:
@@ -53,7 +55,8 @@ class Catalogue(FilmView):
             *(
                 no_rows(spark, table.schema) if table in without else read_table(spark, source, table)
                 for table in CATALOGUE_TABLES
-            )
+            ),
+            frozenset(table.name for table in without),
         )
 
     @classmethod
@@ -142,7 +145,13 @@ class Catalogue(FilmView):
         values = ["explode(genres) AS genre_name" if name == "genre_name" else name for name in attributes]
         return self.films().selectExpr("title_id", *values)
 
-    def _versions(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+    def narrowed(self, *, regions: Sequence[str] | None = None, decades: tuple[int, int] | None = None) -> Catalogue:
+        if not decades or decades[0] < 0:
+            return self
+        return replace(self, basics=self.basics.where(F.col("startyear").between(decades[0], decades[1] + 9)))
+
+    def _sides(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> tuple[DataFrame, DataFrame, str]:
+        """The versions and the films, each with its share of the attributes, and the kind of join that they need."""
         versions = self.akas.selectExpr(
             "titleid AS title_id",
             *({"title"} & set(attributes)),
@@ -158,8 +167,19 @@ class Catalogue(FilmView):
         versions = versions.select(
             "title_id", *(code_or_unknown(name).alias(name) if name.endswith("_code") else name for name in own)
         )
-        how = "inner" if inherited else "left_semi"
-        return spread_join(versions, self._films_with(inherited), "title_id", how).selectExpr(*attributes)
+        return versions, self._films_with(inherited), "inner" if inherited else "left_semi"
+
+    def _versions(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+        versions, films, how = self._sides(attributes, conditions)
+        return spread_join(versions, films, "title_id", how).selectExpr(*attributes)
+
+    def _version_counts(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+        versions, films, how = self._sides(attributes, conditions)
+        if is_small(films):
+            return versions.join(F.broadcast(films), "title_id", how).withColumn("localized_count", F.lit(1))
+        # Counted first, a title has a row for each combination of codes at most, so no hot one has to be sought.
+        counts = versions.groupBy(*versions.columns).agg(F.expr("count(*) AS localized_count"))
+        return counts.join(films, "title_id", how)
 
     def _localized_films(self, attributes: Sequence[str]) -> DataFrame:
         counts = self.where_versions(is_localized()).version_summary(F.expr("count(*) AS localized_count"))

@@ -3,11 +3,16 @@
     dim_region ---+
     dim_language -+--< fact_film_version >-- dim_title --< bridge_title_genre >-- dim_genre
     dim_time -----+
+
+The tables are arranged for the reports, as a database's would be indexed: facts lie in a folder for each flag and
+decade and are sorted by region, and titles and bridge rows are sorted by title.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from threading import Lock
 from typing import Any
 
@@ -17,8 +22,9 @@ from pyspark.sql import functions as F
 from reelmart.functions.films import decade_or_unknown
 from reelmart.model.view import FilmView
 from reelmart.operators.dimensions import dimension_table, with_members
-from reelmart.operators.joins import spread_join
+from reelmart.operators.joins import near, spread_join
 from reelmart.sources.layer import Snapshot
+from reelmart.sources.raw import AKAS_FEED, BASICS_CHANGES, RATINGS_FEED
 from reelmart.sources.tables import ForeignKey, Table
 
 # The id of the unknown member of the region, language, genre and time dimensions.
@@ -46,12 +52,14 @@ DIM_TITLE = Table(
     key=("title_id",),
     unique=("tconst",),
     required=("tconst",),
+    sort_by=("tconst",),
 )
 BRIDGE_TITLE_GENRE = Table(
     "bridge_title_genre",
     {"title_id": "bigint", "genre_id": "bigint"},
     key=("title_id", "genre_id"),
     foreign_keys=(ForeignKey("title_id", DIM_TITLE), ForeignKey("genre_id", DIM_GENRE)),
+    sort_by=("title_id",),
 )
 FACT_FILM_VERSION = Table(
     "fact_film_version",
@@ -63,6 +71,7 @@ FACT_FILM_VERSION = Table(
         "time_id": "bigint",
         "is_original_title": "boolean",
         "event_id": "bigint",  # the feed event behind the fact; null for versions of the catalogue itself
+        "fact_decade": "int",  # the decade of its time_id, by which it is filed
     },
     key=("version_id",),
     required=("title_id", "region_id", "language_id", "time_id"),
@@ -72,11 +81,30 @@ FACT_FILM_VERSION = Table(
         ForeignKey("language_id", DIM_LANGUAGE),
         ForeignKey("time_id", DIM_TIME),
     ),
+    partition_by=("is_original_title", "fact_decade"),
+    sort_by=("region_id", "title_id"),
 )
 
 SMALL_DIMENSIONS = {"region": DIM_REGION, "language": DIM_LANGUAGE, "genre": DIM_GENRE, "time": DIM_TIME}
 STAR_TABLES = (*SMALL_DIMENSIONS.values(), DIM_TITLE, BRIDGE_TITLE_GENRE, FACT_FILM_VERSION)
 
+# Kept beside the seven tables: each film's distinct codes, and what the star has taken since its last full refresh.
+FILM_CODES = Table(
+    "film_codes",
+    {"tconst": "string", "regions": "array<string>", "languages": "array<string>"},
+    key=("tconst",),
+    sort_by=("tconst",),
+)
+APPLIED_CHANGES = Table("applied_changes", BASICS_CHANGES.columns, key=("tconst",), sort_by=("tconst",))
+APPLIED_READINGS = Table("applied_readings", RATINGS_FEED.columns, key=("tconst",), sort_by=("tconst",))
+APPLIED_EVENTS = AKAS_FEED.narrowed("applied_events", "titleid", "region", "language", "isoriginaltitle").sorted_by("event_id")
+APPLIED_REDIRECTS = Table(
+    "applied_redirects",
+    {"old_tconst": "string", "tconst": "string", "versions": "bigint"},
+    key=("old_tconst",),
+    sort_by=("old_tconst",),
+)
+
 # Every star uses the same temporary view names, so they are held until a statement has been resolved.
 _VIEW_NAMES = Lock()
 
@@ -84,8 +112,14 @@ _VIEW_NAMES = Lock()
 class Star(FilmView):
     """One published state of the star. Later refreshes do not change what it reads."""
 
-    def __init__(self, tables: Snapshot):
+    def __init__(self, tables: Snapshot, wanted_facts: Sequence[Column] = ()):
         self.tables = tables
+        self._wanted_facts = wanted_facts
+
+    @property
+    def built_from(self) -> set[str]:
+        """The source tables that all seven tables reflect."""
+        return set(self.tables.notes.get("built_from", ()))
 
     def read(self, table: Table) -> DataFrame:
         return self.tables.read(table.name)
@@ -99,19 +133,24 @@ class Star(FilmView):
 
     def with_titles(self, rows: DataFrame) -> DataFrame:
         """Add ``tconst`` to rows that carry a ``title_id``."""
-        return spread_join(rows, self.read(DIM_TITLE).select("title_id", "tconst"), "title_id")
+        return self._joined_by_title(rows, self.read(DIM_TITLE).select("title_id", "tconst"))
+
+    def _joined_by_title(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        counts = self.read(DIM_TITLE).selectExpr("title_id", "localization_count AS count")
+        return spread_join(rows, lookup, "title_id", counts=counts)
 
     def resolved_facts(self, condition: str = "true") -> DataFrame:
         """The facts that meet a condition on their own columns, with their ``tconst``, codes, year and decade."""
         facts = self.with_titles(self.read(FACT_FILM_VERSION).where(condition))
         return with_members(facts, self.tables, DIM_REGION, DIM_LANGUAGE, DIM_TIME)
 
-    def film_inventory(self) -> DataFrame:
-        """Each film's measures, next to the ``fact_rows`` and ``bridge_rows`` stored for it and its facts' year."""
+    def film_inventory(self, *measures: str) -> DataFrame:
+        """Each film's ``measures``, next to the ``fact_rows`` and ``bridge_rows`` stored for it and its facts' year."""
         facts = self.read(FACT_FILM_VERSION).groupBy("title_id")
         facts = facts.agg(F.expr("count(*) AS fact_rows"), F.expr("max(time_id) AS time_id"))
         links = self.read(BRIDGE_TITLE_GENRE).groupBy("title_id").agg(F.expr("count(*) AS bridge_rows"))
-        films = self.read(DIM_TITLE).drop("year", "title_type", "runtime_minutes", "num_languages")
+        measures = measures or ("primary_title", "average_rating", "num_votes", "localization_count", "num_regions")
+        films = self.read(DIM_TITLE).select("title_id", "tconst", *measures)
         dated = with_members(facts, self.tables, DIM_TIME)
         return (
             films.join(dated, "title_id", "left")
@@ -129,20 +168,29 @@ class Star(FilmView):
     def film_genres(self) -> DataFrame:
         return with_members(self.read(BRIDGE_TITLE_GENRE), self.tables, DIM_GENRE).select("title_id", "genre_name")
 
+    def narrowed(self, *, regions: Sequence[str] | None = None, decades: tuple[int, int] | None = None) -> Star:
+        wanted = [F.col("fact_decade").between(*decades)] if decades else []
+        if regions is not None:
+            wanted.append(near(self.read(DIM_REGION).where(F.col("region_code").isin(*regions)), ["region_id"]))
+        return Star(self.tables, [*self._wanted_facts, *wanted])
+
+    def _facts(self) -> DataFrame:
+        return self.read(FACT_FILM_VERSION).where(reduce(and_, self._wanted_facts, F.lit(True)))
+
     def _versions(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
         needed = {*attributes, *conditions}
         dimensions = [table for table in (DIM_REGION, DIM_LANGUAGE, DIM_TIME) if needed & table.columns.keys()]
-        versions = with_members(self.read(FACT_FILM_VERSION), self.tables, *dimensions)
+        versions = with_members(self._facts(), self.tables, *dimensions)
         for condition in conditions.values():
             versions = versions.where(condition)
         if "genre_name" in attributes:
             own = [name for name in attributes if name not in ("title_id", "genre_name")]
-            versions = spread_join(versions.select("title_id", *own), self.read(BRIDGE_TITLE_GENRE), "title_id")
+            versions = self._joined_by_title(versions.select("title_id", *own), self.read(BRIDGE_TITLE_GENRE))
             versions = with_members(versions, self.tables, DIM_GENRE)
         return versions.select(*attributes)
 
     def _localized_films(self, attributes: Sequence[str]) -> DataFrame:
-        facts = self.read(FACT_FILM_VERSION).where("NOT is_original_title").groupBy("title_id")
+        facts = self._facts().where("NOT is_original_title").groupBy("title_id")
         films = facts.agg(F.expr("count(*) AS localized_count"), F.expr("max(time_id) AS time_id"))
         if DIM_TIME.columns.keys() & attributes:
             films = with_members(films, self.tables, DIM_TIME)

@@ -13,6 +13,13 @@ from reelmart.functions.films import is_known
 FILM_ATTRIBUTES = frozenset({"title_id", "year", "decade", "genre_name"})
 
 
+def _localized(known: Sequence[str], regions: Sequence[str] | None) -> dict[str, Column]:
+    conditions = {"is_original_title": ~F.col("is_original_title"), **{code: is_known(code) for code in known}}
+    if regions is not None:
+        conditions["region_code"] = is_known("region_code") & F.col("region_code").isin(*regions)
+    return conditions
+
+
 class FilmView(ABC):
     """Films and their versions under the star's rules.
 
@@ -31,6 +38,10 @@ class FilmView(ABC):
     def film_genres(self) -> DataFrame:
         """One row per film and genre: ``title_id`` and ``genre_name``."""
 
+    @abstractmethod
+    def narrowed(self, *, regions: Sequence[str] | None = None, decades: tuple[int, int] | None = None) -> FilmView:
+        """A view that need not read the versions of other regions or decades. It may still have some of them."""
+
     @abstractmethod
     def _versions(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
         """The versions that meet the ``conditions``, each of which tests the flag or code that it is listed under."""
@@ -39,6 +50,10 @@ class FilmView(ABC):
     def _localized_films(self, attributes: Sequence[str]) -> DataFrame:
         """The film attributes and the ``localized_count`` of each film that has a localized version."""
 
+    def _version_counts(self, attributes: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+        """``_versions``, where a row may stand for several, as many as its ``localized_count`` says."""
+        return self._versions(attributes, conditions).withColumn("localized_count", F.lit(1))
+
     def film_versions(self, *attributes: str) -> DataFrame:
         """One row per version of a film, repeats included."""
         return self._versions(attributes, {})
@@ -47,10 +62,7 @@ class FilmView(ABC):
         self, *attributes: str, known: Sequence[str] = (), regions: Sequence[str] | None = None
     ) -> DataFrame:
         """The localized versions, narrowed to those with a real code in each ``known`` column and in ``regions``."""
-        conditions = {"is_original_title": ~F.col("is_original_title"), **{code: is_known(code) for code in known}}
-        if regions is not None:
-            conditions["region_code"] = is_known("region_code") & F.col("region_code").isin(*regions)
-        return self._versions(attributes, conditions)
+        return self.narrowed(regions=regions)._versions(attributes, _localized(known, regions))
 
     def localized_counts(
         self, *axes: str, known: Sequence[str] = (), regions: Sequence[str] | None = None
@@ -58,6 +70,7 @@ class FilmView(ABC):
         """The ``localized_count`` of each combination of the attributes in ``axes``."""
         if not known and regions is None and FILM_ATTRIBUTES.issuperset(axes):
             # With only film attributes in play, one count per title is all that has to be shuffled.
-            return self._localized_films(axes).groupBy(*axes).agg(F.expr("sum(localized_count) AS localized_count"))
-        versions = self.localized_versions(*axes, known=known, regions=regions)
-        return versions.groupBy(*axes).agg(F.expr("count(*) AS localized_count"))
+            counts = self._localized_films(axes)
+        else:
+            counts = self.narrowed(regions=regions)._version_counts(axes, _localized(known, regions))
+        return counts.groupBy(*axes).agg(F.expr("sum(localized_count) AS localized_count"))

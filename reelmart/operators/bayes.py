@@ -1,13 +1,14 @@
 """Naive Bayes over a text and a category.
 
 Tasks take the letter pairs of a whole batch of texts at once with NumPy, and Spark adds up their tallies. MLlib's
-feature transformers build several vectors for every row, which makes them several times slower.
+feature transformers build several vectors for every row, which makes them several times slower. The model is sparse:
+it holds only the pairs of label and feature that were seen, and so has room for every label and category.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,13 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.runtime.parallel import in_parallel
-from reelmart.runtime.tasks import ship_with_tasks
+from reelmart.runtime.tasks import Shared, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Bounds on the model's size. Rarer labels are never predicted, and rarer categories share one weight.
-MAX_LABELS = 500
-MAX_CATEGORIES = 2_000
 HASHED_PAIRS = 8_191
 SMOOTHING = 1e-4
 
@@ -42,33 +40,55 @@ def _features(batch: pa.RecordBatch, categories: pa.Array) -> tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Has one row of log ``weights`` per label: for each hashed letter pair, then for each category with the prior."""
+    """The ``totals`` that were seen in some ``cells``, which ascend. A cell is a label's number times ``width`` plus a feature.
+
+    The features are the hashed letter pairs, then the categories, and last any category that was not seen.
+    """
 
     labels: pa.Array
     categories: pa.Array
-    weights: np.ndarray
+    cells: np.ndarray
+    totals: np.ndarray
+
+    @property
+    def width(self) -> int:
+        return HASHED_PAIRS + len(self.categories) + 1
+
+    def weights(self, label: int) -> np.ndarray:
+        """One label's log weights. A pair's is its share of the label's total; a category's includes the prior."""
+        seen = slice(*np.searchsorted(self.cells, [label * self.width, (label + 1) * self.width]))
+        weights = np.full(self.width, np.log(SMOOTHING))
+        weights[self.cells[seen] % self.width] = np.log(self.totals[seen] + SMOOTHING)
+        weights[:HASHED_PAIRS] -= np.log(self.totals[seen].sum() + SMOOTHING * self.width)
+        return weights
+
+    def likeliest(self, batch: pa.RecordBatch) -> pa.Array:
+        pairs, sizes, category_features = _features(batch, self.categories)
+        starts = np.cumsum(sizes) - sizes
+        best, highest = np.zeros(len(batch), np.int64), np.full(len(batch), -np.inf)
+        for label in range(len(self.labels)):
+            weights = self.weights(label)
+            scores = np.add.reduceat(weights[pairs], starts) / sizes + weights[category_features]
+            best[scores > highest] = label
+            highest = np.maximum(highest, scores)
+        return self.labels.take(best)
 
     def predict(self, rows: DataFrame, text: str, category: str, label: str) -> DataFrame:
         """Add the likeliest ``label``, which is null only if the model had no examples."""
         if not len(self.labels):
             return rows.withColumn(label, F.lit(None).cast("string"))
-        shared = rows.sparkSession.sparkContext.broadcast((self.labels, self.categories, self.weights))
+        shared = Shared(rows.sparkSession, self)
 
         @F.arrow_udf("string")
         def likeliest(texts: pa.Array, values: pa.Array) -> pa.Array:
-            labels, categories, weights = shared.value
-            batch = pa.record_batch({"text": texts, "category": values})
-            pairs, sizes, category_features = _features(batch, categories)
-            starts = np.cumsum(sizes) - sizes
-            scores = [np.add.reduceat(row[pairs], starts) / sizes + row[category_features] for row in weights]
-            return labels.take(np.argmax(scores, axis=0))
+            return shared.value.likeliest(pa.record_batch({"text": texts, "category": values}))
 
         return rows.withColumn(label, likeliest(F.make_valid_utf8(text), category))
 
 
-def _commonest(rows: DataFrame, column: str, most: int) -> pa.Array:
-    counts = rows.groupBy(column).count().orderBy(F.desc("count"), column)
-    return pa.array([value for value, _ in counts.take(most)], pa.string())
+def _commonest_first(rows: DataFrame, column: str) -> pa.Array:
+    counts = rows.groupBy(column).count().toArrow()
+    return counts.sort_by([("count", "descending"), (column, "ascending")])[column].combine_chunks()
 
 
 def fit_text_classifier(rows: DataFrame, text: str, category: str, label: str) -> TextClassifier:
@@ -78,27 +98,17 @@ def fit_text_classifier(rows: DataFrame, text: str, category: str, label: str) -
     all but settles the label.
     """
     examples = rows.select(F.make_valid_utf8(text), category, label).toDF("text", "category", "label")
-    labels, categories = in_parallel(
-        rows.sparkSession,
-        [partial(_commonest, examples, "label", MAX_LABELS), partial(_commonest, examples, "category", MAX_CATEGORIES)],
-    )
-    width = HASHED_PAIRS + len(categories) + 1
+    code_lists = [partial(_commonest_first, examples, column) for column in ("label", "category")]
+    untrained = TextClassifier(*in_parallel(rows.sparkSession, code_lists), np.zeros(0, np.int64), np.zeros(0))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(labels) * width)
         for batch in batches:
-            pairs, sizes, category_features = _features(batch, categories)
-            row_starts = pc.index_in(batch["label"], labels).to_numpy() * width
-            np.add.at(totals, np.repeat(row_starts, sizes) + pairs, np.repeat(1 / sizes, sizes))
-            np.add.at(totals, row_starts + category_features, 1.0)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals[cells]})
-
-    tallies = examples.where(F.col("label").isin(labels.to_pylist())).mapInArrow(tally, "cell bigint, total double")
-    cells, totals = (column.to_numpy() for column in tallies.groupBy("cell").sum("total").toArrow().columns)
-    counts = np.full((len(labels), width), SMOOTHING)
-    counts.flat[cells] += totals
-    weights = np.log(counts)
-    # A pair's weight is its share of the label's total. A category's is left whole, which includes the prior.
-    weights[:, :HASHED_PAIRS] -= np.log(counts.sum(axis=1, keepdims=True))
-    return TextClassifier(labels, categories, weights)
+            pairs, sizes, category_features = _features(batch, untrained.categories)
+            bases = pc.index_in(batch["label"], untrained.labels).to_numpy().astype(np.int64) * untrained.width
+            cells, cell = np.unique(np.append(np.repeat(bases, sizes) + pairs, bases + category_features), return_inverse=True)
+            totals = np.bincount(cell, np.append(np.repeat(1 / sizes, sizes), np.ones(len(batch))))
+            yield pa.record_batch({"cell": cells, "total": totals})
+
+    tallies = examples.mapInArrow(tally, "cell bigint, total double").groupBy("cell").sum("total")
+    cells, totals = (column.to_numpy() for column in tallies.toArrow().sort_by("cell").columns)
+    return replace(untrained, cells=cells, totals=totals)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.constraints import lacks_any
 from reelmart.operators.joins import spread_join
-from reelmart.operators.keys import with_consecutive_ids, with_unique_ids
+from reelmart.operators.keys import with_consecutive_ids
 from reelmart.runtime.frames import estimated_bytes, literal_rows, union_all
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
@@ -122,4 +122,4 @@ def append_facts(release: Release, fact: Table, rows: DataFrame, rejects: Table
     if rejects:
         release.append(rejects, rows.where(lacks_any(fact.required)).exceptAll(release.read(rejects)))
         rows = rows.where(~lacks_any(fact.required))
-    return release.append(fact, with_unique_ids(rows, fact.key[0], release.first_free_id(fact)))
+    return release.append(fact, rows, numbered=True)

@@ -3,24 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import hot_keys, key_hash
+from reelmart.operators.skew import hot_among, hot_keys, key_hash
 from reelmart.runtime.frames import is_small, shuffle_partitions
 
+# Up to this many wanted keys are each handed to the scan; more are summed up as a range.
+LISTED_KEYS = 32
+
+
+def near(wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that all rows with one of the wanted keys meet, and by which a scan skips files sorted on them."""
+    listed = wanted.select(*keys).distinct().take(LISTED_KEYS + 1)
+    if len(listed) <= LISTED_KEYS:
+        tests = [reduce(or_, (F.col(key) == value for value in {row[key] for row in listed}), F.lit(False)) for key in keys]
+    else:
+        bounds = wanted.select([F.array(F.min(key), F.max(key)) for key in keys]).first()
+        tests = [F.col(key).between(*pair) for key, pair in zip(keys, bounds)]
+    return reduce(and_, tests)
+
 
 def prefiltered(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A large table cut down to the keys in ``wanted`` if those are few enough to broadcast; else the whole table.
 
-    Spark cannot broadcast the kept side of an outer, semi or anti join, so without this a small batch would have
-    all of the table shuffled to meet it.
+    Spark cannot broadcast the kept side of an outer, semi or anti join, and hands no join keys to a scan, so without
+    this a small batch would have all of the table read and shuffled to meet it.
     """
     wanted = wanted.select(*keys)
     if is_small(table) or not is_small(wanted):
         return table
-    return table.join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns)
+    return table.where(near(wanted, keys)).join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns)
 
 
 def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
@@ -40,12 +56,15 @@ def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int,
     return with_salt(rows, one_piece), with_salt(lookup, every_piece)
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, to ``lookup``, which has few rows per key.
 
     A lookup whose checked size is small is broadcast. Beyond that size the rows of each hot key are salted over
     several tasks, and only those keys' lookup rows are copied to meet them. Unlike adaptive skew handling, that also
-    works when the lookup is itself a join or an aggregate.
+    works when the lookup is itself a join or an aggregate. Finding the hot keys takes a pass over ``rows``, unless
+    ``counts`` already tells the ``count`` of each key.
 
     Spark moves no filter or column list below the salt, so narrow ``rows`` first.
     """
@@ -56,7 +75,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
         return rows.join(F.broadcast(lookup), keys, how)
     if is_small(rows):
         return rows.join(lookup if how == "inner" else prefiltered(lookup, rows, keys), keys, how)
-    hot = hot_keys(rows, keys, shuffle_partitions(rows.sparkSession))
+    tasks = shuffle_partitions(rows.sparkSession)
+    hot = hot_keys(rows, keys, tasks) if counts is None else hot_among(counts, keys, tasks)
     if not hot:
         return rows.join(lookup, keys, how)
     rows, lookup = _salted(rows, lookup, keys, hot)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from itertools import chain, count
+from itertools import batched, chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A wide table needs its columns listed in the plan; past this many the long form is the one to use.
-MAX_COLUMNS = 10_000
+# A wide table needs its columns listed in its plan, so a very wide one is divided.
+COLUMNS_PER_TABLE = 500
 
 
 def fill_grid(cells: DataFrame, row: str, column: str, value: str) -> DataFrame:
@@ -47,11 +47,13 @@ def column_names(labels: Sequence[str], reserved: Iterable[str] = ()) -> dict[st
     return {label: label if label in unchanged else free_name(stem) for label, stem in stems.items()}
 
 
-def widen(cells: DataFrame, row: str, column: str, value: str) -> tuple[DataFrame, dict[str, str]]:
-    """One row per row label and one zero-filled column per column label, with the name given to each label."""
-    labels = sorted(label for (label,) in cells.select(column).distinct().take(MAX_COLUMNS + 1))
-    if len(labels) > MAX_COLUMNS:
-        raise ValueError(f"{column} has more than {MAX_COLUMNS} values, too many for a wide table")
+def widen(cells: DataFrame, row: str, column: str, value: str) -> tuple[list[DataFrame], dict[str, str]]:
+    """One row per row label and one zero-filled column per column label, with the name given to each label.
+
+    The columns are dealt, in the order of their labels, over as many tables as they need, and each has every row.
+    """
+    labels = sorted(label for (label,) in cells.select(column).distinct().collect())
     names = column_names(labels, reserved=[row])
-    wide = cells.groupBy(row).pivot(column, labels).sum(value)
-    return wide.toDF(row, *names.values()).fillna(0), names
+    groups = list(batched(labels, COLUMNS_PER_TABLE)) or [()]
+    parts = (cells.groupBy(row).pivot(column, list(group)).sum(value).toDF(row, *map(names.get, group)) for group in groups)
+    return [part.fillna(0) for part in parts], names

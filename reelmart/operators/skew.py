@@ -18,6 +18,13 @@ def key_hash(keys: Iterable[str | Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def _hot(counts: DataFrame, tasks: int, min_count: float) -> dict[int, int]:
+    size = F.col("count")
+    even_share = counts.agg(F.sum(size)).scalar() / tasks
+    hot = counts.where((size > even_share / 2) & (size > min_count))
+    return dict(hot.select("key_hash", F.ceil(PIECES_PER_TASK * size / even_share)).collect())
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int, min_rows: int = 100) -> dict[int, int]:
     """Find the keys with over ``min_rows`` that would fill more than half of one of ``tasks`` even shares of ``rows``.
 
@@ -25,7 +32,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int, min_rows: int = 1
     ``2 * tasks`` keys can be that large, which bounds the result.
     """
     sample = rows.select(key_hash(keys).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
-    counts, size = sample.groupBy("key_hash").count(), F.col("count")
-    even_share = counts.agg(F.sum(size)).scalar() / tasks
-    hot = counts.where((size > even_share / 2) & (size > min_rows * SAMPLE_FRACTION))
-    return dict(hot.select("key_hash", F.ceil(PIECES_PER_TASK * size / even_share)).collect())
+    return _hot(sample.groupBy("key_hash").count(), tasks, min_rows * SAMPLE_FRACTION)
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], tasks: int, min_rows: int = 100) -> dict[int, int]:
+    """Like ``hot_keys``, from a table that already has each key's ``count``."""
+    return _hot(counts.select(key_hash(keys).alias("key_hash"), "count"), tasks, min_rows)

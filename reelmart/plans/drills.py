@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.model.catalogue import Catalogue
+from reelmart.model.star import STAR_TABLES
 from reelmart.model.warehouse import Warehouse
-from reelmart.plans.loading import load_delivery, load_in_steps, reconcile_ledger
+from reelmart.plans.loading import FILE, KEYS_AS_SPELT, load_delivery, load_in_steps, reconcile_ledger
 from reelmart.plans.refresh import Step, log_step, refresh_star
 from reelmart.runtime.frames import union_all
 from reelmart.sources.layer import Layer
@@ -23,9 +24,10 @@ class DrillStop(RuntimeError):
 
 def interrupted_load(lines: DataFrame, raw: Layer) -> DataFrame:
     """Abandon a load after the first of two commits, resume it and run it once more; return the reconciled ledger."""
-    next(load_in_steps(lines, raw, commits=2), None)
-    load_delivery(lines, raw)
-    return reconcile_ledger(load_delivery(lines, raw))
+    next(load_in_steps(lines, raw, commits=2, policy=KEYS_AS_SPELT), None)
+    load_delivery(lines, raw, policy=KEYS_AS_SPELT)
+    ledger = reconcile_ledger(load_delivery(lines, raw, policy=KEYS_AS_SPELT))
+    return ledger.select(*FILE, "line_count", "bad_lines", "status", "rows_stored")
 
 
 def _stop_before_the_fact(step: Step) -> None:
@@ -46,5 +48,6 @@ def interrupted_refresh(first: Catalogue, second: Catalogue, warehouse: Warehous
             refresh_star(source, warehouse, on_step=on_step)
         except DrillStop as error:
             log.warning("refresh %d failed: %s", run_no, error)
-        counts.append(warehouse.star.current().row_counts().select(F.lit(run_no).alias("run_no"), "*"))
+        found = warehouse.star.current().row_counts([table.name for table in STAR_TABLES])
+        counts.append(found.select(F.lit(run_no).alias("run_no"), "*"))
     return union_all(counts)

@@ -1,147 +1,216 @@
-"""Bring a published star up to date from the feeds, rebuilding only the films that they touch."""
+"""Bring a published star up to date from the feeds, at a cost that follows the messages and not the star.
+
+Each feed has one step, which batch updates and streams share, and one record in the star of what it has taken.
+So the steps may run in any order and on any part of their feeds, once or again, and the star still ends up as a full
+rebuild would leave it, apart from its ids and from members that no row uses.
+
+- A reading changes its film's row in the title dimension and nothing else.
+- An event adds a fact and raises its film's counts.
+- A title change rewrites that title's rows. Only for a title that becomes a film is the source catalogue read.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.films import is_movie, is_valid_change, is_valid_reading
 from reelmart.model.catalogue import Catalogue
-from reelmart.model.star import BRIDGE_TITLE_GENRE, DIM_TIME, DIM_TITLE, FACT_FILM_VERSION, STAR_TABLES, Star
+from reelmart.model.star import (
+    APPLIED_CHANGES,
+    APPLIED_EVENTS,
+    APPLIED_READINGS,
+    APPLIED_REDIRECTS,
+    BRIDGE_TITLE_GENRE,
+    DIM_TIME,
+    DIM_TITLE,
+    FACT_FILM_VERSION,
+    FILM_CODES,
+    STAR_TABLES,
+    Star,
+)
 from reelmart.model.warehouse import Warehouse
 from reelmart.operators.constraints import enforce
-from reelmart.operators.dimensions import add_members, with_member_ids
+from reelmart.operators.dimensions import add_members, append_facts, with_member_ids
 from reelmart.operators.joins import prefiltered, spread_join
-from reelmart.operators.keys import with_unique_ids
-from reelmart.operators.merge import differences
-from reelmart.plans.changes import catalogue_after
-from reelmart.plans.refresh import fact_rows, genre_links, small_dimension_members, summarize_movies, title_rows
+from reelmart.operators.merge import apply_changes, last_per_key
+from reelmart.plans import refresh
 from reelmart.runtime.frames import union_all
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize, scratch_scope
-from reelmart.sources.feeds import FEED_TABLES, Feeds, log_messages
-from reelmart.sources.layer import Release
-from reelmart.sources.raw import AKAS_FEED
-
-COMPARED_COLUMNS = (
-    "primary_title",
-    "runtime_minutes",
-    "average_rating",
-    "num_votes",
-    "localization_count",
-    "num_regions",
-    "num_languages",
-)
+from reelmart.sources.feeds import Feeds, log_messages
+from reelmart.sources.layer import Release, Snapshot
+from reelmart.sources.raw import TITLE_BASICS, TITLE_RATINGS
+from reelmart.sources.tables import Table
 
 
-def _touched_titles(feeds: Feeds) -> DataFrame:
-    mentions = [feeds.changes, feeds.readings, feeds.events.withColumnRenamed("titleid", "tconst")]
-    return materialize(union_all(feed.select("tconst") for feed in mentions).dropna().distinct())
+def rows_of(tables: Snapshot, table: Table, titles: DataFrame) -> DataFrame:
+    """The stored rows whose ``tconst`` is in ``titles``. For few titles, only the files that can hold them are read."""
+    return prefiltered(tables.read(table), titles, ["tconst"]).join(titles.select("tconst"), "tconst", "left_semi")
 
 
-def _versions_near(versions: DataFrame, titles: DataFrame) -> DataFrame:
-    """The versions of ``titles``, and those of other titles too if leaving them out would take a shuffle."""
-    return prefiltered(versions, titles.selectExpr("tconst AS titleid"), ["titleid"])
+def versions_taken(tables: Snapshot, base: Catalogue) -> DataFrame:
+    """The catalogue's versions and the events that the star has taken, under the title ids that they came with."""
+    return APPLIED_EVENTS.conform(base.akas).where("event_id IS NULL").union(tables.read(APPLIED_EVENTS))
 
 
-def _narrowed(base: Catalogue, titles: DataFrame) -> Catalogue:
-    """``base`` with only the given titles. Stray versions do no harm, as they are always matched to their title."""
-    basics, ratings = (rows.join(titles, "tconst", "left_semi") for rows in (base.basics, base.ratings))
-    return Catalogue(basics, ratings, _versions_near(base.akas, titles))
+def redirected(tables: Snapshot, versions: DataFrame) -> DataFrame:
+    """The versions, with those of merged ids under the id of the film that these were merged into."""
+    if not tables.is_written(APPLIED_REDIRECTS):
+        return versions
+    merged = tables.read(APPLIED_REDIRECTS).selectExpr("old_tconst AS titleid", "tconst")
+    moved = spread_join(versions, merged, "titleid", "left")
+    return moved.withColumn("titleid", F.coalesce("tconst", "titleid")).select(*versions.columns)
 
 
-def preview_refresh(base: Catalogue, feeds: Feeds) -> DataFrame:
-    """The films that the feeds would add to, remove from or change in the title dimension."""
-    before = _narrowed(base, _touched_titles(feeds))
-    old, new = (title_rows(summarize_movies(state)) for state in (before, catalogue_after(before, feeds)))
-    return differences(old, new, ["tconst"], COMPARED_COLUMNS).selectExpr(
-        "tconst",
-        "difference",
-        "changed_columns",
-        "old.localization_count AS old_versions",
-        "new.localization_count AS new_versions",
-    )
+def _unmerged(tables: Snapshot, titles: DataFrame) -> DataFrame:
+    return spread_join(titles, tables.read(APPLIED_REDIRECTS).selectExpr("old_tconst AS tconst"), "tconst", "left_anti")
 
 
-def _current_movies(release: Release, base: Catalogue, titles: DataFrame) -> DataFrame:
-    """The summary of those ``titles`` that are movies after every logged message, with a kept or new ``title_id``.
+def current_catalogue(tables: Snapshot, base: Catalogue) -> Catalogue:
+    """``base`` after every message and redirect that the star has taken."""
+    is_delete = F.expr("change_type = 'delete'")
+    basics = apply_changes(TITLE_BASICS.conform(base.basics), tables.read(APPLIED_CHANGES), ["tconst"], is_delete)
+    ratings = apply_changes(TITLE_RATINGS.conform(base.ratings), tables.read(APPLIED_READINGS), ["tconst"], F.lit(False))
+    akas = redirected(tables, versions_taken(tables, base))
+    return replace(base, basics=_unmerged(tables, basics), ratings=ratings, akas=akas)
 
-    ``old_year`` is the year that the title dimension has for it, and null if it is not there.
-    """
-    changes, readings, events = map(release.read, FEED_TABLES)
-    changes, readings = (spread_join(feed, titles, "tconst", "left_semi") for feed in (changes, readings))
-    history = Feeds(changes, readings, _versions_near(events, titles))
-    movies = summarize_movies(catalogue_after(_narrowed(base, titles), history))
-    stored = release.read(DIM_TITLE).join(titles, "tconst", "left_semi")
-    matched = movies.join(stored.selectExpr("tconst", "title_id AS old_id", "year AS old_year"), "tconst", "left")
-    numbered = with_unique_ids(matched, "title_id", release.first_free_id(DIM_TITLE))
-    return materialize(numbered.withColumn("title_id", F.coalesce("old_id", "title_id")))
-
-
-def _removed_films(release: Release, titles: DataFrame, films: DataFrame) -> DataFrame:
-    stored = release.read(DIM_TITLE).join(titles, "tconst", "left_semi")
-    return materialize(stored.join(films.select("tconst"), "tconst", "left_anti").select("title_id"))
-
-
-def _update_bridge(release: Release, films: DataFrame, removed: DataFrame) -> None:
-    pair = list(BRIDGE_TITLE_GENRE.key)
-    stored = release.read(BRIDGE_TITLE_GENRE).join(removed.union(films.select("title_id")), "title_id", "left_semi")
-    changed = materialize(differences(stored, genre_links(release, films), pair, pair).select(*pair, "difference"))
-    release.merge(BRIDGE_TITLE_GENRE, changed.where("difference = 'added'"), changed.where("difference = 'removed'"))
-
-
-def _update_facts(release: Release, base: Catalogue, films: DataFrame, removed: DataFrame) -> None:
-    """Delete the facts of removed films, redate those whose film changed its year, and add the missing ones."""
-    stored = release.read(FACT_FILM_VERSION)
-    moved = union_all([films.where("year != old_year").select("title_id", "year"), removed], pad=True)
-    stored_events = prefiltered(stored.where("event_id IS NOT NULL"), films, ["title_id"]).select("event_id")
-    events = _versions_near(release.read(AKAS_FEED), films).join(stored_events, "event_id", "left_anti")
-    # The moved and the added films are stored apart, so that Spark sees how few they are and can broadcast them.
-    outdated, added_films, first_id = in_parallel(
-        release.spark,
-        [
-            lambda: materialize(spread_join(stored.drop("time_id"), materialize(moved), "title_id")),
-            lambda: materialize(films.where("old_year IS NULL").select("tconst", "title_id", "year")),
-            lambda: release.first_free_id(FACT_FILM_VERSION),
-        ],
+
+def _take_newest(release: Release, record: Table, messages: DataFrame, order: Sequence[str]) -> DataFrame | None:
+    """Record and return each title's last message, if that is later than the recorded one; None if none is."""
+    if messages.isEmpty():
+        return None
+    recorded = prefiltered(release.read(record), messages, ["tconst"]).select("tconst", F.struct(*order).alias("so_far"))
+    newest = last_per_key(record.conform(messages), ["tconst"], order).join(recorded, "tconst", "left")
+    newer = materialize(newest.where(F.col("so_far").isNull() | (F.struct(*order) > F.col("so_far"))).drop("so_far"))
+    if newer.isEmpty():
+        return None
+    release.update(record, newer, newer)
+    return newer
+
+
+def apply_readings(release: Release, readings: DataFrame) -> None:
+    """Give each film its newest valid reading. That of any other title is kept for the day it becomes a film."""
+    newer = _take_newest(release, APPLIED_READINGS, readings.where(is_valid_reading()), ["observed_at", "reading_id"])
+    if newer is not None:
+        films = materialize(rows_of(release, DIM_TITLE, newer).join(newer, "tconst").withColumns(refresh.rating_measures()))
+        release.update(DIM_TITLE, films, films)
+
+
+def add_versions(release: Release, versions: DataFrame, lacking_facts: DataFrame) -> None:
+    """Count further versions of the star's films, and add the facts that some of them lack. Other titles' are ignored."""
+    gains = versions.groupBy(F.expr("titleid AS tconst")).agg(
+        F.expr("count(*) AS gained"), F.expr("collect_set(region) AS in_regions"), F.expr("collect_set(language) AS in_languages")
     )
-    redated = with_member_ids(outdated.where("year IS NOT NULL"), release, DIM_TIME)
-    added = union_all([fact_rows(release, films, events), fact_rows(release, added_films, base.akas)], pad=True)
-    rows = union_all(map(FACT_FILM_VERSION.conform, (redated, with_unique_ids(added, "version_id", first_id))))
-    release.merge(FACT_FILM_VERSION, rows, deletes=outdated.where("year IS NULL"))
+    titles, codes = (prefiltered(release.read(table), gains, ["tconst"]) for table in (DIM_TITLE, FILM_CODES))
+    totals = {
+        "versions": F.expr("localization_count + gained"),
+        "regions": F.expr("array_union(coalesce(regions, array()), in_regions)"),
+        "languages": F.expr("array_union(coalesce(languages, array()), in_languages)"),
+    }
+    films = titles.join(gains, "tconst").join(codes, "tconst")
+    films = materialize(films.withColumns(totals).withColumns(refresh.version_measures()))
+    if films.isEmpty():
+        return
 
+    def add_facts() -> None:
+        add_members(release, refresh.code_members(films))
+        append_facts(release, FACT_FILM_VERSION, refresh.fact_rows(release, films, lacking_facts))
 
-def apply_feeds(base: Catalogue, release: Release, feeds: Feeds) -> None:
-    """Log the messages that the star has not taken yet, and rebuild the films that they touch."""
-    spark = release.spark
-    if not release.is_written(FACT_FILM_VERSION):
-        raise LookupError("the warehouse has no published star; run a full refresh first")
-    fresh = in_parallel(spark, [partial(log_messages, release, *feed) for feed in zip(FEED_TABLES, feeds)])
-    titles = _touched_titles(Feeds(*fresh))
-    if titles.isEmpty():
+    recount = [partial(release.update, table, films, films) for table in (DIM_TITLE, FILM_CODES)]
+    in_parallel(release.spark, [add_facts, *recount])
+
+
+def apply_events(release: Release, events: DataFrame) -> None:
+    """Make a fact of each new event of a film. That of any other title is kept for the day it becomes a film."""
+    events = events.where("titleid IS NOT NULL")
+    if not events.isEmpty():
+        fresh = redirected(release, log_messages(release, APPLIED_EVENTS, events))
+        add_versions(release, fresh, fresh)
+
+
+def move_facts(release: Release, moves: DataFrame) -> None:
+    """Give the facts of each ``title_id``, stored under its ``year``, the ``new_id`` and ``new_year``; null deletes them."""
+    moves = materialize(moves.select("title_id", refresh.fact_decade(), "new_id", F.expr("new_year AS year")))
+    if moves.isEmpty():
         return
-    movies = _current_movies(release, base, titles)
-    films = title_rows(movies)
-    extend_dimensions = partial(add_members, release, small_dimension_members(movies, movies))
-    removed, _ = in_parallel(spark, [partial(_removed_films, release, titles, films), extend_dimensions])
+    facts = prefiltered(release.read(FACT_FILM_VERSION), moves, ["fact_decade", "title_id"]).drop("time_id", "fact_decade")
+    moved = spread_join(facts, moves.where("new_id IS NOT NULL"), "title_id")
+    moved = moved.withColumns({"title_id": F.col("new_id"), "fact_decade": refresh.fact_decade()})
+    release.update(FACT_FILM_VERSION, moves, with_member_ids(moved, release, DIM_TIME), on=["title_id"])
+
+
+def _add_films(base: Catalogue, release: Release, films: DataFrame) -> None:
+    films = materialize(TITLE_BASICS.conform(films))
+    if not films.isEmpty():
+        current = current_catalogue(release, base)
+        near = replace(current, akas=prefiltered(current.akas, films.selectExpr("tconst AS titleid"), ["titleid"]))
+        ratings = prefiltered(current.ratings, films, ["tconst"])
+        refresh.add_movies(release, Catalogue(films, ratings, materialize(near.versions_of(films))))
+
+
+def _revise_films(release: Release, stored: DataFrame, films: DataFrame) -> None:
+    """Make the ``stored`` titles into the ``films`` of the same ``tconst``, and remove those that have none."""
+    measures = stored.select("tconst", *(name for name in stored.columns if name not in films.columns))
+    kept = materialize(measures.join(films, "tconst"))
+    add_members(release, [refresh.genre_members(kept), refresh.time_members(kept)])
+    fates = stored.join(kept.selectExpr("tconst", "title_id AS new_id", "year AS new_year"), "tconst", "left")
     in_parallel(
-        spark,
+        release.spark,
         [
-            partial(_update_facts, release, base, films, removed),
-            partial(_update_bridge, release, films, removed),
-            partial(release.merge, DIM_TITLE, films, deletes=removed),
+            partial(move_facts, release, fates.where("NOT year <=> new_year")),
+            partial(release.update, DIM_TITLE, stored, kept),
+            partial(release.update, BRIDGE_TITLE_GENRE, stored, refresh.genre_links(release, kept), on=["title_id"]),
+            lambda: release.delete(FILM_CODES, materialize(fates.where("new_id IS NULL").select("tconst"))),
         ],
     )
 
 
+def apply_title_changes(base: Catalogue, release: Release, changes: DataFrame) -> None:
+    """Add, change or remove the film of each title's last change. An id that was merged into another stays merged."""
+    valid = _unmerged(release, changes.where(is_valid_change()))
+    changed = _take_newest(release, APPLIED_CHANGES, valid, ["changed_at", "change_id"])
+    if changed is None:
+        return
+    stored = materialize(rows_of(release, DIM_TITLE, changed))
+    films = refresh.described_films(changed.where(F.expr("change_type = 'upsert'") & is_movie()))
+    _add_films(base, release, films.join(stored, "tconst", "left_anti"))
+    if not stored.isEmpty():
+        _revise_films(release, stored, films)
+
+
+def require_star(tables: Snapshot) -> None:
+    """Without a star every message would be consumed and match nothing."""
+    if not Star(tables).built_from:
+        raise LookupError(f"no whole star is published in {tables.path}; run a full refresh first")
+
+
+def apply_feeds(base: Catalogue, release: Release, feeds: Feeds) -> None:
+    require_star(release)
+    apply_title_changes(base, release, feeds.changes)
+    apply_events(release, feeds.events)
+    apply_readings(release, feeds.readings)
+
+
+def _check_written_rows(release: Release) -> None:
+    """Hold the files of this release, and the titles that they refer to, to the star's rules."""
+    written = {table.name: release.written(table) for table in (DIM_TITLE, BRIDGE_TITLE_GENRE, FACT_FILM_VERSION)}
+    referring = union_all(written[table.name].select("title_id") for table in (BRIDGE_TITLE_GENRE, FACT_FILM_VERSION))
+    others = materialize(referring.distinct().join(written[DIM_TITLE.name], "title_id", "left_anti"))
+    parents = prefiltered(release.read(DIM_TITLE), others, ["title_id"]).join(others, "title_id", "left_semi")
+    enforce(release, STAR_TABLES, written | {DIM_TITLE.name: written[DIM_TITLE.name].unionByName(parents)})
+
+
 def update_star(base: Catalogue, feeds: Feeds, warehouse: Warehouse) -> Star:
-    """Apply the feeds to the star that was built from ``base``, with the result of a full rebuild.
+    """Apply the feeds to the star that was built from ``base``. Stored rows keep their ids.
 
-    Stored rows keep their ids, and only the touched films' rows are written. The star logs the messages it has
-    taken, so ``feeds`` may be the whole history or any new or overlapping part of it, in any order.
+    ``feeds`` may be the whole history or any new or overlapping part of it, in any order.
     """
     with scratch_scope(warehouse.spark), warehouse.star.release() as release:
         apply_feeds(base, release, feeds)
-        enforce(release, STAR_TABLES)
+        _check_written_rows(release)
     return Star(release)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from dataclasses import dataclass
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart.model.view import FilmView
 from reelmart.operators.skew import hot_keys, key_hash
+from reelmart.runtime import files
 from reelmart.runtime.frames import shuffle_partitions
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
@@ -18,6 +20,8 @@ from reelmart.sources.layer import Layer
 from reelmart.sources.tables import Table
 from reelmart.sources.views import create_database
 
+log = logging.getLogger(__name__)
+
 FACT_ATTRIBUTES = ("title_id", "region_code", "language_code", "year", "is_original_title", "decade")
 LOCALIZED_PAIRS = Table("localized_pairs", {"region_code": "string", "language_code": "string"})
 
@@ -30,12 +34,8 @@ def write_filter_layout(view: FilmView, layer: Layer) -> DataFrame:
     """
     facts = view.film_versions(*FACT_ATTRIBUTES)
     table = Table.like("facts_by_filter", facts, partition_by=("is_original_title", "decade"))
-    # The input partition breaks ties, so that even identical facts can be divided.
-    arranged = facts.withColumn("_origin", F.spark_partition_id()).orderBy(
-        *table.partition_by, "region_code", "language_code", "title_id", "_origin"
-    )
     with layer.release() as release:
-        return release.replace(table, arranged)
+        return release.replace(table.sorted_by("region_code", "language_code", "title_id"), facts)
 
 
 def write_localized_pairs(view: FilmView, layer: Layer) -> DataFrame:
@@ -83,20 +83,26 @@ class TitleLayout:
         )
 
 
+def layout_database(path: str) -> str:
+    """The name under which the title layout at ``path`` is registered unless it is given another."""
+    return f"title_layout_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex[:12]}"
+
+
 def write_title_layout(
     spark: SparkSession, view: FilmView, path: str, database: str | None = None, buckets: int | None = None
 ) -> TitleLayout:
-    """Create a catalog database at ``path`` and store the three bucketed tables in it.
+    """Store the three bucketed tables under ``path``, and offer them in a catalog database whose name stays the same.
 
-    Nothing is overwritten: the tables must not exist yet, and without a name the database gets a new one.
+    Each run writes tables of its own. Only once all three are complete are the views ``films``, ``versions`` and
+    ``genres`` pointed at them, so a failed run leaves reports with the previous layout.
     """
-    database = database or f"title_layout_{uuid.uuid4().hex}"
-    buckets = buckets or shuffle_partitions(spark)
+    database = database or layout_database(files.qualified(spark, path))
+    buckets, run = buckets or shuffle_partitions(spark), uuid.uuid4().hex
     create_database(spark, database, path)
 
     def save(name: str, rows: DataFrame, *partition_by: str) -> None:
         writer = rows.write.format("parquet").bucketBy(buckets, "title_id").sortBy("title_id")
-        writer.saveAsTable(f"{database}.{name}", partitionBy=list(partition_by) or None, path=f"{path}/{name}")
+        writer.saveAsTable(f"{database}.{name}_{run}", partitionBy=list(partition_by) or None, path=f"{path}/{run}/{name}")
 
     def save_versions() -> None:
         facts = materialize(view.film_versions(*FACT_ATTRIBUTES))
@@ -114,4 +120,7 @@ def write_title_layout(
             partial(save, "genres", view.film_genres().repartition(buckets, "title_id")),
         ],
     )
+    for name in ("films", "versions", "genres"):
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {database}.{name}_{run}")
+    log.info("the title layout is registered as the database %s", database)
     return TitleLayout(spark, database)

@@ -1,9 +1,15 @@
-"""Load delivered text files into the raw layer. A file loads whole or, if any line is bad, not at all."""
+"""Load delivered text files into the raw layer. A file loads whole or, if any line is bad, not at all.
+
+A delivery is read twice: once to judge every line, and once to decode the lines of the accepted files.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +26,51 @@ from reelmart.sources import tsv
 from reelmart.sources.layer import Layer, Release, Snapshot
 from reelmart.sources.raw import DUMP_LINES, TITLE_AKAS, TITLE_BASICS, TITLE_RATINGS, read_table, table_path
 from reelmart.sources.tables import Table
+from reelmart.sources.text_files import DeliveredFile, data_files, read_lines
 
 log = logging.getLogger(__name__)
 
 DATASET_TABLES = {"akas": TITLE_AKAS, "basics": TITLE_BASICS, "ratings": TITLE_RATINGS}
 ALL_DATASETS = tuple(DATASET_TABLES)
+# The ledger's dataset for a file that belongs to none of those being loaded.
+UNASSIGNED = "unassigned"
 
 FILE = ["dataset", "file_name"]
 LEDGER = Table(
     "load_ledger",
-    {"dataset": "string", "file_name": "string", "line_count": "bigint", "bad_lines": "bigint", "status": "string"},
+    {
+        "dataset": "string",
+        "file_name": "string",
+        "line_count": "bigint",
+        "bad_lines": "bigint",
+        "status": "string",
+        "undecodable_lines": "bigint",  # those of the bad lines that are not UTF-8
+        "first_undecodable": "bigint",
+        "fingerprint": "bigint",  # of the lines that were judged
+        "changed": "boolean",  # whether a loaded file has since come again with other lines, which were not loaded
+    },
     key=tuple(FILE),
+    defaults={"changed": "false"},
 )
-QUARANTINE = Table("quarantine", {**DUMP_LINES.columns, "reason": "string", "field_no": "int"})
+# A line that is not UTF-8 is kept as ``line_bytes`` instead of as text.
+QUARANTINE = Table("quarantine", {**DUMP_LINES.columns, "reason": "string", "field_no": "int", "line_bytes": "binary"})
+
+
+@dataclass(frozen=True)
+class Policy:
+    """The choices that a load leaves to its caller.
+
+    Within a delivery, keys are compared as they are spelt, but those of the datasets in ``unescaped_keys`` as they
+    will be stored. Two spellings of one key thus refuse the later file in these datasets, and in the others fail the
+    load's closing check of the key. With ``replace_changed``, a loaded file that comes again with other lines is
+    loaded in place of its old rows; otherwise it is only reported.
+    """
+
+    unescaped_keys: Collection[str] = ("basics",)
+    replace_changed: bool = False
+
+
+KEYS_AS_SPELT = Policy(unescaped_keys=())
 
 
 def raw_table(dataset: str) -> Table:
@@ -40,89 +78,152 @@ def raw_table(dataset: str) -> Table:
     return DATASET_TABLES[dataset].with_columns(file_name="string")
 
 
-def read_delivery(spark: SparkSession, source: str, datasets: Sequence[str] = ALL_DATASETS) -> DataFrame:
-    """The lines of a delivery: the folder's ``dump_lines`` table if it has one, else its text files."""
+def _dataset_of(name: str, datasets: Sequence[str], named: Mapping[str, str]) -> str | None:
+    by_caller = [dataset for pattern, dataset in named.items() if name == pattern or fnmatchcase(name, pattern)]
+    mentioned = by_caller[:1] or re.findall("|".join(ALL_DATASETS), name) or (datasets if len(datasets) == 1 else ())
+    return next((dataset for dataset in mentioned if dataset in datasets), None)
+
+
+def read_delivery(
+    spark: SparkSession, source: str, datasets: Sequence[str] = ALL_DATASETS, named: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The lines of a delivery: the folder's ``dump_lines`` table if it has one, else all files in or below it.
+
+    A file's dataset is the one that ``named`` gives for its name, or for a pattern such as ``v*.tsv``. Failing that, it
+    is the first of ``datasets`` that its name mentions, or the only one if the name mentions no dataset at all.
+    Otherwise it is null, and a load reports the file as unassigned.
+    """
     if files.exists(spark, table_path(source, DUMP_LINES)):
         return read_table(spark, source, DUMP_LINES)
-    return tsv.read_lines(spark, source, ALL_DATASETS, default=datasets[0] if len(datasets) == 1 else None)
+    found = data_files(spark, source)
+    return read_lines(spark, [DeliveredFile(path, name, _dataset_of(name, datasets, named or {})) for path, name in found])
 
 
 def _lines_of(lines: DataFrame, dataset: str) -> DataFrame:
     return lines.where(F.col("dataset") == dataset)
 
 
-def _repeated_key_lines(lines: DataFrame, datasets: Sequence[str], stored: Snapshot | None) -> DataFrame:
-    """Those of the well-formed ``lines`` whose key a stored row or an earlier one of them holds."""
-    keyed = lines.where(F.col("dataset").isin(*datasets)).withColumn("key", unescaped(tsv.first_field()))
-    claims = [keyed.selectExpr("dataset", "key", "line_id", "false AS stored")]
-    for dataset in datasets:
-        table = DATASET_TABLES[dataset]
-        if stored and stored.is_written(table):
-            taken = stored.read(table).select(*table.key).toDF("key")
-            claims.append(taken.withColumns({"dataset": F.lit(dataset), "stored": F.lit(True)}))
-    contested = (
-        union_all(claims, pad=True)
-        .groupBy("dataset", "key")
-        .agg(F.expr("min(line_id) AS first_line"), F.expr("max(stored) AS stored"), F.expr("count(*) AS claims"))
-        .where("claims > 1")
-    )
-    return spread_join(keyed, materialize(contested), ["dataset", "key"]).where("stored OR line_id > first_line")
-
-
-def find_bad_lines(
-    lines: DataFrame, datasets: Sequence[str] = ALL_DATASETS, stored: Snapshot | None = None
-) -> DataFrame:
+def _judge_lines(lines: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    """Store each line's own fault, its ``key`` if it claims one, and its hash; its text only if it may prove bad."""
+    dataset = F.col("dataset")
+    fault = F.coalesce(*(F.when(dataset == name, tsv.line_fault(DATASET_TABLES[name])) for name in datasets))
+    key = F.when(dataset.isin([name for name in datasets if DATASET_TABLES[name].key]), tsv.first_field())
+    checked = lines.where(dataset.isin(*datasets) | dataset.isNull())
+    checked = checked.select(*DUMP_LINES.columns, key.alias("key"), F.inline(F.array(fault)))
+    checked = checked.withColumn("reason", F.coalesce("reason", F.when(F.col("key") == NULL_MARKER, "null_key")))
+    narrowed = {
+        "dataset": F.coalesce(dataset, F.lit(UNASSIGNED)),
+        "key": F.expr("if(reason IS NULL, key, NULL)"),
+        "line_text": F.expr("if(coalesce(reason != 'bad_encoding', key IS NOT NULL), line_text, NULL)"),
+        "line_bytes": F.expr("if(reason = 'bad_encoding', binary(line_text), NULL)"),
+        "line_hash": F.xxhash64("line_no", "line_text"),
+    }
+    return materialize(checked.withColumns(narrowed))
+
+
+def _bad_lines(judged: DataFrame, datasets: Sequence[str], policy: Policy, taken: Sequence[DataFrame] = ()) -> DataFrame:
+    """The lines with a fault of their own, and those whose key an earlier line has or that is among the ``taken``."""
+    faulty = QUARANTINE.conform(judged.where("reason IS NOT NULL"))
+    if not any(DATASET_TABLES[name].key for name in datasets):
+        return faulty
+    spelling = F.when(F.col("dataset").isin(list(policy.unescaped_keys)), "").otherwise(F.col("key"))
+    claims = judged.where("key IS NOT NULL").withColumns({"spelling": spelling, "key": unescaped(F.col("key"))})
+    claimed = claims.groupBy("dataset", "key", "spelling").agg(F.expr("min(line_id) AS first_line"), F.expr("count(*) AS claims"))
+    if taken:
+        claimed = claimed.join(union_all(taken).withColumn("taken", F.lit(True)), ["dataset", "key"], "left")
+        claimed = claimed.withColumn("first_line", F.expr("if(taken, NULL, first_line)"))
+    contested = materialize(claimed.where("claims > 1 OR first_line IS NULL"))
+    repeats = spread_join(claims, contested, ["dataset", "key", "spelling"]).where("NOT line_id <=> first_line")
+    return faulty.union(QUARANTINE.conform(repeats.withColumn("reason", F.lit("duplicate_key"))))
+
+
+def find_bad_lines(lines: DataFrame, datasets: Sequence[str] = ALL_DATASETS, policy: Policy = KEYS_AS_SPELT) -> DataFrame:
     """Every line that would stop its file from loading, with the first ``reason`` that applies.
 
-    The reasons are 'field_count', 'bad_value' (with the ``field_no``), 'null_key' and 'duplicate_key'.
-    A key belongs to the ``stored`` raw table if it is there, else to the first well-formed line that has
-    it, even if that line's file is refused. So the verdict on a file does not depend on the loading order.
+    The reasons are 'bad_encoding', 'field_count', 'bad_value' (with the ``field_no``), 'null_key' and 'duplicate_key'.
+    A key belongs to the first well-formed line that has it, even if that line's file is refused. So the verdict on a
+    file does not depend on the loading order.
     """
-    dataset = F.col("dataset")
-    keyed = [name for name in datasets if DATASET_TABLES[name].key]
-    fault = F.coalesce(*(F.when(dataset == name, tsv.line_fault(DATASET_TABLES[name])) for name in datasets))
-    null_key = F.when(dataset.isin(*keyed) & (tsv.first_field() == NULL_MARKER), "null_key")
-    checked = (
-        lines.where(dataset.isin(*datasets))
-        .select(*DUMP_LINES.columns, F.inline(F.array(fault)))
-        .withColumn("reason", F.coalesce("reason", null_key))
+    return _bad_lines(_judge_lines(lines, datasets), datasets, policy)
+
+
+def _verdicts(delivered: DataFrame, bad_lines: DataFrame) -> DataFrame:
+    faults = bad_lines.groupBy(*FILE).agg(
+        F.expr("count(*) AS bad_lines"),
+        F.expr("count_if(reason = 'bad_encoding') AS undecodable_lines"),
+        F.expr("min(if(reason = 'bad_encoding', line_no, NULL)) AS first_undecodable"),
     )
-    faulty = checked.where("reason IS NOT NULL")
-    if not keyed:
-        return faulty
-    repeats = _repeated_key_lines(checked.where("reason IS NULL"), keyed, stored)
-    return faulty.unionByName(repeats.withColumn("reason", F.lit("duplicate_key")).select(*faulty.columns))
+    judged = delivered.join(faults, FILE, "left").fillna(0, ["bad_lines", "undecodable_lines"])
+    return judged.withColumn("status", F.expr(f"if(bad_lines = 0 AND dataset != '{UNASSIGNED}', 'loaded', 'refused')"))
+
 
+def _judge_files(judged: DataFrame, stored: Snapshot, datasets: Sequence[str], policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """The ledger entries that are new or differ, with the ``action`` that each calls for, and the bad lines."""
+    delivered = judged.groupBy(*FILE).agg(F.expr("count(line_id) AS line_count"), F.expr("bit_xor(line_hash) AS fingerprint"))
+    if not stored.is_written(LEDGER):
+        bad_lines = _bad_lines(judged, datasets, policy)
+        entries = LEDGER.conform(_verdicts(delivered, bad_lines))
+        return materialize(entries.withColumn("action", F.expr("if(status = 'loaded', 'load', 'report')"))), bad_lines
 
-def _judge_files(lines: DataFrame, bad_lines: DataFrame) -> DataFrame:
-    tallies = lines.selectExpr(*FILE, "1 AS line", "0 AS bad").union(bad_lines.selectExpr(*FILE, "0", "1"))
-    counted = tallies.groupBy(*FILE).agg(F.expr("sum(line) AS line_count"), F.expr("sum(bad) AS bad_lines"))
-    return counted.withColumn("status", F.expr("if(bad_lines = 0, 'loaded', 'refused')"))
+    ledger = stored.read(LEDGER)
+    loaded = ledger.where("status = 'loaded'").select(*FILE, F.struct(*LEDGER.columns).alias("old"))
+    delivered = materialize(delivered.join(loaded, FILE, "left"))
+    is_changed = F.expr("fingerprint != old.fingerprint")
+    replaced = delivered.where(is_changed & policy.replace_changed)
+    is_open = F.col("old").isNull() | is_changed & policy.replace_changed
+    taken = [
+        spread_join(stored.read(raw_table(name)), _lines_of(replaced, name).select("file_name"), "file_name", "left_anti")
+        .select(F.lit(name).alias("dataset"), F.col(*DATASET_TABLES[name].key).alias("key"))
+        for name in datasets
+        if DATASET_TABLES[name].key
+    ]
+    bad_lines = _bad_lines(spread_join(judged, delivered.where(is_open).select(FILE), FILE, "left_semi"), datasets, policy, taken)
+
+    # A loaded file keeps its entry, and its rows, unless a new version of it is accepted.
+    is_accepted = is_open & (F.col("status") == "loaded")
+    entry = F.when(F.col("old").isNull() | is_accepted, F.struct(*LEDGER.columns))
+    action = F.when(~is_accepted, "report").when(F.col("old").isNull(), "load").otherwise("replace")
+    entries = _verdicts(delivered, bad_lines).withColumn("changed", F.lit(False))
+    entries = entries.select(entry.otherwise(F.col("old").withField("changed", is_changed)).alias("entry"), action.alias("action"))
+    fresh = entries.join(ledger.select(F.struct(*LEDGER.columns).alias("entry")), "entry", "left_anti")
+    return materialize(_without_assigned(fresh.select("entry.*", "action"), ledger)), bad_lines
+
+
+def _without_assigned(entries: DataFrame, others: DataFrame) -> DataFrame:
+    """Drop the unassigned ``entries`` of files that have a dataset among ``others``."""
+    assigned = others.where(F.col("dataset") != UNASSIGNED).select(F.lit(UNASSIGNED).alias("dataset"), "file_name")
+    return entries.join(assigned, FILE, "left_anti")
 
 
 def _commit_files(
-    release: Release, lines: DataFrame, verdicts: DataFrame, bad_lines: DataFrame, datasets: Sequence[str]
+    release: Release, lines: DataFrame, entries: DataFrame, bad_lines: DataFrame, datasets: Sequence[str]
 ) -> None:
     def store_rows(dataset: str) -> None:
-        accepted = _lines_of(verdicts, dataset).where("status = 'loaded'").select("file_name")
-        texts = _lines_of(lines, dataset).select("file_name", "line_text")
-        texts = spread_join(texts, accepted, "file_name", "left_semi")
-        release.append(raw_table(dataset), tsv.decode(texts, DATASET_TABLES[dataset], "file_name"))
-        enforce(release, [raw_table(dataset)])
-
-    ledger = release.read(LEDGER).join(verdicts, FILE, "left_anti").unionByName(verdicts)
+        table, accepted = raw_table(dataset), _lines_of(entries, dataset).where("action != 'report'")
+        texts = _lines_of(lines, dataset).where("line_text IS NOT NULL").select("file_name", "line_text")
+        texts = spread_join(texts, accepted.select("file_name"), "file_name", "left_semi", counts=sizes)
+        rows, replaced = tsv.decode(texts, DATASET_TABLES[dataset], "file_name"), accepted.where("action = 'replace'")
+        if release.is_written(table) and not replaced.isEmpty():
+            release.update(table, replaced, rows, on=["file_name"])
+        else:
+            release.append(table, rows)
+        enforce(release, [table])
+
+    sizes = entries.withColumnRenamed("line_count", "count")
+    earlier = _without_assigned(release.read(LEDGER), entries).join(entries, FILE, "left_anti")
+    quarantined = spread_join(bad_lines, entries.select(*FILE), FILE, "left_semi", counts=sizes)
     in_parallel(
         release.spark,
         [
             *(partial(store_rows, dataset) for dataset in datasets),
-            partial(release.append, QUARANTINE, spread_join(bad_lines, verdicts.select(*FILE), FILE, "left_semi")),
-            partial(release.replace, LEDGER, ledger),
+            partial(release.append, QUARANTINE, quarantined),
+            partial(release.replace, LEDGER, earlier.unionByName(entries.drop("action"))),
         ],
     )
 
 
 def load_in_steps(
-    lines: DataFrame, raw: Layer, datasets: Sequence[str] = ALL_DATASETS, commits: int = 1
+    lines: DataFrame, raw: Layer, datasets: Sequence[str] = ALL_DATASETS, commits: int = 1, policy: Policy = Policy()
 ) -> Iterator[Snapshot]:
     """Load a delivery in ``commits`` groups of files, yielding the raw layer after each.
 
@@ -131,33 +232,32 @@ def load_in_steps(
     judged again whenever it is delivered, and loads once it has been corrected.
     """
     raw.declare([*map(raw_table, datasets), LEDGER, QUARANTINE])
-    stored = raw.current()
-    ledger = stored.read(LEDGER)
-    lines = unloaded = lines.where(F.col("dataset").isin(*datasets))
-    if stored.is_written(LEDGER):
-        unloaded = spread_join(lines, ledger.where("status = 'loaded'").select(*FILE), FILE, "left_anti")
-    bad_lines = materialize(find_bad_lines(unloaded, datasets, stored))
-    pending = materialize(_judge_files(unloaded, bad_lines).join(ledger, list(LEDGER.columns), "left_anti"))
-    new, refused = pending.selectExpr("count(*)", "count_if(status = 'refused')").first()
-    log.log(logging.WARNING if refused else logging.INFO, "%d new files, %d of them refused", new, refused)
+    pending, bad_lines = _judge_files(_judge_lines(lines, datasets), raw.current(), datasets, policy)
+    new, refused, changed = pending.selectExpr("count(*)", "count_if(status = 'refused')", "count_if(changed)").first()
+    message = "%d files to record, of which %d are refused and %d have changed since they were loaded"
+    log.log(logging.WARNING if refused or changed else logging.INFO, message, new, refused, changed)
     if not new:
         return
+    # Keys may have moved between replaced files, so those go together and first.
+    group_of_file = F.when(F.col("action") == "replace", 0).otherwise(F.pmod(F.xxhash64(*FILE), commits))
     for group in range(commits):
         with raw.release() as release:
-            in_group = F.pmod(F.xxhash64(*FILE), commits) == group
-            _commit_files(release, lines, pending.where(in_group), bad_lines, datasets)
+            _commit_files(release, lines, pending.where(group_of_file == group), bad_lines, datasets)
         yield release
 
 
-def load_delivery(lines: DataFrame, raw: Layer, datasets: Sequence[str] = ALL_DATASETS, commits: int = 1) -> Snapshot:
+def load_delivery(
+    lines: DataFrame, raw: Layer, datasets: Sequence[str] = ALL_DATASETS, commits: int = 1, policy: Policy = Policy()
+) -> Snapshot:
     """Run ``load_in_steps`` to its end and return the raw layer."""
-    for published in load_in_steps(lines, raw, datasets, commits):
+    for published in load_in_steps(lines, raw, datasets, commits, policy):
         log.info("published state %d of %s", published.number, raw.path)
     return raw.current()
 
 
 def refused_files(raw: Snapshot) -> DataFrame:
-    return raw.read(LEDGER).where("status = 'refused'")
+    """The files whose latest lines are not in the raw layer: the refused, the unassigned and the changed ones."""
+    return raw.read(LEDGER).where("status = 'refused' OR changed").drop("fingerprint")
 
 
 def reconcile_ledger(raw: Snapshot) -> DataFrame:
@@ -165,3 +265,16 @@ def reconcile_ledger(raw: Snapshot) -> DataFrame:
     rows = union_all(raw.read(raw_table(name)).withColumn("dataset", F.lit(name)).select(FILE) for name in ALL_DATASETS)
     stored = rows.groupBy(*FILE).agg(F.expr("count(*) AS rows_stored"))
     return raw.read(LEDGER).join(stored, FILE, "left").fillna(0, ["rows_stored"])
+
+
+def load_with_encoding_report(lines: DataFrame, raw: Layer) -> DataFrame:
+    """Load a delivery, and tell for each file its lines that are not UTF-8 apart from its other bad lines."""
+    return reconcile_ledger(load_delivery(lines, raw, policy=KEYS_AS_SPELT)).selectExpr(
+        *FILE,
+        "line_count",
+        "undecodable_lines",
+        "first_undecodable",
+        "bad_lines - undecodable_lines AS other_bad_lines",
+        "status",
+        "rows_stored",
+    )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.model.catalogue import Catalogue
 from reelmart.operators.merge import side_by_side
-from reelmart.plans import changes, numbering
+from reelmart.plans import changes, numbering, snapshots
+from reelmart.sources.feeds import Feeds
 from reelmart.sources.layer import Layer
 from reelmart.sources.raw import (
     AKAS_FEED,
@@ -17,6 +22,8 @@ from reelmart.sources.raw import (
     read_table,
 )
 
+MONTH_ENDS = (date(2025, 1, 31), date(2025, 2, 28), date(2025, 3, 31))
+
 
 def assign_version_keys(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Number the catalogue's versions from 1 and the feed's after them; return the numbered rows."""
@@ -66,3 +73,10 @@ def versions_awaiting_titles(spark: SparkSession, source: str, target: str | Non
     tables = (read_table(spark, source, table) for table in (TITLE_BASICS, AKAS_FEED, BASICS_CHANGES))
     judged = changes.hold_early_versions(Layer(spark, target), *tables)
     return judged.select("event_id", "titleid", "title_received_at", "status", "available_at")
+
+
+def film_snapshot_backfill(
+    spark: SparkSession, source: str, target: str | None = None, dates: Iterable[date] = MONTH_ENDS
+) -> DataFrame:
+    """Store every film's rating and version counts as they stood at the end of each date; return the stored snapshots."""
+    return snapshots.backfill_snapshots(Catalogue.read(spark, source), Feeds.read(spark, source), dates, Layer(spark, target))

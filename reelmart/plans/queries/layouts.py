@@ -17,9 +17,15 @@ def layout_for_filters(spark: SparkSession, source: str, target: str | None = No
     return groups.agg(F.expr("count(*) AS versions"), F.expr("count(DISTINCT title_id) AS films"))
 
 
-def layout_for_title_joins(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store films, versions and genres bucketed by title; join the stored tables into totals per genre."""
-    return layouts.write_title_layout(spark, Catalogue.read(spark, source), Layer(spark, target).path).genre_totals()
+def layout_for_title_joins(
+    spark: SparkSession, source: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Store films, versions and genres bucketed by title; join the stored tables into totals per genre.
+
+    Later reports find the three in the catalog's ``database``, whose default name follows from ``target``.
+    """
+    layout = layouts.write_title_layout(spark, Catalogue.read(spark, source), Layer(spark, target).path, database)
+    return layout.genre_totals()
 
 
 def localized_subset_table(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

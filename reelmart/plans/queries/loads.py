@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,17 @@ def load_bad_lines(spark: SparkSession, source: str, target: str | None = None)
     """Validate a delivery without loading it: quarantine its bad lines and list them with their reasons."""
     with Layer(spark, target).release() as release:
         bad_lines = loading.find_bad_lines(loading.read_delivery(spark, source))
-        return release.replace(loading.QUARANTINE, bad_lines).drop("line_text")
+        return release.replace(loading.QUARANTINE, bad_lines).drop("line_text", "line_bytes")
+
+
+def load_verify_encoding(
+    spark: SparkSession, source: str, target: str | None = None, datasets: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Load a folder of files, refusing those that are not UTF-8 or have other bad lines; return each file's verdict.
+
+    ``datasets`` gives the dataset of a file name or pattern, for files whose names do not tell.
+    """
+    return loading.load_with_encoding_report(loading.read_delivery(spark, source, named=datasets), Layer(spark, target))
 
 
 def films_in_refused_files(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.model import star
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.warehouse import Warehouse
-from reelmart.operators.constraints import enforce
-from reelmart.operators.dimensions import add_members, list_members, with_members
-from reelmart.plans import drills, incremental, loading, refresh, suite
-from reelmart.runtime.parallel import in_parallel
+from reelmart.operators.dimensions import list_members, with_members
+from reelmart.plans import drills, export, incremental, loading, partial, preview, redirects, refresh, suite
 from reelmart.sources.feeds import Feeds
 from reelmart.sources.layer import Layer
-from reelmart.sources.raw import AKAS_FEED, TITLE_AKAS, TITLE_RATINGS, read_table
+from reelmart.sources.raw import AKAS_FEED, TITLE_AKAS, TITLE_RATINGS, TITLE_REDIRECTS, read_table
 
 LANGUAGE_REACH_SQL = """
     WITH per_film AS (
@@ -64,42 +61,58 @@ def star_refresh_restart(spark: SparkSession, source: str, target: str | None =
 
 
 def star_small_dimensions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build only the star's region, language, genre and time dimensions; list their members."""
-    catalogue = Catalogue.read_unrated(spark, source)
-    with Layer(spark, target).release(empty=True) as release:
-        add_members(release, refresh.small_dimension_members(catalogue.movies(), catalogue.movie_codes()))
-    return list_members(release, star.SMALL_DIMENSIONS)
+    """Rebuild only the star's region, language, genre and time dimensions; list their members."""
+    rebuilt = partial.rebuild_small_dimensions(Catalogue.read_unrated(spark, source), Warehouse(spark, target))
+    return list_members(rebuilt.tables, star.SMALL_DIMENSIONS)
 
 
 def star_title_dimension(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build only the title dimension: each film with its rating and its counts of versions, regions and languages."""
-    with Layer(spark, target).release(empty=True) as release:
-        return refresh.load_titles(release, Catalogue.read(spark, source)).drop("year")
+    """Rebuild only the title dimension: each film with its rating and its counts of versions, regions and languages."""
+    rebuilt = partial.rebuild_titles(Catalogue.read(spark, source), Warehouse(spark, target))
+    return rebuilt.read(star.DIM_TITLE).drop("year")
 
 
 def star_genre_bridge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Build only the bridge between films and genres, with its two dimensions; return it resolved."""
-    movies = refresh.number_movies(Catalogue.read(spark, source, without=[TITLE_RATINGS, TITLE_AKAS]))
-    films = refresh.title_rows(movies)
-    with Layer(spark, target).release(empty=True) as release:
-        load_genres = partial(add_members, release, [refresh.genre_members(movies)])
-        in_parallel(spark, [partial(release.replace, star.DIM_TITLE, films), load_genres])
-        bridge = release.replace(star.BRIDGE_TITLE_GENRE, refresh.genre_links(release, films))
-        enforce(release, [star.BRIDGE_TITLE_GENRE])
-    resolved = with_members(star.Star(release).with_titles(bridge), release, star.DIM_GENRE)
-    return resolved.select("title_id", "genre_id", "tconst", "genre_name")
+    """Rebuild only the bridge between films and genres; return it resolved."""
+    titles = Catalogue.read(spark, source, without=[TITLE_RATINGS, TITLE_AKAS])
+    rebuilt = partial.rebuild_bridge(titles, Warehouse(spark, target))
+    bridge = rebuilt.with_titles(rebuilt.read(star.BRIDGE_TITLE_GENRE))
+    return with_members(bridge, rebuilt.tables, star.DIM_GENRE).select("title_id", "genre_id", "tconst", "genre_name")
+
+
+def star_apply_redirects(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge redirected title ids into the star's films, building it first if need be; return each remaining film."""
+    catalogue, warehouse = Catalogue.read(spark, source), Warehouse(spark, target)
+    partial.ensure_star(warehouse, source)
+    merged = redirects.apply_redirects(catalogue, read_table(spark, source, TITLE_REDIRECTS), warehouse)
+    return redirects.films_after_merges(merged)
+
+
+def reports_on_arranged_star(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rebuild the star and answer the four main reports from its arranged tables, as one list."""
+    return suite.main_reports(refresh.refresh_star(Catalogue.read(spark, source), Warehouse(spark, target)))
+
+
+def export_star_files(
+    spark: SparkSession, source: str, target: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Export the star to ``output`` as bulk-load files, building it first if need be; return the lines read back."""
+    warehouse = Warehouse(spark, target)
+    partial.ensure_star(warehouse, source)
+    files = Layer(spark, output) if output else warehouse.layer("export")
+    return export.resolved_lines(export.export_star(warehouse, files))
 
 
 def star_incremental_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply the three feeds to the star, building it first if need be; return each film with its stored rows."""
     catalogue, warehouse = Catalogue.read(spark, source), Warehouse(spark, target)
-    refresh.ensure_star(catalogue, warehouse)
+    partial.ensure_star(warehouse, source)
     return incremental.update_star(catalogue, Feeds.read(spark, source), warehouse).film_inventory()
 
 
 def refresh_difference(spark: SparkSession, source: str) -> DataFrame:
     """Preview the films that applying the feeds would add to, remove from or change in the title dimension."""
-    return incremental.preview_refresh(Catalogue.read(spark, source), Feeds.read(spark, source))
+    return preview.preview_refresh(Catalogue.read(spark, source), Feeds.read(spark, source))
 
 
 def files_to_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -114,7 +127,7 @@ def report_suite_run(
 ) -> DataFrame:
     """Write the star's audits and standing reports to ``output``, building it first if need be; count their rows."""
     catalogue, warehouse = Catalogue.read(spark, source), Warehouse(spark, target)
-    refresh.ensure_star(catalogue, warehouse)
+    partial.ensure_star(warehouse, source)
     results = Layer(spark, output) if output else warehouse.layer("reports")
     return suite.run_reports(catalogue, warehouse, results).row_counts(suite.RESULTS).toDF("report_name", "row_count")
 
@@ -127,7 +140,7 @@ def warehouse_sql_query(
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Run SQL on the star, building it first if need be. By default: where well-voted films appear in French."""
-    published = refresh.ensure_star(Catalogue.read(spark, source), Warehouse(spark, target))
+    published = partial.ensure_star(Warehouse(spark, target), source)
     return published.sql(statement, parameters or {"language": "fr", "min_votes": 1000})
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.films import (
@@ -21,8 +21,9 @@ from reelmart.functions.films import (
     stored_rating,
     year_or_unknown,
 )
-from reelmart.model.catalogue import Catalogue
+from reelmart.model.catalogue import CATALOGUE_TABLES, Catalogue
 from reelmart.model.star import (
+    APPLIED_EVENTS,
     BRIDGE_TITLE_GENRE,
     DIM_GENRE,
     DIM_LANGUAGE,
@@ -30,6 +31,7 @@ from reelmart.model.star import (
     DIM_TIME,
     DIM_TITLE,
     FACT_FILM_VERSION,
+    FILM_CODES,
     STAR_TABLES,
     UNKNOWN_ID,
     Star,
@@ -75,11 +77,14 @@ def genre_members(movies: DataFrame) -> Members:
     return Members(DIM_GENRE, movies.select(F.explode(genre_names()).alias("genre_name")), (UNKNOWN_ID, UNKNOWN_NAME))
 
 
+def time_members(movies: DataFrame) -> Members:
+    years = movies.select(year_or_unknown().alias("year"), decade_or_unknown(F.col("startyear")).alias("decade"))
+    return Members(DIM_TIME, years, (UNKNOWN_ID, UNKNOWN_YEAR, UNKNOWN_YEAR))
+
+
 def small_dimension_members(movies: DataFrame, codes: DataFrame) -> list[Members]:
     """The members of the four small dimensions. Every movie contributes, even one that is no film."""
-    years = movies.select(year_or_unknown().alias("year"), decade_or_unknown(F.col("startyear")).alias("decade"))
-    time_members = Members(DIM_TIME, years, (UNKNOWN_ID, UNKNOWN_YEAR, UNKNOWN_YEAR))
-    return [*code_members(codes), genre_members(movies), time_members]
+    return [*code_members(codes), genre_members(movies), time_members(movies)]
 
 
 def summarize_movies(catalogue: Catalogue) -> DataFrame:
@@ -89,31 +94,38 @@ def summarize_movies(catalogue: Catalogue) -> DataFrame:
     return summary.select(*described, "averagerating", "numvotes", "regions", "languages", "versions")
 
 
-def title_rows(movies: DataFrame) -> DataFrame:
-    """The films among summarized movies, with the title dimension's attributes added."""
+def described_films(movies: DataFrame) -> DataFrame:
+    """The films among movies, with those attributes of the title dimension that follow from the title's own row."""
     return movies.where(has_valid_runtime()).withColumns(
         {
             "primary_title": F.col("primarytitle"),
             "title_type": F.col("titletype"),
             "runtime_minutes": F.col("runtimeminutes"),
-            "average_rating": stored_rating(),
-            "num_votes": F.col("numvotes"),
-            "localization_count": F.expr("int(coalesce(versions, 0))"),
-            "num_regions": F.expr("coalesce(array_size(regions), 0)"),
-            "num_languages": F.expr("coalesce(array_size(languages), 0)"),
             "year": year_or_unknown(),
         }
     )
 
 
-def load_titles(release: Release, catalogue: Catalogue) -> DataFrame:
-    """Replace the title dimension on its own."""
-    return release.replace(DIM_TITLE, with_unique_ids(title_rows(summarize_movies(catalogue)), "title_id"))
+def rating_measures() -> dict[str, Column]:
+    return {"average_rating": stored_rating(), "num_votes": F.col("numvotes")}
+
 
+def version_measures() -> dict[str, Column]:
+    return {
+        "localization_count": F.expr("int(coalesce(versions, 0))"),
+        "num_regions": F.expr("coalesce(array_size(regions), 0)"),
+        "num_languages": F.expr("coalesce(array_size(languages), 0)"),
+    }
 
-def number_movies(catalogue: Catalogue) -> DataFrame:
+
+def title_rows(movies: DataFrame) -> DataFrame:
+    """The films among summarized movies, with the title dimension's attributes added."""
+    return described_films(movies).withColumns(rating_measures() | version_measures())
+
+
+def number_movies(catalogue: Catalogue, first_id: int = 1) -> DataFrame:
     """``summarize_movies``, stored with a ``title_id`` so that every table built from it agrees on the ids."""
-    return materialize(with_unique_ids(summarize_movies(catalogue), "title_id"))
+    return materialize(with_unique_ids(summarize_movies(catalogue), "title_id", first_id))
 
 
 def genre_links(tables: Snapshot, films: DataFrame) -> DataFrame:
@@ -121,8 +133,15 @@ def genre_links(tables: Snapshot, films: DataFrame) -> DataFrame:
     return bridge_rows(films, "title_id", genre_names(), tables, DIM_GENRE)
 
 
-def fact_rows(tables: Snapshot, titles: DataFrame, versions: DataFrame) -> DataFrame:
-    """One fact, as yet without its id, for each version of one of ``titles``."""
+def fact_decade() -> Column:
+    return decade_or_unknown(F.col("year")).alias("fact_decade")
+
+
+def fact_rows(tables: Snapshot, titles: DataFrame, versions: DataFrame, counted: bool = False) -> DataFrame:
+    """One fact, as yet without its id, for each version of one of ``titles``.
+
+    If these are the very versions that the titles have ``counted``, no pass is needed to find the hot titles.
+    """
     versions = versions.selectExpr(
         "titleid AS tconst",
         "region AS region_code",
@@ -130,33 +149,45 @@ def fact_rows(tables: Snapshot, titles: DataFrame, versions: DataFrame) -> DataF
         "coalesce(isoriginaltitle, false) AS is_original_title",
         *({"event_id"} & set(versions.columns)),
     )
-    facts = spread_join(versions, titles.select("tconst", "title_id", "year"), "tconst")
-    return with_member_ids(facts, tables, DIM_REGION, DIM_LANGUAGE, DIM_TIME, unknown_id=UNKNOWN_ID)
+    counts = titles.selectExpr("tconst", "localization_count AS count") if counted else None
+    facts = spread_join(versions, titles.select("tconst", "title_id", "year"), "tconst", counts=counts)
+    return with_member_ids(facts.select("*", fact_decade()), tables, DIM_REGION, DIM_LANGUAGE, DIM_TIME, unknown_id=UNKNOWN_ID)
+
+
+def add_movies(release: Release, catalogue: Catalogue, on_step: Callable[[Step], None] = log.debug) -> None:
+    """Add to all seven tables the movies of a catalogue, none of which the star holds yet.
+
+    The versions are aggregated for the summary of their movies, and then joined to become facts.
+    """
+    on_step(Step.DIMENSIONS)
+    movies = number_movies(catalogue, release.first_free_id(DIM_TITLE))
+    films = title_rows(movies)
+    load_titles = [partial(release.append, table, films) for table in (DIM_TITLE, FILM_CODES)]
+    in_parallel(release.spark, [partial(add_members, release, small_dimension_members(movies, movies)), *load_titles])
+    on_step(Step.FACT)
+    in_parallel(
+        release.spark,
+        [
+            lambda: append_facts(release, FACT_FILM_VERSION, fact_rows(release, films, catalogue.akas, counted=True)),
+            lambda: release.append(BRIDGE_TITLE_GENRE, genre_links(release, films)),
+        ],
+    )
 
 
 def build_star(catalogue: Catalogue, warehouse: Warehouse, on_step: Callable[[Step], None] = log_step) -> Star:
     """Rebuild the star from a catalogue, staged or not. Ids restart, and on any error the previous star stays.
 
-    The versions are read twice: aggregated for the summary of their movies, and joined to become facts.
+    The star forgets the messages that it had taken, except for events that the catalogue holds under their ids.
+    Its streams then begin anew.
     """
-    spark = warehouse.spark
     warehouse.star.declare(STAR_TABLES)
-    with scratch_scope(spark), warehouse.star.release(empty=True) as release:
-        on_step(Step.DIMENSIONS)
-        movies = number_movies(catalogue)
-        films = title_rows(movies)
-        load_small_dimensions = partial(add_members, release, small_dimension_members(movies, movies))
-        titles, _ = in_parallel(spark, [partial(release.replace, DIM_TITLE, films), load_small_dimensions])
-        on_step(Step.FACT)
-        in_parallel(
-            spark,
-            [
-                lambda: append_facts(release, FACT_FILM_VERSION, fact_rows(release, titles, catalogue.akas)),
-                lambda: release.replace(BRIDGE_TITLE_GENRE, genre_links(release, films)),
-            ],
-        )
+    with scratch_scope(warehouse.spark), warehouse.star.release(empty=True) as release:
+        add_movies(release, catalogue, on_step)
+        if "event_id" in catalogue.akas.columns:
+            release.append(APPLIED_EVENTS, catalogue.akas.where("event_id IS NOT NULL"))
         on_step(Step.CHECKS)
         enforce(release, STAR_TABLES)
+        release.notes["built_from"] = [table.name for table in CATALOGUE_TABLES if table.name not in catalogue.omitted]
     log.info("published state %d of %s", release.number, warehouse.star.path)
     return Star(release)
 
@@ -170,17 +201,3 @@ def refresh_star(
     """Stage the source's movie rows, with whole copies of any ``other_tables``, and rebuild the star from them."""
     on_step(Step.STAGING)
     return build_star(stage_movies(source, warehouse.staging, other_tables), warehouse, on_step)
-
-
-def ensure_star(source: Catalogue, warehouse: Warehouse) -> Star:
-    """The published star, which is built straight from ``source`` if the warehouse has none yet."""
-    star = warehouse.published_star()
-    return star if star.tables.is_written(FACT_FILM_VERSION) else build_star(source, warehouse)
-
-
-def ensure_titles(source: Catalogue, warehouse: Warehouse) -> Star:
-    """The published star or, for a warehouse that has none yet, just a title dimension built from ``source``."""
-    if not warehouse.star.current().is_written(DIM_TITLE):
-        with warehouse.star.release() as release:
-            load_titles(release, source)
-    return warehouse.published_star()

@@ -9,7 +9,7 @@ from reelmart.functions.films import UNKNOWN_YEAR, decade_or_unknown, is_movie
 from reelmart.functions.text import whole_number
 from reelmart.operators.joins import spread_join
 from reelmart.operators.merge import first_per_key
-from reelmart.plans.loading import find_bad_lines
+from reelmart.plans.loading import Policy, find_bad_lines
 from reelmart.runtime.scratch import materialize
 from reelmart.sources import tsv
 from reelmart.sources.raw import TITLE_BASICS
@@ -36,7 +36,8 @@ def films_in_refused_files(lines: DataFrame) -> DataFrame:
     Any line with the right number of fields and a key counts, even if one of its values is unreadable.
     """
     lines = lines.where("dataset = 'basics'")
-    refused = materialize(find_bad_lines(lines, ["basics"]).selectExpr("file_name", "true AS refused").distinct())
+    bad_lines = find_bad_lines(lines, ["basics"], Policy())
+    refused = materialize(bad_lines.selectExpr("file_name", "true AS refused").distinct())
     flagged = spread_join(lines, refused, "file_name", "left")
     titles = tsv.decode_well_formed(flagged, UNTYPED_TITLES, "refused", "line_id", "file_name", "line_no")
     # A line of an accepted file has a null flag and so comes first, which rules its title out.

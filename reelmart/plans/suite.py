@@ -6,13 +6,16 @@ from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.model.catalogue import Catalogue
+from reelmart.model.view import FilmView
 from reelmart.model.warehouse import Warehouse
 from reelmart.plans.loading import load_delivery
 from reelmart.plans.refresh import refresh_star
 from reelmart.quality.audits import audit_load, audit_titles
 from reelmart.reports import headline
+from reelmart.runtime.frames import union_all
 from reelmart.runtime.parallel import in_parallel
 from reelmart.sources.layer import Layer, Snapshot
 from reelmart.sources.tables import Table
@@ -33,6 +36,31 @@ FOLLOW_UPS = {
 }
 RESULTS = (*AUDITS, *STAR_REPORTS, *(name for name, _ in FOLLOW_UPS.values()))
 
+# The four main reports with the column in which each has its total, and the shape of the list that holds them all.
+MAIN_TOTALS = {
+    "top_region_languages": "localized_count",
+    "votes_by_localization": "film_count",
+    "genres_by_region": "adaptation_count",
+    "genre_trend": "localized_films",
+}
+MAIN_REPORTS = Table(
+    "main_reports",
+    {
+        **dict.fromkeys(("report_name", "region_name", "language_name", "localization_level", "genre_name"), "string"),
+        "decade": "int",
+        "total": "bigint",
+        "avg_votes": "double",
+    },
+)
+
+
+def main_reports(view: FilmView) -> DataFrame:
+    """The rows of the four main reports in one list. A column that a report lacks is null in its rows."""
+    return union_all(
+        MAIN_REPORTS.conform(STAR_REPORTS[name](view).withColumns({"report_name": F.lit(name), "total": F.col(total)}))
+        for name, total in MAIN_TOTALS.items()
+    )
+
 
 def run_reports(
     source: Catalogue, warehouse: Warehouse, output: Layer, reports: Collection[str] = tuple(STAR_REPORTS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.warehouse import Warehouse
-from reelmart.plans.refresh import ensure_star, ensure_titles
+from reelmart.plans.partial import ensure_star
 from reelmart.quality import audits, checks, identity
 from reelmart.sources.feeds import Feeds
 from reelmart.sources.raw import (
@@ -23,15 +23,15 @@ from reelmart.sources.raw import (
 def audit_warehouse_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Audit the star at ``target``, building it first if need be: unknown members, fact count and orphans."""
     catalogue = Catalogue.read(spark, source)
-    return audits.audit_load(catalogue, ensure_star(catalogue, Warehouse(spark, target)))
+    return audits.audit_load(catalogue, ensure_star(Warehouse(spark, target), source))
 
 
 def audit_title_values(
     spark: SparkSession, source: str, target: str | None = None, tconst: str | None = None
 ) -> DataFrame:
-    """Compare every movie, or just ``tconst``, with the stored title dimension, building that first if need be."""
+    """Compare every movie, or just ``tconst``, with the stored title dimension, building the star first if need be."""
     catalogue = Catalogue.read(spark, source)
-    return audits.audit_titles(catalogue, ensure_titles(catalogue, Warehouse(spark, target)), tconst)
+    return audits.audit_titles(catalogue, ensure_star(Warehouse(spark, target), source), tconst)
 
 
 def model_reconciliation(spark: SparkSession, source: str) -> DataFrame:

@@ -82,15 +82,20 @@ def genre_region_matrix(view: FilmView, regions: Sequence[str] = MAIN_MARKETS) -
 
 
 def write_wide_matrix(release: Release, cells: DataFrame) -> None:
-    """Store the matrix with one column per genre, and a legend that says which genre each column holds."""
-    wide, names = widen(cells, "region_name", "genre_name", "adaptation_count")
+    """Store the matrix with one column per genre, and a legend that says which genre each column holds.
+
+    Genres beyond the width of one table go on in further ones, numbered from 2.
+    """
+    (wide, *further), names = widen(cells, "region_name", "genre_name", "adaptation_count")
     legend = literal_rows(release.spark, list(names.items()), "genre_name string, column_name string")
     contents = {"genre_region_matrix_wide": wide, "genre_region_matrix_legend": legend}
+    contents |= {f"genre_region_matrix_wide_{number}": part for number, part in enumerate(further, start=2)}
     release.replace_all((Table.like(name, rows), rows) for name, rows in contents.items())
 
 
 def _decade_genre_counts(view: FilmView, genres: Sequence[str], decades: tuple[int, int]) -> DataFrame:
-    counts = view.localized_counts("decade", "genre_name").withColumnRenamed("localized_count", "localized_films")
+    counts = view.narrowed(decades=decades).localized_counts("decade", "genre_name")
+    counts = counts.withColumnRenamed("localized_count", "localized_films")
     return counts.where(F.col("decade").between(*decades) & F.col("genre_name").isin(*genres))
 
 

@@ -41,6 +41,20 @@ def matches(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in reversed(file_system.globStatus(location) or []))
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path of every file in or below a folder, whatever its name."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        path = status.getPath().toString()
+        yield from walk(spark, path) if status.isDirectory() else [path]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that is not taken."""
+    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    copier.copy(*_locate(spark, source), *_locate(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import prefiltered
+from reelmart.operators.joins import near, prefiltered
 from reelmart.sources.layer import Release, Snapshot
 from reelmart.sources.raw import AKAS_FEED, BASICS_CHANGES, RATINGS_FEED, read_stream, read_table
 from reelmart.sources.tables import Table
@@ -44,8 +44,7 @@ def unseen_messages(tables: Snapshot, table: Table, messages: DataFrame, id_colu
     distinct = messages.dropDuplicates([id_column])
     if not tables.is_written(table):
         return distinct
-    low, high = messages.agg(F.min(id_column), F.max(id_column)).first()
-    seen = tables.read(table).select(id_column).where(F.col(id_column).between(low, high))
+    seen = tables.read(table).select(id_column).where(near(messages, [id_column]))
     return distinct.join(prefiltered(seen, messages, [id_column]), id_column, "left_anti")
 
 

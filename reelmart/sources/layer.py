@@ -4,56 +4,68 @@ Data is only ever written to new folders, ``<layer>/<table>/v<state>-<random>``.
 ``<layer>/_manifests`` lists the folders that make up each table, and creating the next manifest is
 the single step that makes a job's work visible. A job that dies earlier has changed nothing, and a
 reader keeps a consistent view while the next state is being written.
+
+Changing rows retires just the files that hold them, so reading a table is always a plain scan.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reelmart.operators.merge import last_per_key
+from reelmart.operators.joins import prefiltered, spread_join
+from reelmart.operators.keys import with_unique_ids
 from reelmart.runtime import files
 from reelmart.runtime.frames import no_rows, union_all
 from reelmart.runtime.parallel import in_parallel
-from reelmart.runtime.scratch import scratch_path
+from reelmart.runtime.scratch import materialize, scratch_path
 from reelmart.sources.tables import Table
 
-# Merges are stored as change sets and applied on read, until this many make a rewrite worthwhile.
-MAX_CHANGE_SETS = 16
 # Each append adds a folder. At this many the smaller half is rewritten as one, which keeps streams' reads quick.
 MAX_FOLDERS = 32
+# A change rewrites whole files, so these are kept to a moderate size.
+MAX_FILE_ROWS = 2_000_000
+# SQL for the path of a row's file, from its table's folder on.
+FILE_OF_ROW = "regexp_extract(_metadata.file_path, '.*/(v[0-9]+-[0-9a-f]{32}/.*)', 1)"
 
 _DATA_FOLDER = re.compile(r"[^/]+/v(?P<state>\d+)-[0-9a-f]{32}$")
 
 
 @dataclass(frozen=True)
 class Entry:
-    """A table's line in the manifest. Its ``folders`` of rows and its ``change_sets`` are relative to the layer.
+    """A table's line in the manifest: its ``folders``, relative to the layer, less the ``retired`` files in them.
 
-    A change set also has the columns ``_sequence`` and ``_deleted``; a key's latest change decides its row.
     ``id_floor`` is the id at which the last append began.
     """
 
     schema: str
-    key: list[str]
+    format: str
+    partitioned: bool
     folders: list[str] = field(default_factory=list)
-    change_sets: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
     id_floor: int = 1
 
+    @classmethod
+    def of(cls, table: Table) -> Entry:
+        return cls(table.schema, table.format, bool(table.partition_by))
+
 
 class Snapshot:
-    """One fixed state of a layer's tables."""
+    """One fixed state of a layer's tables, with the ``notes`` that the jobs behind it have left."""
 
-    def __init__(self, layer: Layer, number: int, entries: dict[str, Entry]):
+    def __init__(self, layer: Layer, number: int, entries: dict[str, Entry], notes: dict):
         self.spark = layer.spark
         self.path = layer.path
         self.number = number
+        self.notes = notes
         self._entries = entries
         self._opened: dict[str, DataFrame] = {}
 
@@ -61,6 +73,11 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._entries)
 
+    @property
+    def origin(self) -> int:
+        """The number of the last state that began from no tables; 0 if none did."""
+        return self.notes.get("origin", 0)
+
     def is_written(self, table: Table) -> bool:
         """Whether anything was ever written to the table, as opposed to it being only declared."""
         return bool(self.entry(table).folders)
@@ -69,7 +86,7 @@ class Snapshot:
         """A table's rows. A declaration that the layer does not hold yet reads as empty."""
         name = table if isinstance(table, str) else table.name
         if name not in self._opened:
-            self._opened[name] = self._open(self.entry(table))
+            self._opened[name] = self._scan(self.entry(table))
         return self._opened[name]
 
     def row_counts(self, names: Iterable[str] | None = None) -> DataFrame:
@@ -81,25 +98,26 @@ class Snapshot:
 
     def entry(self, table: Table | str) -> Entry:
         if isinstance(table, Table):
-            return self._entries.get(table.name) or Entry(table.schema, list(table.key))
+            return self._entries.get(table.name) or Entry.of(table)
         if table not in self._entries:
             raise LookupError(f"no table {table} is published in {self.path}")
         return self._entries[table]
 
-    def _scan(self, schema: str, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _scan(self, entry: Entry, *, with_file: bool = False) -> DataFrame:
+        if not entry.folders:
+            return no_rows(self.spark, entry.schema)
 
-    def _open(self, entry: Entry) -> DataFrame:
-        rows = self._scan(entry.schema, entry.folders)
-        if not entry.change_sets:
-            return rows
-        changes = self._scan(f"{entry.schema}, _sequence int, _deleted boolean", entry.change_sets)
-        untouched = rows.join(changes.select(*entry.key), entry.key, "left_anti").select(*rows.columns)
-        if len(entry.change_sets) > 1:
-            changes = last_per_key(changes, entry.key, ["_sequence"])
-        return untouched.unionByName(changes.where("NOT _deleted").select(*rows.columns))
+        def scan(folders: list[str]) -> DataFrame:
+            paths = [f"{self.path}/{folder}" for folder in folders]
+            rows = self.spark.read.load(paths, entry.format, entry.schema, lineSep="\n")
+            rows = rows.where(~F.expr(FILE_OF_ROW).isin(entry.retired)) if entry.retired else rows
+            return rows.withColumn("_file", F.expr(FILE_OF_ROW)) if with_file else rows
+
+        if not entry.partitioned:
+            return scan(entry.folders)
+        # Spark finds partitions under one root only, and moves their columns to the end.
+        rows = union_all(scan([folder]) for folder in entry.folders)
+        return rows.select(*StructType.fromDDL(entry.schema).names, *["_file"] * with_file)
 
 
 class Release(Snapshot):
@@ -108,20 +126,21 @@ class Release(Snapshot):
     An exception inside the block discards the writes instead.
     """
 
-    def __init__(self, layer: Layer, number: int, entries: dict[str, Entry]):
-        super().__init__(layer, number, entries)
-        self._folders: list[files.OwnFolder] = []
+    def __init__(self, layer: Layer, number: int, entries: dict[str, Entry], notes: dict):
+        super().__init__(layer, number, entries, notes)
+        self._folders: dict[str, files.OwnFolder] = {}
 
     def __enter__(self) -> Release:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is None:
-            manifest = {"number": self.number, "tables": {k: asdict(v) for k, v in self._entries.items()}}
+            tables = {name: asdict(entry) for name, entry in self._entries.items()}
+            manifest = {"number": self.number, "notes": self.notes, "tables": tables}
             path = f"{self.path}/_manifests/{self.number:012d}.json"
             files.create_text(self.spark, path, json.dumps(manifest, indent=1))
         else:
-            for folder in self._folders:
+            for folder in self._folders.values():
                 folder.remove()
 
     def declare(self, table: Table) -> None:
@@ -139,64 +158,92 @@ class Release(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        self._record(table, Entry(table.schema, list(table.key), [self._write(table, table.conform(rows))]))
+        self._record(table, replace(Entry.of(table), folders=[self._write(table, table.arrange(rows))]))
         return self.read(table)
 
     def replace_all(self, contents: Iterable[tuple[Table, DataFrame]]) -> None:
         """Replace several tables that do not depend on each other, concurrently."""
         in_parallel(self.spark, [partial(self.replace, table, rows) for table, rows in contents])
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows without touching the stored ones, and return the added rows as stored."""
-        entry = self.entry(table)
-        if entry.change_sets:
-            return self.merge(table, rows)
-        earlier = entry.folders
-        if len(earlier) >= MAX_FOLDERS:
-            by_size = sorted(earlier, key=lambda folder: files.size(self.spark, f"{self.path}/{folder}"))
-            smaller, larger = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-            earlier = [*larger, self._write(table, self._scan(entry.schema, smaller).hint("rebalance"))]
-        folder = self._write(table, table.conform(rows))
-        self._record(table, replace(entry, folders=[*earlier, folder]))
-        return self._scan(entry.schema, [folder])
-
-    def merge(self, table: Table, rows: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
-        """Remove the keys in ``deletes``, then insert or overwrite ``rows`` by key; return ``rows`` as stored.
-
-        Only the changes are written, so the cost does not depend on the size of the table.
+    def append(self, table: Table, rows: DataFrame, *, numbered: bool = False) -> DataFrame:
+        """Add rows, ``numbered`` with fresh ids if asked, without touching the stored ones; return them as stored."""
+        rows = table.arrange(rows)
+        if numbered:
+            rows = with_unique_ids(rows, *table.key, self.first_free_id(table))
+        entry, folder = self.entry(table), self._write(table, rows)
+        added = self._scan(replace(entry, folders=[folder], retired=[]))
+        if entry.folders and added.isEmpty():
+            self._folders.pop(folder).remove()
+            return no_rows(self.spark, entry.schema)
+        self._record(table, replace(entry, folders=[*self._few_folders(table), folder]))
+        return added
+
+    def update(self, table: Table, outdated: DataFrame, rows: DataFrame, on: Sequence[str] = ()) -> None:
+        """Remove the stored rows that match one of ``outdated`` in the key, or in the columns ``on``, and add ``rows``.
+
+        Only the files that hold such a row are rewritten. Whichever of the table's partition and sort columns
+        ``outdated`` has must be as stored, for they narrow the search. It is read several times, so store it first.
         """
-        entry = self.entry(table)
-        if not entry.folders:
-            return self.replace(table, rows)
+        entry, on = self.entry(table), list(on or table.key)
+        if entry.folders:
+            stored = self._scan(entry, with_file=True)
+            near = prefiltered(stored, outdated, [name for name in table.order if name in outdated.columns] or on)
+            holding = spread_join(near.select(*on, "_file"), outdated.select(on), on, "left_semi")
+            if touched := [path for (path,) in holding.select("_file").distinct().collect()]:
+                others = spread_join(stored.where(F.col("_file").isin(touched)), outdated.select(on), on, "left_anti")
+                rows = table.conform(others).union(table.conform(rows))
+                self._retire(table, touched)
+        self.append(table, rows)
+
+    def merge(self, table: Table, rows: DataFrame, deletes: DataFrame | None = None) -> None:
+        """Remove the keys in ``deletes``, then insert or overwrite ``rows`` by key. A key keeps its place in the order."""
+        rows, named = materialize(table.conform(rows)), list(dict.fromkeys([*table.key, *table.order]))
+        self.update(table, rows if deletes is None else materialize(deletes.select(named).union(rows.select(named))), rows)
+
+    def delete(self, table: Table, outdated: DataFrame, on: Sequence[str] = ()) -> None:
+        self.update(table, outdated, no_rows(self.spark, table.schema), on)
 
-        def change_set(frame: DataFrame, deleted: bool) -> DataFrame:
-            sequence = 2 * len(entry.change_sets) + (0 if deleted else 1)
-            return table.conform(frame).withColumns({"_sequence": F.lit(sequence), "_deleted": F.lit(deleted)})
+    def compact(self, table: Table) -> None:
+        """Rewrite a table's folders as one."""
+        self.replace(table, self.read(table))
+
+    def written(self, table: Table) -> DataFrame:
+        """Those of a table's rows that lie in files of this release."""
+        entry = self.entry(table)
+        return self._scan(replace(entry, folders=[folder for folder in entry.folders if folder in self._folders]))
 
-        changes = change_set(rows, deleted=False)
-        if deletes is not None:
-            changes = changes.unionByName(change_set(deletes.select(*table.key), deleted=True))
-        folder = self._write(table, changes)
-        self._record(table, replace(entry, change_sets=[*entry.change_sets, folder]))
-        if len(entry.change_sets) + 1 >= MAX_CHANGE_SETS:
-            self.compact(table)
-        return self._scan(f"{entry.schema}, _deleted boolean", [folder]).where("NOT _deleted").drop("_deleted")
+    def _few_folders(self, table: Table) -> list[str]:
+        """The table's folders, with the smaller half of those after the first made into one if there are too many."""
+        entry = self.entry(table)
+        if len(entry.folders) < MAX_FOLDERS:
+            return entry.folders
+        by_size = sorted(entry.folders[1:], key=lambda folder: files.size(self.spark, f"{self.path}/{folder}"))
+        smaller = by_size[: MAX_FOLDERS // 2]
+        folded = self._write(table, table.arrange(self._scan(replace(entry, folders=smaller)).hint("rebalance")))
+        return [*(folder for folder in entry.folders if folder not in smaller), folded]
+
+    def _retire(self, table: Table, paths: list[str]) -> None:
+        entry = self.entry(table)
+        retired = [*entry.retired, *paths]
+        gone = Counter(f"{table.name}/{path.partition('/')[0]}" for path in retired)
 
-    def delete(self, table: Table, keys: DataFrame) -> None:
-        self.merge(table, no_rows(self.spark, table.schema), deletes=keys)
+        def is_spent(folder: str) -> bool:
+            return folder in gone and gone[folder] == len(self._scan(replace(entry, folders=[folder])).inputFiles())
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table's appended folders and change sets as one folder."""
-        self.replace(table, self.read(table))
+        folders = [folder for folder in entry.folders if not is_spent(folder)]
+        self._record(table, replace(entry, folders=folders, retired=retired))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = files.OwnFolder(self.spark, f"{self.path}/{table.name}", f"v{self.number}")
-        self._folders.append(folder)
-        rows.write.parquet(folder.path, partitionBy=list(table.partition_by) or None)
-        return folder.path.removeprefix(f"{self.path}/")
+        name = folder.path.removeprefix(f"{self.path}/")
+        self._folders[name] = folder
+        writer = rows.write.option("maxRecordsPerFile", MAX_FILE_ROWS)
+        writer.save(folder.path, table.format, partitionBy=list(table.partition_by) or None)
+        return name
 
     def _record(self, table: Table, entry: Entry) -> None:
-        self._entries[table.name] = entry
+        retired = [path for path in entry.retired if f"{table.name}/{path.partition('/')[0]}" in entry.folders]
+        self._entries[table.name] = replace(entry, retired=retired)
         self._opened.pop(table.name, None)
 
 
@@ -215,8 +262,8 @@ class Layer:
 
     def release(self, *, empty: bool = False) -> Release:
         """Begin the next state, from the current tables or, with ``empty``, from none."""
-        number, entries = self._latest_manifest()
-        return Release(self, number + 1, {} if empty else entries)
+        number, entries, notes = self._latest_manifest()
+        return Release(self, number + 1, *(({}, {"origin": number + 1}) if empty else (entries, notes)))
 
     def declare(self, tables: Iterable[Table]) -> None:
         """Publish, empty and typed, those of the tables that the layer does not hold yet."""
@@ -229,15 +276,16 @@ class Layer:
 
     def stale_folders(self) -> list[str]:
         """The data folders that the current state has superseded. Only readers of earlier states still need them."""
-        number, entries = self._latest_manifest()
-        in_use = {folder for entry in entries.values() for folder in (*entry.folders, *entry.change_sets)}
+        number, entries, _ = self._latest_manifest()
+        in_use = {folder for entry in entries.values() for folder in entry.folders}
         found = filter(None, map(_DATA_FOLDER.search, files.matches(self.spark, f"{self.path}/*/v*")))
         # A later state's folder may belong to a job that is still running.
         return [match.string for match in found if match[0] not in in_use and int(match["state"]) <= number]
 
-    def _latest_manifest(self) -> tuple[int, dict[str, Entry]]:
+    def _latest_manifest(self) -> tuple[int, dict[str, Entry], dict]:
         path = next(files.matches(self.spark, f"{self.path}/_manifests/*.json"), None)
         if path is None:
-            return 0, {}
+            return 0, {}, {}
         manifest = json.loads(files.read_text(self.spark, path))
-        return manifest["number"], {name: Entry(**entry) for name, entry in manifest["tables"].items()}
+        entries = {name: Entry(**entry) for name, entry in manifest["tables"].items()}
+        return manifest["number"], entries, manifest["notes"]

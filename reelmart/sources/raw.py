@@ -60,6 +60,8 @@ RATINGS_FEED = Table(
     {"reading_id": "bigint", "observed_at": "timestamp_ntz", "received_at": "timestamp_ntz", **TITLE_RATINGS.columns},
     key=("reading_id",),
 )
+# Weekly readings of tracked titles, delivered like a feed but from a source of their own.
+RATINGS_PANEL = RATINGS_FEED.named("ratings_panel")
 BASICS_CHANGES = Table(
     "basics_changes",
     {

@@ -6,6 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.runtime.frames import is_small
 
 
 def quote(name: str) -> str:
@@ -23,7 +26,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's shape and rules. ``columns`` maps names to SQL types, ``defaults`` to SQL literals."""
+    """A table's shape and rules. ``columns`` maps names to SQL types, ``defaults`` to SQL literals.
+
+    Its rows are stored in a folder for each value of ``partition_by``, and within that in the order of ``sort_by``.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -33,6 +39,8 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    format: str = "parquet"
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, **rules) -> Table:
@@ -51,6 +59,13 @@ class Table:
     def unique_keys(self) -> list[tuple[str, ...]]:
         return [key for key in (self.key, self.unique) if key]
 
+    @property
+    def order(self) -> tuple[str, ...]:
+        return (*self.partition_by, *self.sort_by)
+
+    def sorted_by(self, *columns: str) -> Table:
+        return replace(self, sort_by=columns)
+
     def named(self, name: str) -> Table:
         return replace(self, name=name)
 
@@ -74,3 +89,16 @@ class Table:
         return rows.selectExpr(
             *(f"CAST({value(name)} AS {kind}) AS {quote(name)}" for name, kind in self.columns.items())
         )
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """``conform`` rows and sort them for writing, so that each file holds a narrow range and filters skip most.
+
+        Rows of a checked small size make one file. Others are sorted by ranges, in which the input partition breaks
+        ties, so that even a large group of equal rows is spread over many tasks.
+        """
+        rows = self.conform(rows)
+        if not self.order:
+            return rows
+        if is_small(rows):
+            return rows.coalesce(1).sortWithinPartitions(*self.order)
+        return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*self.order, "_origin").drop("_origin")

@@ -7,15 +7,11 @@ read as text and taken apart with column expressions.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import NULL_MARKER, matches_whole, unescaped
-from reelmart.operators.joins import spread_join
-from reelmart.operators.keys import with_consecutive_ids
-from reelmart.runtime.scratch import materialize
+from reelmart.functions.text import NULL_MARKER, escaped, matches_whole, unescaped
 from reelmart.sources.tables import Table
 
 # How values other than text are spelt.
@@ -26,38 +22,6 @@ _SPELLINGS = {"int": INTEGER, "decimal(38,18)": DECIMAL, "boolean": BOOLEAN}
 # The spellings that need no further test; nine digits always fit 32 bits.
 _SAFE_SPELLINGS = {**_SPELLINGS, "int": r"[+-]?[0-9]{1,9}", "string": r"[^\t]*+"}
 
-# Line ids leave room for this many lines in each split of a file.
-_IDS_PER_SPLIT = 2**33
-
-
-def read_lines(spark: SparkSession, folder: str, datasets: Sequence[str], default: str | None = None) -> DataFrame:
-    """Read a folder of UTF-8 files as ``line_id``, ``dataset``, ``file_name``, ``line_no`` and ``line_text``.
-
-    A file belongs to the one of ``datasets`` that its name mentions first, or else to ``default``.
-    ``line_id`` rises with file name and line number. Large files are read in parallel splits,
-    and lines are numbered from the sizes of the splits before them rather than by sorting the lines.
-    """
-    lines = materialize(
-        spark.read.text(folder, lineSep="\n").select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        )
-    )
-    split = ["file_name", "split_start"]
-    earlier = Window.partitionBy("file_name").orderBy("split_start")
-    splits = lines.groupBy(*split).agg(F.expr("min(position) AS first_position"), F.expr("count(*) AS size"))
-    splits = splits.withColumn("lines_before", F.sum("size").over(earlier) - F.col("size"))
-    dataset = F.coalesce(F.regexp_substr("file_name", F.lit("|".join(datasets))), F.lit(default))
-    return spread_join(lines, with_consecutive_ids(splits, "split_no", split, start=0), split).select(
-        F.expr(f"split_no * {_IDS_PER_SPLIT} + (position - first_position) + 1 AS line_id"),
-        dataset.alias("dataset"),
-        "file_name",
-        F.expr("lines_before + (position - first_position) + 1 AS line_no"),
-        "line_text",
-    )
-
 
 def first_field() -> Column:
     return F.substring_index("line_text", "\t", 1)
@@ -66,8 +30,8 @@ def first_field() -> Column:
 def line_fault(table: Table) -> Column:
     """Why ``line_text`` is no row of the table, or null if it is one.
 
-    The ``reason`` is 'field_count', or 'bad_value' with the first unreadable ``field_no``, from 1. One pattern
-    clears nearly all lines, so that only the rest have to be taken apart.
+    The ``reason`` is 'bad_encoding' for bytes that are not UTF-8, 'field_count', or 'bad_value' with the first
+    unreadable ``field_no``, from 1. One pattern clears nearly all lines, so that only the rest have to be taken apart.
     """
     kinds = list(table.columns.values())
     safe_fields = (f"(?:{_SAFE_SPELLINGS[kind]}|{re.escape(NULL_MARKER)})" for kind in kinds)
@@ -82,7 +46,8 @@ def line_fault(table: Table) -> Column:
             field = F.get(fields, index)
             readable = matches_whole(field, _SPELLINGS[kind]) & field.try_cast(kind).isNotNull()
             faults = faults.when((field != NULL_MARKER) & ~readable, fault("bad_value", index + 1))
-    return F.when(~matches_whole(F.col("line_text"), r"\t".join(safe_fields)), faults)
+    is_plainly_fine = matches_whole(F.col("line_text"), r"\t".join(safe_fields))
+    return F.when(~F.is_valid_utf8("line_text"), fault("bad_encoding")).when(~is_plainly_fine, faults)
 
 
 def decode(lines: DataFrame, table: Table, *kept_columns: str) -> DataFrame:
@@ -100,3 +65,14 @@ def decode(lines: DataFrame, table: Table, *kept_columns: str) -> DataFrame:
 def decode_well_formed(lines: DataFrame, table: Table, *kept_columns: str) -> DataFrame:
     """The lines that are rows of the table, decoded. Others are passed over; a load must judge them first."""
     return decode(lines.where(line_fault(table).isNull()), table, *kept_columns)
+
+
+def encode(rows: DataFrame) -> DataFrame:
+    """Each row as a ``line_text`` that ``decode`` reads back. Booleans are spelt t and f."""
+
+    def field(name: str, kind: str) -> Column:
+        text = F.col(name).cast("string")
+        spelt = escaped(text) if kind == "string" else F.left(text, F.lit(1)) if kind == "boolean" else text
+        return F.coalesce(spelt, F.lit(NULL_MARKER))
+
+    return rows.select(F.concat_ws("\t", *(field(*column) for column in rows.dtypes)).alias("line_text"))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
-from reelmart.sources.layer import Snapshot
+from reelmart.runtime import files
+from reelmart.sources.layer import FILE_OF_ROW, Snapshot
 from reelmart.sources.tables import quote
 
 
@@ -14,26 +13,20 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", args={"name": name, "path": location})
 
 
+def _filled_folders(tables: Snapshot, name: str) -> list[str]:
+    """A partitioned table without rows has no file, and SQL could not tell its columns."""
+    folders = (f"{tables.path}/{folder}" for folder in tables.entry(name).folders)
+    return [folder for folder in folders if next(files.matches(tables.spark, f"{folder}/[^_.]*"), None)]
+
+
 def _select(tables: Snapshot, name: str) -> str:
     """SQL that reads what ``tables.read(name)`` does."""
     entry = tables.entry(name)
     casts = (f"CAST({quote(column)} AS {kind}) AS {quote(column)}" for column, kind in tables.read(name).dtypes)
     columns = ", ".join(casts)
-
-    def scan(folders: Sequence[str]) -> str:
-        scans = (f"SELECT * FROM parquet.{quote(f'{tables.path}/{folder}')}" for folder in folders)
-        return " UNION ALL ".join(scans) or f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{entry.schema}>>))"
-
-    if not entry.change_sets:
-        return f"SELECT {columns} FROM ({scan(entry.folders)})"
-    key = ", ".join(map(quote, entry.key))
-    return f"""
-        WITH changes AS ({scan(entry.change_sets)})
-        SELECT {columns} FROM ({scan(entry.folders)}) LEFT ANTI JOIN changes USING ({key})
-        UNION ALL
-        SELECT {columns}
-        FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _sequence DESC) AS _age FROM changes)
-        WHERE _age = 1 AND NOT _deleted"""
+    live = f" WHERE {FILE_OF_ROW} NOT IN ({', '.join(map(repr, entry.retired))})" if entry.retired else ""
+    scans = (f"SELECT {columns} FROM {entry.format}.{quote(folder)}{live}" for folder in _filled_folders(tables, name))
+    return " UNION ALL ".join(scans) or f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{entry.schema}>>))"
 
 
 def register_views(tables: Snapshot, database: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.films import code_or_unknown, is_localized
 from reelmart.model.catalogue import Catalogue
+from reelmart.model.star import APPLIED_EVENTS
 from reelmart.reports.headline import leading_pairs, pair_counts
 from reelmart.sources.feeds import LATE_AFTER, log_messages
 from reelmart.sources.layer import Layer, Release
@@ -18,14 +19,14 @@ from reelmart.sources.raw import AKAS_FEED
 from reelmart.sources.tables import Table
 from reelmart.streaming.runner import start
 
-DAILY_EVENTS = AKAS_FEED.narrowed("daily_counted_events", "added_at", "received_at", "region")
+DAILY_EVENTS = AKAS_FEED.narrowed("daily_counted_events", "added_at", "received_at", "region").sorted_by("event_id")
 DAILY_LOCALIZATIONS = Table(
     "daily_localizations",
     {"added_date": "date", "region_code": "string", "on_time_versions": "bigint", "late_versions": "bigint"},
     key=("added_date", "region_code"),
 )
 
-PAIR_EVENTS = AKAS_FEED.narrowed("pair_counted_events", "titleid", "region", "language", "isoriginaltitle")
+PAIR_EVENTS = APPLIED_EVENTS.named("pair_counted_events")
 PAIR_COUNTS = Table(
     "pair_counts",
     {"region_name": "string", "language_name": "string", "localized_count": "bigint", "added_count": "bigint"},

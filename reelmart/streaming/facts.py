@@ -1,6 +1,7 @@
-"""Streams that keep the star itself current: all of it, just its fact, or just its ratings.
+"""Streams that keep the star itself current: all of it, just its versions, or just its ratings.
 
-A layer takes one writer at a time, so only one of the three can be running on a warehouse.
+They run the steps of the batch update and share its records, so the three and the update may take turns on one star
+in any order. A layer takes one writer at a time, so only one of them can be running.
 """
 
 from __future__ import annotations
@@ -8,34 +9,23 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.functions.films import is_valid_reading, stored_rating
-from reelmart.model.catalogue import Catalogue, code_lists
-from reelmart.model.star import DIM_TITLE, FACT_FILM_VERSION, Star
+from reelmart.functions.films import is_valid_reading
+from reelmart.model.catalogue import Catalogue
+from reelmart.model.star import APPLIED_READINGS, DIM_TITLE, Star
 from reelmart.model.warehouse import Warehouse
-from reelmart.operators.dimensions import add_members, append_facts
-from reelmart.operators.joins import prefiltered, spread_join
-from reelmart.plans.changes import RATINGS, REJECTED_READINGS, newest_readings
-from reelmart.plans.incremental import apply_feeds
-from reelmart.plans.refresh import code_members, fact_rows
+from reelmart.plans.changes import REJECTED_READINGS
+from reelmart.plans.incremental import apply_events, apply_feeds, apply_readings, require_star
 from reelmart.runtime.frames import union_all
 from reelmart.runtime.parallel import in_parallel
-from reelmart.runtime.scratch import materialize
-from reelmart.sources.feeds import FEED_TABLES, Feeds, log_messages, unseen_messages
+from reelmart.sources.feeds import FEED_TABLES, Feeds, log_messages
 from reelmart.sources.layer import Release
 from reelmart.streaming.runner import Step, start
 
-# The reading behind each film's current rating, against which a late reading is compared.
-APPLIED_READINGS = RATINGS.named("applied_readings")
-RATED_TABLES = (DIM_TITLE, APPLIED_READINGS)
-
 
 def _start_on_star(stream: DataFrame, warehouse: Warehouse, name: str, step: Step, every: str | None) -> StreamingQuery:
-    # Without titles every message would be consumed and match nothing.
-    if not warehouse.star.current().is_written(DIM_TITLE):
-        raise LookupError(f"no star is published in {warehouse.path}; run a full refresh first")
+    require_star(warehouse.star.current())
     return start(stream, warehouse.star, name, step, every)
 
 
@@ -43,27 +33,14 @@ def stream_star(base: Catalogue, feeds: Feeds, warehouse: Warehouse, every: str
     """Apply three streaming feeds to the star built from ``base``. After each batch it equals a full rebuild."""
 
     def apply(release: Release, messages: DataFrame) -> None:
-        apply_feeds(base, release, Feeds(*(messages.dropna(subset=table.key) for table in FEED_TABLES)))
+        apply_feeds(base, release, Feeds(*(table.conform(messages.dropna(subset=table.key)) for table in FEED_TABLES)))
 
     return _start_on_star(union_all(feeds, pad=True), warehouse, "star", apply, every)
 
 
-def append_version_facts(release: Release, events: DataFrame) -> None:
-    """Add one fact for each new event of a film, and members for the codes that those events bring."""
-    titles = release.read(DIM_TITLE)
-    events = events.select("event_id", "titleid", "region", "language", "isoriginaltitle")
-    of_films = spread_join(events, titles.selectExpr("tconst AS titleid"), "titleid", "left_semi")
-    fresh = materialize(unseen_messages(release, FACT_FILM_VERSION, of_films, "event_id"))
-    add_members(release, code_members(code_lists(fresh)))
-    append_facts(release, FACT_FILM_VERSION, fact_rows(release, titles, fresh))
-
-
 def stream_facts(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append arriving versions to the published star's fact.
-
-    The title dimension's version counts catch up at the next incremental update, which adds no fact twice.
-    """
-    return _start_on_star(events, warehouse, "facts", append_version_facts, every)
+    """Append arriving versions to the published star's fact, and count them in its title dimension."""
+    return _start_on_star(events, warehouse, "facts", apply_events, every)
 
 
 def appended_facts(star: Star) -> DataFrame:
@@ -73,20 +50,9 @@ def appended_facts(star: Star) -> DataFrame:
 
 
 def merge_readings(release: Release, readings: DataFrame) -> None:
-    """Update the films for which the batch has a valid reading newer than the one applied; set invalid ones aside."""
-
-    def update() -> None:
-        newest = newest_readings(RATINGS.conform(readings.where(is_valid_reading())))
-        titles, applied = (prefiltered(release.read(table), readings, ["tconst"]) for table in RATED_TABLES)
-        applied = applied.selectExpr("tconst", "struct(observed_at, reading_id) AS applied")
-        is_newer = "applied IS NULL OR struct(observed_at, reading_id) > applied"
-        newer = newest.join(applied, "tconst", "left").where(is_newer)
-        values = {"average_rating": stored_rating(), "num_votes": F.col("numvotes")}
-        films = materialize(titles.join(newer, "tconst").withColumns(values))
-        in_parallel(release.spark, [partial(release.merge, table, films) for table in RATED_TABLES])
-
+    """Apply a batch's valid readings and set the others aside."""
     set_aside = partial(log_messages, release, REJECTED_READINGS, readings.where(~is_valid_reading()))
-    in_parallel(release.spark, [update, set_aside])
+    in_parallel(release.spark, [partial(apply_readings, release, readings), set_aside])
 
 
 def stream_ratings(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

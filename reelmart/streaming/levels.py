@@ -19,9 +19,11 @@ from reelmart.streaming.runner import start
 # The number of localized versions at which a film is on the highest level.
 TOP_LEVEL = len(LOCALIZATION_LEVELS) - 1
 
-LEVEL_EVENTS = AKAS_FEED.narrowed("level_counted_events", "titleid", "added_at")
+LEVEL_EVENTS = AKAS_FEED.narrowed("level_counted_events", "titleid", "added_at").sorted_by("event_id")
 # The films that could still move up when the stream began.
-STARTING_COUNTS = Table("starting_counts", {"tconst": "string", "starting_count": "bigint"}, key=("tconst",))
+STARTING_COUNTS = Table(
+    "starting_counts", {"tconst": "string", "starting_count": "bigint"}, key=("tconst",), sort_by=("tconst",)
+)
 LEVEL_CHANGES = Table(
     "level_changes",
     {
@@ -33,6 +35,7 @@ LEVEL_CHANGES = Table(
         "earliest_events": "array<timestamp_ntz>",  # those that raised its level, which a late event may displace
     },
     key=("tconst",),
+    sort_by=("tconst",),
 )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.films import is_valid_reading
-from reelmart.operators.joins import spread_join
+from reelmart.operators.joins import prefiltered, spread_join
 from reelmart.operators.temporal import asof_join
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize
@@ -22,8 +22,8 @@ from reelmart.streaming.runner import start
 
 HORIZON = timedelta(days=7)
 
-EVENTS = AKAS_FEED.narrowed("matched_events", "titleid", "added_at")
-READINGS = RATINGS_FEED.narrowed("valid_readings", "tconst", "observed_at", "numvotes")
+EVENTS = AKAS_FEED.narrowed("matched_events", "titleid", "added_at").sorted_by("titleid")
+READINGS = RATINGS_FEED.narrowed("valid_readings", "tconst", "observed_at", "numvotes").sorted_by("tconst")
 NEXT_READINGS = Table(
     "next_readings",
     {
@@ -34,13 +34,15 @@ NEXT_READINGS = Table(
         "numvotes": "int",
     },
     key=("event_id",),
+    sort_by=("titleid",),
 )
 
 
 def _during(rows: DataFrame, time: str, others: DataFrame, since: Column, until: Column) -> DataFrame:
     """The rows whose ``time`` lies from the least ``since`` to the greatest ``until`` of their title's ``others``."""
     spans = others.groupBy("titleid").agg(F.min(since).alias("_since"), F.max(until).alias("_until"))
-    return spread_join(rows, spans, "titleid").where(f"{time} BETWEEN _since AND _until").select(*rows.columns)
+    timelines = spread_join(prefiltered(rows, others, ["titleid"]), spans, "titleid")
+    return timelines.where(f"{time} BETWEEN _since AND _until").select(*rows.columns)
 
 
 def match_readings(release: Release, messages: DataFrame) -> None:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.warehouse import Warehouse
-from reelmart.plans.refresh import ensure_star, ensure_titles
+from reelmart.plans.partial import ensure_star
 from reelmart.sources.feeds import Feeds
 from reelmart.sources.layer import Layer
-from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, TITLE_AKAS, read_stream
+from reelmart.sources.raw import AKAS_FEED, RATINGS_FEED, TITLE_AKAS, TITLE_RATINGS, read_stream
 from reelmart.streaming import counts, facts, levels, matches, waves
 
 
@@ -21,7 +21,7 @@ def stream_star_refresh(
 ) -> DataFrame:
     """Keep the whole star current from all three feeds, building it first if need be; return each stored film."""
     catalogue, warehouse = Catalogue.read(spark, source), Warehouse(spark, target)
-    ensure_star(catalogue, warehouse)
+    ensure_star(warehouse, source)
     facts.stream_star(catalogue, Feeds.stream(spark, inbox or source), warehouse).awaitTermination()
     return warehouse.published_star().film_inventory().drop("title_id")
 
@@ -34,7 +34,7 @@ def stream_fact_append(
     A warehouse without a star first gets one built from the source's titles and versions, without ratings.
     """
     warehouse = Warehouse(spark, target)
-    ensure_star(Catalogue.read_unrated(spark, source), warehouse)
+    ensure_star(warehouse, source, without=[TITLE_RATINGS])
     facts.stream_facts(read_stream(spark, inbox or source, AKAS_FEED), warehouse).awaitTermination()
     return facts.appended_facts(warehouse.published_star())
 
@@ -44,10 +44,10 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Merge arriving readings into the title dimension; return each film's current rating and votes.
 
-    A warehouse without a star first gets a title dimension of the source's films and ratings.
+    A warehouse without a star first gets one built from the source's titles and ratings, without versions.
     """
     warehouse = Warehouse(spark, target)
-    ensure_titles(Catalogue.read(spark, source, without=[TITLE_AKAS]), warehouse)
+    ensure_star(warehouse, source, without=[TITLE_AKAS])
     facts.stream_ratings(read_stream(spark, inbox or source, RATINGS_FEED), warehouse).awaitTermination()
     return facts.current_ratings(warehouse.published_star())
 

@@ -17,13 +17,17 @@ def start(stream: DataFrame, layer: Layer, name: str, step: Step, every: str | N
     """Apply ``step`` to each batch within one release of ``layer``, which also holds the stream's progress.
 
     The query takes what has arrived and stops or, given ``every`` (such as '1 minute'), keeps polling.
-    Starting it again under the same ``name`` resumes where it left off.
+    Starting it again under the same ``name`` resumes where it left off. Progress belongs to the tables that it fed:
+    once the layer has been rebuilt from nothing, a running stream fails, and one that starts reads from the beginning.
     """
+    origin = layer.current().origin
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(layer.spark), layer.release() as release:
+            if release.origin != origin:
+                raise RuntimeError(f"{layer.path} was rebuilt while the stream ran; start the stream again")
             step(release, batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", f"{layer.path}/_progress/{name}")
+    writer = stream.writeStream.option("checkpointLocation", f"{layer.path}/_progress/{name}-{origin}")
     return writer.trigger(**trigger).foreachBatch(publish).start()

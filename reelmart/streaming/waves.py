@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.films import is_known
+from reelmart.operators.joins import prefiltered
 from reelmart.operators.temporal import merge_spans, session_pieces
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.feeds import log_messages
 from reelmart.sources.layer import Layer, Release, Snapshot
 from reelmart.sources.raw import AKAS_FEED
@@ -19,7 +21,7 @@ from reelmart.streaming.runner import start
 # A pause of more than this ends a wave.
 QUIET = timedelta(hours=24)
 
-WAVE_EVENTS = AKAS_FEED.narrowed("wave_counted_events", "titleid", "added_at", "region")
+WAVE_EVENTS = AKAS_FEED.narrowed("wave_counted_events", "titleid", "added_at", "region").sorted_by("event_id")
 WAVES = Table(
     "release_waves",
     {
@@ -30,6 +32,7 @@ WAVES = Table(
         "regions": "array<string>",
     },
     key=("titleid", "start"),
+    sort_by=("titleid",),
 )
 
 
@@ -38,7 +41,8 @@ def extend_waves(release: Release, events: DataFrame) -> None:
     fresh = log_messages(release, WAVE_EVENTS, events.where("titleid IS NOT NULL"))
     known_regions = F.collect_set(F.when(is_known("region"), F.col("region"))).alias("regions")
     pieces = session_pieces(fresh, "titleid", "added_at", QUIET, F.expr("count(*) AS versions"), known_regions)
-    touched = release.read(WAVES).join(fresh.select("titleid").distinct(), "titleid", "left_semi")
+    titles = fresh.select("titleid").distinct()
+    touched = materialize(prefiltered(release.read(WAVES), titles, ["titleid"]).join(titles, "titleid", "left_semi"))
     waves = merge_spans(
         pieces.unionByName(touched),
         "titleid",
@@ -46,7 +50,7 @@ def extend_waves(release: Release, events: DataFrame) -> None:
         F.expr("sum(versions) AS versions"),
         F.expr("array_distinct(flatten(collect_list(regions))) AS regions"),
     )
-    release.merge(WAVES, waves, deletes=touched)
+    release.update(WAVES, touched, waves)
 
 
 def stream_waves(events: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:

@@ -139,9 +139,8 @@ judged_lines AS (
                                   OVER (PARTITION BY dataset, fields[1]) THEN 'duplicate_key' END AS reason
     FROM split_lines LEFT JOIN unreadable_fields USING (line_id)
 ),
-decoded_lines AS (
+unescaped_lines AS (
     SELECT line_id, dataset, file_name, line_no, reason,
-           count(reason) OVER (PARTITION BY dataset, file_name) > 0 AS refused,
            [CASE field WHEN '\N' THEN NULL WHEN '' THEN '' ELSE array_to_string(
                [CASE piece WHEN '\b' THEN chr(8) WHEN '\f' THEN chr(12) WHEN '\n' THEN chr(10)
                            WHEN '\r' THEN chr(13) WHEN '\t' THEN chr(9) WHEN '\v' THEN chr(11) ELSE right(piece, 1) END
@@ -149,6 +148,13 @@ decoded_lines AS (
             FOR field IN fields] AS value
     FROM judged_lines
 ),
+-- A title file is also refused for a key that is another spelling of an earlier one.
+decoded_lines AS (
+    SELECT *, bool_or(reason IS NOT NULL OR respelt) OVER (PARTITION BY dataset, file_name) AS refused
+    FROM (SELECT *, dataset = 'basics' AND line_id > min(line_id) FILTER (reason IS NULL)
+                                                     OVER (PARTITION BY dataset, value[1]) AS respelt
+          FROM unescaped_lines)
+),
 loaded_lines AS (
     SELECT * FROM decoded_lines WHERE NOT refused
 ),

@@ -40,6 +40,11 @@ def test_from_text_files_to_reports(spark, tmp_path, capsys):
     assert main(["sql", statement, "--parameters", '{"year": 1994}', *warehouse]) == 0
     assert "Alpha" in capsys.readouterr().out
 
+    assert main(["export", "--output", str(tmp_path / "export"), *warehouse]) == 0
+    folders = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    (titles,) = Path(folders["dim_title"].removeprefix("file:")).glob("part-*")
+    assert titles.read_text() == "1\ttt1\tAlpha\tmovie\t142\t\\N\t\\N\t2\t1\t1\n"
+
 
 def test_streaming_the_star_and_querying_across_layers(small_source, tmp_path):
     places = ["--source", small_source, "--warehouse", str(tmp_path / "warehouse")]

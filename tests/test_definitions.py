@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import tomllib
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 import reelmart
 from reelmart.definitions import definition
 from reelmart.registry import named_queries
-from tests.support import assert_same_rows, bag, plan_of, run_sql
+from tests.support import assert_same_rows, bag, plan_of, run_sql, written_plans
 
+COLUMNS = tomllib.loads((Path(__file__).parent / "result_columns.toml").read_text())
 DEFINITIONS = sorted(Path(reelmart.__file__).parent.glob("*/sql/*.sql"))
 ALL = [path.stem for path in DEFINITIONS]
 REPORTS = [path.stem for path in DEFINITIONS if path.parts[-3] == "reports"]
 BUILDS = ["files_to_report", "star_incremental_refresh", "wide_model_build", "reserved_model_dimensions"]
-ON_EMPTY_TABLES = [*REPORTS, *BUILDS, "resolve_title_redirects", "duplicate_film_groups"]
+ON_EMPTY_TABLES = [*REPORTS, *BUILDS, "resolve_title_redirects", "duplicate_film_groups", "export_star_files"]
 SKEWED_JOINS = [
     "star_full_refresh",
     "star_incremental_refresh",
@@ -33,6 +36,7 @@ ROW_IDS = {
     "star_full_refresh": "version_id",
     "star_title_dimension": "title_id",
     "star_incremental_refresh": "title_id",
+    "star_apply_redirects": "title_id",
     "wide_model_build": "fact_id",
     "wide_model_append": "fact_id",
     "reserved_model_build": "fact_id",
@@ -53,8 +57,18 @@ MATCHING_IDS = {
 }
 
 
+def run(spark, name: str, source: str) -> DataFrame:
+    """A query's result, which must have its stated columns. Neither it nor anything written may take a slow step."""
+    with written_plans() as plans:
+        result = named_queries()[name](spark, source)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert not any(slow_step in plan for plan in (*plans, plan_of(result)))
+    return result
+
+
 def check(spark, name: str, source: str) -> int:
-    result, expected = named_queries()[name](spark, source), run_sql(source, definition(name))
+    result, expected = run(spark, name, source), run_sql(source, definition(name))
     assert_same_rows(result, expected)
     if name in ROW_IDS:
         assert len({value for (value,) in result.select(ROW_IDS[name]).collect() if value > 0}) == expected.num_rows
@@ -62,8 +76,6 @@ def check(spark, name: str, source: str) -> int:
         assert len(bag(result, *ids)) == len(bag(result, *values)) == len(bag(result, *ids, *values))
     if {"fact_id", "genre_name"} <= set(result.columns):
         assert len(bag(result, "fact_id", "genre_name")) == expected.num_rows
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan_of(result)
     return expected.num_rows
 
 
@@ -85,6 +97,11 @@ def test_query_matches_its_definition(checks, tables, name):
     assert rows > 0 or tables != "odd"
 
 
+@pytest.mark.parametrize("name", sorted(named_queries().keys() - set(ALL)))
+def test_queries_without_a_definition_have_their_columns(spark, small_source, name):
+    run(spark, name, small_source)
+
+
 @pytest.mark.parametrize("name", SKEWED_JOINS)
 def test_without_broadcasts(spark, data_dir, as_if_large, name):
     assert check(spark, name, str(data_dir / "sf0.01")) > 0

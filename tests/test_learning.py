@@ -22,6 +22,7 @@ from tests.support import bag, fetch, write_source
 
 MODELS = [
     queries.localization_causal_effect,
+    queries.launch_event_study,
     queries.predict_market_entry,
     queries.impute_version_language,
     queries.recommend_markets,
@@ -87,6 +88,14 @@ def test_the_causal_estimate_recovers_a_planted_effect_that_cruder_ones_overstat
     assert fits["across_films"].ci_low > fits["within_film"].ci_low > causal.ci_high
 
 
+def test_the_event_study_recovers_the_effect_planted_in_the_panel(spark, data_dir):
+    planted = {-4: 0, -3: 0, -2: 0, 0: 0.15, 1: 0.40, 2: 0.30, 3: 0.20, 4: 0.20, 5: 0.20}
+    rows = queries.launch_event_study(spark, str(data_dir / "sf0.1")).collect()
+    assert [row.weeks_since_launch for row in rows] == list(planted)
+    for row in rows:
+        assert abs(row.effect - planted[row.weeks_since_launch]) < 3 * row.std_error < 0.15, row
+
+
 def test_market_entry_ranks_held_out_films(spark, data_dir):
     source = str(data_dir / "sf0.01")
     scored, markets = queries.predict_market_entry(spark, source).toPandas(), markets_of(source)
@@ -157,6 +166,13 @@ def test_the_classifier_reads_whole_texts_and_falls_back_on_the_category(spark):
     assert [row.guess for row in predicted] == [script for *_, script in cases]
 
 
+def test_the_rarest_of_many_labels_and_categories_is_learned(spark):
+    examples = [("name", f"region{n}", f"language{n % 599}") for n in range(2499)] * 2 + [("name", "zz", "rarest")]
+    rows = literal_rows(spark, examples, "name string, place string, language string")
+    predicted = fit_text_classifier(rows, "name", "place", "language").predict(rows, "name", "place", "guess")
+    assert bag(predicted, "place", "guess") == bag(rows, "place", "language")
+
+
 def test_recommendations_beat_the_largest_missing_markets(spark, data_dir):
     source = str(data_dir / "sf0.1")
     markets = markets_of(source)
@@ -170,11 +186,21 @@ def test_recommendations_beat_the_largest_missing_markets(spark, data_dir):
     assert sum(row.hit for row in rows) > baseline
 
 
-@pytest.mark.parametrize("max_modelled", [2, 512])
-def test_every_film_gets_three_markets_that_it_lacks_or_all_there_are(spark, odd_source, max_modelled):
+def test_the_smallest_of_many_markets_is_evidence_and_can_be_recommended(spark, tmp_path):
+    markets = {f"large{n}-{copy}": [f"L{n}"] for n in range(600) for copy in range(4)}
+    markets |= {"both-1": ["tiny", "twin"], "both-2": ["tiny", "twin"], "lacking": ["tiny"]}
+    tables = {
+        "title_basics": [{"tconst": film, "titletype": "movie"} for film in markets],
+        "title_akas": [{"titleid": film, "region": code} for film, codes in markets.items() for code in codes],
+    }
+    recommended = footprints.recommend_markets(Catalogue.read(spark, write_source(tmp_path, tables)))
+    assert recommended.where("tconst = 'lacking' AND choice_rank = 1").first().region_code == "twin"
+
+
+def test_every_film_gets_three_markets_that_it_lacks_or_all_there_are(spark, odd_source):
     markets = markets_of(odd_source)
     everywhere = set().union(*markets.values())
-    rows = footprints.recommend_markets(Catalogue.read(spark, odd_source), max_modelled=max_modelled).collect()
+    rows = footprints.recommend_markets(Catalogue.read(spark, odd_source)).collect()
     ranks = [(film, rank + 1) for film, own in markets.items() for rank in range(min(3, len(everywhere - own)))]
     assert sorted(row[:2] for row in rows) == sorted(ranks)
     assert len({(film, code) for film, _, code in rows if code in everywhere - markets[film]}) == len(rows)

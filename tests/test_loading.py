@@ -6,12 +6,15 @@ import gzip
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+
+from reelmart.operators.constraints import ConstraintError
 from reelmart.plans import loading
-from reelmart.plans.queries.loads import load_ratings_files
+from reelmart.plans.queries.loads import load_ratings_files, load_verify_encoding
 from reelmart.sources.layer import Layer
 from reelmart.sources.raw import DUMP_LINES
 from tests.samples import ODD_FILES, delivery
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, settings, written_plans
 
 
 def lines(spark, files):
@@ -88,3 +91,68 @@ def test_a_folder_of_plain_and_compressed_files_loads(spark, tmp_path):
     assert bag(load_ratings_files(spark, str(tmp_path))) == Counter(
         [("tt1", Decimal("7.123456789012345678"), 7), ("tt\t2", None, None), ("tt3", Decimal(3), 3)]
     )
+
+
+def test_two_spellings_of_a_key_refuse_a_title_file_and_fail_a_load_of_ratings(spark):
+    rest = r"|movie|x|x|0|1|\N|1|x"
+    delivered = lines(spark, {"ratings-1": ["tt1|1|1", r"tt\1|2|2"], "basics-1": [f"tt1{rest}"], "basics-2": [rf"tt\1{rest}"]})
+    assert loading.find_bad_lines(delivered).isEmpty()
+    assert bag(loading.refused_files(loading.load_delivery(delivered, Layer(spark), ["basics"])), "file_name") == {("basics-2",): 1}
+    with pytest.raises(ConstraintError, match="repeats 'tt1'"):
+        loading.load_delivery(delivered, Layer(spark), ["ratings"])
+
+
+def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path):
+    names = ["_ratings2.tsv", ".ratings", "basics_ratings.tsv", "_late/[a]{b}*.tsv", "title.akas.tsv"]
+    (tmp_path / "in/_late").mkdir(parents=True)
+    for number, name in enumerate(names):
+        (tmp_path / "in" / name).write_text(f"tt{number}\t1\t{number}\n")
+    for name in ("empty.tsv", "_SUCCESS"):
+        (tmp_path / "in" / name).touch()
+    assert bag(load_ratings_files(spark, str(tmp_path / "in"), str(tmp_path / "raw")), "numvotes") == Counter(zip(range(4)))
+    ledger = Layer(spark, str(tmp_path / "raw")).current().read(loading.LEDGER)
+    loaded = [("ratings", name, "loaded") for name in [*names[:4], "empty.tsv"]]
+    assert bag(ledger, "dataset", "file_name", "status") == Counter([*loaded, ("unassigned", "title.akas.tsv", "refused")])
+
+
+def test_files_that_are_not_utf8_are_refused(spark, tmp_path):
+    contents = {
+        "fine": "tt�\t1\t1\ntté\t1\t1\r\n".encode(),
+        "latin": b"tt1\t1\t1\ntt\xe9\t1\t1\r\n\xff\xfe\nshort\n",
+        "surrogate": b"tt\xed\xa0\x80\t1\t1\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    report = load_verify_encoding(spark, str(tmp_path / "in"), str(tmp_path / "raw"), {"*": "ratings"})
+    assert sorted(report.collect()) == [
+        ("ratings", "fine", 2, 0, None, 0, "loaded", 2),
+        ("ratings", "latin", 4, 2, 2, 1, "refused", 0),
+        ("ratings", "surrogate", 1, 1, 1, 0, "refused", 0),
+    ]
+    raw = Layer(spark, str(tmp_path / "raw")).current()
+    assert bag(raw.read("title_ratings"), "tconst") == Counter([("tt�",), ("tté",)])
+    kept = raw.read(loading.QUARANTINE).where("file_name = 'latin' AND line_no = 2").first()
+    assert (kept.line_text, kept.line_bytes) == (None, b"tt\xe9\t1\t1")
+
+
+def test_a_changed_file_is_reported_and_replaces_its_rows_only_on_request(spark):
+    raw = Layer(spark)
+
+    def load(content: list[str], **policy) -> tuple[dict, list[str]]:
+        delivered = lines(spark, {"ratings-1": content, "ratings-2": ["tt9|9|9"]})
+        tables = loading.load_delivery(delivered, raw, ["ratings"], policy=loading.Policy(**policy))
+        reported = [row.file_name for row in loading.refused_files(tables).collect()]
+        return dict(tables.read("title_ratings").select("tconst", "numvotes").collect()), reported
+
+    first = {"tt1": 1, "tt2": 2, "tt9": 9}
+    assert load(["tt1|1|1", "tt2|2|2"]) == (first, [])
+    assert load(["tt1|1|5", "tt3|3|3"]) == (first, ["ratings-1"])
+    assert load(["tt1|1|5", "tt9|3|3"], replace_changed=True) == (first, ["ratings-1"])
+    assert load(["tt1|1|5", "tt3|3|3"], replace_changed=True) == ({"tt1": 5, "tt3": 3, "tt9": 9}, [])
+
+
+def test_a_delivery_is_read_twice(spark, odd_source, as_if_large):
+    with written_plans() as plans, settings(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        loading.load_delivery(loading.read_delivery(spark, odd_source), Layer(spark), ["basics"])
+    assert sum(plan.count("dump_lines.parquet") for plan in plans) == 2

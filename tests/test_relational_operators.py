@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import statistics
 from collections import Counter
+from functools import reduce
 from random import Random
 
 import pytest
@@ -226,11 +227,15 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in plan_of(leaders)
 
 
-def test_wide_tables_keep_awkward_labels_apart(spark):
+@pytest.mark.parametrize(("columns_per_table", "tables"), [(500, 1), (3, 3)])
+def test_wide_tables_keep_awkward_labels_apart(spark, monkeypatch, columns_per_table, tables):
+    monkeypatch.setattr("reelmart.operators.pivot.COLUMNS_PER_TABLE", columns_per_table)
     labels = ["Drama", "drama", "drama_2", "", " Drama", "a.b", "Row"]
     filled = [("y", "Drama", 9), *(("x", label, n) for n, label in enumerate(labels))]
     cells = literal_rows(spark, filled, "row string, label string, n int")
-    wide, names = widen(cells, "row", "label", "n")
+    parts, names = widen(cells, "row", "label", "n")
+    wide = reduce(lambda left, right: left.join(right, "row"), parts)
+    assert len(parts) == tables
     assert len({name.lower() for name in wide.columns}) == len(labels) + 1
     assert (names["Drama"], names["drama_2"]) == ("Drama", "drama_2")
     x, y = wide.orderBy("row").collect()

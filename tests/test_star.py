@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,6 +18,7 @@ from reelmart.model import star as tables
 from reelmart.model.catalogue import Catalogue
 from reelmart.model.star import Star
 from reelmart.model.warehouse import Warehouse
+from reelmart.operators import joins
 from reelmart.plans import layouts
 from reelmart.plans.incremental import update_star
 from reelmart.plans.refresh import build_star, refresh_star
@@ -103,6 +105,27 @@ def test_filters_and_column_lists_reach_the_scan(spark, catalogue):
     assert "struct<titleid:string,region:string,isoriginaltitle:boolean>" in plan
 
 
+def test_reports_skip_the_facts_and_titles_that_they_do_not_need(spark, catalogue, star):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        reports = (headline.top_region_languages, headline.genres_by_region, headline.genre_trend)
+        pairs, genres, trend = (plan_of(report(star)) for report in reports)
+        assert "GreaterThanOrEqual(startyear,1980), LessThanOrEqual(startyear,2029)" in plan_of(reports[2](catalogue))
+    assert all(re.search(r"PartitionFilters: \[[^]]*NOT is_original_title", plan) for plan in (pairs, genres, trend))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(region_id,4\)", genres)
+    assert re.search(r"PartitionFilters: \[[^]]*fact_decade#\d+ >= 1980", trend)
+
+
+def test_a_large_refresh_seeks_hot_titles_once_and_sorts_its_tables(spark, odd_source, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "hot_keys", search := Mock(wraps=joins.hot_keys))
+    built = refresh_star(Catalogue.read(spark, odd_source), Warehouse(spark))
+    assert_same_rows(built.resolved_facts(), run_sql(odd_source, definition("star_full_refresh")))
+    assert search.call_count == 1
+    for table in (tables.FACT_FILM_VERSION, tables.BRIDGE_TITLE_GENRE):
+        for path in built.read(table).inputFiles():
+            values = pq.ParquetFile(path.removeprefix("file://")).read()[table.sort_by[0]].to_pylist()
+            assert values == sorted(values)
+
+
 def test_sql_binds_parameters_as_values(star):
     statement = "SELECT count(*) FROM fact_film_version JOIN dim_region USING (region_id) WHERE region_code = :code"
     assert [star.sql(statement, {"code": code}).first()[0] for code in ("US", "US' OR '' = '")] == [3, 0]
@@ -227,3 +250,10 @@ def test_the_title_layout_takes_either_view(spark, view, tmp_path):
     assert bag(layouts.write_title_layout(spark, view, str(tmp_path), buckets=2).genre_totals()) == Counter(
         [("Drama", 2, 5, 4, 1000), ("Comedy", 1, 3, 2, 1000), ("Action", 1, 2, 1, 200)]
     )
+
+
+def test_the_title_layout_is_rewritten_under_the_same_name(spark, catalogue, tmp_path):
+    first = layouts.write_title_layout(spark, catalogue, str(tmp_path), buckets=2)
+    second = layouts.write_title_layout(spark, catalogue.where_versions(F.col("region") == "US"), str(tmp_path), buckets=2)
+    assert first.database == second.database
+    assert spark.table(f"{first.database}.versions").count() == 3

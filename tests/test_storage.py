@@ -9,17 +9,19 @@ from types import SimpleNamespace
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from reelmart.operators.joins import prefiltered
 from reelmart.runtime import files
 from reelmart.runtime.frames import literal_rows
 from reelmart.runtime.parallel import in_parallel
 from reelmart.runtime.scratch import materialize, scratch_scope, shared_folder
 from reelmart.sources import layer as layer_module
-from reelmart.sources.jdbc import Database, even_cuts, range_conditions
+from reelmart.sources.jdbc import Database, even_conditions, even_cuts, range_conditions
 from reelmart.sources.layer import Layer
 from reelmart.sources.tables import Table
 from reelmart.sources.views import register_views
-from tests.support import bag
+from tests.support import bag, plan_of, settings
 
 STOCK = Table("stock", {"amount": "int", "item": "string"}, key=("item",))
 SPARE = STOCK.named("spare")
@@ -82,9 +84,7 @@ def test_declaring_adds_empty_typed_tables_and_spares_stored_ones(spark):
     assert dict(layer.current().read("spare").dtypes) == SPARE.columns
 
 
-@pytest.mark.parametrize("max_change_sets", [2, 16])
-def test_merges_and_appends_apply_in_order(spark, monkeypatch, max_change_sets):
-    monkeypatch.setattr(layer_module, "MAX_CHANGE_SETS", max_change_sets)
+def test_merges_and_appends_apply_in_order(spark):
     layer = Layer(spark)
     with layer.release() as release:
         release.merge(STOCK, stock(spark, a=1, b=1, c=1, d=1))
@@ -95,6 +95,34 @@ def test_merges_and_appends_apply_in_order(spark, monkeypatch, max_change_sets):
     assert content(layer.current()) == {"a": 4, "b": 3, "d": 1}
 
 
+def test_many_small_changes_spare_the_other_files_and_reads_stay_plain_scans(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(layer_module, "MAX_FILE_ROWS", 100)
+    table, expected = STOCK.sorted_by("item"), {f"item{n:03}": n for n in range(400)}
+    with Layer(spark).release() as release:
+        release.replace(STOCK, stock(spark, **expected).coalesce(1).sortWithinPartitions("item"))
+        before = dict(release.read(table).select("item", F.input_file_name()).collect())
+        for n in range(40):
+            changes = {"item007": -n} if n % 8 == 0 else {f"new{n}": n}
+            (release.merge if n % 8 == 0 else release.append)(STOCK, stock(spark, **changes))
+            expected |= changes
+        entry = release.entry(table)
+        release.merge(table, stock(spark))
+    after = dict(release.read(table).select("item", F.input_file_name()).collect())
+    assert sum(after[item] == path for item, path in before.items()) == 300
+    assert (content(release), release.entry(table)) == (expected, entry)
+    assert "Exchange" not in plan_of(release.read(table))
+
+
+def test_a_few_wanted_keys_reach_the_scan_of_a_large_table(spark):
+    stored = materialize(stock(spark, **{f"item{n}": n for n in range(2000)}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000", "spark.sql.maxMetadataStringLength": "999"}):
+        one = prefiltered(stored, stock(spark, item7=0), ["item"])
+        many = prefiltered(stored, stock(spark, **{f"item{n}": 0 for n in range(100, 140)}), ["item"])
+        assert "EqualTo(item,item7)" in plan_of(one)
+        assert "GreaterThanOrEqual(item,item100), LessThanOrEqual(item,item139)" in plan_of(many)
+    assert (one.count(), many.count()) == (1, 40)
+
+
 def test_many_appends_leave_few_folders_and_spare_the_largest(spark, monkeypatch):
     monkeypatch.setattr(layer_module, "MAX_FOLDERS", 4)
     large = {f"large{n}": n for n in range(5000)}
@@ -125,7 +153,7 @@ def test_only_superseded_folders_count_as_stale(spark, tmp_path):
         first.replace_all([(STOCK, stock(spark, a=1)), (SPARE, stock(spark, a=1))])
     with layer.release() as second:
         second.replace(STOCK, stock(spark, a=2))
-        second.merge(SPARE, stock(spark, a=2))
+        second.merge(SPARE, stock(spark, b=2))
     layer.release().replace(STOCK, stock(spark, unpublished=3))
     assert layer.stale_folders() == [f"file:{tmp_path}/{folder}" for folder in first.entry(STOCK).folders]
 
@@ -173,11 +201,20 @@ def test_every_row_meets_exactly_one_range(cuts):
     assert duckdb.sql(f"SELECT DISTINCT {matches} FROM ({values})").fetchall() == [(1,)]
 
 
+@pytest.mark.parametrize("hot", ["1", "NULL"])
+def test_a_value_with_half_the_rows_is_divided_among_connections(hot):
+    rows = f"(SELECT if(range < 4000, {hot}, 2 + range % 40) AS n, range AS tiebreak FROM range(8000))"
+    conditions = even_conditions("n", "tiebreak", duckdb.sql(f"SELECT n, count(*) FROM {rows} GROUP BY n").fetchall(), 8)
+    sizes = [duckdb.sql(f"SELECT count(*) FROM {rows} WHERE {condition}").fetchall()[0][0] for condition in conditions]
+    assert [size for size in sizes if size] == [1000] * 8
+
+
 def test_a_database_read_returns_every_row_unchanged(spark):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     # The credentials are made up for the test; the in-process database accepts any.
     database = Database("jdbc:derby:memory:stock;create=true", {"user": "app", "password": "made-up"})
     rows = [(None, "a"), (None, None), (1, ""), (1, "a "), (1, "a "), (-4, "映画🎬" * 3000), (2**31 - 1, "A")]
+    rows += [(1, "x" * n) for n in range(20)]
     literal_rows(spark, rows, STOCK.schema).write.jdbc(database.url, STOCK.name, properties=dict(database.options))
     read = database.read(spark, STOCK, "amount", connections=3)
     assert read.rdd.getNumPartitions() > 2

@@ -67,7 +67,7 @@ def test_a_crash_on_either_side_of_publishing_loses_and_doubles_nothing(spark, t
     assert bag(layer.current().read(counts.DAILY_LOCALIZATIONS), "on_time_versions", "late_versions") == {(3, 0): 1}
 
 
-def test_an_update_after_the_fact_stream_fixes_the_counts_without_doubling_facts(spark, small_source, tmp_path):
+def test_an_update_after_the_fact_stream_doubles_neither_facts_nor_counts(spark, small_source, tmp_path):
     catalogue, warehouse = Catalogue.read(spark, small_source), Warehouse(spark)
     regions = bag(refresh_star(catalogue, warehouse).read(DIM_REGION))
     inbox = write_source(tmp_path, {"akas_feed": [event(1, "tt6", 0, "AR"), event(2, "tt5", 0, "ZA")]})
