@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import scramble, windows, word_hashes
@@ -66,6 +66,32 @@ def _bitmap_filter(seeds: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return lambda values: np.flatnonzero(shared.value[(values & mask) >> 6] >> (values & 63) & 1)
 
 
+def _candidates(texts: DataFrame, items: DataFrame, min_match: int, threshold: float) -> DataFrame:
+    """The pairs of document and ``item`` that may reach the threshold: a shared seed covers at most its own words.
+
+    A stock phrase of many items would pair each of them with every document that uses it. So each item is credited
+    with its commonest such seeds, without a search, as long as these alone fall short of the threshold.
+    """
+
+    def could_suffice(seeds: Column) -> Column:
+        return seeds * min_match / F.col("words") >= threshold
+
+    seeds = materialize(_seeds(items.select("item", "text"), min_match).groupBy("seed", "item", "words").count())
+    stock = materialize(seeds.groupBy("seed").agg(F.count("*").alias("items")).where("items > 1"))
+    of_item = Window.partitionBy("item")
+    so_far = F.sum("count").over(of_item.orderBy(F.desc("items"), "seed"))
+    is_credited = F.col("items").isNotNull() & ~could_suffice(so_far)
+    judged = spread_join(seeds, stock, "seed", "left").withColumn("credited", is_credited)
+    credit = F.sum(F.when(F.col("credited"), F.col("count")).otherwise(0)).over(of_item)
+    sought = materialize(judged.withColumn("credit", credit).where("NOT credited").drop("items", "credited"))
+
+    found = materialize(_seeds(texts, min_match, _bitmap_filter(sought)).drop("words").distinct())
+    shared = spread_join(found, sought, "seed").groupBy(
+        *KEY, "item", "words", "credit"
+    ).agg(F.sum("count").alias("met"))
+    return shared.where(could_suffice(F.col("met") + F.col("credit"))).select(*KEY, "item")
+
+
 def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:
     """Replace the ``item_text`` and ``text`` of each pair by their ``tiles`` and the item's ``coverage``."""
 
@@ -104,18 +130,14 @@ def find_leaks(
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be positive, and the threshold above 0 and at most 1")
     documents = Documents.of(docs, id_column, text_column)
-    texts = documents.select(readable(text_column).alias("text"))
+    texts = documents.distinct(readable(text_column).alias("text"))
     items = benchmark.groupBy(readable("text").alias("text")).agg(F.min("item_id").alias("item_id"))
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
-    item_seeds = materialize(_seeds(items.select("item", "text"), min_match).groupBy("seed", "item", "words").count())
-    doc_seeds = materialize(_seeds(texts, min_match, _bitmap_filter(item_seeds)).drop("words").distinct())
-    shared = spread_join(doc_seeds, item_seeds, "seed").groupBy(*KEY, "item", "words").agg(F.sum("count").alias("seeds"))
-    # A shared seed accounts for at most its own words, so the other pairs cannot reach the threshold.
-    candidates = materialize(shared.where(F.col("seeds") * min_match / F.col("words") >= threshold).select(*KEY, "item"))
+    candidates = materialize(_candidates(texts, items, min_match, threshold))
 
     with_items = spread_join(candidates, items.withColumnRenamed("text", "item_text"), "item")
-    suspects = prefiltered(texts if documents.unique else texts.distinct(), candidates, KEY)
+    suspects = prefiltered(texts, candidates, KEY)
     leaks = _tiled(suspects.join(with_items, KEY), min_match).where(F.col("coverage") >= threshold)
     ranked = F.struct(-F.col("coverage"), F.struct("item_id", "coverage", "tiles").alias("leak"))
     findings = materialize(leaks.groupBy(*KEY).agg(F.sort_array(F.collect_list(ranked))["leak"].alias("leaks")))

@@ -74,6 +74,10 @@ class Documents:
     def select(self, *columns: Column) -> DataFrame:
         return self.rows.select(*self.key, *columns)
 
+    def distinct(self, *columns: Column) -> DataFrame:
+        """Like ``select``, with one row for a document however often it was delivered."""
+        return self.select(*columns) if self.unique else self.select(*columns).distinct()
+
     def annotated(self, findings: DataFrame, into: str, value: Column) -> DataFrame:
         """Every row with ``value``, an expression over ``findings``, which has at most one row for a key."""
         join = DataFrame.join if self.unique else spread_join

@@ -59,13 +59,26 @@ def test_planted_items_are_caught_and_clean_documents_left_alone(spark, as_if_la
         (None, other): [(2, 1.0, 1)],
     }
     rows = [*odd_texts(), *planted, (None, other)]
-    benchmark = documents(spark, [(1, item), (7, item), (2, other), (2, other), (3, None), (4, "la la"), (None, "")], ITEMS)
+    benchmark = documents(
+        spark, [(1, item), (7, item), (2, other), (2, other), (3, None), (4, "la la"), (None, "")], ITEMS
+    )
     judged = find_leaks(documents(spark, rows), benchmark)
     found = Counter((row.doc_id, row.text, *((a, b, len(c)) for a, b, c in row.leaks)) for row in judged.collect())
     assert found == Counter((*row, *planted.get(row, ())) for row in rows)
     assert_clashes_survive(judged)
 
 
+def test_a_stock_phrase_counts_towards_coverage_but_is_no_leak_by_itself(spark):
+    items = [(n, f"which of the following {' '.join(f'i{n}w{word}' for word in range(12))}") for n in range(30)]
+    rows = [
+        (1, "tell me which of the following"),
+        (2, "i7w3 i7w4 i7w5 i7w6, which of the following?"),
+        (3, "i7w3 i7w4 i7w5 i7w6"),
+    ]
+    judged = find_leaks(documents(spark, rows), documents(spark, items, ITEMS))
+    assert dict(judged.select("doc_id", "leaks.item_id").collect()) == {1: [], 2: [7], 3: []}
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_empty_tables(spark, rows, items):
     judged = find_leaks(documents(spark, rows), documents(spark, items, ITEMS))
