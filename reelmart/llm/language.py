@@ -27,6 +27,10 @@ UNDETERMINED = "und"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The share of each language's probability that goes to a background common to all, so that no piece is impossible.
 BACKGROUND_SHARE = 0.01
+# The prior probability that a text is in none of the learned languages.
+OTHER_PRIOR = 1e-3
+# The model is broadcast. With 50,000 pieces this is room for over a thousand languages.
+MAX_MODEL_BYTES = 1 << 29
 
 _LETTER = r"\p{L}"
 # Larger portions repeat more of their words. A lattice has a cell for each byte and language.
@@ -62,13 +66,15 @@ class LanguageModel:
     probabilities: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text and a column for each language."""
-        weights = arc_weights(self.vocabulary, self.probabilities)
-        totals = np.zeros((len(texts), len(self.languages)))
-        for portion in portions_of(texts, _PORTION_BYTES * 16 // max(len(self.languages), 16)):
+        """A row for each text, a column for each language, and one for any other, whose pieces are equally likely."""
+        uniform = np.full(len(self.probabilities), 1 / len(self.probabilities))
+        weights = arc_weights(self.vocabulary, np.column_stack([self.probabilities, uniform]))
+        columns = weights.shape[1]
+        totals = np.zeros((len(texts), columns))
+        for portion in portions_of(texts, _PORTION_BYTES * 16 // max(columns, 16)):
             words, rows = _words(texts[portion])
-            scores = np.zeros((len(self.languages), len(words.dictionary)))
-            for part, lattice in _lattices(self.vocabulary, words.dictionary, len(self.languages)):
+            scores = np.zeros((columns, len(words.dictionary)))
+            for part, lattice in _lattices(self.vocabulary, words.dictionary, columns):
                 scores[:, part] = lattice.log_likelihoods(weights).T
             scores[:, pc.binary_length(words.dictionary).to_numpy() == 0] = 0.0
             for language, by_word in enumerate(scores):
@@ -81,9 +87,9 @@ class LanguageModel:
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             judged = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-            joint = self.log_likelihoods(texts)[judged] + np.log(self.priors)
-            best[judged] = joint.argmax(axis=1)
-            score[judged] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            joint = self.log_likelihoods(texts)[judged] + np.log([*self.priors, OTHER_PRIOR])
+            best[judged] = joint[:, :-1].argmax(axis=1)
+            score[judged] = np.exp(joint[:, :-1].max(axis=1) - np.logaddexp.reduce(joint, axis=1))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
 
@@ -159,6 +165,8 @@ def fit_languages(
     labelled = labelled.where(F.col("lang").isNotNull() & has_letter("text"))
     sizes = sorted(labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).collect())
     languages, rows = [lang for lang, _, _ in sizes], np.array([count for _, count, _ in sizes])
+    if 8 * len(vocabulary.pieces) * len(languages) > MAX_MODEL_BYTES:
+        raise ValueError(f"{label_column} has {len(languages)} values, which is too many to be languages")
     uniform = np.full((len(vocabulary.pieces), len(languages)), 1 / len(vocabulary.pieces))
     model = LanguageModel(vocabulary, languages, rows / max(rows.sum(), 1), uniform)
     if not languages:
@@ -177,6 +185,7 @@ def identify_languages(
 ) -> DataFrame:
     """Add the ``lang`` of each whole text and its posterior probability as ``score``. No other column is read.
 
+    A text that fits none of the learned languages gets the nearest of them, with a score near 0.
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model knows no language.
     """
     shared = Shared(docs.sparkSession, model)

@@ -43,7 +43,9 @@ def test_expected_counts_weigh_each_segmentation_by_its_probability(probabilitie
         chances = [probabilities[cut, 0].prod() for cut in cuts(word)]
         for cut, chance in zip(cuts(word), chances):
             np.add.at(expected, cut, count * chance / sum(chances))
-    assert lattice(WORDS).expected_counts(arc_weights(VOCABULARY, probabilities)[:, 0], counts) == pytest.approx(expected)
+    assert lattice(WORDS).expected_counts(
+        arc_weights(VOCABULARY, probabilities)[:, 0], counts
+    ) == pytest.approx(expected)
 
 
 def test_every_byte_of_a_very_long_word_is_scored(probabilities):
@@ -70,6 +72,12 @@ def test_training_raises_the_likelihood_and_learns_only_labels_with_letters(spar
     assert (model.log_likelihoods(unseen).diagonal() > once.log_likelihoods(unseen).diagonal()).all()
 
 
+def test_a_language_that_was_not_learned_scores_near_zero(model):
+    known, foreign = model.predict(pa.array([prose(5, 20), "これは学習していない言語の文章です"])).to_pylist()
+    assert foreign["lang"] in model.languages
+    assert foreign["score"] < 0.01 < 0.99 < known["score"]
+
+
 def test_odd_rows(spark, model):
     mostly_late = (50, f"{prose(1, 3000, 'xa')} {prose(1, 30_000, 'xb')}")
     rows = [*odd_texts(), mostly_late]
