@@ -63,7 +63,7 @@ class Shards:
 
     @classmethod
     def of(cls, transforms: Sequence[np.ndarray]) -> Shards:
-        """Counting a transform's symbols gives each row's ``first`` symbol and the row of the next ``shorter`` suffix."""
+        """Counting the symbols gives each row's ``first`` symbol and the row of the next ``shorter`` suffix."""
         bases = offsets_of(np.array([len(shard) for shard in transforms]))
         before = np.concatenate(transforms)
         shorter = np.concatenate([base + np.argsort(shard, kind="stable") for base, shard in zip(bases, transforms)])

@@ -51,9 +51,10 @@ class Tables:
         return math.prod(2 * count for count in self.axes)
 
     def cells(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
-        """By vector and table, the ``probes`` likeliest cells of its neighbours, its own first. No two tables share one.
+        """By vector and table, the ``probes`` likeliest cells of its neighbours, its own first.
 
-        The cost of an axis is the square of how far its coordinate falls short of the largest one.
+        Cells are numbered across all tables. The cost of an axis is the square of how far its coordinate falls short
+        of the largest one.
         """
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         units = np.zeros((self.signs.shape[-2], len(vectors)), np.float32)

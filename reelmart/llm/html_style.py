@@ -10,7 +10,8 @@ from reelmart.llm.html_tree import BLOCKS, CELLS, Element
 
 # What browsers that run scripts never show as text, and what they show with its white space.
 _UNSHOWN = frozenset(
-    "audio canvas colgroup datalist defs desc iframe metadata noembed noframes noscript rp script style template title video".split()
+    """audio canvas colgroup datalist defs desc iframe metadata noembed noframes noscript rp script style template title
+    video""".split()
 )
 _PREFORMATTED = frozenset({"pre", "listing", "textarea", "xmp"})
 _ON_OWN_LINES = BLOCKS | CELLS | {"tr", "caption", "option"}

@@ -24,6 +24,7 @@ MAX_ALIGNED_WIDTH = 200
 
 _PARAGRAPHS = HEADINGS | LISTS | {"p", "blockquote", "pre", "table", "dl", "figure", "hr"}
 _INDENTED = {"blockquote": "  ", "dd": "  "}
+_VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
 _SPACES = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 _INTEGER = re.compile(r"\s*([+-]?\d{1,9})")
 
@@ -134,8 +135,9 @@ class _Renderer:
             if isinstance(child, str):
                 yield child, "inline", context
             elif (style := self._styles.of(child))["display"] != "none":
-                seen = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), context.visible)
-                yield child, style["display"], _Context(seen, style.get("white-space", context.white_space), context.numbering)
+                visible = _VISIBILITY.get(style.get("visibility"), context.visible)
+                white_space = style.get("white-space", context.white_space)
+                yield child, style["display"], _Context(visible, white_space, context.numbering)
 
     def lines(self, element: Element, context: _Context) -> list[str]:
         flow = _Flow()
@@ -173,7 +175,9 @@ class _Renderer:
         numbering[0] = _integer(item, "value", numbering[0]) + 1
         return f"{numbering[0] - 1}. "
 
-    def _parts(self, flow: _Flow, parent: Element, context: _Context, tags: Iterable[str]) -> list[tuple[Element, _Context]]:
+    def _parts(
+        self, flow: _Flow, parent: Element, context: _Context, tags: Iterable[str]
+    ) -> list[tuple[Element, _Context]]:
         """The children with these tags. A caption, or anything that strayed between them, comes before the table."""
         parts = []
         for child, display, inherited in self._shown(parent, context):

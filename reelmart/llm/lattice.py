@@ -22,7 +22,8 @@ class Vocabulary:
     """Pieces of UTF-8 in a trie. Every single byte is a piece, so every word can be cut."""
 
     def __init__(self, pieces: Iterable[bytes]):
-        self.pieces = sorted({piece for piece in pieces if piece and _STOP not in piece} | {bytes([b]) for b in range(_STOP)})
+        single_bytes = {bytes([byte]) for byte in range(_STOP)}
+        self.pieces = sorted(single_bytes.union(piece for piece in pieces if piece and _STOP not in piece))
         self.lengths = np.array([len(piece) for piece in self.pieces])
         prefixes = {piece[:end] for piece in self.pieces for end in range(len(piece) + 1)}
         node = {prefix: number for number, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
@@ -53,7 +54,8 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, lengths: np.ndarray):
         self._parts = -(-lengths // MAX_WORD_BYTES)
-        self._lengths = np.minimum(np.repeat(lengths, self._parts) - MAX_WORD_BYTES * ranges(0, self._parts), MAX_WORD_BYTES)
+        remaining = np.repeat(lengths, self._parts) - MAX_WORD_BYTES * ranges(0, self._parts)
+        self._lengths = np.minimum(remaining, MAX_WORD_BYTES)
         self._starts = offsets_of(self._lengths + 1)
         self._ends = self._starts + self._lengths
         text = np.insert(data, np.cumsum(self._lengths), _STOP)

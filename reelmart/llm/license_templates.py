@@ -63,7 +63,13 @@ publish, use, compile, sell, or distribute this software, either in source code
 purpose, commercial or non-commercial, and by any means."""
 
 # The GNU licenses by abbreviation, qualifier and version, and the conditions that Creative Commons licenses combine.
-_GNU_LICENSES = [("GPL", "", "2.0"), ("GPL", "", "3.0"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3.0"), ("AGPL", "Affero", "3.0")]
+_GNU_LICENSES = [
+    ("GPL", "", "2.0"),
+    ("GPL", "", "3.0"),
+    ("LGPL", "Lesser", "2.1"),
+    ("LGPL", "Lesser", "3.0"),
+    ("AGPL", "Affero", "3.0"),
+]
 _CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 
 
@@ -79,8 +85,8 @@ def _templates() -> Iterator[Template]:
     yield from _notices("MIT", "permissive", "MIT License", "the MIT License")
     yield Template("BSD-2-Clause", "permissive", "redistributions", _BSD_CONDITIONS)
     yield Template("BSD-3-Clause", "permissive", "endorse", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}")
-    for clauses in "23":
-        yield from _notices(f"BSD-{clauses}-Clause", "permissive", f"BSD {clauses}", f"the BSD {clauses}-Clause License")
+    for license in ("BSD-2-Clause", "BSD-3-Clause"):
+        yield from _notices(license, "permissive", license, f"the {license} License")
     yield Template("ISC", "permissive", "hereby", _ISC)
     yield from _notices("ISC", "permissive", "ISC", "the ISC License")
     yield Template("Apache-2.0", "permissive", "Apache", _APACHE)
@@ -88,7 +94,8 @@ def _templates() -> Iterator[Template]:
     yield Template("MPL-2.0", "copyleft", "Mozilla 2.0", _MOZILLA)
     yield from _notices("MPL-2.0", "copyleft", "Mozilla 2.0", "the Mozilla Public License 2.0")
     for short, qualifier, version in _GNU_LICENSES:
-        license, marks, name = f"{short}-{version}", f"GNU {qualifier} {version}", f"GNU {qualifier} General Public License"
+        license, marks = f"{short}-{version}", f"GNU {qualifier} {version}"
+        name = f"GNU {qualifier} General Public License"
         yield Template(license, "copyleft", marks, _GNU.format(name=name, version=version))
         yield from _notices(license, "copyleft", marks, f"the {name}, version {version}")
         yield from _notices(license, "copyleft", license, f"the {license}")
@@ -105,7 +112,9 @@ def _templates() -> Iterator[Template]:
 
 def _with_identifier_tags(templates: list[Template]) -> list[Template]:
     categories = {template.license: template.category for template in templates}
-    tags = [Template(name, kind, f"SPDX {name}", f"SPDX-License-Identifier: {name}") for name, kind in categories.items()]
+    tags = [
+        Template(name, kind, f"SPDX {name}", f"SPDX-License-Identifier: {name}") for name, kind in categories.items()
+    ]
     return templates + tags
 
 

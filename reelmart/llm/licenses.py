@@ -22,7 +22,13 @@ STRETCH, SPARE_WORDS = 1.5, 2
 
 # A word or a version number. In "v3" and "GPLv3" the v is a word of its own.
 _WORD = re.compile(r"\d+(?:\.\d+)*|[al]?gpl|v(?=\d)|[^\W_]+", re.IGNORECASE)
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "https": "http", "noderivs": "noderivatives"}
+_SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "v": "version",
+    "https": "http",
+    "noderivs": "noderivatives",
+}
 
 
 def _canonical(word: str) -> str:
@@ -65,7 +71,8 @@ class Scanner:
     def _may_match(self, wording: _Wording, present: set[str]) -> bool:
         if not present.issuperset(wording.marks):
             return False
-        return sum(wording.counts[word] for word in present.intersection(wording.counts)) / len(wording.words) >= self._min_coverage
+        at_best = sum(wording.counts[word] for word in present.intersection(wording.counts))
+        return at_best / len(wording.words) >= self._min_coverage
 
     def _around(self, wording: _Wording, words: list[str], place: int) -> Iterator[_Match]:
         before = wording.words.index(words[place])

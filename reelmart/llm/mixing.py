@@ -63,7 +63,7 @@ class Mix:
         return unpack_row(rows, into, F.struct("size", "source_size", "target", taken, "copies"))
 
     def stream(self, into: str = "mix") -> DataFrame:
-        """A row for each draw of a document, with its ``position`` in the mix, from 0, its ``epoch`` and its ``size``."""
+        """A row for each draw of a document, with its ``position`` in the mix, from 0, its ``epoch`` and ``size``."""
         return unpack_row(self.documents.join(self.draws, "number"), into, F.struct("position", "epoch", "size"))
 
 
@@ -77,8 +77,8 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     wanted = sources.where(weight > 0).withColumn("dry_at", F.struct(supply / weight, "queue"))
     total_weight = wanted.agg(F.sum(weight)).scalar()
     running = with_running(wanted, [], "dry_at", spent=sum_before(supply), served=sum_before(weight))
-    levels = running.select(((budget - F.col("spent")) / F.greatest(total_weight - F.col("served"), weight)).alias("level"))
-    level = levels.agg(F.max("level")).first()[0] or 0.0
+    budget_left, weight_left = budget - F.col("spent"), F.greatest(total_weight - F.col("served"), weight)
+    level = running.withColumn("level", budget_left / weight_left).agg(F.max("level")).first()[0] or 0.0
     return sources.select("queue", "source_size", F.least(supply, level * F.greatest(weight, F.lit(0))).alias("target"))
 
 
@@ -108,7 +108,7 @@ def mix_sources(
     source_column: str = "source",
     seed: int = 0,
 ) -> Mix:
-    """Draw ``budget_share`` of the corpus's total size from its sources by weight, no document over ``max_epochs`` times.
+    """Draw ``budget_share`` of the corpus's size from its sources by weight, no document over ``max_epochs`` times.
 
     ``size`` defaults to the words of ``text``. A null or negative size counts as 0, and such a document is never
     drawn. Null is a source of its own. Every row is queued, also one that repeats another or has no id. The shuffle

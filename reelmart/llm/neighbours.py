@@ -91,7 +91,7 @@ class _Search:
         return materialize(rows.mapInArrow(assign, f"{rows.schema.toNullable().toDDL()}, cells array<long>"))
 
     def enough_probes(self, index: DataFrame, sample: pa.Table, target: float) -> tuple[int, float]:
-        """The number of probes at which the sampled queries find ``target`` of their true neighbours, and that recall."""
+        """The number of probes at which the sample finds ``target`` of its true neighbours, and that recall."""
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_best_pairs(sample, block, self.dimensions, self.k) for block in _blocks(batches))
@@ -114,7 +114,9 @@ class _Search:
         entries = entries.select(F.explode("cells").alias("cell"), "probe", "id", "vector")
         probe = F.col("probe")
         grids = entries.groupBy("cell").agg(
-            F.ceil(F.count_if(probe) / self.block_rows).alias("high"), F.ceil(F.count_if(~probe) / self.block_rows).alias("wide")
+            F.ceil(F.count_if(probe) / self.block_rows).alias("high"), F.ceil(
+                F.count_if(~probe) / self.block_rows
+            ).alias("wide")
         )
         entries = spread_join(entries, materialize(grids.where("high > 1 OR wide > 1")), "cell", "left")
 

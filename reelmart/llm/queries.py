@@ -70,7 +70,7 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+    return identified.select("doc_id", held_out.alias("held_out"), "language.*").withColumnRenamed("lang", "lang_pred")
 
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +93,8 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.filter("secrets", lambda match: match.kind.isin(*kinds))
 
     def listed(matches: Column) -> Column:
-        return F.array_join(F.transform(matches, lambda match: F.concat_ws(":", match.kind, match.start, match.end)), ",")
+        spelt = F.transform(matches, lambda match: F.concat_ws(":", match.kind, match.start, match.end))
+        return F.array_join(spelt, ",")
 
     generic = [rule.kind for rule in GENERIC_RULES]
     return find_secrets(read_table(spark, sf_dir, "documents")).select(

@@ -113,7 +113,7 @@ def _dealt(passages: DataFrame, pieces: DataFrame, total_bytes: int, merge_bytes
     part = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("size") / merge_bytes))
     among_others = F.pmod(F.xxhash64("home"), F.lit(math.ceil(total_bytes / merge_bytes)))
     merge = F.when(F.col("size") > merge_bytes / 8, F.xxhash64("home", part)).otherwise(among_others)
-    placed = sized.select(*_PIECE, "start", "length", merge.alias("merge"), (F.col("size") > merge_bytes).alias("split"))
+    placed = sized.withColumns({"merge": merge, "split": F.col("size") > merge_bytes}).drop("home", "size")
     text = F.substring("text", (F.col("start") - F.col("offset") + 1).cast("int"), F.col("length").cast("int"))
     # A hash join streams the texts past the few spans, where a merge join would sort them.
     cut = pieces.join(placed.hint("shuffle_hash"), _PIECE).select("merge", "split", *KEY, "start", text.alias("text"))
@@ -230,10 +230,10 @@ def remove_repeated_bytes(
     if not 1 <= min_bytes <= merge_bytes // 4:
         raise ValueError("min_bytes must be positive and at most a quarter of merge_bytes")
     documents = Documents.of(docs, id_column, text_column)
-    texts = documents.select(documents.label, utf8(text_column).alias("text"))
+    text = utf8(text_column).alias("text")
     with releasing_shuffles(docs.sparkSession):
-        spans = _repeated_spans(texts, min_bytes, merge_bytes)
+        spans = _repeated_spans(documents.distinct(text), min_bytes, merge_bytes)
     by_document = spans.groupBy(*KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    marked = texts.join(by_document.hint("shuffle_hash"), KEY, "left").drop(*KEY)
+    marked = documents.select(documents.label, text).join(by_document.hint("shuffle_hash"), KEY, "left").drop(*KEY)
     result = marked.mapInArrow(_cut_out, "label long, kept binary, removed array<struct<start: long, end: long>>")
     return result.withColumnRenamed("label", id_column)

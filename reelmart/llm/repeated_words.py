@@ -65,7 +65,8 @@ def _spellings(portion: pa.RecordBatch, width: int, buckets: int) -> np.ndarray:
     rows = np.repeat(np.repeat(np.arange(len(portion)), stretches), ends - starts)
     start = ranges(starts, ends - starts)
     left, right = recompression.spellings(words, offsets_of(lengths)[rows] + start, width)
-    return _records(portion, rows, name=combine(left, right), bucket=combine(right, left) % buckets, start=start, count=1)
+    name, bucket = combine(left, right), combine(right, left) % buckets
+    return _records(portion, rows, name=name, bucket=bucket, start=start, count=1)
 
 
 def _compare(records: np.ndarray, earliest_too: bool, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +151,8 @@ def remove_repeated_words(
     if min_words < 1:
         raise ValueError("min_words must be positive")
     documents = Documents.of(docs, id_column, text_column)
-    texts = documents.select(documents.label, utf8(text_column).alias("text"))
+    columns = documents.label, utf8(text_column).alias("text")
+    texts = documents.distinct(*columns)
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     post = parcels.Post(_RECORD, math.ceil(total_bytes / bucket_bytes))
 
@@ -162,7 +164,8 @@ def remove_repeated_words(
         post,
         earliest_too=False,
     )
-    result = texts.join(verified, KEY, "left").mapInArrow(
+    marked = documents.select(*columns).join(verified, KEY, "left")
+    result = marked.mapInArrow(
         lambda batches: (_cut_out(portion, min_words) for portion in portions(batches)),
         "label long, n_words long, kept binary, removed array<struct<start: long, end: long>>",
     )

@@ -138,7 +138,7 @@ def drop_near_duplicates(
     text_column: str = "text",
     shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``: one with the smallest id."""
+    """Keep exactly one whole row of each of the ``near_duplicate_groups``: one with the smallest id."""
     documents = Documents.of(docs, id_column, text_column)
     members = _members(documents, text_column, shingle_words, max_distance, shard_size)
     firsts = members.groupBy("group").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")

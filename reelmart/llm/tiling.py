@@ -55,7 +55,8 @@ def _matches(item: _Side, doc: _Side, length: int) -> list[tuple[int, deque[int]
     places = defaultdict(deque)
     for start, value in zip(doc_starts[shared].tolist(), doc_hashes[shared].tolist()):
         places[value].append(start)
-    return [(start, places[value]) for start, value in zip(item_starts.tolist(), item_hashes.tolist()) if value in places]
+    item_windows = zip(item_starts.tolist(), item_hashes.tolist())
+    return [(start, places[value]) for start, value in item_windows if value in places]
 
 
 def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_match: int) -> list[Tile]:

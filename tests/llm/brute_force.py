@@ -68,7 +68,9 @@ def hamming_components(fingerprints: dict[int, int], radius: int) -> dict[int, i
         while stack:
             if (node := stack.pop()) not in component:
                 component[node] = start
-                stack += [other for other, bits in fingerprints.items() if (bits ^ fingerprints[node]).bit_count() <= radius]
+                stack += [
+                    other for other, bits in fingerprints.items() if (bits ^ fingerprints[node]).bit_count() <= radius
+                ]
     return component
 
 
@@ -84,7 +86,9 @@ def top_inner_products(matrix: np.ndarray, queries: range, k: int) -> list[tuple
     """The query, the rank and the row of each query's ``k`` nearest other rows."""
     ranked = []
     for query in queries:
-        others = [row for row in np.argsort(-(matrix * matrix[query]).sum(axis=1), kind="stable").tolist() if row != query]
+        others = [
+            row for row in np.argsort(-(matrix * matrix[query]).sum(axis=1), kind="stable").tolist() if row != query
+        ]
         ranked += [(query, rank, row) for rank, row in enumerate(others[:k], 1)]
     return ranked
 

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from reelmart.runtime.frames import literal_rows
 
-SYLLABLES = {"xa": "ka ti mo ru sa ne li po".split(), "xb": "schö ber ung äch zei gla".split(), "xc": "ду ма ли ст во".split()}
+SYLLABLES = {
+    "xa": "ka ti mo ru sa ne li po".split(),
+    "xb": "schö ber ung äch zei gla".split(),
+    "xc": "ду ма ли ст во".split(),
+}
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING_NAMES = "id variant label row start end count size number queue score rank words seed item vector cells a.b".split()
+CLASHING_NAMES = "id variant label row start end count size number queue score rank words seed item vector a.b".split()
 
 
 def prose(seed: int, words: int, lang: str = "xa") -> str:

@@ -27,11 +27,14 @@ CASES = {
     "strays": ("<table>x<caption>c</caption><tfoot><td>f<tbody><td>b</table><td>y", "x\nc\nb\nf\n\ny"),
     "nested tables": ("<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "a  b   c  f\n   dd  e"),
     "layout table": ("<table><td><p>a<p>b<td>menu</table>", "a\n\nb\nmenu"),
-    "hidden": ('a<p hidden>b<p>c</p><i style="color:red; DISPLAY : none">d</i><template><p>e</template>f', "a\n\nc\n\nf"),
+    "hidden": (
+        'a<p hidden>b<p>c</p><i style="color:red; DISPLAY : none">d</i><template><p>e</template>f', "a\n\nc\n\nf"
+    ),
     "visibility": ('a<i style="visibility:hidden">b<b style="visibility:visible">c</b></i>', "a c"),
     "folded": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "style sheet": (
-        "<style>/* { */ .x, u {display:none} #k {display:block} @media print {b {display:none}} s {display:none!important}"
+        "<style>/* { */ .x, u {display:none} #k {display:block} @media print {b {display:none}}"
+        "s {display:none!important}"
         '</style><b>a</b><i class="y x">b</i><u>c</u><i class=x id=k>d</i><s style="display:inline">e</s>',
         "a\nd",
     ),
@@ -49,7 +52,9 @@ TAGS = "p div b a ul ol li dd table tr td tbody caption pre br h1 select option
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*["#"] * 10, *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/"))]), max_size=60))
+@given(
+    st.lists(st.sampled_from([*["#"] * 10, *(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/"))]), max_size=60)
+)
 def test_no_tangle_of_tags_loses_or_doubles_text(pieces):
     assert render("".join(pieces)).count("#") == pieces.count("#")
 

@@ -35,7 +35,15 @@ def test_an_alignment_pairs_equal_words_in_order(left, right):
 
 
 def test_repeated_words_align_within_the_gaps_between_anchors():
-    assert align("x A x B x x C".split(), "q x A y x z B x x C".split()) == [(0, 1), (1, 2), (2, 4), (3, 6), (4, 7), (5, 8), (6, 9)]
+    assert align("x A x B x x C".split(), "q x A y x z B x x C".split()) == [
+        (0, 1),
+        (1, 2),
+        (2, 4),
+        (3, 6),
+        (4, 7),
+        (5, 8),
+        (6, 9),
+    ]
 
 
 def test_every_template_is_told_from_all_others():
@@ -49,7 +57,10 @@ def test_every_template_is_told_from_all_others():
     [
         (edited(GRANT, 3, edits=6).upper().replace(" ", "\n# "), ["MIT"]),
         (GRANT.replace("copy", "new copy"), ["MIT"]),
-        ("Released under the MIT Licence. Licensed under the GPLv3. All rights reserved.", ["MIT", "GPL-3.0", "LicenseRef-All-Rights-Reserved"]),
+        (
+            "Released under the MIT Licence. Licensed under the GPLv3. All rights reserved.",
+            ["MIT", "GPL-3.0", "LicenseRef-All-Rights-Reserved"],
+        ),
         ("Released under the MIT License. " * 3, ["MIT"] * 3),
         ("Distributed under the terms of the MIT license.", ["MIT"]),
         (" ".join(reversed(GRANT.split())), []),

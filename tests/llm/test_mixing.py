@@ -50,17 +50,19 @@ def test_each_source_gets_its_target(spark, groups_either_way):
 def test_every_prefix_is_in_proportion_and_reruns_agree(spark):
     docs = documents(spark, [(n, "one two", "abc"[n % 3]) for n in range(300)], SOURCED)
     stream, again, reseeded = (
-        mix_sources(rows, named_weights({"a": 3, "b": 1}), 2 / 3, 2, seed=seed).stream().select("mix.*", "source", "doc_id")
+        mix_sources(rows, named_weights({"a": 3, "b": 1}), 2 / 3, 2, seed=seed).stream()
         for rows, seed in ((docs, 0), (docs.repartition(7), 0), (docs, 1))
     )
-    draws = stream.orderBy("position").collect()
+    draws = stream.select("mix.*", "source").orderBy("position").collect()
     assert [draw.position for draw in draws] == list(range(200))
     assert all(abs(sum(draw.source == "a" for draw in draws[:end]) - 0.75 * end) <= 1 for end in range(200))
     assert [draw.epoch for draw in draws if draw.source == "a"] == [0] * 100 + [1] * 50
     assert bag(stream) == bag(again) != bag(reseeded)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "word " * 300_000, "a")]], ids=["empty", "wordless", "long"])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, None, None)], [(1, "word " * 300_000, "a")]], ids=["empty", "wordless", "long"]
+)
 def test_a_budget_beyond_the_supply_takes_all_there_is(spark, rows):
     usage = mix_sources(documents(spark, rows, SOURCED), repeating_weights([1]), budget_share=9, max_epochs=2).usage()
     assert [row.mix.taken for row in usage.collect()] == [2 * len((text or "").split()) for _, text, _ in rows]

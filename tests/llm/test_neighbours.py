@@ -31,7 +31,9 @@ def test_probes_start_at_the_own_cell_and_reach_every_cell_once():
 
 def test_nearer_vectors_share_more_cells():
     tables, (vectors, noise) = Tables.random(64, 8, 1, seed=0), np.random.default_rng(0).normal(size=(2, 200, 64))
-    near, middling, far = ((tables.cells(vectors) == tables.cells(vectors + size * noise)).mean() for size in (0.1, 1, 50))
+    near, middling, far = (
+        (tables.cells(vectors) == tables.cells(vectors + size * noise)).mean() for size in (0.1, 1, 50)
+    )
     assert near > 0.7 > middling > 0.05 > far
 
 
@@ -51,10 +53,25 @@ def test_recall_with_uneven_norms_a_crowded_cell_and_many_copies(spark):
 
 def test_odd_rows_and_fewer_candidates_than_wanted(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (4, [1.0, 1.0]), (3, [1.0, 1.0]), (None, [1.0, 0.0]), *enumerate(unusable, 5)]
+    rows = [
+        (1, [1.0, 0.0]),
+        (1, [1.0, 0.0]),
+        (2, [-2.0]),
+        (4, [1.0, 1.0]),
+        (3, [1.0, 1.0]),
+        (None, [1.0, 0.0]),
+        *enumerate(unusable, 5),
+    ]
     vectors = documents(spark, rows, VECTORS)
     pairs = nearest_neighbours(vectors, vectors.where("vec_id NOT IN (2, 4)"), tables=1, target_recall=0).pairs
-    assert sorted(map(tuple, pairs.collect())) == [(1, 1, 3, 1.0), (1, 2, 4, 1.0), (1, 3, 2, -2.0), (3, 1, 4, 2.0), (3, 2, 1, 1.0), (3, 3, 2, -2.0)]
+    assert sorted(map(tuple, pairs.collect())) == [
+        (1, 1, 3, 1.0),
+        (1, 2, 4, 1.0),
+        (1, 3, 2, -2.0),
+        (3, 1, 4, 2.0),
+        (3, 2, 1, 1.0),
+        (3, 3, 2, -2.0),
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])

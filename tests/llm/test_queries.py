@@ -60,14 +60,21 @@ def test_embedding_neighbours(run, source):
 def test_page_text(run, source):
     rows = run(queries.page_text, "page_id bigint, url string, text string")
     assert len(rows) == pq.read_metadata(f"{source}/pages.parquet").num_rows
-    assert all("* " in row.text and "©" in row.text and "<p>" not in row.text and "track(" not in row.text for row in rows)
+    assert all(
+        "* " in row.text and "©" in row.text and "<p>" not in row.text and "track(" not in row.text for row in rows
+    )
 
 
 def test_suffix_array_dedup(run, docs):
-    rows = run(queries.suffix_array_dedup, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
+    rows = run(
+        queries.suffix_array_dedup,
+        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
+    )
     sizes = [len(text.encode()) for _, text in docs]
     expected = zip(sizes, brute_force.without_repeated_bytes(docs, 400))
-    assert rows == [(doc_id, size, size - len(kept), len(spans), sha256(kept)) for size, (doc_id, kept, spans) in expected]
+    assert rows == [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept)) for size, (doc_id, kept, spans) in expected
+    ]
 
 
 def test_substring_dedup(run, source):
@@ -95,7 +102,9 @@ def test_secret_scan(run, docs):
     columns = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
     for row, (doc_id, text) in zip(run(queries.secret_scan, columns), docs, strict=True):
         matches = brute_force.generic_secrets(text)
-        kinds, listed = Counter(kind for kind, _, _ in matches), ",".join("{}:{}:{}".format(*match) for match in matches)
+        kinds, listed = Counter(kind for kind, _, _ in matches), ",".join(
+            "{}:{}:{}".format(*match) for match in matches
+        )
         assert row == (doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed.encode()), listed)
 
 

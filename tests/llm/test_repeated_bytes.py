@@ -44,7 +44,13 @@ def assert_as_brute_force(spark, rows, width, **options) -> None:
 
 def test_odd_rows(spark):
     exact = prose(9, 100)[:400]
-    at_the_limit = [(20, f"<{exact}>"), (21, f"[{exact}]"), (22, f"({exact[:-1]})"), (23, exact[:200]), (24, exact[200:])]
+    at_the_limit = [
+        (20, f"<{exact}>"),
+        (21, f"[{exact}]"),
+        (22, f"({exact[:-1]})"),
+        (23, exact[:200]),
+        (24, exact[200:]),
+    ]
     assert_as_brute_force(spark, odd_texts() + at_the_limit, 400)
 
 

@@ -28,7 +28,11 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.tuples(st.integers(1, 4), st.integers(1, 9)), min_size=15, max_size=80), st.integers(1, 15), st.integers(0, 99))
+@given(
+    st.lists(st.tuples(st.integers(1, 4), st.integers(1, 9)), min_size=15, max_size=80),
+    st.integers(1, 15),
+    st.integers(0, 99),
+)
 def test_equal_windows_get_the_same_symbols_in_any_context_and_others_do_not(runs, width, alphabet):
     words = scramble(np.array([4 * alphabet + word for word, count in runs for _ in range(count)], np.uint64))
     starts = np.arange(len(words) - width + 1)
@@ -49,7 +53,9 @@ def test_relayed_parcels_bring_each_bucket_to_one_task(spark):
     post = parcels.Post(np.dtype([("bucket", "i4"), ("value", "i8")]), buckets=20, fan_out=3)
 
     def send(batches):
-        return post.pack(np.array([(value % 20, value) for value in batch["id"].to_pylist()], post.record) for batch in batches)
+        return post.pack(
+            np.array([(value % 20, value) for value in batch["id"].to_pylist()], post.record) for batch in batches
+        )
 
     def add_up(buckets):
         return (pa.record_batch({"total": [sum(int(part["value"].sum()) for part in bucket)]}) for bucket in buckets)

@@ -16,7 +16,18 @@ from reelmart.llm.secrets import GENERIC_RULES, Scanner, find_secrets, redact_se
 from tests.llm.brute_force import generic_secrets
 from tests.llm.corpora import assert_clashes_survive, documents, odd_texts
 
-PIECES = ["token", "PassWd", "secre", "api_key", "apikey", "toKen", "AKIA", "ABCDEF0123", "abcdef012345", *"t=:'\" é🎬\n"]
+PIECES = [
+    "token",
+    "PassWd",
+    "secre",
+    "api_key",
+    "apikey",
+    "toKen",
+    "AKIA",
+    "ABCDEF0123",
+    "abcdef012345",
+    *"t=:'\" é🎬\n",
+]
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -45,7 +56,12 @@ def web_token() -> str:
 
 
 @pytest.mark.parametrize(
-    ("kind", "token"), [("github", with_crc32("ghp")), ("npm", with_crc32("npm")), ("wallet", wallet_key()), ("jwt", web_token())]
+    ("kind", "token"), [
+        ("github", with_crc32("ghp")),
+        ("npm", with_crc32("npm")),
+        ("wallet", wallet_key()),
+        ("jwt", web_token()),
+    ]
 )
 def test_a_token_counts_only_if_its_embedded_check_holds(kind, token):
     assert [match[:3] for match in Scanner()(f"é {token}, then")] == [(kind, 2, 2 + len(token))]
@@ -60,7 +76,10 @@ def test_the_bech32_checksum_of_a_published_example():
 def test_keys_in_blocks_and_addresses():
     block = f"-----BEGIN RSA PRIVATE KEY-----\n{'MadeUp' * 10}\n-----END RSA PRIVATE KEY-----"
     text = f"{block} db://user:made-up@example.com and http://example.com:80/a@b"
-    assert [(kind, text[start:end]) for kind, _, _, start, end in Scanner()(text)] == [("private_key", block), ("url_password", "made-up")]
+    assert [(kind, text[start:end]) for kind, _, _, start, end in Scanner()(text)] == [
+        ("private_key", block),
+        ("url_password", "made-up"),
+    ]
 
 
 def test_odd_rows(spark):

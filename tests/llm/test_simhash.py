@@ -33,7 +33,9 @@ def wandering_fingerprints(count: int) -> list[int]:
 def test_a_tree_search_finds_exactly_the_near_fingerprints_of_its_shard(radius):
     values = wandering_fingerprints(300)
     shards, nodes = np.array([value % 3 for value in values]), np.array(values, np.uint64).view(np.int64)
-    found = [pair for probes, hits in Forest.grow(shards, nodes).search(shards, nodes, radius) for pair in zip(probes, hits)]
+    found = [
+        pair for probes, hits in Forest.grow(shards, nodes).search(shards, nodes, radius) for pair in zip(probes, hits)
+    ]
     near = [(a, b) for a in values for b in values if a % 3 == b % 3 and (a ^ b).bit_count() <= radius]
     assert sorted(found) == sorted((signed(a), signed(b)) for a, b in near)
 
@@ -67,7 +69,9 @@ def test_groups_of_odd_rows(spark, rows, expected):
 
 def test_one_row_of_each_group_stays(spark, rows, expected):
     kept = drop_near_duplicates(documents(spark, rows))
-    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected[first][0] for first in {row[2] for row in expected})
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        expected[first][0] for first in {row[2] for row in expected}
+    )
     assert_clashes_survive(kept)
 
 
