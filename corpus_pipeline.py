@@ -53,7 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: a row for each draw of a document, with its ``position``, its ``epoch`` and its ``size`` in words.
+    """The training mix: a row for each draw of a document, with its ``position``, ``epoch`` and ``size`` in words.
 
     Texts without a word are not drawn. Should the input have a column of such a name, the new one gets an underscore.
     """
