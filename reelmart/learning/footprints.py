@@ -54,7 +54,7 @@ def recommend_markets(catalogue: Catalogue, k: int = 3) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(markets, pa.string())
-        for block in (batch.slice(start, block_rows) for batch in batches for start in range(0, len(batch), block_rows)):
+        for block in (batch.slice(at, block_rows) for batch in batches for at in range(0, len(batch), block_rows)):
             has = incidence(block["markets"], names)
             best = np.argsort(np.where(has, np.inf, -(has @ weights.value)), axis=1, kind="stable")[:, :k]
             film, rank = np.nonzero(~np.take_along_axis(has, best, axis=1))

@@ -50,7 +50,10 @@ def launch_effects(
         .withColumn("weeks_since_launch", F.explode(offsets))
         .withColumn("change", F.expr("try_element_at(gains, base + 1 + weeks_since_launch) - base_gain"))
     )
-    groups = {"launched": "launch = base + 1", "waiting": "launch IS NULL OR launch > base + 1 + greatest(weeks_since_launch, 0)"}
+    groups = {
+        "launched": "launch = base + 1",
+        "waiting": "launch IS NULL OR launch > base + 1 + greatest(weeks_since_launch, 0)",
+    }
     cells = changes.groupBy("weeks_since_launch", "base", "digits").agg(
         *(
             F.expr(f"{measure}(change) FILTER (WHERE {condition}) AS {group}_{measure}")
@@ -59,7 +62,8 @@ def launch_effects(
         )
     )
     # A cell with a single launch borrows the variance of the titles that it is compared with.
-    variance = "launched_count * coalesce(launched_variance, waiting_variance) + pow(launched_count, 2) * waiting_variance / waiting_count"
+    variance = """launched_count * coalesce(launched_variance, waiting_variance)
+                  + pow(launched_count, 2) * waiting_variance / waiting_count"""
     effects = (
         cells.where("launched_count > 0 AND waiting_count > 1")
         .groupBy("weeks_since_launch")

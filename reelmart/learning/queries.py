@@ -24,8 +24,8 @@ def localization_causal_effect(spark: SparkSession, source: str) -> DataFrame:
 
 def launch_event_study(spark: SparkSession, source: str, first_day: date = date(2025, 1, 1)) -> DataFrame:
     """How a title's weekly votes respond to its first localization, week by week, against titles not yet localized."""
-    readings, events, ratings = (read_table(spark, source, table) for table in (RATINGS_PANEL, AKAS_FEED, TITLE_RATINGS))
-    return launches.launch_effects(readings, events, ratings, first_day).orderBy("weeks_since_launch")
+    tables = (read_table(spark, source, table) for table in (RATINGS_PANEL, AKAS_FEED, TITLE_RATINGS))
+    return launches.launch_effects(*tables, first_day).orderBy("weeks_since_launch")
 
 
 def predict_market_entry(spark: SparkSession, source: str) -> DataFrame:

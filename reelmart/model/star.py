@@ -97,7 +97,9 @@ FILM_CODES = Table(
 )
 APPLIED_CHANGES = Table("applied_changes", BASICS_CHANGES.columns, key=("tconst",), sort_by=("tconst",))
 APPLIED_READINGS = Table("applied_readings", RATINGS_FEED.columns, key=("tconst",), sort_by=("tconst",))
-APPLIED_EVENTS = AKAS_FEED.narrowed("applied_events", "titleid", "region", "language", "isoriginaltitle").sorted_by("event_id")
+APPLIED_EVENTS = AKAS_FEED.sorted_by("event_id").narrowed(
+    "applied_events", "titleid", "region", "language", "isoriginaltitle"
+)
 APPLIED_REDIRECTS = Table(
     "applied_redirects",
     {"old_tconst": "string", "tconst": "string", "versions": "bigint"},

@@ -40,9 +40,10 @@ def _features(batch: pa.RecordBatch, categories: pa.Array) -> tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """The ``totals`` that were seen in some ``cells``, which ascend. A cell is a label's number times ``width`` plus a feature.
+    """The ``totals`` that were seen in some ``cells``, which ascend.
 
-    The features are the hashed letter pairs, then the categories, and last any category that was not seen.
+    A cell is a label's number times ``width`` plus a feature. The features are the hashed letter pairs, then the
+    categories, and last any category that was not seen.
     """
 
     labels: pa.Array
@@ -105,7 +106,8 @@ def fit_text_classifier(rows: DataFrame, text: str, category: str, label: str) -
         for batch in batches:
             pairs, sizes, category_features = _features(batch, untrained.categories)
             bases = pc.index_in(batch["label"], untrained.labels).to_numpy().astype(np.int64) * untrained.width
-            cells, cell = np.unique(np.append(np.repeat(bases, sizes) + pairs, bases + category_features), return_inverse=True)
+            mentioned = np.append(np.repeat(bases, sizes) + pairs, bases + category_features)
+            cells, cell = np.unique(mentioned, return_inverse=True)
             totals = np.bincount(cell, np.append(np.repeat(1 / sizes, sizes), np.ones(len(batch))))
             yield pa.record_batch({"cell": cells, "total": totals})
 

@@ -20,7 +20,9 @@ def near(wanted: DataFrame, keys: Sequence[str]) -> Column:
     """A condition that all rows with one of the wanted keys meet, and by which a scan skips files sorted on them."""
     listed = wanted.select(*keys).distinct().take(LISTED_KEYS + 1)
     if len(listed) <= LISTED_KEYS:
-        tests = [reduce(or_, (F.col(key) == value for value in {row[key] for row in listed}), F.lit(False)) for key in keys]
+        # Parquet would widen a long IN list to its range, but tests each of several equalities.
+        equalities = ([F.col(key) == value for value in {row[key] for row in listed}] for key in keys)
+        tests = [reduce(or_, options, F.lit(False)) for options in equalities]
     else:
         bounds = wanted.select([F.array(F.min(key), F.max(key)) for key in keys]).first()
         tests = [F.col(key).between(*pair) for key, pair in zip(keys, bounds)]

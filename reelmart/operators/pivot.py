@@ -55,5 +55,7 @@ def widen(cells: DataFrame, row: str, column: str, value: str) -> tuple[list[Dat
     labels = sorted(label for (label,) in cells.select(column).distinct().collect())
     names = column_names(labels, reserved=[row])
     groups = list(batched(labels, COLUMNS_PER_TABLE)) or [()]
-    parts = (cells.groupBy(row).pivot(column, list(group)).sum(value).toDF(row, *map(names.get, group)) for group in groups)
+    parts = (
+        cells.groupBy(row).pivot(column, list(group)).sum(value).toDF(row, *map(names.get, group)) for group in groups
+    )
     return [part.fillna(0) for part in parts], names

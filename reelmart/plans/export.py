@@ -23,14 +23,12 @@ def exported_columns(table: Table) -> list[str]:
 
 
 def export_star(warehouse: Warehouse, output: Layer) -> Snapshot:
-    """Write one folder of text files for each table of one published state. Together they supersede any earlier export."""
+    """Write a folder of text files for each table of one published state, in place of any earlier export."""
     star = warehouse.published_star()
     require_star(star.tables)
     with output.release(empty=True) as release:
-        release.replace_all(
-            (Table(table.name, {"line_text": "string"}, format="text"), tsv.encode(star.read(table).select(exported_columns(table))))
-            for table in STAR_TABLES
-        )
+        lines = {table.name: tsv.encode(star.read(table).select(exported_columns(table))) for table in STAR_TABLES}
+        release.replace_all((Table.like(name, rows, format="text"), rows) for name, rows in lines.items())
     return release
 
 
@@ -47,14 +45,16 @@ def resolved_lines(export: Snapshot) -> DataFrame:
 
     def fields(table: Table) -> DataFrame:
         split = export.read(table.name).withColumn("fields", F.split("line_text", "\t"))
-        return split.select("line_text", *(F.get("fields", at).alias(name) for at, name in enumerate(exported_columns(table))))
+        named = {name: F.get("fields", at) for at, name in enumerate(exported_columns(table))}
+        return split.withColumns(named).drop("fields")
 
     def resolved(table: Table) -> DataFrame:
         lines = fields(table)
         for link in table.foreign_keys:
             codes = fields(link.parent).select(exported_columns(link.parent)[:2]).toDF(link.column, "code")
             lines = spread_join(lines, codes, link.column).withColumn(link.column, F.col("code")).drop("code")
-        shown = exported_columns(table)[table is not BRIDGE_TITLE_GENRE :]
-        return lines.select(F.lit(table.name).alias("table_name"), "line_text", F.concat_ws("\t", *shown).alias("resolved_text"))
+        own_ids = 0 if table is BRIDGE_TITLE_GENRE else 1
+        text = F.concat_ws("\t", *exported_columns(table)[own_ids:])
+        return lines.select(F.lit(table.name).alias("table_name"), "line_text", text.alias("resolved_text"))
 
     return union_all(map(resolved, STAR_TABLES))

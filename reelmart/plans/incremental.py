@@ -73,9 +73,9 @@ def _unmerged(tables: Snapshot, titles: DataFrame) -> DataFrame:
 
 def current_catalogue(tables: Snapshot, base: Catalogue) -> Catalogue:
     """``base`` after every message and redirect that the star has taken."""
-    is_delete = F.expr("change_type = 'delete'")
-    basics = apply_changes(TITLE_BASICS.conform(base.basics), tables.read(APPLIED_CHANGES), ["tconst"], is_delete)
-    ratings = apply_changes(TITLE_RATINGS.conform(base.ratings), tables.read(APPLIED_READINGS), ["tconst"], F.lit(False))
+    changes, readings = tables.read(APPLIED_CHANGES), tables.read(APPLIED_READINGS)
+    basics = apply_changes(TITLE_BASICS.conform(base.basics), changes, ["tconst"], F.expr("change_type = 'delete'"))
+    ratings = apply_changes(TITLE_RATINGS.conform(base.ratings), readings, ["tconst"], F.lit(False))
     akas = redirected(tables, versions_taken(tables, base))
     return replace(base, basics=_unmerged(tables, basics), ratings=ratings, akas=akas)
 
@@ -84,7 +84,8 @@ def _take_newest(release: Release, record: Table, messages: DataFrame, order: Se
     """Record and return each title's last message, if that is later than the recorded one; None if none is."""
     if messages.isEmpty():
         return None
-    recorded = prefiltered(release.read(record), messages, ["tconst"]).select("tconst", F.struct(*order).alias("so_far"))
+    recorded = prefiltered(release.read(record), messages, ["tconst"])
+    recorded = recorded.select("tconst", F.struct(*order).alias("so_far"))
     newest = last_per_key(record.conform(messages), ["tconst"], order).join(recorded, "tconst", "left")
     newer = materialize(newest.where(F.col("so_far").isNull() | (F.struct(*order) > F.col("so_far"))).drop("so_far"))
     if newer.isEmpty():
@@ -97,14 +98,17 @@ def apply_readings(release: Release, readings: DataFrame) -> None:
     """Give each film its newest valid reading. That of any other title is kept for the day it becomes a film."""
     newer = _take_newest(release, APPLIED_READINGS, readings.where(is_valid_reading()), ["observed_at", "reading_id"])
     if newer is not None:
-        films = materialize(rows_of(release, DIM_TITLE, newer).join(newer, "tconst").withColumns(refresh.rating_measures()))
+        titles = prefiltered(release.read(DIM_TITLE), newer, ["tconst"])
+        films = materialize(titles.join(newer, "tconst").withColumns(refresh.rating_measures()))
         release.update(DIM_TITLE, films, films)
 
 
 def add_versions(release: Release, versions: DataFrame, lacking_facts: DataFrame) -> None:
-    """Count further versions of the star's films, and add the facts that some of them lack. Other titles' are ignored."""
+    """Count those further versions that are of the star's films, and add the facts that some of them lack."""
     gains = versions.groupBy(F.expr("titleid AS tconst")).agg(
-        F.expr("count(*) AS gained"), F.expr("collect_set(region) AS in_regions"), F.expr("collect_set(language) AS in_languages")
+        F.expr("count(*) AS gained"), F.expr("collect_set(region) AS in_regions"), F.expr(
+            "collect_set(language) AS in_languages"
+        )
     )
     titles, codes = (prefiltered(release.read(table), gains, ["tconst"]) for table in (DIM_TITLE, FILM_CODES))
     totals = {
@@ -134,12 +138,12 @@ def apply_events(release: Release, events: DataFrame) -> None:
 
 
 def move_facts(release: Release, moves: DataFrame) -> None:
-    """Give the facts of each ``title_id``, stored under its ``year``, the ``new_id`` and ``new_year``; null deletes them."""
+    """Give the facts of each ``title_id`` and ``year`` the ``new_id`` and ``new_year``; null deletes them."""
     moves = materialize(moves.select("title_id", refresh.fact_decade(), "new_id", F.expr("new_year AS year")))
     if moves.isEmpty():
         return
-    facts = prefiltered(release.read(FACT_FILM_VERSION), moves, ["fact_decade", "title_id"]).drop("time_id", "fact_decade")
-    moved = spread_join(facts, moves.where("new_id IS NOT NULL"), "title_id")
+    facts = prefiltered(release.read(FACT_FILM_VERSION), moves, ["fact_decade", "title_id"])
+    moved = spread_join(facts.drop("time_id", "fact_decade"), moves.where("new_id IS NOT NULL"), "title_id")
     moved = moved.withColumns({"title_id": F.col("new_id"), "fact_decade": refresh.fact_decade()})
     release.update(FACT_FILM_VERSION, moves, with_member_ids(moved, release, DIM_TIME), on=["title_id"])
 

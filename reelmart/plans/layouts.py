@@ -102,7 +102,9 @@ def write_title_layout(
 
     def save(name: str, rows: DataFrame, *partition_by: str) -> None:
         writer = rows.write.format("parquet").bucketBy(buckets, "title_id").sortBy("title_id")
-        writer.saveAsTable(f"{database}.{name}_{run}", partitionBy=list(partition_by) or None, path=f"{path}/{run}/{name}")
+        writer.saveAsTable(
+            f"{database}.{name}_{run}", partitionBy=list(partition_by) or None, path=f"{path}/{run}/{name}"
+        )
 
     def save_versions() -> None:
         facts = materialize(view.film_versions(*FACT_ATTRIBUTES))

@@ -95,8 +95,8 @@ def read_delivery(
     """
     if files.exists(spark, table_path(source, DUMP_LINES)):
         return read_table(spark, source, DUMP_LINES)
-    found = data_files(spark, source)
-    return read_lines(spark, [DeliveredFile(path, name, _dataset_of(name, datasets, named or {})) for path, name in found])
+    dataset_of = partial(_dataset_of, datasets=datasets, named=named or {})
+    return read_lines(spark, [DeliveredFile(path, name, dataset_of(name)) for path, name in data_files(spark, source)])
 
 
 def _lines_of(lines: DataFrame, dataset: str) -> DataFrame:
@@ -121,14 +121,18 @@ def _judge_lines(lines: DataFrame, datasets: Sequence[str]) -> DataFrame:
     return materialize(checked.withColumns(narrowed))
 
 
-def _bad_lines(judged: DataFrame, datasets: Sequence[str], policy: Policy, taken: Sequence[DataFrame] = ()) -> DataFrame:
+def _bad_lines(
+    judged: DataFrame, datasets: Sequence[str], policy: Policy, taken: Sequence[DataFrame] = ()
+) -> DataFrame:
     """The lines with a fault of their own, and those whose key an earlier line has or that is among the ``taken``."""
     faulty = QUARANTINE.conform(judged.where("reason IS NOT NULL"))
     if not any(DATASET_TABLES[name].key for name in datasets):
         return faulty
     spelling = F.when(F.col("dataset").isin(list(policy.unescaped_keys)), "").otherwise(F.col("key"))
     claims = judged.where("key IS NOT NULL").withColumns({"spelling": spelling, "key": unescaped(F.col("key"))})
-    claimed = claims.groupBy("dataset", "key", "spelling").agg(F.expr("min(line_id) AS first_line"), F.expr("count(*) AS claims"))
+    claimed = claims.groupBy("dataset", "key", "spelling").agg(
+        F.expr("min(line_id) AS first_line"), F.expr("count(*) AS claims")
+    )
     if taken:
         claimed = claimed.join(union_all(taken).withColumn("taken", F.lit(True)), ["dataset", "key"], "left")
         claimed = claimed.withColumn("first_line", F.expr("if(taken, NULL, first_line)"))
@@ -137,7 +141,9 @@ def _bad_lines(judged: DataFrame, datasets: Sequence[str], policy: Policy, taken
     return faulty.union(QUARANTINE.conform(repeats.withColumn("reason", F.lit("duplicate_key"))))
 
 
-def find_bad_lines(lines: DataFrame, datasets: Sequence[str] = ALL_DATASETS, policy: Policy = KEYS_AS_SPELT) -> DataFrame:
+def find_bad_lines(
+    lines: DataFrame, datasets: Sequence[str] = ALL_DATASETS, policy: Policy = KEYS_AS_SPELT
+) -> DataFrame:
     """Every line that would stop its file from loading, with the first ``reason`` that applies.
 
     The reasons are 'bad_encoding', 'field_count', 'bad_value' (with the ``field_no``), 'null_key' and 'duplicate_key'.
@@ -157,35 +163,41 @@ def _verdicts(delivered: DataFrame, bad_lines: DataFrame) -> DataFrame:
     return judged.withColumn("status", F.expr(f"if(bad_lines = 0 AND dataset != '{UNASSIGNED}', 'loaded', 'refused')"))
 
 
-def _judge_files(judged: DataFrame, stored: Snapshot, datasets: Sequence[str], policy: Policy) -> tuple[DataFrame, DataFrame]:
+def _stored_keys(stored: Snapshot, dataset: str, replaced: DataFrame) -> DataFrame:
+    """The keys that a raw table holds outside of the files that are to be ``replaced``."""
+    table, names = raw_table(dataset), _lines_of(replaced, dataset).select("file_name")
+    staying = spread_join(stored.read(table).select(*table.key, "file_name"), names, "file_name", "left_anti")
+    return staying.select(F.lit(dataset).alias("dataset"), F.col(*table.key).alias("key"))
+
+
+def _judge_files(
+    judged: DataFrame, stored: Snapshot, datasets: Sequence[str], policy: Policy
+) -> tuple[DataFrame, DataFrame]:
     """The ledger entries that are new or differ, with the ``action`` that each calls for, and the bad lines."""
-    delivered = judged.groupBy(*FILE).agg(F.expr("count(line_id) AS line_count"), F.expr("bit_xor(line_hash) AS fingerprint"))
+    contents = F.expr("count(line_id) AS line_count"), F.expr("bit_xor(line_hash) AS fingerprint")
+    delivered = judged.groupBy(*FILE).agg(*contents)
     if not stored.is_written(LEDGER):
         bad_lines = _bad_lines(judged, datasets, policy)
         entries = LEDGER.conform(_verdicts(delivered, bad_lines))
         return materialize(entries.withColumn("action", F.expr("if(status = 'loaded', 'load', 'report')"))), bad_lines
 
-    ledger = stored.read(LEDGER)
-    loaded = ledger.where("status = 'loaded'").select(*FILE, F.struct(*LEDGER.columns).alias("old"))
+    ledger, entry = stored.read(LEDGER), F.struct(*LEDGER.columns)
+    loaded = ledger.where("status = 'loaded'").select(*FILE, entry.alias("old"))
     delivered = materialize(delivered.join(loaded, FILE, "left"))
-    is_changed = F.expr("fingerprint != old.fingerprint")
-    replaced = delivered.where(is_changed & policy.replace_changed)
-    is_open = F.col("old").isNull() | is_changed & policy.replace_changed
-    taken = [
-        spread_join(stored.read(raw_table(name)), _lines_of(replaced, name).select("file_name"), "file_name", "left_anti")
-        .select(F.lit(name).alias("dataset"), F.col(*DATASET_TABLES[name].key).alias("key"))
-        for name in datasets
-        if DATASET_TABLES[name].key
-    ]
-    bad_lines = _bad_lines(spread_join(judged, delivered.where(is_open).select(FILE), FILE, "left_semi"), datasets, policy, taken)
+    is_new, is_changed = F.col("old").isNull(), F.expr("fingerprint != old.fingerprint")
+    is_replaced = is_changed & policy.replace_changed
+    taken = [_stored_keys(stored, name, delivered.where(is_replaced)) for name in datasets if DATASET_TABLES[name].key]
+    open_lines = spread_join(judged, delivered.where(is_new | is_replaced).select(FILE), FILE, "left_semi")
+    bad_lines = _bad_lines(open_lines, datasets, policy, taken)
 
     # A loaded file keeps its entry, and its rows, unless a new version of it is accepted.
-    is_accepted = is_open & (F.col("status") == "loaded")
-    entry = F.when(F.col("old").isNull() | is_accepted, F.struct(*LEDGER.columns))
-    action = F.when(~is_accepted, "report").when(F.col("old").isNull(), "load").otherwise("replace")
-    entries = _verdicts(delivered, bad_lines).withColumn("changed", F.lit(False))
-    entries = entries.select(entry.otherwise(F.col("old").withField("changed", is_changed)).alias("entry"), action.alias("action"))
-    fresh = entries.join(ledger.select(F.struct(*LEDGER.columns).alias("entry")), "entry", "left_anti")
+    is_accepted = (is_new | is_replaced) & (F.col("status") == "loaded")
+    outcome = {
+        "entry": F.when(is_new | is_accepted, entry).otherwise(F.col("old").withField("changed", is_changed)),
+        "action": F.when(~is_accepted, "report").when(is_new, "load").otherwise("replace"),
+    }
+    entries = _verdicts(delivered, bad_lines).withColumn("changed", F.lit(False)).withColumns(outcome)
+    fresh = entries.join(ledger.select(entry.alias("entry")), "entry", "left_anti")
     return materialize(_without_assigned(fresh.select("entry.*", "action"), ledger)), bad_lines
 
 

@@ -87,7 +87,9 @@ def rebuild_titles(source: Catalogue, warehouse: Warehouse) -> Star:
         if has_dependants:
             changed = materialize(differences(stored, films, ["title_id"], ["year", "localization_count"]))
             if not changed.isEmpty():
-                gone = changed.where("new IS NULL").selectExpr("title_id", "old.year", "bigint(NULL) AS new_id", "new.year AS new_year")
+                gone = changed.where("new IS NULL").selectExpr(
+                    "title_id", "old.year", "bigint(NULL) AS new_id", "new.year AS new_year"
+                )
                 move_facts(release, gone)
                 release.delete(BRIDGE_TITLE_GENRE, gone, on=["title_id"])
                 release.notes["built_from"] = []

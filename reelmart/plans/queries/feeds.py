@@ -78,5 +78,6 @@ def versions_awaiting_titles(spark: SparkSession, source: str, target: str | Non
 def film_snapshot_backfill(
     spark: SparkSession, source: str, target: str | None = None, dates: Iterable[date] = MONTH_ENDS
 ) -> DataFrame:
-    """Store every film's rating and version counts as they stood at the end of each date; return the stored snapshots."""
-    return snapshots.backfill_snapshots(Catalogue.read(spark, source), Feeds.read(spark, source), dates, Layer(spark, target))
+    """Store every film's rating and version counts as they stood at the end of each date; return all snapshots."""
+    catalogue, feeds = Catalogue.read(spark, source), Feeds.read(spark, source)
+    return snapshots.backfill_snapshots(catalogue, feeds, dates, Layer(spark, target))

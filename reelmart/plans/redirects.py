@@ -20,25 +20,29 @@ from reelmart.sources.layer import Release
 
 
 def _merges(release: Release, redirects: DataFrame) -> DataFrame:
-    """Each ``old_tconst`` whose chain ends at a film, with that film, and with the ``earlier`` one if it was merged before."""
+    """Each ``old_tconst`` whose chain ends at a film, with that film and any ``earlier`` one that it led to."""
     applied = release.read(APPLIED_REDIRECTS)
     unseen = redirects.selectExpr("old_tconst", "new_tconst AS tconst").join(applied, "old_tconst", "left_anti")
     ends = follow_pointers(unseen.unionByName(applied.drop("versions")), "old_tconst", "tconst")
     films = release.read(DIM_TITLE).selectExpr("tconst", "title_id AS new_id", "year AS new_year")
     earlier = applied.withColumnRenamed("tconst", "earlier")
-    return materialize(spread_join(ends, films, "tconst").join(earlier, "old_tconst", "left").where("NOT earlier <=> tconst"))
+    merges = spread_join(ends, films, "tconst").join(earlier, "old_tconst", "left")
+    return materialize(merges.where("NOT earlier <=> tconst"))
 
 
 def _merge(base: Catalogue, release: Release, merges: DataFrame) -> None:
-    fresh = merges.where("earlier IS NULL").selectExpr("old_tconst AS tconst", "tconst AS survivor", "new_id", "new_year")
+    fresh = merges.where("earlier IS NULL")
+    fresh = fresh.selectExpr("old_tconst AS tconst", "tconst AS survivor", "new_id", "new_year")
     retired = materialize(rows_of(release, DIM_TITLE, fresh).join(fresh, "tconst"))
     origins = fresh.join(retired.select("tconst", "title_id"), "tconst", "left")
     origins = origins.selectExpr("tconst AS titleid", "survivor", "title_id IS NOT NULL AS has_fact")
     # A film that is merged now brings along the versions of the ids that were merged into it before.
     versions = redirected(release, versions_taken(release, base).withColumn("old_tconst", F.col("titleid")))
-    versions = materialize(spread_join(versions, materialize(origins), "titleid").withColumn("titleid", F.col("survivor")))
+    versions = spread_join(versions, materialize(origins), "titleid")
+    versions = materialize(versions.withColumn("titleid", F.col("survivor")))
 
     counted = merges.join(versions.groupBy("old_tconst").count(), "old_tconst", "left")
+    counted = counted.withColumn("versions", F.expr("coalesce(versions, count, 0)"))
     in_parallel(
         release.spark,
         [
@@ -46,7 +50,7 @@ def _merge(base: Catalogue, release: Release, merges: DataFrame) -> None:
             partial(release.delete, DIM_TITLE, retired),
             partial(release.delete, FILM_CODES, retired),
             partial(release.delete, BRIDGE_TITLE_GENRE, retired, on=["title_id"]),
-            partial(release.merge, APPLIED_REDIRECTS, counted.withColumn("versions", F.expr("coalesce(versions, count, 0)"))),
+            partial(release.merge, APPLIED_REDIRECTS, counted),
         ],
     )
     add_versions(release, versions, versions.where("NOT has_fact"))

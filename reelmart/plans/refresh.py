@@ -151,7 +151,8 @@ def fact_rows(tables: Snapshot, titles: DataFrame, versions: DataFrame, counted:
     )
     counts = titles.selectExpr("tconst", "localization_count AS count") if counted else None
     facts = spread_join(versions, titles.select("tconst", "title_id", "year"), "tconst", counts=counts)
-    return with_member_ids(facts.select("*", fact_decade()), tables, DIM_REGION, DIM_LANGUAGE, DIM_TIME, unknown_id=UNKNOWN_ID)
+    facts = facts.select("*", fact_decade())
+    return with_member_ids(facts, tables, DIM_REGION, DIM_LANGUAGE, DIM_TIME, unknown_id=UNKNOWN_ID)
 
 
 def add_movies(release: Release, catalogue: Catalogue, on_step: Callable[[Step], None] = log.debug) -> None:

@@ -58,8 +58,11 @@ def film_snapshots(base: Catalogue, feeds: Feeds, dates: Iterable[date]) -> Data
         since = F.filter(all_dates, lambda day: day >= F.to_date(time)) if time else all_dates
         return rows.withColumn("snapshot_date", F.explode(since))
 
-    changes = last_per_key(dated(feeds.changes.where(is_valid_change()), "changed_at"), _KEY, ["changed_at", "change_id"])
-    readings = last_per_key(dated(feeds.readings.where(is_valid_reading()), "observed_at"), _KEY, ["observed_at", "reading_id"])
+    def latest(messages: DataFrame, time: str, message_id: str) -> DataFrame:
+        return last_per_key(dated(messages, time), _KEY, [time, message_id])
+
+    changes = latest(feeds.changes.where(is_valid_change()), "changed_at", "change_id")
+    readings = latest(feeds.readings.where(is_valid_reading()), "observed_at", "reading_id")
     titles = apply_changes(dated(TITLE_BASICS.conform(base.movies())), changes, _KEY, F.expr("change_type = 'delete'"))
     ratings = apply_changes(dated(TITLE_RATINGS.conform(base.ratings)), readings, _KEY, F.lit(False))
 
@@ -74,7 +77,7 @@ def film_snapshots(base: Catalogue, feeds: Feeds, dates: Iterable[date]) -> Data
 
 
 def backfill_snapshots(base: Catalogue, feeds: Feeds, dates: Iterable[date], layer: Layer) -> DataFrame:
-    """Store the ``film_snapshots`` of these dates in place of any earlier ones, and return those of all stored dates."""
+    """Store the ``film_snapshots`` of these dates in place of any earlier ones, and return all that are stored."""
     dates = sorted(set(dates))
     with layer.release() as release:
         again = literal_rows(layer.spark, list(zip(dates)), "snapshot_date date")

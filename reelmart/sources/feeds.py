@@ -6,7 +6,6 @@ from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmart.operators.joins import near, prefiltered
 from reelmart.sources.layer import Release, Snapshot

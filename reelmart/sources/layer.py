@@ -196,9 +196,13 @@ class Release(Snapshot):
         self.append(table, rows)
 
     def merge(self, table: Table, rows: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Remove the keys in ``deletes``, then insert or overwrite ``rows`` by key. A key keeps its place in the order."""
+        """Remove the keys in ``deletes``, then insert or overwrite ``rows`` by key.
+
+        The table's partition and sort columns must not change for a key; where they may, use ``update``.
+        """
         rows, named = materialize(table.conform(rows)), list(dict.fromkeys([*table.key, *table.order]))
-        self.update(table, rows if deletes is None else materialize(deletes.select(named).union(rows.select(named))), rows)
+        outdated = rows if deletes is None else materialize(deletes.select(named).union(rows.select(named)))
+        self.update(table, outdated, rows)
 
     def delete(self, table: Table, outdated: DataFrame, on: Sequence[str] = ()) -> None:
         self.update(table, outdated, no_rows(self.spark, table.schema), on)

@@ -20,8 +20,12 @@ def source(tmp_path_factory) -> str:
     """Four films of 1990 with 1, 1, 2 and 4 versions, of which the last two are localized."""
     late = event(4, "c", 0, "FR") | {"received_at": hour(0) + timedelta(days=3)}
     tables = {
-        "title_basics": [{"tconst": film, "titletype": "movie", "primarytitle": film, "startyear": 1990} for film in "abcd"],
-        "title_ratings": records("tconst averagerating numvotes", *zip("abcd", map(Decimal, (4, 6, 5, 9)), (10, 1000, 100, 10_000))),
+        "title_basics": [
+            {"tconst": film, "titletype": "movie", "primarytitle": film, "startyear": 1990} for film in "abcd"
+        ],
+        "title_ratings": records(
+            "tconst averagerating numvotes", *zip("abcd", map(Decimal, (4, 6, 5, 9)), (10, 1000, 100, 10_000))
+        ),
         "title_akas": records(
             "titleid region language isoriginaltitle",
             *((film, None, None, True) for film in "abcd"),
@@ -32,12 +36,21 @@ def source(tmp_path_factory) -> str:
             ("old", "JP", "ja", False),
         ),
         "title_redirects": records("old_tconst new_tconst", ("old", "older"), ("older", "a")),
-        "akas_feed": [event(1, "d", 1, "US"), event(1, "d", 1, "US"), event(2, "d", 3, "FR"), event(3, "c", 1, "US"), late],
+        "akas_feed": [
+            event(1, "d", 1, "US"),
+            event(1, "d", 1, "US"),
+            event(2, "d", 3, "FR"),
+            event(3, "c", 1, "US"),
+            late,
+        ],
         "ratings_feed": [reading(1, "a", 1, "5", 30), reading(2, "a", 2, "55", 1), reading(3, "a", 3, "5", 20)],
         "basics_changes": [change(1, "d", 2, titletype="movie", primarytitle="renamed"), change(2, "c", 1, "delete")],
         # The second file is corrupted on purpose.
         "dump_lines": delivery(
-            {"basics-1": [r"a|movie|A|A|0|1990|\N|90|x"], "basics-2": [r"a|movie|A|A|0|1990|\N|90|x", r"e|movie|E|E|0| 1987|\N|80|x"]}
+            {
+                "basics-1": [r"a|movie|A|A|0|1990|\N|90|x"],
+                "basics-2": [r"a|movie|A|A|0|1990|\N|90|x", r"e|movie|E|E|0| 1987|\N|80|x"],
+            }
         ),
     }
     return write_source(tmp_path_factory.mktemp("by_hand"), tables)
@@ -48,7 +61,9 @@ R_RATING = 8 / math.sqrt(6 * 14)
 RATING_INTERVAL = [math.tanh(math.atanh(R_RATING) + margin) for margin in (-1.96, 1.96)]
 
 ANSWERS = {
-    "correlation_significance": ("measure = 'rating' AND decade IS NULL", [("rating", None, 4, R_RATING, *RATING_INTERVAL, False)]),
+    "correlation_significance": (
+        "measure = 'rating' AND decade IS NULL", [("rating", None, 4, R_RATING, *RATING_INTERVAL, False)]
+    ),
     # The ranks are (1.5, 1.5, 3, 4) for the versions, and (1, 3, 2, 4) for both votes and ratings.
     "localization_rank_correlation": ("true", [(4, 3 / math.sqrt(4.5 * 5), 3 / math.sqrt(4.5 * 5))]),
     # In units of ln 10 the groups are (2, 4) and (1, 3), so both have a variance of 2.
@@ -83,4 +98,6 @@ ANSWERS = {
 def test_the_answer(spark, source, name):
     condition, expected = ANSWERS[name]
     found = sorted(map(tuple, named_queries()[name](spark, source).where(condition).collect()))
-    assert found == [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in expected]
+    assert found == [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in expected
+    ]

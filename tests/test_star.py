@@ -254,6 +254,8 @@ def test_the_title_layout_takes_either_view(spark, view, tmp_path):
 
 def test_the_title_layout_is_rewritten_under_the_same_name(spark, catalogue, tmp_path):
     first = layouts.write_title_layout(spark, catalogue, str(tmp_path), buckets=2)
-    second = layouts.write_title_layout(spark, catalogue.where_versions(F.col("region") == "US"), str(tmp_path), buckets=2)
+    second = layouts.write_title_layout(
+        spark, catalogue.where_versions(F.col("region") == "US"), str(tmp_path), buckets=2
+    )
     assert first.database == second.database
     assert spark.table(f"{first.database}.versions").count() == 3

@@ -204,7 +204,9 @@ def test_every_row_meets_exactly_one_range(cuts):
 @pytest.mark.parametrize("hot", ["1", "NULL"])
 def test_a_value_with_half_the_rows_is_divided_among_connections(hot):
     rows = f"(SELECT if(range < 4000, {hot}, 2 + range % 40) AS n, range AS tiebreak FROM range(8000))"
-    conditions = even_conditions("n", "tiebreak", duckdb.sql(f"SELECT n, count(*) FROM {rows} GROUP BY n").fetchall(), 8)
+    conditions = even_conditions(
+        "n", "tiebreak", duckdb.sql(f"SELECT n, count(*) FROM {rows} GROUP BY n").fetchall(), 8
+    )
     sizes = [duckdb.sql(f"SELECT count(*) FROM {rows} WHERE {condition}").fetchall()[0][0] for condition in conditions]
     assert [size for size in sizes if size] == [1000] * 8
 

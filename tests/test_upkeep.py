@@ -57,13 +57,26 @@ def test_jobs_that_see_different_messages_agree_in_any_order(spark, small_source
             "ratings_feed": [reading(1, "tt1", 9, "9", 9000), reading(2, "tt2", 1, "2", 2000)],
             "akas_feed": [event(1, "tt2", 0)],
         },
-        "ratings": {"ratings_feed": [reading(3, "tt1", 3, "3", 3000), reading(4, "tt2", 8, "8", 8000), reading(5, "tt5", 5, "5", 5000)]},
+        "ratings": {
+            "ratings_feed": [
+                reading(3, "tt1", 3, "3", 3000),
+                reading(4, "tt2", 8, "8", 8000),
+                reading(5, "tt5", 5, "5", 5000),
+            ]
+        },
         "facts": {"akas_feed": [event(1, "tt2", 0), event(2, "tt6", 0), event(3, "tt5", 0)]},
-        "star": {"basics_changes": [change(1, "tt5", 0, titletype="movie")], "akas_feed": [event(2, "tt6", 0), event(4, "tt1", 0)]},
+        "star": {
+            "basics_changes": [change(1, "tt5", 0, titletype="movie")],
+            "akas_feed": [event(2, "tt6", 0), event(4, "tt1", 0)],
+        },
     }
     warehouse = Warehouse(spark)
     build_star(catalogue, warehouse)
-    runs = {"ratings": streams.stream_latest_ratings, "facts": streams.stream_fact_append, "star": streams.stream_star_refresh}
+    runs = {
+        "ratings": streams.stream_latest_ratings,
+        "facts": streams.stream_fact_append,
+        "star": streams.stream_star_refresh,
+    }
     folders = {job: write_source(tmp_path / job, tables) for job, tables in inboxes.items()}
     for job in order.split():
         if job == "refresh":
@@ -72,7 +85,14 @@ def test_jobs_that_see_different_messages_agree_in_any_order(spark, small_source
             update_star(catalogue, Feeds.read(spark, folders[job]), warehouse)
         else:
             runs[job](spark, small_source, warehouse.path, folders[job])
-    assert films(warehouse.published_star()) == {"tt1": (9000, 4), "tt2": (8000, 3), "tt3": (0, 2), "tt4": (100, 1), "tt5": (5000, 2), "tt6": (None, 1)}
+    assert films(warehouse.published_star()) == {
+        "tt1": (9000, 4),
+        "tt2": (8000, 3),
+        "tt3": (0, 2),
+        "tt4": (100, 1),
+        "tt5": (5000, 2),
+        "tt6": (None, 1),
+    }
 
 
 def test_a_running_stream_stops_when_its_star_is_rebuilt(spark, catalogue, warehouse, tmp_path):
@@ -89,13 +109,17 @@ def test_a_running_stream_stops_when_its_star_is_rebuilt(spark, catalogue, wareh
 
 
 def test_a_star_without_ratings_is_completed_and_keeps_its_streamed_facts(spark, small_source, tmp_path):
-    target, inbox = str(tmp_path / "warehouse"), write_source(tmp_path / "inbox", {"akas_feed": [event(1, "tt1", 0, "FR", language="fr")]})
+    target, inbox = str(tmp_path / "warehouse"), write_source(
+        tmp_path / "inbox", {"akas_feed": [event(1, "tt1", 0, "FR", language="fr")]}
+    )
     streams.stream_fact_append(spark, small_source, target, inbox)
     assert jobs.warehouse_sql_query(spark, small_source, target).collect() == [("FR", 1990, 1, 1, 9)]
 
 
 def test_a_reading_needs_neither_the_source_nor_the_fact_and_an_event_only_appends(spark, catalogue, warehouse):
-    unreadable = Catalogue(*(rows.where(F.raise_error("read").isNull()) for rows in (catalogue.basics, catalogue.ratings, catalogue.akas)))
+    unreadable = Catalogue(
+        *(rows.where(F.raise_error("read").isNull()) for rows in (catalogue.basics, catalogue.ratings, catalogue.akas))
+    )
     original = set(warehouse.published_star().read(FACT_FILM_VERSION).inputFiles())
     grown = update_star(unreadable, feeds(spark, events=[event(1, "tt1", 0)]), warehouse)
     stored = set(grown.read(FACT_FILM_VERSION).inputFiles())
@@ -127,12 +151,16 @@ def test_titles_rebuilt_from_another_source_leave_no_orphan(spark, warehouse, tm
     jobs.star_title_dimension(spark, source, warehouse.path)
     members = jobs.star_small_dimensions(spark, source, warehouse.path).where("dim_name = 'language'")
     assert bag(members, "member_id", "member_code") == Counter([(1, "UNK"), (2, "en"), (4, "ja")])
-    assert all(check.passed for check in audit_load(Catalogue.read(spark, source), warehouse.published_star()).collect())
+    assert all(
+        check.passed for check in audit_load(Catalogue.read(spark, source), warehouse.published_star()).collect()
+    )
 
 
 def test_merges_move_facts_once_and_later_messages_follow_them(spark, catalogue, warehouse):
     def merge(*pairs: tuple[str, str]) -> Star:
-        return apply_redirects(catalogue, frame(spark, TITLE_REDIRECTS, records("old_tconst new_tconst", *pairs)), warehouse)
+        return apply_redirects(
+            catalogue, frame(spark, TITLE_REDIRECTS, records("old_tconst new_tconst", *pairs)), warehouse
+        )
 
     ids = set(bag(warehouse.published_star().read(FACT_FILM_VERSION), "version_id"))
     redirects = [("tt9", "tt2"), ("tt2", "tt1"), ("tt5", "tt6"), ("tt3", "tt4"), ("tt4", "tt3")]
@@ -142,14 +170,20 @@ def test_merges_move_facts_once_and_later_messages_follow_them(spark, catalogue,
     assert bag(merged.resolved_facts().where("tconst = 'tt1'"), "year", "fact_decade") == {(1994, 1990): 6}
     assert merge(*redirects).tables.entry(FACT_FILM_VERSION) == merged.tables.entry(FACT_FILM_VERSION)
 
-    update_star(catalogue, feeds(spark, [change(1, "tt2", 0, titletype="movie")], events=[event(1, "tt9", 0)]), warehouse)
+    update_star(
+        catalogue, feeds(spark, [change(1, "tt2", 0, titletype="movie")], events=[event(1, "tt9", 0)]), warehouse
+    )
     chained = films_after_merges(merge(("tt1", "tt6"))).where("merged_ids > 0")
-    assert bag(chained, "tconst", "merged_ids", "localization_count", "fact_rows", "fact_year") == {("tt6", 4, 8, 8, 2029): 1}
+    assert bag(
+        chained, "tconst", "merged_ids", "localization_count", "fact_rows", "fact_year"
+    ) == {("tt6", 4, 8, 8, 2029): 1}
 
 
 def test_a_snapshot_date_that_is_run_again_replaces_only_its_own_rows(spark, tmp_path):
     days, target = [date(2025, 3, 7), date(2025, 3, 8), date(2025, 3, 9)], str(tmp_path / "snapshots")
     for votes, dates in ((5, days), (6, days[1:2])):
-        source = write_source(tmp_path / str(votes), small_tables() | {"ratings_feed": [reading(1, "tt1", 23.99, "5", votes)]})
+        source = write_source(
+            tmp_path / str(votes), small_tables() | {"ratings_feed": [reading(1, "tt1", 23.99, "5", votes)]}
+        )
         stored = feed_jobs.film_snapshot_backfill(spark, source, target, dates)
     assert bag(stored.where("tconst = 'tt1'"), "snapshot_date", "num_votes") == Counter(zip(days, (1000, 6, 5)))
