@@ -142,6 +142,7 @@ def move_facts(release: Release, moves: DataFrame) -> None:
     moves = materialize(moves.select("title_id", refresh.fact_decade(), "new_id", F.expr("new_year AS year")))
     if moves.isEmpty():
         return
+    release.first_free_id(FACT_FILM_VERSION)
     facts = prefiltered(release.read(FACT_FILM_VERSION), moves, ["fact_decade", "title_id"])
     moved = spread_join(facts.drop("time_id", "fact_decade"), moves.where("new_id IS NOT NULL"), "title_id")
     moved = moved.withColumns({"title_id": F.col("new_id"), "fact_decade": refresh.fact_decade()})
@@ -159,6 +160,7 @@ def _add_films(base: Catalogue, release: Release, films: DataFrame) -> None:
 
 def _revise_films(release: Release, stored: DataFrame, films: DataFrame) -> None:
     """Make the ``stored`` titles into the ``films`` of the same ``tconst``, and remove those that have none."""
+    release.first_free_id(DIM_TITLE)
     measures = stored.select("tconst", *(name for name in stored.columns if name not in films.columns))
     kept = materialize(measures.join(films, "tconst"))
     add_members(release, [refresh.genre_members(kept), refresh.time_members(kept)])

@@ -43,6 +43,7 @@ def _merge(base: Catalogue, release: Release, merges: DataFrame) -> None:
 
     counted = merges.join(versions.groupBy("old_tconst").count(), "old_tconst", "left")
     counted = counted.withColumn("versions", F.expr("coalesce(versions, count, 0)"))
+    release.first_free_id(DIM_TITLE)
     in_parallel(
         release.spark,
         [

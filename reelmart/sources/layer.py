@@ -147,7 +147,10 @@ class Release(Snapshot):
         self._record(table, self.entry(table))
 
     def first_free_id(self, table: Table) -> int:
-        """A positive id above all in the table's key. Parquet's statistics skip what predates the last append."""
+        """A positive id above all in the table's key. Parquet's statistics skip what predates the last call.
+
+        The answer never falls, so asking before rows are deleted keeps their ids from being given out again.
+        """
         entry, (id_column,) = self.entry(table), table.key
         if not entry.folders:
             return entry.id_floor
@@ -158,7 +161,8 @@ class Release(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        self._record(table, replace(Entry.of(table), folders=[self._write(table, table.arrange(rows))]))
+        folder = self._write(table, table.arrange(rows))
+        self._record(table, replace(Entry.of(table), folders=[folder], id_floor=self.entry(table).id_floor))
         return self.read(table)
 
     def replace_all(self, contents: Iterable[tuple[Table, DataFrame]]) -> None:
