@@ -86,10 +86,9 @@ def _candidates(texts: DataFrame, items: DataFrame, min_match: int, threshold: f
     sought = materialize(judged.withColumn("credit", credit).where("NOT credited").drop("items", "credited"))
 
     found = materialize(_seeds(texts, min_match, _bitmap_filter(sought)).drop("words").distinct())
-    shared = spread_join(found, sought, "seed").groupBy(
-        *KEY, "item", "words", "credit"
-    ).agg(F.sum("count").alias("met"))
-    return shared.where(could_suffice(F.col("met") + F.col("credit"))).select(*KEY, "item")
+    shared = spread_join(found, sought, "seed").groupBy(*KEY, "item", "words")
+    totals = shared.agg((F.sum("count") + F.max("credit")).alias("seeds"))
+    return totals.where(could_suffice(F.col("seeds"))).select(*KEY, "item")
 
 
 def _tiled(pairs: DataFrame, min_match: int) -> DataFrame:

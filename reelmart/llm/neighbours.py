@@ -114,9 +114,8 @@ class _Search:
         entries = entries.select(F.explode("cells").alias("cell"), "probe", "id", "vector")
         probe = F.col("probe")
         grids = entries.groupBy("cell").agg(
-            F.ceil(F.count_if(probe) / self.block_rows).alias("high"), F.ceil(
-                F.count_if(~probe) / self.block_rows
-            ).alias("wide")
+            F.ceil(F.count_if(probe) / self.block_rows).alias("high"),
+            F.ceil(F.count_if(~probe) / self.block_rows).alias("wide"),
         )
         entries = spread_join(entries, materialize(grids.where("high > 1 OR wide > 1")), "cell", "left")
 

@@ -43,9 +43,8 @@ def test_expected_counts_weigh_each_segmentation_by_its_probability(probabilitie
         chances = [probabilities[cut, 0].prod() for cut in cuts(word)]
         for cut, chance in zip(cuts(word), chances):
             np.add.at(expected, cut, count * chance / sum(chances))
-    assert lattice(WORDS).expected_counts(
-        arc_weights(VOCABULARY, probabilities)[:, 0], counts
-    ) == pytest.approx(expected)
+    weights = arc_weights(VOCABULARY, probabilities)[:, 0]
+    assert lattice(WORDS).expected_counts(weights, counts) == pytest.approx(expected)
 
 
 def test_every_byte_of_a_very_long_word_is_scored(probabilities):
