@@ -99,9 +99,8 @@ def test_two_spellings_of_a_key_refuse_a_title_file_and_fail_a_load_of_ratings(s
         spark, {"ratings-1": ["tt1|1|1", r"tt\1|2|2"], "basics-1": [f"tt1{rest}"], "basics-2": [rf"tt\1{rest}"]}
     )
     assert loading.find_bad_lines(delivered).isEmpty()
-    assert bag(
-        loading.refused_files(loading.load_delivery(delivered, Layer(spark), ["basics"])), "file_name"
-    ) == {("basics-2",): 1}
+    titles = loading.load_delivery(delivered, Layer(spark), ["basics"])
+    assert bag(loading.refused_files(titles), "file_name") == {("basics-2",): 1}
     with pytest.raises(ConstraintError, match="repeats 'tt1'"):
         loading.load_delivery(delivered, Layer(spark), ["ratings"])
 
@@ -113,9 +112,8 @@ def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path):
         (tmp_path / "in" / name).write_text(f"tt{number}\t1\t{number}\n")
     for name in ("empty.tsv", "_SUCCESS"):
         (tmp_path / "in" / name).touch()
-    assert bag(
-        load_ratings_files(spark, str(tmp_path / "in"), str(tmp_path / "raw")), "numvotes"
-    ) == Counter(zip(range(4)))
+    ratings = load_ratings_files(spark, str(tmp_path / "in"), str(tmp_path / "raw"))
+    assert bag(ratings, "numvotes") == Counter(zip(range(4)))
     ledger = Layer(spark, str(tmp_path / "raw")).current().read(loading.LEDGER)
     loaded = [("ratings", name, "loaded") for name in [*names[:4], "empty.tsv"]]
     assert bag(ledger, "dataset", "file_name", "status") == Counter(

@@ -174,9 +174,8 @@ def test_merges_move_facts_once_and_later_messages_follow_them(spark, catalogue,
         catalogue, feeds(spark, [change(1, "tt2", 0, titletype="movie")], events=[event(1, "tt9", 0)]), warehouse
     )
     chained = films_after_merges(merge(("tt1", "tt6"))).where("merged_ids > 0")
-    assert bag(
-        chained, "tconst", "merged_ids", "localization_count", "fact_rows", "fact_year"
-    ) == {("tt6", 4, 8, 8, 2029): 1}
+    shown = "tconst", "merged_ids", "localization_count", "fact_rows", "fact_year"
+    assert bag(chained, *shown) == {("tt6", 4, 8, 8, 2029): 1}
 
 
 def test_a_snapshot_date_that_is_run_again_replaces_only_its_own_rows(spark, tmp_path):
