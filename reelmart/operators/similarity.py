@@ -8,6 +8,7 @@ Orderings are added until an exact search for a few probe sets shows that the re
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -26,6 +27,8 @@ from reelmart.runtime.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 _MATCHES = "id string, partner string, similarity double"
 
 
@@ -101,6 +104,7 @@ def _search(sets: DataFrame, search: Search) -> DataFrame:
     for number in count(1):
         checked = found.where(F.array_contains(F.lit(list(possible)).cast("array<string>"), F.col("id"))).collect()
         good = sum(row.similarity >= search.closeness * possible[row.id] for row in checked)
+        log.info("after pass %d, %d of %d probes have a partner that is close enough", number, good, len(possible))
         if good >= search.recall * len(possible):
             return found
         found = search_pass(number, found)
