@@ -52,8 +52,7 @@ DIM_TITLE = Table(
     key=("title_id",),
     unique=("tconst",),
     required=("tconst",),
-    sort_by=("tconst",),
-)
+).changed_by("tconst")
 BRIDGE_TITLE_GENRE = Table(
     "bridge_title_genre",
     {"title_id": "bigint", "genre_id": "bigint"},
@@ -93,10 +92,9 @@ FILM_CODES = Table(
     "film_codes",
     {"tconst": "string", "regions": "array<string>", "languages": "array<string>"},
     key=("tconst",),
-    sort_by=("tconst",),
-)
-APPLIED_CHANGES = Table("applied_changes", BASICS_CHANGES.columns, key=("tconst",), sort_by=("tconst",))
-APPLIED_READINGS = Table("applied_readings", RATINGS_FEED.columns, key=("tconst",), sort_by=("tconst",))
+).changed_by("tconst")
+APPLIED_CHANGES = Table("applied_changes", BASICS_CHANGES.columns, key=("tconst",)).changed_by("tconst")
+APPLIED_READINGS = Table("applied_readings", RATINGS_FEED.columns, key=("tconst",)).changed_by("tconst")
 APPLIED_EVENTS = AKAS_FEED.sorted_by("event_id").narrowed(
     "applied_events", "titleid", "region", "language", "isoriginaltitle"
 )

@@ -31,8 +31,6 @@ from reelmart.sources.tables import Table
 
 # Each append adds a folder. At this many the smaller half is rewritten as one, which keeps streams' reads quick.
 MAX_FOLDERS = 32
-# A change rewrites whole files, so these are kept to a moderate size.
-MAX_FILE_ROWS = 2_000_000
 # SQL for the path of a row's file, from its table's folder on.
 FILE_OF_ROW = "regexp_extract(_metadata.file_path, '.*/(v[0-9]+-[0-9a-f]{32}/.*)', 1)"
 
@@ -245,7 +243,7 @@ class Release(Snapshot):
         folder = files.OwnFolder(self.spark, f"{self.path}/{table.name}", f"v{self.number}")
         name = folder.path.removeprefix(f"{self.path}/")
         self._folders[name] = folder
-        writer = rows.write.option("maxRecordsPerFile", MAX_FILE_ROWS)
+        writer = rows.write.option("maxRecordsPerFile", table.file_rows)
         writer.save(folder.path, table.format, partitionBy=list(table.partition_by) or None)
         return name
 

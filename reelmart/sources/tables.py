@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from reelmart.runtime.frames import is_small
 
+# Changing a row rewrites its file, so a table that every batch changes is kept in smaller files than others.
+FILE_ROWS, OFTEN_CHANGED_FILE_ROWS = 5_000_000, 50_000
+
 
 def quote(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""
@@ -40,6 +43,7 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    file_rows: int = FILE_ROWS
     format: str = "parquet"
 
     @classmethod
@@ -66,6 +70,10 @@ class Table:
     def sorted_by(self, *columns: str) -> Table:
         return replace(self, sort_by=columns)
 
+    def changed_by(self, column: str) -> Table:
+        """This table, stored for batches that look up and change a few values of ``column`` each."""
+        return replace(self, sort_by=(column,), file_rows=OFTEN_CHANGED_FILE_ROWS)
+
     def named(self, name: str) -> Table:
         return replace(self, name=name)
 

@@ -35,8 +35,7 @@ LEVEL_CHANGES = Table(
         "earliest_events": "array<timestamp_ntz>",  # those that raised its level, which a late event may displace
     },
     key=("tconst",),
-    sort_by=("tconst",),
-)
+).changed_by("tconst")
 
 
 def raise_levels(release: Release, events: DataFrame) -> None:

@@ -34,8 +34,7 @@ NEXT_READINGS = Table(
         "numvotes": "int",
     },
     key=("event_id",),
-    sort_by=("titleid",),
-)
+).changed_by("titleid")
 
 
 def _during(rows: DataFrame, time: str, others: DataFrame, since: Column, until: Column) -> DataFrame:

@@ -32,8 +32,7 @@ WAVES = Table(
         "regions": "array<string>",
     },
     key=("titleid", "start"),
-    sort_by=("titleid",),
-)
+).changed_by("titleid")
 
 
 def extend_waves(release: Release, events: DataFrame) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -95,15 +96,14 @@ def test_merges_and_appends_apply_in_order(spark):
     assert content(layer.current()) == {"a": 4, "b": 3, "d": 1}
 
 
-def test_many_small_changes_spare_the_other_files_and_reads_stay_plain_scans(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(layer_module, "MAX_FILE_ROWS", 100)
-    table, expected = STOCK.sorted_by("item"), {f"item{n:03}": n for n in range(400)}
+def test_many_small_changes_spare_the_other_files_and_reads_stay_plain_scans(spark, as_if_large):
+    table, expected = replace(STOCK, file_rows=100), {f"item{n:03}": n for n in range(400)}
     with Layer(spark).release() as release:
-        release.replace(STOCK, stock(spark, **expected).coalesce(1).sortWithinPartitions("item"))
+        release.replace(table, stock(spark, **expected).coalesce(1).sortWithinPartitions("item"))
         before = dict(release.read(table).select("item", F.input_file_name()).collect())
         for n in range(40):
             changes = {"item007": -n} if n % 8 == 0 else {f"new{n}": n}
-            (release.merge if n % 8 == 0 else release.append)(STOCK, stock(spark, **changes))
+            (release.merge if n % 8 == 0 else release.append)(table, stock(spark, **changes))
             expected |= changes
         entry = release.entry(table)
         release.merge(table, stock(spark))
