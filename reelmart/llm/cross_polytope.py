@@ -33,6 +33,7 @@ def _cheapest(costs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
 class Tables:
     """The random ``signs`` by table, polytope, round and coordinate, and the number of ``axes`` of each polytope."""
 
+    dimensions: int
     signs: np.ndarray
     axes: tuple[int, ...]
 
@@ -44,7 +45,7 @@ class Tables:
         while (more := min(padded, int(cells / math.prod(2 * count for count in axes) / 2))) >= 1:
             axes.append(more)
         signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (tables, len(axes), ROTATION_ROUNDS, padded, 1))
-        return cls(signs, tuple(axes))
+        return cls(dimensions, signs, tuple(axes))
 
     @property
     def cells_per_table(self) -> int:

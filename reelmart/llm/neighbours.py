@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import ranges, runs
 from reelmart.llm.cross_polytope import Tables
 from reelmart.operators.joins import spread_join
-from reelmart.runtime.frames import literal_rows, no_rows, union_all
+from reelmart.runtime.frames import no_rows, union_all
 from reelmart.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -74,62 +74,56 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
 
 
-@dataclass(frozen=True)
-class _Search:
-    tables: Tables
-    dimensions: int
-    k: int
-    block_rows: int
-
-    def with_cells(self, rows: DataFrame, probes: int) -> DataFrame:
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches):
-                cells = self.tables.cells(_matrix(block, self.dimensions), probes)
-                offsets = np.arange(len(block) + 1, dtype=np.int32) * cells[0].size
-                yield block.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
-
-        return materialize(rows.mapInArrow(assign, f"{rows.schema.toNullable().toDDL()}, cells array<long>"))
-
-    def enough_probes(self, index: DataFrame, sample: pa.Table, target: float) -> tuple[int, float]:
-        """The number of probes at which the sample finds ``target`` of its true neighbours, and that recall."""
-
-        def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_best_pairs(sample, block, self.dimensions, self.k) for block in _blocks(batches))
-
-        truth = _nearest(index.drop("cells").mapInArrow(brute_force, _PAIRS), self.k).select("query_id", "vec_id")
-        truth = literal_rows(index.sparkSession, truth.collect(), "query_id long, id long")
-        homes = index.join(F.broadcast(truth), "id").select("query_id", "cells").collect()
-        probes = 1
-        while True:
-            cells = self.tables.cells(_matrix(sample, self.dimensions), probes)
-            probed = {query: set(own.ravel().tolist()) for query, own in zip(sample["id"].to_pylist(), cells)}
-            recall = 1 - sum(probed[query].isdisjoint(home) for query, home in homes) / max(len(homes), 1)
-            if recall >= target or probes >= self.tables.cells_per_table:
-                return probes, recall
-            probes = math.ceil(probes * 1.25)
-
-    def rerank(self, index: DataFrame, queries: DataFrame) -> DataFrame:
-        """Each query's nearest among the vectors with which it shares one of its ``cells``."""
-        entries = index.withColumn("probe", F.lit(False)).unionByName(queries.withColumn("probe", F.lit(True)))
-        entries = entries.select(F.explode("cells").alias("cell"), "probe", "id", "vector")
-        probe = F.col("probe")
-        grids = entries.groupBy("cell").agg(
-            F.ceil(F.count_if(probe) / self.block_rows).alias("high"),
-            F.ceil(F.count_if(~probe) / self.block_rows).alias("wide"),
-        )
-        entries = spread_join(entries, materialize(grids.where("high > 1 OR wide > 1")), "cell", "left")
-
-        # A query meets a whole row of its cell's grid and a vector a whole column, so that each pair meets once.
-        high, wide, lot = F.greatest("high", F.lit(1)), F.greatest("wide", F.lit(1)), F.xxhash64("id")
-        row, column = F.pmod(lot, high) * wide, F.pmod(lot, wide)
-        blocks = F.when(probe, F.sequence(row, row + wide - 1)).otherwise(F.sequence(column, high * wide - 1, wide))
-
-        def compare(block: pa.Table) -> pa.Table:
-            sides = block.filter(block["probe"]), block.filter(pc.invert(block["probe"]))
-            return pa.Table.from_batches([_best_pairs(*sides, self.dimensions, self.k)])
-
-        placed = entries.select("cell", F.explode(blocks).alias("block"), "probe", "id", "vector")
-        return _nearest(placed.groupBy("cell", "block").applyInArrow(compare, _PAIRS), self.k)
+def _with_cells(rows: DataFrame, tables: Tables, probes: int) -> DataFrame:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            cells = tables.cells(_matrix(block, tables.dimensions), probes)
+            offsets = np.arange(len(block) + 1, dtype=np.int32) * cells[0].size
+            yield block.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+
+    return materialize(rows.mapInArrow(assign, f"{rows.schema.toNullable().toDDL()}, cells array<long>"))
+
+
+def _enough_probes(index: DataFrame, tables: Tables, sample: pa.Table, k: int, target: float) -> tuple[int, float]:
+    """The number of probes at which the sample finds ``target`` of its true neighbours, and that recall."""
+
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_best_pairs(sample, block, tables.dimensions, k) for block in _blocks(batches))
+
+    # These are k rows for each sampled query at most.
+    truth = _nearest(index.drop("cells").mapInArrow(brute_force, _PAIRS), k).selectExpr("query_id", "vec_id AS id")
+    homes = index.join(F.broadcast(materialize(truth)), "id").select("query_id", "cells").collect()
+    probes = 1
+    while True:
+        cells = tables.cells(_matrix(sample, tables.dimensions), probes)
+        probed = {query: set(own.ravel().tolist()) for query, own in zip(sample["id"].to_pylist(), cells)}
+        recall = 1 - sum(probed[query].isdisjoint(home) for query, home in homes) / max(len(homes), 1)
+        if recall >= target or probes >= tables.cells_per_table:
+            return probes, recall
+        probes = math.ceil(probes * 1.25)
+
+
+def _rerank(index: DataFrame, queries: DataFrame, dimensions: int, k: int, block_rows: int) -> DataFrame:
+    """Each query's nearest among the vectors with which it shares one of its ``cells``."""
+    entries = index.withColumn("probe", F.lit(False)).unionByName(queries.withColumn("probe", F.lit(True)))
+    entries = entries.select(F.explode("cells").alias("cell"), "probe", "id", "vector")
+    probe = F.col("probe")
+    grids = entries.groupBy("cell").agg(
+        F.ceil(F.count_if(probe) / block_rows).alias("high"), F.ceil(F.count_if(~probe) / block_rows).alias("wide")
+    )
+    entries = spread_join(entries, materialize(grids.where("high > 1 OR wide > 1")), "cell", "left")
+
+    # A query meets a whole row of its cell's grid and a vector a whole column, so that each pair meets once.
+    high, wide, lot = F.greatest("high", F.lit(1)), F.greatest("wide", F.lit(1)), F.xxhash64("id")
+    row, column = F.pmod(lot, high) * wide, F.pmod(lot, wide)
+    blocks = F.when(probe, F.sequence(row, row + wide - 1)).otherwise(F.sequence(column, high * wide - 1, wide))
+
+    def compare(block: pa.Table) -> pa.Table:
+        sides = block.filter(block["probe"]), block.filter(pc.invert(block["probe"]))
+        return pa.Table.from_batches([_best_pairs(*sides, dimensions, k)])
+
+    placed = entries.select("cell", F.explode(blocks).alias("block"), "probe", "id", "vector")
+    return _nearest(placed.groupBy("cell", "block").applyInArrow(compare, _PAIRS), k)
 
 
 @dataclass(frozen=True)
@@ -173,17 +167,17 @@ def nearest_neighbours(
         return Neighbours(_nearest(no_rows(vectors.sparkSession, _PAIRS), k), 0, 1.0)
 
     dimensions = points.union(queries).agg(F.max(F.size("vector"))).first()[0]
-    search = _Search(Tables.random(dimensions, tables, size / CELL_ROWS, seed), dimensions, k, block_rows)
-    index = search.with_cells(points, 1)
-    probes, recall = search.enough_probes(index, sample, target_recall)
+    hashes = Tables.random(dimensions, tables, size / CELL_ROWS, seed)
+    index = _with_cells(points, hashes, 1)
+    probes, recall = _enough_probes(index, hashes, sample, k, target_recall)
     log.info("probing %d cells in each of %d tables, for a measured recall of %.3f", probes, tables, recall)
 
     # A query that has met too few vectors probes further, at last every cell.
     complete, reach = [], probes
     while True:
-        found = materialize(search.rerank(index, search.with_cells(queries, reach)))
+        found = materialize(_rerank(index, _with_cells(queries, hashes, reach), dimensions, k, block_rows))
         served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
-        if reach >= search.tables.cells_per_table or served.count() == queries.count():
+        if reach >= hashes.cells_per_table or served.count() == queries.count():
             return Neighbours(union_all([*complete, found]), probes, recall)
         complete.append(found.join(served.toDF("query_id"), "query_id", "left_semi"))
         queries, reach = materialize(queries.join(served, "id", "left_anti")), reach * 16
