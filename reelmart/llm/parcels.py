@@ -81,7 +81,8 @@ class Post:
         def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return self.pack(map(itemgetter(1), self._unpack(batches)), stride // self.fan_out)
 
-        spread = parcels.repartition("address", F.pmod(F.xxhash64("records"), F.lit(stride)))
+        # A retried task may divide its records over other parcels, but still sends each record the same way.
+        spread = parcels.withColumn("lane", F.spark_partition_id() % stride).repartition("address", "lane")
         return spread.sortWithinPartitions("address").mapInArrow(repack, SCHEMA)
 
     def deliver(

@@ -113,7 +113,8 @@ def _shared_windows(
             witnesses, hits = _compare(unsettled, earliest_too, post.buckets)
             yield hits
 
-    names = texts.mapInArrow(send, parcels.SCHEMA)
+    # Where a record is sent depends on what it was held with, so a retried task must meet its rows in the same order.
+    names = texts.sortWithinPartitions(*KEY).mapInArrow(send, parcels.SCHEMA)
     hits = post.deliver(names, lambda buckets: post.pack(part for bucket in buckets for part in hits_in(bucket)))
     schema = "id long, variant long, starts array<int>, ends array<int>"
     return post.deliver(hits, lambda buckets: map(_by_document, buckets), schema)
