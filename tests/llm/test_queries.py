@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelmart.llm import queries
+from reelmart.llm.__main__ import main
 from reelmart.llm.definitions import SUBSTRING_DEDUP_SQL
 from tests.llm import brute_force
 
@@ -119,3 +120,8 @@ def test_license_scan(run, docs):
     rows = run(queries.license_scan, "doc_id bigint, license string, category string, coverage double")
     stated = [doc_id for doc_id, text in docs if "licens" in text.lower() or "rights reserved" in text.lower()]
     assert [row.doc_id for row in rows if row.license] == stated != []
+
+
+def test_the_command_line_writes_a_query_s_result(spark, source, docs, tmp_path):
+    main(["secret_scan", source, str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == len(docs)
