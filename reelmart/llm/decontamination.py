@@ -28,7 +28,7 @@ MAX_BITMAP_BITS = 1 << 28
 
 _ASCII_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _OTHER_SEPARATORS = re.compile(r"[^\x00-\x7f\w]")
-_UNSPACED_SCRIPTS = re.compile(r"[぀-ヿ㐀-鿿]")
+_UNSPACED_SCRIPTS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 
 

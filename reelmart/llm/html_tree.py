@@ -133,7 +133,8 @@ class _Builder:
 
 def parse(markup: str) -> tuple[Element, list[Element]]:
     """The body of a page, and its ``style`` elements. Any text gives a tree, in time linear in its length."""
-    markup = markup.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    markup = markup.removeprefix("\N{BYTE ORDER MARK}")
+    markup = markup.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, styles, position = _Builder(), [], 0
     while token := _MARKUP.search(markup, position):
         builder.text(_unescape(markup[position : token.start()]))
