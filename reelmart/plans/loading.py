@@ -79,6 +79,8 @@ def raw_table(dataset: str) -> Table:
 
 
 def _dataset_of(name: str, datasets: Sequence[str], named: Mapping[str, str]) -> str | None:
+    if name.endswith("._COPYING_"):  # Hadoop's mark on an upload that is not complete
+        return None
     by_caller = [dataset for pattern, dataset in named.items() if name == pattern or fnmatchcase(name, pattern)]
     mentioned = by_caller[:1] or re.findall("|".join(ALL_DATASETS), name) or (datasets if len(datasets) == 1 else ())
     return next((dataset for dataset in mentioned if dataset in datasets), None)
