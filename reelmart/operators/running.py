@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from reelmart.operators.skew import hot_keys, key_hash
 from reelmart.runtime.frames import shuffle_partitions
 from reelmart.runtime.scratch import materialize
+from reelmart.runtime.session import setting
 
-# A group with fewer rows than this is never worth slicing, whatever its share of the table.
+# A group with fewer rows than this is not worth the extra steps, whatever its share of the table.
 MIN_SLICED_ROWS = 10_000
+# Spark collects a sample to find the bounds of slices. Several slices share a task and even out, so a small one does.
+SAMPLES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,8 @@ def _in_slices(
     rows: DataFrame, keys: Sequence[str], order: str, slices: int, columns: Mapping[str, Running]
 ) -> DataFrame:
     # Range bounds are sampled, so the slices are stored for both of their readers to see the same ones.
-    sliced = materialize(rows.repartitionByRange(slices, *keys, order).withColumn("_slice", F.spark_partition_id()))
+    with setting(rows.sparkSession, "spark.sql.execution.rangeExchange.sampleSizePerPartition", str(SAMPLES_PER_SLICE)):
+        sliced = materialize(rows.repartitionByRange(slices, *keys, order).withColumn("_slice", F.spark_partition_id()))
     cell = [*keys, "_slice"]
     summaries = sliced.groupBy(*cell).agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
     beyond = F.struct(*(run.over(F.col(name), keys, "_slice").alias(name) for name, run in columns.items()))
@@ -71,11 +75,13 @@ def _in_slices(
     return sliced.join(summaries.select(*cell, beyond.alias("_beyond")), cell).select(*rows.columns, *totals)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: str, **columns: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, keys: Sequence[str], order: str, min_sliced_rows: int | None = None, **columns: Running
+) -> DataFrame:
     """Add running aggregates within each group of the non-null ``keys``, in which ``order`` must be unique."""
     rows = materialize(rows)
     whole_groups = {name: run.over(run.value, keys, order) for name, run in columns.items()}
-    hot = hot_keys(rows, keys, shuffle_partitions(rows.sparkSession), MIN_SLICED_ROWS)
+    hot = hot_keys(rows, keys, shuffle_partitions(rows.sparkSession), min_sliced_rows or MIN_SLICED_ROWS)
     if not hot:
         return rows.withColumns(whole_groups)
     is_hot = key_hash(keys).isin(*hot)
