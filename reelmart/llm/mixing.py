@@ -87,7 +87,8 @@ def _draws(documents: DataFrame, sources: DataFrame, budget: float, max_epochs:
     lot = F.xxhash64(F.lit(seed), "epoch", "label", "size").alias("lot")
     copies = documents.where("size > 0").select("queue", "label", "size", "number", epochs)
     queues = copies.select("queue", F.struct("epoch", lot, "size", "number").alias("turn"))
-    queued = with_running(queues, ["queue"], "turn", ahead=sum_before(F.col("turn.size")))
+    # Sources are few, so even the modest ones must be sliced for every task to have work.
+    queued = with_running(queues, ["queue"], "turn", min_sliced_rows=200, ahead=sum_before(F.col("turn.size")))
 
     finish_time = ((F.col("ahead") + F.col("turn.size")) / F.col("target")).alias("time")
     timed = spread_join(queued, sources.where("target > 0"), "queue")
