@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -21,6 +21,17 @@ NULL_ID = 2**63 - 1
 PORTION_BYTES = 1 << 20
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand Python at most 8 MB at a time, unless it has a limit of its own.
+
+    Spark's default suits short rows. With whole documents, the copies of a batch outside the JVM's heap add up to
+    hundreds of megabytes for each executor.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, "8m")
+
+
 def readable(text: str | Column) -> Column:
     """A text column in which U+FFFD stands for any bytes that are not UTF-8."""
     return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.decontamination import find_leaks
+from reelmart.llm.documents import limit_batches
 from reelmart.llm.html_text import extract_text
 from reelmart.llm.language import fit_languages, identify_languages
 from reelmart.llm.licenses import find_licenses
@@ -18,6 +19,8 @@ from reelmart.llm.simhash import near_duplicate_groups
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """Open a table of the corpus, in a session that is set up for long rows."""
+    limit_batches(spark)
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
