@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.decontamination import find_leaks
-from reelmart.llm.documents import free_name
+from reelmart.llm.documents import free_name, limit_batches
 from reelmart.llm.language import fit_languages, has_letter, identify_languages
 from reelmart.llm.queries import read_table, training_mix
 from reelmart.llm.secrets import redact_secrets
@@ -26,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text that is null or has no letter goes, and a missing label does not count against a document. If no document
     has a label there is nothing to judge by, and all texts with a letter stay.
     """
+    limit_batches(spark)
     model, verdict = fit_languages(docs), free_name(docs, "language")
     if not model.languages:
         return docs.where(has_letter("text"))
