@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain, pairwise
+from operator import attrgetter
 
 from reelmart.llm.html_tree import BLOCKS, CELLS, Element
 
@@ -18,6 +21,9 @@ _ON_OWN_LINES = BLOCKS | CELLS | {"tr", "caption", "option"}
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([\w-]++)\s*+(!\s*important)?")
+_NAME = re.compile(r"[.#]?[\w-]+")
+_COMPOUND = re.compile(r"(?:\*|[\w-]*+)(?:[.#][\w-]++)*+")
+_ARGUMENTS = re.compile(r"\([^()]*+\)")
 
 
 def _declarations(block: str) -> dict[str, str]:
@@ -36,32 +42,75 @@ def _outer_rules(sheet: str) -> Iterator[tuple[str, str]]:
         depth = depth + 1 if brace == "{" else max(depth - 1, 0)
 
 
+@dataclass(eq=False)
+class Selector:
+    """What is left of a rule's selector: the tag, classes and id that the next element needs, and then the ``rest``."""
+
+    names: frozenset[str]
+    child_only: bool
+    rest: Selector | None
+    precedence: tuple[int, ...]
+    declarations: dict[str, str]
+
+
+def _selector(source: str, number: int, declarations: dict[str, str]) -> Selector | None:
+    """The selector of the rule with this ``number``; None if it asks for more than tags, classes, ids and nesting."""
+    parts = source.replace(">", " > ").split()
+    steps = [(before == ">", part) for before, part in pairwise(["", *parts]) if part != ">"]
+    if not steps or ">" in (parts[0], parts[-1]) or not all(_COMPOUND.fullmatch(part) for _, part in steps):
+        return None
+    precedence = source.count("#"), source.count("."), len(_NAME.findall(source)), number
+    selector = None
+    for child_only, part in reversed(steps):
+        names = [name if name[0] in ".#" else name.lower() for name in _NAME.findall(part)]
+        selector = Selector(frozenset(names or ["*"]), child_only, selector, precedence, declarations)
+    return selector
+
+
 class Styles:
-    """A page's rules for a single tag, class or id. Rules with other selectors are passed over."""
+    """A page's rules for tags, classes and ids, alone, combined or nested. Rules with other selectors are passed over.
+
+    Elements are visited from the root down, and each hands its children the selectors that its line has ``begun``.
+    """
 
     def __init__(self, sheets: Iterable[Element]):
-        self._rules: dict[str, dict[str, tuple[int, str]]] = defaultdict(dict)
+        self._by_name: dict[str, list[Selector]] = defaultdict(list)
         shown = (sheet for sheet in sheets if sheet.attributes.get("media", "").lower() in ("", "all", "screen"))
         rules = (rule for sheet in shown for text in sheet.children for rule in _outer_rules(text))
-        for number, (selectors, block) in enumerate(rules):
-            for name, value in _declarations(block).items():
-                for selector in selectors.split(","):
-                    self._rules[selector.strip()][name] = number, value
+        for number, (sources, block) in enumerate(rules):
+            if declarations := _declarations(block):
+                for source in _ARGUMENTS.sub("()", sources).split(","):
+                    if selector := _selector(source, number, declarations):
+                        self._by_name[min(selector.names)].append(selector)
+
+    def _match(self, element: Element, begun: Collection[Selector]) -> tuple[list[Selector], Collection[Selector]]:
+        """The selectors that end at an element, weakest first, and those that its children may continue."""
+        if not self._by_name:
+            return [], begun
+        classes = (f".{name}" for name in element.attributes.get("class", "").split())
+        names = {"*", element.tag, f"#{element.attributes.get('id', '')}", *classes}
+        starting = (selector for name in names for selector in self._by_name.get(name, ()))
+        met = [selector for selector in chain(begun, starting) if selector.names <= names]
+        waiting = {selector for selector in begun if not selector.child_only}
+        ended = sorted((selector for selector in met if not selector.rest), key=attrgetter("precedence"))
+        return ended, waiting.union(selector.rest for selector in met if selector.rest)
+
+    def begun_by(self, body: Element) -> Collection[Selector]:
+        """The body's own style is left out: a page that hides all of itself does so only until its scripts have run."""
+        return self._match(body, self._match(Element("html"), ())[1])[1]
 
-    def of(self, element: Element) -> dict[str, str]:
-        """An element's ``display``, and its ``visibility`` and ``white-space`` unless it inherits them."""
+    def of(self, element: Element, begun: Collection[Selector]) -> tuple[dict[str, str], Collection[Selector]]:
+        """An element's ``display``, any ``visibility`` and ``white-space`` of its own, and what it hands down."""
         tag, attributes = element.tag, element.attributes
         if tag in _UNSHOWN:
-            return {"display": "none"}
+            return {"display": "none"}, ()
         hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
         style = {"display": "none" if hidden else "block" if tag in _ON_OWN_LINES else "inline"}
         if tag in _PREFORMATTED:
             style["white-space"] = "pre"
-        if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selectors in ([tag], classes, [f"#{attributes.get('id', '')}"]):
-                found = (item for selector in selectors for item in self._rules.get(selector, {}).items())
-                style.update((name, value) for name, (_, value) in sorted(found))
+        ended, begun = self._match(element, begun)
+        for selector in ended:
+            style |= selector.declarations
         if "style" in attributes:
             style |= _declarations(attributes["style"])
-        return style | {name[:-1]: value for name, value in style.items() if name.endswith("!")}
+        return style | {name[:-1]: value for name, value in style.items() if name.endswith("!")}, begun

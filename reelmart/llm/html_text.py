@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.documents import per_text
-from reelmart.llm.html_style import Styles
+from reelmart.llm.html_lists import BULLET, Markers
+from reelmart.llm.html_style import Selector, Styles
 from reelmart.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 
 COLUMN_GAP = 2
@@ -26,7 +27,6 @@ _PARAGRAPHS = HEADINGS | LISTS | {"p", "blockquote", "pre", "table", "dl", "figu
 _INDENTED = {"blockquote": "  ", "dd": "  "}
 _VISIBILITY = {"visible": True, "hidden": False, "collapse": False}
 _SPACES = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
-_INTEGER = re.compile(r"\s*([+-]?\d{1,9})")
 
 
 class _Context(NamedTuple):
@@ -34,8 +34,9 @@ class _Context(NamedTuple):
 
     visible: bool = True
     white_space: str = "normal"
-    # For the innermost list, the next number, or nothing if it has bullets. None outside of lists.
-    numbering: list[int] | None = None
+    # Those of the innermost list; None outside of lists.
+    markers: Markers | None = None
+    begun: Collection[Selector] = ()
 
 
 class _Flow:
@@ -89,10 +90,6 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
-def _integer(element: Element, name: str, default: int) -> int:
-    return int(match[1]) if (match := _INTEGER.match(element.attributes.get(name, ""))) else default
-
-
 def _width(line: str) -> int:
     """The columns that a line takes in a font of fixed width."""
     if line.isascii():
@@ -134,10 +131,12 @@ class _Renderer:
         for child in children:
             if isinstance(child, str):
                 yield child, "inline", context
-            elif (style := self._styles.of(child))["display"] != "none":
+                continue
+            style, begun = self._styles.of(child, context.begun)
+            if style["display"] != "none":
                 visible = _VISIBILITY.get(style.get("visibility"), context.visible)
                 white_space = style.get("white-space", context.white_space)
-                yield child, style["display"], _Context(visible, white_space, context.numbering)
+                yield child, style["display"], _Context(visible, white_space, context.markers, begun)
 
     def lines(self, element: Element, context: _Context) -> list[str]:
         flow = _Flow()
@@ -149,18 +148,18 @@ class _Renderer:
         if isinstance(node, str):
             flow.text(*((node, context.white_space) if context.visible else (" ", "normal")))
             return
-        is_sublist = node.tag in LISTS and context.numbering is not None
+        is_sublist = node.tag in LISTS and context.markers is not None
         is_inline = display.startswith("inline") or display == "contents"
         margin = 0 if is_inline else 2 if node.tag in _PARAGRAPHS and not is_sublist else 1
         if node.tag in LISTS:
-            context = context._replace(numbering=[_integer(node, "start", 1)] if node.tag == "ol" else [])
+            context = context._replace(markers=Markers(node, (child for child, _, _ in self._shown(node, context))))
         flow.separate(margin)
         if node.tag == "br":
             flow.line_break()
         elif node.tag == "table":
             self._table(flow, node, context)
         elif margin and (node.tag == "li" or node.tag in _INDENTED):
-            marker = _INDENTED.get(node.tag) or self._marker(node, context.numbering)
+            marker = _INDENTED.get(node.tag) or (context.markers.take(node) if context.markers else BULLET)
             lines = self.lines(node, context)
             flow.block((" " * len(marker) if number else marker) + line for number, line in enumerate(lines))
         else:
@@ -168,13 +167,6 @@ class _Renderer:
                 self._place(flow, *child)
         flow.separate(margin)
 
-    @staticmethod
-    def _marker(item: Element, numbering: list[int] | None) -> str:
-        if not numbering:
-            return "* "
-        numbering[0] = _integer(item, "value", numbering[0]) + 1
-        return f"{numbering[0] - 1}. "
-
     def _parts(
         self, flow: _Flow, parent: Element, context: _Context, tags: Iterable[str]
     ) -> list[tuple[Element, _Context]]:
@@ -198,8 +190,8 @@ class _Renderer:
                 for cell, inherited in self._parts(flow, *row, CELLS):
                     while column in taken and taken[column][0] > number:
                         column += taken[column][1]
-                    span = max(_integer(cell, "colspan", 1), 1)
-                    taken[column] = number + _integer(cell, "rowspan", 1), span
+                    span = max(cell.integer("colspan", 1), 1)
+                    taken[column] = number + cell.integer("rowspan", 1), span
                     if lines := self.lines(cell, inherited):
                         cells.append(_Cell(column, span, lines))
                     column += span
@@ -212,7 +204,8 @@ class _Renderer:
 def render(markup: str) -> str:
     """The visible text of one page."""
     body, sheets = parse(markup)
-    return "\n".join(_Renderer(Styles(sheets)).lines(body, _Context())).strip("\n")
+    styles = Styles(sheets)
+    return "\n".join(_Renderer(styles).lines(body, _Context(begun=styles.begun_by(body)))).strip("\n")
 
 
 def extract_text(pages: DataFrame, *, html_column: str = "html", into: str = "text") -> DataFrame:

@@ -47,6 +47,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _END_OF_TEXT = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT | _ESCAPED_TEXT}
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+_INTEGER = re.compile(r"\s*([+-]?\d{1,9})")
 
 
 def _unescape(text: str) -> str:
@@ -60,6 +61,9 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
+    def integer(self, attribute: str, default: int) -> int:
+        return int(match[1]) if (match := _INTEGER.match(self.attributes.get(attribute, ""))) else default
+
 
 class _Builder:
     def __init__(self) -> None:
@@ -98,6 +102,9 @@ class _Builder:
         return True
 
     def start(self, tag: str, source: str) -> None:
+        attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+        if tag == "body" and not self.open[0].attributes:
+            self.open[0].attributes = attributes
         # All that belongs in a head is invisible by itself, so the three outer elements need not be told apart.
         if tag in ("html", "head", "body") or tag in _TABLE_PARTS and not self._enter_table(tag):
             return
@@ -107,7 +114,6 @@ class _Builder:
             self._close({"p"}, _SCOPE)
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
             self.open.pop()
-        attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
         closes_itself = source.endswith("/") and (tag in _FOREIGN or self._find(_FOREIGN, ()))
         self._add(Element(tag, attributes), tag not in _VOID and not closes_itself)
 

@@ -17,6 +17,9 @@ CASES = {
     "head": ('<!DOCTYPE html><head><title>t</title><script>"</p>"</script><!-- <p> -->a<body>b</body>c', "abc"),
     "attributes": ("<A HREF='x>y' title=\"<p>\">a</A><input hidden>b<img alt=c", "ab"),
     "lists": ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li><li>e</ul>f", "* a\n  9. b\n  10. c\n      d\n* e\n\nf"),
+    "letters": ("<ol type=a start=26><li>x<li>y<li value=0>z</ol>", "z. x\naa. y\n0. z"),
+    "numerals": ("<ol type=I><li value=1994>x<li value=4000>y</ol>", "MCMXCIV. x\n4000. y"),
+    "countdown": ("<ol reversed><li>x<li hidden>y<li>z</ol>", "2. x\n1. z"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote><p>e<p>f", "a\n  b\nc\n  d\n\n  e\n\n  f"),
     "preformatted": ("a<pre>\n b  c\n\n  <b>d</b></pre>e", "a\n\n b  c\n\n  d\n\ne"),
     "table": ("<table><th>name<th>n<tr><td>a<td>100<tr><td><td>東<td>x</table>", "name  n\na     100\n      東   x"),
@@ -38,6 +41,21 @@ CASES = {
         '</style><b>a</b><i class="y x">b</i><u>c</u><i class=x id=k>d</i><s style="display:inline">e</s>',
         "a\nd",
     ),
+    "combined selectors": (
+        '<style>I.x.y {display:none}</style><i class=x>a</i><i class="y x">b</i><b class="x y">c</b>', "ac"
+    ),
+    "nested selectors": (
+        "<style>.m i, .m>u {display:none}</style><b class=m><u>a</u><s><u>b</u><i>c</i></s></b><i>d</i>", "bd"
+    ),
+    "specificity": (
+        "<style>b .x {display:inline} .x {display:none} b i {display:block}</style>"
+        "<b>a<i class=x>b</i></b><i class=x>c</i>",
+        "ab",
+    ),
+    "from the root": ("<style>body, html body.home > i {display:none}</style><body class=home>a<i>b</i>", "a"),
+    "other selectors": (
+        "<style>i:hover, b + i, i[x], > i, u:not(s, i, b), {display:none}</style><b>a</b><i>b</i>", "ab"
+    ),
     "misnested": ("<b>a<p>b</b>c</p></div></p>d</br>e", "a\n\nbc\n\nd\ne"),
     "foreign": ("<svg><title/><text>a</text></svg>b", "ab"),
 }
@@ -64,6 +82,10 @@ def test_deep_nesting_keeps_all_text(opening):
     assert render(f"{opening}#" * 3000).count("#") == 3000
 
 
+def test_a_long_selector_does_not_backtrack():
+    assert render(f"<style>{'div ' * 60}p {{display:none}}</style>{'<div>' * 140}a<p>b") == "a"
+
+
 def test_absurd_numbers():
     assert render(f"&#{'9' * 9000};<table><td colspan={'9' * 9000}>a<td rowspan=-1>b") == "�\n\na  b"
 
