@@ -79,15 +79,20 @@ def _notices(license: str, category: str, marks: str, name: str) -> Iterator[Tem
         yield Template(license, category, marks, f"{opening} {name}")
 
 
+def _unnamed(license: str, category: str, cues: str, text: str) -> Iterator[Template]:
+    """A text that is known by its wording as a whole. Any of the ``cues`` finds it, so no single edit hides it."""
+    return (Template(license, category, cue, text) for cue in cues.split())
+
+
 def _templates() -> Iterator[Template]:
-    yield Template("MIT", "permissive", "hereby", _MIT_GRANT)
-    yield Template("MIT", "permissive", "hereby", f"{_MIT_GRANT} {_MIT_DISCLAIMER}")
+    yield from _unnamed("MIT", "permissive", "hereby sublicense", _MIT_GRANT)
+    yield from _unnamed("MIT", "permissive", "hereby sublicense", f"{_MIT_GRANT} {_MIT_DISCLAIMER}")
     yield from _notices("MIT", "permissive", "MIT License", "the MIT License")
-    yield Template("BSD-2-Clause", "permissive", "redistributions", _BSD_CONDITIONS)
-    yield Template("BSD-3-Clause", "permissive", "endorse", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}")
+    yield from _unnamed("BSD-2-Clause", "permissive", "redistributions reproduce", _BSD_CONDITIONS)
+    yield from _unnamed("BSD-3-Clause", "permissive", "endorse contributors", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}")
     for license in ("BSD-2-Clause", "BSD-3-Clause"):
         yield from _notices(license, "permissive", license, f"the {license} License")
-    yield Template("ISC", "permissive", "hereby", _ISC)
+    yield from _unnamed("ISC", "permissive", "hereby granted", _ISC)
     yield from _notices("ISC", "permissive", "ISC", "the ISC License")
     yield Template("Apache-2.0", "permissive", "Apache", _APACHE)
     yield from _notices("Apache-2.0", "permissive", "Apache 2.0", "the Apache License, Version 2.0")
@@ -107,7 +112,7 @@ def _templates() -> Iterator[Template]:
             yield from _notices(license, category, license, license)
             yield from _notices(license, category, name, f"a Creative {name} License")
     yield from _notices("CC0-1.0", "public_domain", "CC0", "CC0 1.0")
-    yield Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE)
+    yield from _unnamed("Unlicense", "public_domain", "unencumbered compiled", _UNLICENSE)
 
 
 def _with_identifier_tags(templates: list[Template]) -> list[Template]:

@@ -74,6 +74,14 @@ def test_edits_are_tolerated_but_scattered_words_are_not(text, licenses):
     assert [match[0] for match in SCAN(text)] == licenses
 
 
+@pytest.mark.parametrize("license", ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense"])
+def test_no_single_edit_hides_a_license_text(license):
+    words = next(template.text for template in TEMPLATES if template.license == license).split()
+    for place, word in enumerate(words):
+        text = " ".join([*words[:place], "smudge", *words[place + 1 :]])
+        assert [match[0] for match in SCAN(text)] == [license], word
+
+
 def test_odd_rows(spark):
     before = f"🎬 İ {prose(1, 50_000)} "
     scanned = find_licenses(documents(spark, [*odd_texts(), *[(40, f"{before}Licensed under CC BY-NC 4.0.")] * 2]))
