@@ -89,10 +89,17 @@ class Documents:
         """Like ``select``, with one row for a document however often it was delivered."""
         return self.select(*columns) if self.unique else self.select(*columns).distinct()
 
-    def annotated(self, findings: DataFrame, into: str, value: Column) -> DataFrame:
-        """Every row with ``value``, an expression over ``findings``, which has at most one row for a key."""
+    def beside(self, findings: DataFrame, *columns: Column) -> DataFrame:
+        """Like ``select``, with the columns of ``findings``, which has at most one row for a key.
+
+        The rows of a document that was delivered very often are spread over many tasks.
+        """
         join = DataFrame.join if self.unique else spread_join
-        return unpack_row(join(self.select(whole_row()), findings, KEY, "left"), into, value)
+        return join(self.select(*columns), findings, KEY, "left")
+
+    def annotated(self, findings: DataFrame, into: str, value: Column) -> DataFrame:
+        """Every row with ``value``, an expression over the ``findings`` beside it."""
+        return unpack_row(self.beside(findings, whole_row()), into, value)
 
 
 def portions_of(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:

@@ -234,6 +234,6 @@ def remove_repeated_bytes(
     with releasing_shuffles(docs.sparkSession):
         spans = _repeated_spans(documents.distinct(text), min_bytes, merge_bytes)
     by_document = spans.groupBy(*KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    marked = documents.select(documents.label, text).join(by_document.hint("shuffle_hash"), KEY, "left").drop(*KEY)
+    marked = documents.beside(by_document.hint("shuffle_hash"), documents.label, text).drop(*KEY)
     result = marked.mapInArrow(_cut_out, "label long, kept binary, removed array<struct<start: long, end: long>>")
     return result.withColumnRenamed("label", id_column)

@@ -165,7 +165,7 @@ def remove_repeated_words(
         post,
         earliest_too=False,
     )
-    marked = documents.select(*columns).join(verified, KEY, "left")
+    marked = documents.beside(verified, *columns)
     result = marked.mapInArrow(
         lambda batches: (_cut_out(portion, min_words) for portion in portions(batches)),
         "label long, n_words long, kept binary, removed array<struct<start: long, end: long>>",
