@@ -106,9 +106,9 @@ def apply_readings(release: Release, readings: DataFrame) -> None:
 def add_versions(release: Release, versions: DataFrame, lacking_facts: DataFrame) -> None:
     """Count those further versions that are of the star's films, and add the facts that some of them lack."""
     gains = versions.groupBy(F.expr("titleid AS tconst")).agg(
-        F.expr("count(*) AS gained"), F.expr("collect_set(region) AS in_regions"), F.expr(
-            "collect_set(language) AS in_languages"
-        )
+        F.expr("count(*) AS gained"),
+        F.expr("collect_set(region) AS in_regions"),
+        F.expr("collect_set(language) AS in_languages"),
     )
     titles, codes = (prefiltered(release.read(table), gains, ["tconst"]) for table in (DIM_TITLE, FILM_CODES))
     totals = {

@@ -178,6 +178,9 @@ class Release(Snapshot):
             self._folders.pop(folder).remove()
             return no_rows(self.spark, entry.schema)
         self._record(table, replace(entry, folders=[*self._few_folders(table), folder]))
+        if not entry.folders:
+            # These rows are the whole table, so its files need not be listed again.
+            self._opened[table.name] = added
         return added
 
     def update(self, table: Table, outdated: DataFrame, rows: DataFrame, on: Sequence[str] = ()) -> None:
