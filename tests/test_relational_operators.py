@@ -11,6 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.operators import membership
 from reelmart.operators.constraints import ConstraintError, enforce
 from reelmart.operators.dimensions import Members, add_members, append_facts
 from reelmart.operators.joins import spread_join
@@ -86,6 +87,18 @@ def test_a_small_batch_cuts_a_large_lookup_down_before_any_shuffle(spark, how):
         assert bag(joined) == bag(batch.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("keys_per_block", "max_blocks"), [(40, 100), (5000, 100), (40, 1)])
+def test_rows_among_equals_a_semi_join_however_full_its_filter(
+    spark, as_if_large, monkeypatch, keys_per_block, max_blocks
+):
+    monkeypatch.setattr(membership, "KEYS_PER_BLOCK", keys_per_block)
+    monkeypatch.setattr(membership, "MAX_BLOCKS", max_blocks)
+    key = "CASE id % 5 WHEN 0 THEN '4' WHEN 1 THEN NULL WHEN 2 THEN '4 ' ELSE string(id % 1999) END"
+    rows = spark.range(0, 10_000, 1, 4).selectExpr("id % 3 AS value", f"{key} AS key")
+    wanted = spark.range(1000).selectExpr("string(nullif(id DIV 2 * 2, 0)) AS key")
+    assert bag(membership.rows_among(rows, wanted, "key")) == bag(rows.join(wanted, "key", "left_semi"))
+
+
 def test_spread_join_refuses_joins_that_keep_lookup_rows(spark):
     with pytest.raises(ValueError, match="cannot be spread"):
         spread_join(spark.range(1), spark.range(1), "id", "full")

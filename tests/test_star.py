@@ -25,10 +25,12 @@ from reelmart.plans.refresh import build_star, refresh_star
 from reelmart.plans.staging import stage_movies
 from reelmart.quality import audits
 from reelmart.reports import headline
+from reelmart.runtime.frames import is_small
+from reelmart.runtime.scratch import materialize
 from reelmart.sources.feeds import FEED_TABLES, Feeds
 from reelmart.sources.layer import Layer
 from tests.samples import change, event, reading
-from tests.support import assert_same_rows, bag, frame, plan_of, run_sql, settings
+from tests.support import assert_same_rows, bag, frame, plan_of, run_sql, settings, written_plans
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +66,18 @@ def test_staging_keeps_movie_rows_and_copies_other_tables(spark, catalogue):
     assert counts == {"title_basics": 5, "title_ratings": 4, "title_akas": 8, "extra": 3}
 
 
+def test_staging_shuffles_no_versions_when_the_movies_are_too_many_to_broadcast(spark, catalogue):
+    titles = spark.range(20_000).selectExpr("md5(string(id)) AS tconst", "if(id % 2 = 0, 'movie', '') AS titletype")
+    versions = spark.range(50_000).selectExpr("md5(string(id DIV 2)) AS titleid", "string(id) AS title")
+    source = replace(catalogue, basics=materialize(titles), akas=materialize(versions))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), written_plans() as plans:
+        staged = stage_movies(source, Layer(spark))
+        assert not is_small(staged.basics.select("tconst"))
+    (plan,) = [plan for plan in plans if "title#" in plan]
+    assert not re.search(r"\bExchange", plan)
+    assert bag(staged.akas, "title") == Counter((str(n),) for n in range(40_000) if n // 2 % 2 == 0)
+
+
 def test_dimensions_begin_with_their_unknown_member(star):
     members = {name: sorted(listed(star.read(table))) for name, table in tables.SMALL_DIMENSIONS.items()}
     assert members == {
