@@ -31,12 +31,20 @@ from reelmart.sources.tables import Table
 
 # Each append adds a folder. At this many the smaller half is rewritten as one, which keeps streams' reads quick.
 MAX_FOLDERS = 32
-# SQL for the path of a row's file, from its table's folder on.
-FILE_OF_ROW = "regexp_extract(_metadata.file_path, '.*/(v[0-9]+-[0-9a-f]{32}/.*)', 1)"
 
 _DATA_FOLDER = re.compile(r"[^/]+/v(?P<state>\d+)-[0-9a-f]{32}$")
 
 
+def file_of_row(depth: int) -> str:
+    """SQL for the last ``depth`` parts of the path of a row's file. It runs for every row, so it must be cheap."""
+    return f"substring_index(_metadata.file_path, '/', {-depth})"
+
+
+def outside_files(paths: Sequence[str]) -> str:
+    """SQL for whether a row lies in none of some files of its table, which are named from the table's folder on."""
+    return f"{file_of_row(paths[0].count('/') + 1)} NOT IN ({', '.join(map(repr, paths))})"
+
+
 @dataclass(frozen=True)
 class Entry:
     """A table's line in the manifest: its ``folders``, relative to the layer, less the ``retired`` files in them.
@@ -101,21 +109,22 @@ class Snapshot:
             raise LookupError(f"no table {table} is published in {self.path}")
         return self._entries[table]
 
-    def _scan(self, entry: Entry, *, with_file: bool = False) -> DataFrame:
+    def _scan(self, entry: Entry, *, file_depth: int = 0) -> DataFrame:
+        """The entry's rows; given a ``file_depth``, with that many parts of each row's path as ``_file``."""
         if not entry.folders:
             return no_rows(self.spark, entry.schema)
 
         def scan(folders: list[str]) -> DataFrame:
             paths = [f"{self.path}/{folder}" for folder in folders]
             rows = self.spark.read.load(paths, entry.format, entry.schema, lineSep="\n")
-            rows = rows.where(~F.expr(FILE_OF_ROW).isin(entry.retired)) if entry.retired else rows
-            return rows.withColumn("_file", F.expr(FILE_OF_ROW)) if with_file else rows
+            rows = rows.where(outside_files(entry.retired)) if entry.retired else rows
+            return rows.withColumn("_file", F.expr(file_of_row(file_depth))) if file_depth else rows
 
         if not entry.partitioned:
             return scan(entry.folders)
         # Spark finds partitions under one root only, and moves their columns to the end.
         rows = union_all(scan([folder]) for folder in entry.folders)
-        return rows.select(*StructType.fromDDL(entry.schema).names, *["_file"] * with_file)
+        return rows.select(*StructType.fromDDL(entry.schema).names, *["_file"] * bool(file_depth))
 
 
 class Release(Snapshot):
@@ -191,7 +200,8 @@ class Release(Snapshot):
         """
         entry, on = self.entry(table), list(on or table.key)
         if entry.folders:
-            stored = self._scan(entry, with_file=True)
+            # A file is named by its data folder, a folder for each partition column and its own name.
+            stored = self._scan(entry, file_depth=len(table.partition_by) + 2)
             near = prefiltered(stored, outdated, [name for name in table.order if name in outdated.columns] or on)
             holding = spread_join(near.select(*on, "_file"), outdated.select(on), on, "left_semi")
             if touched := [path for (path,) in holding.select("_file").distinct().collect()]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from reelmart.runtime import files
-from reelmart.sources.layer import FILE_OF_ROW, Snapshot
+from reelmart.sources.layer import Snapshot, outside_files
 from reelmart.sources.tables import quote
 
 
@@ -24,7 +24,7 @@ def _select(tables: Snapshot, name: str) -> str:
     entry = tables.entry(name)
     casts = (f"CAST({quote(column)} AS {kind}) AS {quote(column)}" for column, kind in tables.read(name).dtypes)
     columns = ", ".join(casts)
-    live = f" WHERE {FILE_OF_ROW} NOT IN ({', '.join(map(repr, entry.retired))})" if entry.retired else ""
+    live = f" WHERE {outside_files(entry.retired)}" if entry.retired else ""
     scans = (f"SELECT {columns} FROM {entry.format}.{quote(folder)}{live}" for folder in _filled_folders(tables, name))
     return " UNION ALL ".join(scans) or f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{entry.schema}>>))"
 

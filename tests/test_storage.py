@@ -22,7 +22,7 @@ from reelmart.sources.jdbc import Database, even_conditions, even_cuts, range_co
 from reelmart.sources.layer import Layer
 from reelmart.sources.tables import Table
 from reelmart.sources.views import register_views
-from tests.support import bag, plan_of, settings
+from tests.support import bag, plan_of, settings, written_plans
 
 STOCK = Table("stock", {"amount": "int", "item": "string"}, key=("item",))
 SPARE = STOCK.named("spare")
@@ -113,6 +113,20 @@ def test_many_small_changes_spare_the_other_files_and_reads_stay_plain_scans(spa
     assert "Exchange" not in plan_of(release.read(table))
 
 
+@pytest.mark.parametrize("partition_by", [(), ("shelf",), ("shelf", "amount")])
+def test_rewritten_files_are_told_apart_without_matching_a_pattern_on_each_row(spark, tmp_path, partition_by):
+    table = replace(STOCK.with_columns(shelf="string"), partition_by=partition_by, file_rows=2)
+    rows = [(1, f"item{n}", shelf) for n, shelf in enumerate(["a/b", "it's 5%", "a\\b", None, "kept"] * 2)]
+    changed = [(2, item, shelf) for _, item, shelf in rows[:4]]
+    with Layer(spark, str(tmp_path / "a layer")).release() as release, written_plans() as plans:
+        release.replace(table, literal_rows(spark, rows, table.schema).coalesce(1))
+        changes = literal_rows(spark, changed, table.schema)
+        release.update(table, changes.select("item"), changes)
+    assert release.entry(table).retired
+    assert bag(release.read(table)) == Counter([*changed, *rows[4:]])
+    assert not any("regexp_extract" in plan for plan in (*plans, plan_of(release.read(table))))
+
+
 def test_a_few_wanted_keys_reach_the_scan_of_a_large_table(spark):
     stored = materialize(stock(spark, **{f"item{n}": n for n in range(2000)}))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000", "spark.sql.maxMetadataStringLength": "999"}):
