@@ -144,7 +144,8 @@ def move_facts(release: Release, moves: DataFrame) -> None:
         return
     release.first_free_id(FACT_FILM_VERSION)
     facts = prefiltered(release.read(FACT_FILM_VERSION), moves, ["fact_decade", "title_id"])
-    moved = spread_join(facts.drop("time_id", "fact_decade"), moves.where("new_id IS NOT NULL"), "title_id")
+    kept = moves.where("new_id IS NOT NULL")
+    moved = spread_join(facts.drop("time_id", "fact_decade"), kept, "title_id", by_hash=True)
     moved = moved.withColumns({"title_id": F.col("new_id"), "fact_decade": refresh.fact_decade()})
     release.update(FACT_FILM_VERSION, moves, with_member_ids(moved, release, DIM_TIME), on=["title_id"])
 

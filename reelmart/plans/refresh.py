@@ -150,7 +150,7 @@ def fact_rows(tables: Snapshot, titles: DataFrame, versions: DataFrame, counted:
         *({"event_id"} & set(versions.columns)),
     )
     counts = titles.selectExpr("tconst", "localization_count AS count") if counted else None
-    facts = spread_join(versions, titles.select("tconst", "title_id", "year"), "tconst", counts=counts)
+    facts = spread_join(versions, titles.select("tconst", "title_id", "year"), "tconst", counts=counts, by_hash=True)
     facts = facts.select("*", fact_decade())
     return with_member_ids(facts, tables, DIM_REGION, DIM_LANGUAGE, DIM_TIME, unknown_id=UNKNOWN_ID)
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,9 +204,10 @@ class Release(Snapshot):
             # A file is named by its data folder, a folder for each partition column and its own name.
             stored = self._scan(entry, file_depth=len(table.partition_by) + 2)
             near = prefiltered(stored, outdated, [name for name in table.order if name in outdated.columns] or on)
-            holding = spread_join(near.select(*on, "_file"), outdated.select(on), on, "left_semi")
+            against_outdated = partial(spread_join, lookup=outdated.select(on), on=on, by_hash=True)
+            holding = against_outdated(near.select(*on, "_file"), how="left_semi")
             if touched := [path for (path,) in holding.select("_file").distinct().collect()]:
-                others = spread_join(stored.where(F.col("_file").isin(touched)), outdated.select(on), on, "left_anti")
+                others = against_outdated(self._rows_in(table, touched), how="left_anti")
                 rows = table.conform(others).union(table.conform(rows))
                 self._retire(table, touched)
         self.append(table, rows)
@@ -241,6 +243,14 @@ class Release(Snapshot):
         folded = self._write(table, table.arrange(self._scan(replace(entry, folders=smaller)).hint("rebalance")))
         return [*(folder for folder in entry.folders if folder not in smaller), folded]
 
+    def _rows_in(self, table: Table, paths: list[str]) -> DataFrame:
+        """The rows of some of a table's files. Only those files are opened, so no row has to be tested."""
+        entry, by_folder = self.entry(table), defaultdict(list)
+        for path in paths:
+            by_folder[path.partition("/")[0]].append(f"{self.path}/{table.name}/{unquote(path)}")
+        load = partial(self.spark.read.load, format=entry.format, schema=entry.schema, lineSep="\n")
+        return union_all(load(own, basePath=f"{self.path}/{table.name}/{folder}") for folder, own in by_folder.items())
+
     def _retire(self, table: Table, paths: list[str]) -> None:
         entry = self.entry(table)
         retired = [*entry.retired, *paths]

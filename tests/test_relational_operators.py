@@ -11,7 +11,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.operators import membership
+from reelmart.operators import joins, membership
 from reelmart.operators.constraints import ConstraintError, enforce
 from reelmart.operators.dimensions import Members, add_members, append_facts
 from reelmart.operators.joins import spread_join
@@ -54,6 +54,15 @@ def test_spread_join_equals_a_plain_join(spark, as_if_large, how):
     assert bag(spread) == bag(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(("task_bytes", "method"), [(2**20, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_a_lookup_is_hashed_only_while_a_task_can_hold_its_share(spark, as_if_large, monkeypatch, task_bytes, method):
+    monkeypatch.setattr(joins, "HASHED_BYTES", task_bytes)
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("if(id % 2 = 0, 1, id) AS key")
+    joined = spread_join(rows, spark.range(10_000).toDF("key"), "key", by_hash=True)
+    assert re.search(rf"{method} \[key.*_salt", plan_of(joined))
+    assert joined.count() == 15_000
+
+
 def test_hot_keys_are_cut_in_proportion_to_their_share(spark):
     rows = spark.range(0, 300_000, 1, 8).selectExpr("CASE WHEN id % 3 = 0 THEN NULL ELSE id END AS key")
     (pieces,) = hot_keys(rows, ["key"], tasks=30).values()

@@ -24,7 +24,7 @@ from reelmart.sources.raw import AKAS_FEED, TITLE_REDIRECTS, read_stream
 from reelmart.streaming import facts
 from reelmart.streaming import queries as streams
 from tests.samples import change, event, reading, records, small_tables
-from tests.support import bag, frame, write_source
+from tests.support import bag, frame, write_source, written_plans
 from tests.test_streaming import deliver
 
 
@@ -134,6 +134,17 @@ def test_a_reading_needs_neither_the_source_nor_the_fact_and_an_event_only_appen
     assert rated.tables.entry(FACT_FILM_VERSION) == grown.tables.entry(FACT_FILM_VERSION)
 
 
+def test_large_facts_are_built_and_moved_without_being_sorted_for_a_join(spark, catalogue, as_if_large):
+    with written_plans() as plans:
+        build_star(catalogue, warehouse := Warehouse(spark))
+        redated = feeds(spark, [change(1, "tt1", 0, titletype="movie", startyear=1950)])
+        updated = update_star(catalogue, redated, warehouse)
+    fact_plans = [plan for plan in plans if "version_id#" in plan]
+    assert len(fact_plans) == 2
+    assert all("ShuffledHashJoin" in plan and "SortMergeJoin" not in plan for plan in fact_plans)
+    assert bag(updated.resolved_facts().where("tconst = 'tt1'"), "year") == {(1950,): 3}
+
+
 def test_partial_builds_leave_a_published_star_whole(spark, small_source, catalogue, warehouse):
     before = update_star(catalogue, feeds(spark, readings=[reading(1, "tt1", 0, "5", 55)]), warehouse)
     contents = [bag(before.read(table)) for table in STAR_TABLES]
